@@ -1,0 +1,114 @@
+"""A Parquet table whose rows are replaced key by key, all or nothing.
+
+Rewriting a huge table for a day's changes would cost far more than the changes, and overwriting it
+in place could lose rows in a crash. So each write is a new numbered folder with either a whole
+snapshot or just the keys that changed and their new rows. It counts only once its commit file is
+there. Readers see the last snapshot with the later changes applied. One job writes at a time.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from duewatch.sources import files
+from duewatch.sources.tables import load_table, save_table
+
+_COMMIT = "_commit.json"
+
+
+class KeyedTable:
+    """The table at ``path``. A ``key`` is never null and may have any number of rows.
+
+    After ``max_changes`` changes in a row they are folded into a new snapshot, which keeps reads
+    cheap. Superseded folders stay until whoever runs the job expires them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, max_changes: int = 16):
+        self.spark = spark
+        self.path = path
+        self.key = key
+        self._max_changes = max_changes
+
+    @property
+    def version(self) -> int | None:
+        """The number of the last committed write, or None if there is none."""
+        numbers = [int(name) for name in files.list_names(self.spark, self.path) if name.isdigit()]
+        return next((number for number in reversed(numbers) if self._commit(number)), None)
+
+    @property
+    def notes(self) -> dict[str, Any]:
+        """What the last write recorded, such as how far it had read its source."""
+        return self._commit(self.version)["notes"]
+
+    def create(self, rows: DataFrame, **notes: Any) -> None:
+        """Store the starting rows."""
+        if self.version is not None:
+            raise FileExistsError(f"{self.path} already holds a table")
+        self._write(0, 0, rows, None, notes)
+
+    def replace(self, rows: DataFrame, keys: DataFrame | None = None, **notes: Any) -> None:
+        """Swap all rows of ``keys`` for ``rows``; a key without new rows disappears.
+
+        ``keys`` must include every key of ``rows``, and defaults to exactly those.
+        """
+        version = self.version
+        snapshot = self._commit(version)["snapshot"]
+        self._write(version + 1, snapshot, rows, keys, notes)
+        if version + 1 - snapshot >= self._max_changes:
+            self._write(version + 2, version + 2, self.read(), None, notes)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows as of ``version``, by default the last."""
+        version = self.version if version is None else version
+        snapshot = self._commit(version)["snapshot"]
+        changes = range(snapshot + 1, version + 1)
+        rows = self._rows(snapshot)
+        if not changes:
+            return rows
+        keys = _union([self._keys(n).withColumn("_version", F.lit(n)) for n in changes])
+        changed = _union([self._rows(n).withColumn("_version", F.lit(n)) for n in changes])
+        if len(changes) > 1:
+            last = keys.groupBy(self.key).agg(F.max("_version").alias("_version"))
+            changed = changed.join(last, [self.key, "_version"], "left_semi")
+        kept = rows.join(keys, self.key, "left_anti")
+        return kept.unionByName(changed.drop("_version")).selectExpr(*rows.columns)
+
+    def changes(self, since: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of the keys replaced after version ``since``: as they were, and as they are."""
+        later = range(since + 1, self.version + 1)
+        written = [self._keys(n) for n in later if self._commit(n)["snapshot"] != n]
+        if not written:
+            return (self.read().limit(0),) * 2
+        keys = _union(written)
+        before, after = (rows.join(keys, self.key, "left_semi") for rows in (self.read(since), self.read()))
+        return before, after
+
+    def _write(
+        self, version: int, snapshot: int, rows: DataFrame, keys: DataFrame | None, notes: dict
+    ) -> None:
+        if keys is not None:
+            save_table(keys.select(self.key), self._file(version, "keys"))
+        save_table(rows, self._file(version, "rows"))
+        commit = {"snapshot": snapshot, "keys": "rows" if keys is None else "keys", "notes": notes}
+        files.write_json(self.spark, self._file(version, _COMMIT), commit)
+
+    def _commit(self, version: int) -> dict | None:
+        return files.read_json(self.spark, self._file(version, _COMMIT))
+
+    def _rows(self, version: int) -> DataFrame:
+        return load_table(self.spark, self._file(version, "rows"))
+
+    def _keys(self, version: int) -> DataFrame:
+        folder = self._file(version, self._commit(version)["keys"])
+        return load_table(self.spark, folder).select(self.key)
+
+    def _file(self, version: int, name: str) -> str:
+        return files.join(self.path, f"{version:010d}", name)
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
