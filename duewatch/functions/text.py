@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from functools import cache
 
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 # The code points that hold the accented letters of the Latin, Greek and Cyrillic scripts.
 _ACCENTED_RANGES = (range(0x00C0, 0x0530), range(0x1E00, 0x2000))
 
-# Where a new word starts in camelCase or after an acronym, as in dataConsulta and CNPJFrota.
-_WORD_START = r"(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])"
+# What parts the words of a header: a space, a hyphen, or the case in dataConsulta and CNPJFrota.
+_WORD_BREAK = r"[ -]|(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])"
 
 
 def fold(text: Column) -> Column:
@@ -26,7 +27,13 @@ def fold(text: Column) -> Column:
 
 def snake_case(header: Column) -> Column:
     """A raw header as a column name: ``Fim período`` and ``FimPeriodo`` give ``fim_periodo``."""
-    return fold(F.regexp_replace(header, f"{_WORD_START}|[ -]", "_"))
+    return fold(F.regexp_replace(header, _WORD_BREAK, "_"))
+
+
+def snake_case_name(header: str) -> str:
+    """``snake_case`` for a header that is already a column's name."""
+    letters = unicodedata.normalize("NFD", re.sub(_WORD_BREAK, "_", header).lower())
+    return "".join(letter for letter in letters if unicodedata.category(letter) != "Mn")
 
 
 @cache

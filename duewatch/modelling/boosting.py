@@ -24,7 +24,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 # A fit is a long chain of short jobs, so several fits share the cluster at once.
-CONCURRENT_FITS = 8
+CONCURRENT_FITS = 10
 
 # Every tree level is a pass over all partitions: fewer rows than this are not worth a task, and
 # more than this strain an executor's memory.
@@ -49,13 +49,9 @@ class RiskModel:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, the probability of label 1. A missing feature column raises."""
         require_columns(rows, self.encoding.features, "the table to score")
-        encoded = rows.select("*", self.encoding.vector("_inputs"))
-        return self.score_encoded(encoded, "score").drop("_inputs")
-
-    def score_encoded(self, encoded: DataFrame, name: str) -> DataFrame:
-        """Add the probability as ``name`` to rows that already hold the vector ``_inputs``."""
+        predicted = self.trees.transform(rows.select("*", self.encoding.vector("_inputs")))
         probability = vector_to_array(F.col("_probability"))[1]
-        return self.trees.transform(encoded).withColumn(name, probability).drop("_probability")
+        return predicted.withColumn("score", probability).drop("_inputs", "_probability")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Overwrite the model at ``path``. The description goes last and marks it as complete."""
@@ -140,7 +136,7 @@ class TrainingSet:
             stepSize=settings.learning_rate,
             subsamplingRate=settings.row_fraction,
             featureSubsetStrategy=str(float(settings.column_fraction)),
-            minInstancesPerNode=settings.min_leaf_rows,
+            minWeightFractionPerNode=settings.min_leaf_share * settings.row_fraction,
             minInfoGain=settings.min_gain,
             seed=seed,
         )

@@ -10,7 +10,7 @@ from typing import Any
 
 from pyspark.sql.types import StructType
 
-from duewatch.schemas import DOUBLE, INT, MODEL_SETTINGS, schema_of
+from duewatch.schemas import DOUBLE, MODEL_SETTINGS, schema_of
 
 DEPTHWISE = "depthwise"
 LEAFCAPPED = "leafcapped"
@@ -20,7 +20,7 @@ _SHARED = ("trees", "max_depth", "learning_rate", "row_fraction", "column_fracti
 _REQUIRED = {DEPTHWISE: (*_SHARED, "positive_weight"), LEAFCAPPED: (*_SHARED, "max_leaves")}
 FAMILIES = tuple(_REQUIRED)
 
-PARAMS_SCHEMA = StructType([*MODEL_SETTINGS, *schema_of(min_leaf_rows=INT, min_gain=DOUBLE)])
+PARAMS_SCHEMA = StructType([*MODEL_SETTINGS, *schema_of(min_leaf_share=DOUBLE, min_gain=DOUBLE)])
 
 
 @dataclass(frozen=True)
@@ -28,8 +28,8 @@ class Settings:
     """How to grow one ensemble.
 
     ``depthwise`` limits depth and gives late invoices ``positive_weight``. ``leafcapped`` weighs
-    all rows alike and allows each tree ``max_leaves`` leaves. A split must leave ``min_leaf_rows``
-    on both sides and cut the variance of the residuals by ``min_gain``.
+    all rows alike and allows each tree ``max_leaves`` leaves. A split must leave ``min_leaf_share``
+    of the rows on both sides and cut the variance of the residuals by ``min_gain``.
     """
 
     family: str
@@ -40,7 +40,7 @@ class Settings:
     row_fraction: float | None = None
     column_fraction: float | None = None
     positive_weight: float | None = None
-    min_leaf_rows: int = 20
+    min_leaf_share: float = 0.002
     min_gain: float = 0.0
 
     def __post_init__(self) -> None:
@@ -72,21 +72,23 @@ class Settings:
 UNTUNED = {
     DEPTHWISE: Settings(
         DEPTHWISE,
-        trees=15,
-        max_depth=4,
-        learning_rate=0.2,
+        trees=10,
+        max_depth=3,
+        learning_rate=0.3,
         row_fraction=0.8,
         column_fraction=0.8,
         positive_weight=2.0,
+        min_leaf_share=0.02,
     ),
     LEAFCAPPED: Settings(
         LEAFCAPPED,
-        trees=15,
+        trees=10,
         max_depth=6,
-        max_leaves=16,
-        learning_rate=0.2,
+        max_leaves=8,
+        learning_rate=0.3,
         row_fraction=1.0,
         column_fraction=0.8,
+        min_leaf_share=0.02,
     ),
 }
 
@@ -102,8 +104,8 @@ def draw_settings(family: str, rng: random.Random) -> Settings:
             row_fraction=rng.uniform(0.3, 1.0),
             column_fraction=rng.uniform(0.3, 1.0),
             positive_weight=rng.uniform(1.0, 10.0),
-            min_leaf_rows=round(_log_uniform(rng, 10, 1000)),
-            min_gain=_log_uniform(rng, 1e-6, 1e-2),
+            min_leaf_share=_log_uniform(rng, 0.0001, 0.05),
+            min_gain=_log_uniform(rng, 1e-7, 1e-3),
         )
     return Settings(
         family,
@@ -113,7 +115,7 @@ def draw_settings(family: str, rng: random.Random) -> Settings:
         learning_rate=_log_uniform(rng, 0.0001, 1.0),
         row_fraction=rng.randint(1, 10) / 10,
         column_fraction=rng.randint(1, 10) / 10,
-        min_leaf_rows=round(_log_uniform(rng, 10, 1000)),
+        min_leaf_share=_log_uniform(rng, 0.0001, 0.05),
     )
 
 
@@ -134,7 +136,7 @@ class Effort:
 FULL = Effort()
 
 # A shallow search over all rows: for trying out a change before a full retraining.
-QUICK = Effort(trials=2, max_trees=5, elimination_steps=2, selection_trees=10)
+QUICK = Effort(trials=2, max_trees=3, elimination_steps=2, selection_trees=8)
 
 
 def _log_uniform(rng: random.Random, low: float, high: float) -> float:

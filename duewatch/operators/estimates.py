@@ -63,7 +63,7 @@ def auc_intervals(
         F.floor(F.try_divide(count * _BOOTSTRAP_BINS, F.col("positives_total")))
         for count in (through - F.col("positives"), through)
     ]
-    bins = points.select(*groups, "score", sum(edges).alias("bin"))
+    bins = points.select(*groups, "score", (-sum(edges)).alias("bin"))
     cells = class_counts(lookup(scored, bins, [*groups, "score"]), [*groups, "company_id", "bin"])
 
     drawn = cells.withColumn("_lot", F.xxhash64(F.lit(seed), "company_id")).withColumn(

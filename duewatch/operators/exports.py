@@ -6,7 +6,6 @@ data lines are read where they lie, so one huge file is no slower than many smal
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -18,10 +17,16 @@ from pyspark.sql import types as T
 from duewatch.functions.csv_fields import read_exactly, split_record, unquote
 from duewatch.functions.text import snake_case
 from duewatch.operators.joins import lookup
-from duewatch.schemas import ACCOUNTS, INVOICES, LONG, OPTIONAL_COLUMNS, TEXT, schema_of
-
-# The tax ID is in the first column whose name contains this.
-TAX_ID_MARK = "cnpj"
+from duewatch.schemas import (
+    ACCOUNTS,
+    INVOICES,
+    LONG,
+    OPTIONAL_COLUMNS,
+    SOURCE_HEADERS,
+    TAX_ID_MARK,
+    TEXT,
+    schema_of,
+)
 
 # What can become of a data line, in the order in which the checks apply.
 VERDICTS = ("refused", "empty", "malformed", "bad_number", "accepted")
@@ -33,7 +38,6 @@ class ExportLayout:
 
     source: str
     fields: tuple[T.StructField, ...]
-    other_headers: Mapping[str, str]
 
     @property
     def names(self) -> list[str]:
@@ -43,7 +47,7 @@ class ExportLayout:
     @property
     def required(self) -> list[str]:
         """The normalised headers of all columns but the tax ID."""
-        return [self.other_headers.get(name, name) for name in self.names[1:]]
+        return [SOURCE_HEADERS.get(name, name) for name in self.names[1:]]
 
     @property
     def judged_schema(self) -> T.StructType:
@@ -58,8 +62,8 @@ def _exported(schema: T.StructType) -> tuple[T.StructField, ...]:
     return tuple(field for field in schema.fields[1:] if field.name not in OPTIONAL_COLUMNS)
 
 
-BILLING_EXPORT = ExportLayout("billing", _exported(INVOICES), {"valor_total": "valor_total_r$"})
-ACCOUNT_EXPORT = ExportLayout("accounts", _exported(ACCOUNTS), {})
+BILLING_EXPORT = ExportLayout("billing", _exported(INVOICES))
+ACCOUNT_EXPORT = ExportLayout("accounts", _exported(ACCOUNTS))
 
 
 def check_headers(lines: DataFrame, layout: ExportLayout) -> DataFrame:

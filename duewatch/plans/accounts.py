@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from duewatch.operators import audits, components, profiles
 from duewatch.operators.ledger import settled_invoices
 from duewatch.plans.workspace import Workspace
-from duewatch.sources.tables import read_input
+from duewatch.sources.inputs import read_input
 
 
 def account_owner_traits(spark: SparkSession, data_dir: str) -> DataFrame:

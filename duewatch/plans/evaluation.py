@@ -9,7 +9,7 @@ from duewatch.functions.numbers import is_probability
 from duewatch.operators import calibration, estimates, metrics, monitoring, trials
 from duewatch.plans.workspace import Workspace
 from duewatch.schemas import EXPERIMENT_KEY
-from duewatch.sources.tables import read_input
+from duewatch.sources.inputs import read_input
 
 _SPLIT_KEY = [*EXPERIMENT_KEY, "split"]
 

@@ -3,7 +3,10 @@
 from duewatch.plans.accounts_sql import PROFILES
 from duewatch.plans.invoices_sql import LEDGER
 
-_USABLE = "(SELECT * FROM scored_rows WHERE label IN (0, 1) AND score BETWEEN 0 AND 1)"
+# Parquet statistics ignore NaN, so DuckDB may skip a bare range test as always true.
+VALID_SCORE = "score BETWEEN 0 AND 1 AND NOT isnan(score)"
+
+_USABLE = f"(SELECT * FROM scored_rows WHERE label IN (0, 1) AND {VALID_SCORE})"
 _GROUP = "model_name, feature_set, split"
 
 
@@ -26,7 +29,7 @@ GROUP BY {groups}"""
 def last_scores(condition: str) -> str:
     """Per company and due date, the last valid live score that meets ``condition``."""
     return f"""
-SELECT company_id, due_date, score FROM live_scores WHERE score BETWEEN 0 AND 1 AND {condition}
+SELECT company_id, due_date, score FROM live_scores WHERE {VALID_SCORE} AND {condition}
 QUALIFY row_number() OVER (
     PARTITION BY company_id, due_date ORDER BY scored_at DESC, score_id DESC) = 1"""
 
@@ -67,11 +70,11 @@ FROM (
     WINDOW whole AS (PARTITION BY {_GROUP}), down AS (PARTITION BY {_GROUP} ORDER BY score DESC))
 GROUP BY {_GROUP}, decile"""
 
-SCORE_FREQUENCIES = """
+SCORE_FREQUENCIES = f"""
 SELECT model_name, feature_set,
        row_number() OVER (experiment ORDER BY count(*) DESC, score) AS position,
        score, count(*) AS n_rows, count(*) / sum(count(*)) OVER experiment AS share
-FROM scored_rows WHERE split = 'oot' AND score BETWEEN 0 AND 1
+FROM scored_rows WHERE split = 'oot' AND {VALID_SCORE}
 GROUP BY model_name, feature_set, score
 WINDOW experiment AS (PARTITION BY model_name, feature_set)"""
 

@@ -12,7 +12,7 @@ from duewatch.plans import defaults
 from duewatch.plans.workspace import Workspace
 from duewatch.sources.csv_files import snapshot_to_csv
 from duewatch.sources.database import DatabaseView
-from duewatch.sources.tables import input_path
+from duewatch.sources.inputs import read_as_found
 
 
 def extract_billing_snapshot(
@@ -66,5 +66,5 @@ def _snapshot(
     workspace: Workspace, table: str, extracted_at: datetime, view: DatabaseView | None
 ) -> DataFrame:
     spark = workspace.spark
-    source = view.read(spark) if view else spark.read.parquet(input_path(workspace.data_dir, table))
-    return snapshot_to_csv(source, workspace.path("snapshots", table), extracted_at)
+    source = view.read(spark) if view else read_as_found(spark, workspace.data_dir, table)
+    return snapshot_to_csv(source, workspace.path("snapshots", f"{table}.csv"), extracted_at)

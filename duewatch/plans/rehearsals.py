@@ -1,0 +1,38 @@
+"""The four search jobs at low effort: every row and every step, but few trials and trees.
+
+A full search takes thousands of fits. A rehearsal shows in minutes whether new data or a change
+of code gets through it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from duewatch.modelling.settings import QUICK
+from duewatch.plans import models, retraining
+
+
+def rehearse_feature_selection(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Choose the best 10, 15, 20 and 30 features in a few large elimination steps."""
+    return retraining.select_features(spark, data_dir, out_dir, effort=QUICK)
+
+
+def rehearse_tuning(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Search each model family's settings with a few small trials."""
+    return models.tune_parameters(spark, data_dir, out_dir, effort=QUICK)
+
+
+def rehearse_experiment_grid(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Compare both model families on every feature list, with a few small trials each."""
+    return retraining.experiment_grid(spark, data_dir, out_dir, effort=QUICK)
+
+
+def rehearse_retraining(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Go from raw tables to a saved champion and current scores with a shallow search."""
+    return retraining.retrain_end_to_end(spark, data_dir, out_dir, effort=QUICK)

@@ -14,8 +14,9 @@ from duewatch.functions.business_days import BusinessCalendar
 from duewatch.operators.ledger import settled_ledger
 from duewatch.operators.profiles import company_profiles
 from duewatch.sources import files
+from duewatch.sources.inputs import input_path, read_input
 from duewatch.sources.scratch import shared_folder
-from duewatch.sources.tables import input_path, load_table, read_input, save_table
+from duewatch.sources.tables import load_table, save_table
 
 # The input tables behind the ledger, and behind the feature tables.
 LEDGER_INPUTS = ("invoices", "holidays")
@@ -62,7 +63,8 @@ class Workspace:
 
     def key(self, inputs: Sequence[str], *settings: object) -> str:
         """A short name for the present state of the tables ``inputs`` and for ``settings``."""
-        states = [files.fingerprint(self.spark, input_path(self.data_dir, name)) for name in inputs]
+        paths = [input_path(self.spark, self.data_dir, name) for name in inputs]
+        states = [files.fingerprint(self.spark, path) for path in paths]
         return hashlib.sha256(repr((__version__, states, settings)).encode()).hexdigest()[:20]
 
     def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

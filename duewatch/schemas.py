@@ -108,6 +108,11 @@ PROFILES = schema_of(
 LEDGER_KEY = ["company_id", "due_date"]
 EXPERIMENT_KEY = ["model_name", "feature_set"]
 
+# The source system's own headers, once normalised: the tax ID is in the first column whose name
+# holds this mark, and one column goes by another name there.
+TAX_ID_MARK = "cnpj"
+SOURCE_HEADERS = {"valor_total": "valor_total_r$"}
+
 # Free text that is only carried along; a table without it is still usable.
 OPTIONAL_COLUMNS = frozenset({"observacao", "razao_social"})
 

@@ -34,10 +34,10 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     ).csv(folder)
 
 
-def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read a folder made by ``write_csv``. A header or value at odds with ``schema`` fails."""
+def read_csv(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
+    """Read files that share one header, as text or by ``schema``. What does not fit fails."""
     reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.schema(schema).csv(folder)
+    return reader.csv(folder, schema=schema)
 
 
 def export_csv(rows: DataFrame, folder: str) -> DataFrame:

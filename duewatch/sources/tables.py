@@ -1,4 +1,4 @@
-"""Parquet tables: inputs with declared schemas, and saved results that can be trusted on reuse.
+"""Results saved as Parquet tables that can be trusted on reuse.
 
 A saved table gets a receipt after its last data file is in place. The receipt holds the schema and
 a key for what the table was built from, so a half-written or outdated table is never read back.
@@ -15,22 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from duewatch.schemas import INPUT_TABLES, conform
 from duewatch.sources import files
 
 RECEIPT = "_receipt.json"
 
 
-def input_path(data_dir: str, name: str) -> str:
-    """Where the input table ``name`` lies: one Parquet file or a folder of them."""
-    return files.join(data_dir, f"{name}.parquet")
-
-
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table in its declared schema. Extra columns are ignored; missing ones raise."""
-    return conform(spark.read.parquet(input_path(data_dir, name)), INPUT_TABLES[name], name)
-
-
 def small_table(
     spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: StructType
 ) -> DataFrame:

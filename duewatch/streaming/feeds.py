@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from duewatch.plans.workspace import Workspace
 from duewatch.schemas import INPUT_TABLES
 from duewatch.sources import files
+from duewatch.sources.inputs import parquet_path
 from duewatch.sources.scratch import shared_folder
-from duewatch.sources.tables import input_path
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,7 @@ def read_feed(workspace: Workspace, table: str, pace: Pace) -> DataFrame:
     # By default, a file that arrives with a modification time over a week old would be skipped.
     reader = reader.option("maxFileAge", "36500d")
     # Written as a pattern, the path may name a single file as well as a folder.
-    path = re.sub(r"([\\*?\[\]{}])", r"\\\1", input_path(workspace.data_dir, table))
+    path = re.sub(r"([\\*?\[\]{}])", r"\\\1", parquet_path(workspace.data_dir, table))
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 

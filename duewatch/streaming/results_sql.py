@@ -1,5 +1,6 @@
 """What the streaming jobs must hold once everything has arrived, as DuckDB SQL."""
 
+from duewatch.plans.evaluation_sql import VALID_SCORE
 from duewatch.plans.invoices_sql import RECEIVABLE, digits_of, labelled
 from duewatch.plans.refresh_sql import MERGED_INVOICES, newest_of
 from duewatch.plans.scoring_sql import latest_features_of
@@ -32,7 +33,7 @@ SCORES_WITH_PAYMENTS = f"""
 SELECT DISTINCT score_id, update_id, invoice_id, company_id, due_date, score, delay, outcome,
        (outcome = 'late_major')::INT AS label
 FROM live_scores JOIN ({LABELLED_UPDATES}) USING (company_id, due_date)
-WHERE score BETWEEN 0 AND 1 AND billing_mode = 1 AND paid_date IS NOT NULL
+WHERE {VALID_SCORE} AND billing_mode = 1 AND paid_date IS NOT NULL
   AND data_consulta BETWEEN scored_at AND scored_at + INTERVAL 90 DAY"""
 
 CURRENT_FEATURES = f"""
