@@ -128,7 +128,7 @@ def first_defaults(settled: DataFrame) -> DataFrame:
     # The day of the default stays in, without an invoice ID, so that every company keeps a row.
     later_id = F.when(due > first_unpaid, F.col("invoice_id")).alias("later_id")
     later = (
-        lookup(settled, defaults, ["company_id"])
+        lookup(settled.select(*LEDGER_KEY, "invoice_id", "paid_date"), defaults, ["company_id"])
         .where(due >= first_unpaid)
         .groupBy(*defaults.columns, later_id)
         .agg(F.count("paid_date").alias("payments"), F.max(due).alias("due_date"))

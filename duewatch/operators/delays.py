@@ -1,6 +1,6 @@
 """Mean, median, spread and trend of a company's earlier payment delays.
 
-Everything but the median follows from five whole-number sums. They are exact in any order, so
+Everything but the median follows from four whole-number sums. They are exact in any order, so
 training and scoring get bit-identical values although they add the delays up in different ways.
 """
 
@@ -8,25 +8,16 @@ from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from duewatch.operators.history import HORIZONS
+from duewatch.operators.history import HORIZONS, WINDOWS
 from duewatch.schemas import LEDGER_KEY
 
-_COMPANY = "PARTITION BY company_id ORDER BY _day"
-
-# What is gathered from the delays of one horizon. `_position` numbers a company's invoices.
-_SUMMARIES = {
-    "n": "count(delay)",
-    "sum": "sum(delay)",
-    "squares": "sum(bigint(delay) * delay)",
-    "positions": "sum(_position)",
-    "products": "sum(bigint(delay) * _position)",
-    "median": "percentile(delay, 0.5D)",
-}
+# The summaries of one horizon's delays. In `aged`, the latest delay counts once, the one before it
+# twice, and so on.
+_SUMS = ("n", "sum", "squares", "aged")
+_SUMMARIES = (*_SUMS, "median")
 
-# The slope is against position, whose n consecutive values have variance (n * n - 1) / 12.
 _STATISTICS = {
     "mean": "if({n} > 0, {sum} / {n}, 0D)",
     "median": "coalesce({median}, 0D)",
@@ -34,20 +25,23 @@ _STATISTICS = {
         "if({n} > 1, sqrt(greatest(double({n}) * {squares} - double({sum}) * {sum}, 0D)"
         " / ({n} * ({n} - 1))), 0D)"
     ),
+    # The least-squares slope against the positions 0 to n - 1.
     "slope": (
-        "if({n} > 1, 12 * (double({n}) * {products} - double({positions}) * {sum})"
-        " / (double({n} * {n}) * ({n} * {n} - 1)), 0D)"
+        "if({n} > 1, 6 * (double({n} + 1) * {sum} - 2 * {aged})"
+        " / (double({n}) * ({n} * {n} - 1)), 0D)"
     ),
 }
 
 DELAY_STATISTICS = [f"delay_{name}_{horizon}" for name, horizon in product(_STATISTICS, HORIZONS)]
 DELAY_FEATURES = [*DELAY_STATISTICS, "tenure_days"]
 
+_COMPANY = "PARTITION BY company_id ORDER BY _day"
+_LONGEST = max(WINDOWS)
+
 
 def with_tenure(ledger: DataFrame) -> DataFrame:
     """Add ``tenure_days``, the calendar days since the company's first due date."""
-    company = Window.partitionBy("company_id").orderBy("due_date")
-    return ledger.withColumn("tenure_days", F.datediff("due_date", F.min("due_date").over(company)))
+    return _numbered(ledger).drop("_day", "_position")
 
 
 def with_delay_features(ledger: DataFrame) -> DataFrame:
@@ -56,31 +50,42 @@ def with_delay_features(ledger: DataFrame) -> DataFrame:
     Those invoices need not have been paid when this one was issued; ``leak_free_statistics`` is
     the stricter variant.
     """
-    numbered = ledger.withColumn("_day", F.unix_date("due_date")).selectExpr(
-        "*",
-        f"row_number() OVER ({_COMPANY}) AS _position",
-        f"_day - min(_day) OVER ({_COMPANY}) AS tenure_days",
-    )
-    summaries = [
-        f"{sql} OVER ({_earlier(days)}) AS _{name}_{horizon}"
-        for (name, sql), (horizon, days) in product(_SUMMARIES.items(), HORIZONS.items())
+    windows = [
+        f"collect_list(delay) {_within(_LONGEST)} AS _recent",
+        f"percentile(delay, 0.5D) {_beyond(0)} AS _median_all",
+        *[sql for days in (0, *WINDOWS) for sql in _running_sums(days)],
     ]
-    return numbered.selectExpr("*", *summaries).selectExpr(
-        *ledger.columns, *statistics_from_summaries(), "tenure_days"
+    summaries = []
+    for horizon, days in HORIZONS.items():
+        n, total, squares, placed = (
+            f"(_{name}_0 - _{name}_{days})" if days else f"_{name}_0"
+            for name in ("count", "total", "squared", "placed")
+        )
+        sums = (n, total, squares, f"_position * {total} - {placed}")
+        summaries += [f"{sql} AS _{name}_{horizon}" for name, sql in zip(_SUMS, sums)]
+        if days:
+            summaries.append(f"sort_array({_last('_recent', f'int({n})')}) AS _sorted_{horizon}")
+    return (
+        _numbered(ledger)
+        .selectExpr("*", *windows)
+        .selectExpr("*", *summaries)
+        .selectExpr("*", *[_median(f"{days}d") for days in WINDOWS])
+        .selectExpr(*ledger.columns, *statistics_from_summaries(), "tenure_days")
     )
 
 
-def summary_aggregates(due_date: str) -> list[str]:
+def summary_aggregates(days_before: str, places_before: str) -> list[str]:
     """The same summaries as group aggregates, for a single invoice per company.
 
-    ``due_date`` names the column that holds that invoice's due date on all of the company's rows.
+    The two columns say how many days, and how many invoices, each row lies before that invoice.
     """
-    aggregates = []
-    for (name, sql), (horizon, days) in product(_SUMMARIES.items(), HORIZONS.items()):
-        age = "> 0" if days is None else f"BETWEEN 1 AND {days}"
-        counted = f"datediff({due_date}, due_date) {age}"
-        aggregates.append(f"{sql} FILTER (WHERE {counted}) AS _{name}_{horizon}")
-    return aggregates
+    sums = ("count(delay)", "sum(delay)", "sum(bigint(delay) * delay)")
+    sqls = (*sums, f"sum(bigint(delay) * {places_before})", "percentile(delay, 0.5D)")
+    return [
+        f"{sql} FILTER (WHERE {days_before} {f'BETWEEN 1 AND {days}' if days else '> 0'})"
+        f" AS _{name}_{horizon}"
+        for (name, sql), (horizon, days) in product(zip(_SUMMARIES, sqls), HORIZONS.items())
+    ]
 
 
 def statistics_from_summaries() -> list[str]:
@@ -95,50 +100,98 @@ def statistics_from_summaries() -> list[str]:
 def leak_free_statistics(ledger: DataFrame) -> DataFrame:
     """The statistics from only those earlier invoices that were paid before this one's issue.
 
-    That set depends on two orders at once, so no window frame describes it. Each row filters the
-    list of its company's earlier delays instead, which has at most one entry per calendar day.
+    That set depends on two orders at once, so no window frame describes it, and each row sifts the
+    invoices of the longest look-back window. Older ones have nearly always all been paid, and then
+    their running sums serve; otherwise they are sifted too.
     """
-    earlier = ledger.withColumn("_day", F.unix_date("due_date")).selectExpr(
+    listed = _numbered(ledger).selectExpr(
         *LEDGER_KEY,
         "issue_date",
-        f"collect_list(delay) OVER ({_earlier(None)}) AS delays",
-        f"collect_list(paid_date) OVER ({_earlier(None)}) AS paid_dates",
-        *[f"count(delay) OVER ({_earlier(days)}) AS n_{name}" for name, days in HORIZONS.items()],
+        "_position",
+        f"collect_list(delay) {_within(_LONGEST)} AS _recent",
+        f"collect_list(paid_date) {_within(_LONGEST)} AS _recent_paid",
+        *[f"int(count(delay) {_within(days)}) AS _due_{days}" for days in WINDOWS],
+        f"collect_list(delay) {_beyond(_LONGEST)} AS _old",
+        f"collect_list(paid_date) {_beyond(_LONGEST)} AS _old_paid",
+        f"max(paid_date) {_beyond(_LONGEST)} < issue_date AS _all_old_paid",
+        *_running_sums(_LONGEST),
+    )
+    sifted = listed.selectExpr(
+        "*",
+        f"if(_all_old_paid, _old, {_paid_before_issue('_old', 'size(_old)')}) AS _known_old",
+        *[f"{_paid_before_issue('_recent', f'_due_{days}')} AS _known_{days}" for days in WINDOWS],
     )
-    known = earlier.selectExpr(
+
+    nothing = _sums("0L", "0L", "0L", "0L")
+    n, total, squares, placed = (f"_{x}_{_LONGEST}" for x in ("count", "total", "squared", "placed"))
+    all_old = _sums(n, total, squares, f"({n} + 1) * {total} - {placed}")
+    known_old = f"if(_all_old_paid, {all_old}, {_extended(nothing, '_known_old')})"
+    summed = sifted.selectExpr(
         *LEDGER_KEY,
-        "n_all",
-        *[
-            f"filter(slice(delays, n_all - n_{horizon} + 1, n_{horizon}),"
-            f" (delay, i) -> paid_dates[n_all - n_{horizon} + i] < issue_date) AS known_{horizon}"
-            for horizon in HORIZONS
-        ],
+        "_position",
+        f"{_extended(known_old, f'_known_{_LONGEST}')} AS _sums_all",
+        f"sort_array(concat(_known_old, _known_{_LONGEST})) AS _sorted_all",
+        *[f"{_extended(nothing, f'_known_{days}')} AS _sums_{days}d" for days in WINDOWS],
+        *[f"sort_array(_known_{days}) AS _sorted_{days}d" for days in WINDOWS],
     )
-    for horizon in HORIZONS:
-        known = _with_list_summaries(known, f"known_{horizon}", horizon)
-    return known.selectExpr(
-        *LEDGER_KEY, "_n_all AS n_known", "n_all - _n_all AS n_hidden", *statistics_from_summaries()
+    parts = [f"_sums_{horizon}.{name} AS _{name}_{horizon}" for name, horizon in product(_SUMS, HORIZONS)]
+    return summed.selectExpr("*", *parts, *map(_median, HORIZONS)).selectExpr(
+        *LEDGER_KEY,
+        "_n_all AS n_known",
+        "_position - 1 - _n_all AS n_hidden",
+        *statistics_from_summaries(),
     )
 
 
-def _with_list_summaries(rows: DataFrame, delays: str, horizon: str) -> DataFrame:
-    """Add one horizon's summaries of the array column ``delays``, which is in due order."""
-    folded = rows.selectExpr(
+def _numbered(ledger: DataFrame) -> DataFrame:
+    return ledger.selectExpr("*", "unix_date(due_date) AS _day").selectExpr(
         "*",
-        f"sort_array({delays}) AS _sorted",
-        f"aggregate({delays}, (0L AS n, 0L AS sum, 0L AS squares, 0L AS products), (s, delay) ->"
-        " (s.n + 1 AS n, s.sum + delay AS sum, s.squares + bigint(delay) * delay AS squares,"
-        " s.products + s.n * delay AS products)) AS _sums",
-    )
-    middle = "get(_sorted, int((_sums.n - 1) / 2)) + get(_sorted, int(_sums.n / 2))"
-    return folded.selectExpr(
-        *rows.columns,
-        *[f"_sums.{part} AS _{part}_{horizon}" for part in ("n", "sum", "squares", "products")],
-        f"_sums.n * (_sums.n - 1) DIV 2 AS _positions_{horizon}",
-        f"({middle}) / 2 AS _median_{horizon}",
+        f"row_number() OVER ({_COMPANY}) AS _position",
+        f"_day - min(_day) OVER ({_COMPANY}) AS tenure_days",
     )
 
 
-def _earlier(days: int | None) -> str:
-    """The window of a company's invoices due in the ``days`` before this one, or ever before."""
-    return f"{_COMPANY} RANGE BETWEEN {days or 'UNBOUNDED'} PRECEDING AND 1 PRECEDING"
+def _within(days: int) -> str:
+    """The window of the company's invoices due 1 to ``days`` days before this one."""
+    return f"OVER ({_COMPANY} RANGE BETWEEN {days} PRECEDING AND 1 PRECEDING)"
+
+
+def _beyond(days: int) -> str:
+    """The window of the company's invoices due more than ``days`` days before this one."""
+    return f"OVER ({_COMPANY} RANGE BETWEEN UNBOUNDED PRECEDING AND {days + 1} PRECEDING)"
+
+
+def _running_sums(days: int) -> list[str]:
+    # Spark extends an unbounded frame row by row, but adds a sliding one up afresh for every row.
+    factors = {"total": "1", "squared": "delay", "placed": "_position"}
+    sums = [
+        f"coalesce(sum(bigint(delay) * {factor}) {_beyond(days)}, 0) AS _{name}_{days}"
+        for name, factor in factors.items()
+    ]
+    return [f"count(delay) {_beyond(days)} AS _count_{days}", *sums]
+
+
+def _last(values: str, count: str) -> str:
+    return f"slice({values}, size({values}) - {count} + 1, {count})"
+
+
+def _median(horizon: str) -> str:
+    values = f"_sorted_{horizon}"
+    middle = f"get({values}, int((size({values}) - 1) / 2)) + get({values}, int(size({values}) / 2))"
+    return f"({middle}) / 2 AS _median_{horizon}"
+
+
+def _paid_before_issue(delays: str, count: str) -> str:
+    """Those of the last ``count`` of ``delays`` whose payment came before the row's issue."""
+    paid = f"{delays}_paid[size({delays}) - {count} + i]"
+    return f"filter({_last(delays, count)}, (d, i) -> {paid} < issue_date)"
+
+
+def _sums(*values: str) -> str:
+    return f"struct({', '.join(f'{value} AS {name}' for name, value in zip(_SUMS, values))})"
+
+
+def _extended(sums: str, delays: str) -> str:
+    """The struct ``sums`` with the later ``delays`` added in order."""
+    step = _sums("s.n + 1", "s.sum + d", "s.squares + bigint(d) * d", "s.aged + s.sum + d")
+    return f"aggregate({delays}, {sums}, (s, d) -> {step})"

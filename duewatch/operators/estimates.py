@@ -7,14 +7,18 @@ or a small share of the positive rows, which limits the error however the scores
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from duewatch.operators.joins import lookup
 from duewatch.operators.metrics import class_counts, metrics_from_points, roc_points
+from duewatch.schemas import LONG
 from duewatch.sources.scratch import checkpoint
 
 # 2 ** 9 - 1 cuts leave at most 0.25% of the positives between two cuts. That bounds the error at
@@ -64,17 +68,8 @@ def auc_intervals(
         for count in (through - F.col("positives"), through)
     ]
     bins = points.select(*groups, "score", (-sum(edges)).alias("bin"))
-    cells = class_counts(lookup(scored, bins, [*groups, "score"]), [*groups, "company_id", "bin"])
-
-    drawn = cells.withColumn("_lot", F.xxhash64(F.lit(seed), "company_id")).withColumn(
-        "draw", F.explode(F.sequence(F.lit(1), F.lit(draws)))
-    )
-    resampled = (
-        drawn.withColumn("_lot", F.xxhash64("_lot", "draw"))
-        .withColumn("weight", _poisson(F.col("_lot")))
-        .groupBy(*groups, "draw", F.col("bin").alias("score"))
-        .agg(*[F.sum(F.col(n) * F.col("weight")).alias(n) for n in ("positives", "negatives")])
-    )
+    rows = scored.select(*groups, "score", "company_id", "label")
+    resampled = _resample(lookup(rows, bins, [*groups, "score"]), groups, draws, seed)
     tail = (1 - confidence) / 2
     limits = (
         _binned_metrics(resampled, [*groups, "draw"])
@@ -104,7 +99,32 @@ def _binned_metrics(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     return metrics_from_points(counts.withColumns(sums), groups)
 
 
-def _poisson(lot: Column) -> Column:
-    """A Poisson count with mean 1, from a hash spread evenly over all 64-bit integers."""
-    counts = [F.when(lot < int((share - 0.5) * 2**64), k) for k, share in enumerate(_POISSON_CDF)]
-    return F.coalesce(*counts, F.lit(len(_POISSON_CDF)))
+def _resample(binned: DataFrame, groups: Sequence[str], draws: int, seed: int) -> DataFrame:
+    """The class counts of every bin, as ``score``, in every ``draw``.
+
+    Each task adds up its own rows' weights for all draws at once, so rows are never multiplied.
+    """
+    cell = [*groups, "bin", "label"]
+    thresholds = (np.array(_POISSON_CDF) * 2**32).astype(np.uint32)
+    multipliers = np.random.default_rng(seed).integers(2**63, size=draws, dtype=np.uint64) * 2 + 1
+
+    def add_weights(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            # Multiply-shift hashing turns a company's lot into one uniform number per draw.
+            products = batch["lot"].to_numpy().view(np.uint64)[:, None] * multipliers
+            uniform = (products >> np.uint64(32)).astype(np.uint32)
+            weights = sum((uniform > threshold).view(np.uint8) for threshold in thresholds)
+            starts = np.flatnonzero(~batch.duplicated(cell))
+            totals = np.add.reduceat(weights, starts, axis=0, dtype=np.int64)
+            yield batch.iloc[starts][cell].assign(totals=list(totals))
+
+    lots = binned.select(*cell, F.xxhash64(F.lit(seed), "company_id").alias("lot"))
+    schema = StructType([*lots.drop("lot").schema, StructField("totals", ArrayType(LONG))])
+    total, label = F.col("total"), F.col("label")
+    return (
+        lots.sortWithinPartitions(*cell)
+        .mapInPandas(add_weights, schema)
+        .select(*cell, F.posexplode("totals").alias("draw", "total"))
+        .groupBy(*groups, "draw", F.col("bin").alias("score"))
+        .agg(F.sum(total * label).alias("positives"), F.sum(total * (1 - label)).alias("negatives"))
+    )

@@ -51,19 +51,22 @@ def latest_features(ledger: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     Equal to that row of ``with_features``, at the cost of one aggregation.
     """
     company = [*within, "company_id"]
-    in_order = Window.partitionBy(*company).orderBy("due_date")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    backwards = (
+        Window.partitionBy(*company)
+        .orderBy(F.desc("due_date"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
     marked = ledger.select(
         "*",
-        F.row_number().over(in_order).alias("_position"),
-        F.last("due_date").over(whole).alias("_last_due"),
-        F.last("issue_date").over(whole).alias("_last_issue"),
+        (F.row_number().over(backwards) - 1).alias("_places_before"),
+        F.datediff(F.first("due_date").over(backwards), "due_date").alias("_days_before"),
+        F.first("issue_date").over(backwards).alias("_as_of"),
     )
     aggregates = [
         *[f"max_by({name}, due_date) AS _last_{name}" for name in LEDGER.names[1:]],
-        "datediff(max(due_date), min(due_date)) AS tenure_days",
-        *history.total_aggregates("_last_issue"),
-        *delays.summary_aggregates("_last_due"),
+        "max(_days_before) AS tenure_days",
+        *history.total_aggregates("_as_of"),
+        *delays.summary_aggregates("_days_before", "_places_before"),
     ]
     totals = marked.groupBy(*company).agg(*map(F.expr, aggregates))
     return (

@@ -26,7 +26,8 @@ def lookup(
     """Join ``rows`` to a smaller ``table``; ``how`` is inner, left, left_semi or left_anti.
 
     The table is computed once and counted. If it is small it is broadcast and ``rows`` stay where
-    they are; otherwise both sides are shuffled, with frequent keys salted.
+    they are; otherwise both sides are shuffled, with frequent keys salted. Select the columns that are
+    needed beforehand, as the salt reads them all.
     """
     table = checkpoint(table)
     if table.count() <= (BROADCAST_ROWS if broadcast_rows is None else broadcast_rows):
@@ -41,8 +42,9 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
     key_hash = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on])
     frequent = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
     is_hot = key_hash.isin(frequent)
-    # Salting by input partition also spreads identical rows, and is repeatable if a task is rerun.
-    one_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    # Unlike a random salt, this is the same when a task is rerun. The partition parts exact copies.
+    row_hash = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    one_salt = F.when(is_hot, F.pmod(row_hash, F.lit(salts)).cast("int")).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted_table = table.withColumn("_salt", every_salt)
     return rows.withColumn("_salt", one_salt).join(salted_table, [*on, "_salt"], how).drop("_salt")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duewatch.functions.business_days import BusinessCalendar
+from duewatch.functions.columns import evaluated_once
 from duewatch.functions.outcomes import GRACE_DAYS, payment_outcome
 from duewatch.functions.tax_ids import company_id
 from duewatch.schemas import LEDGER, LEDGER_KEY, TIMESTAMP
@@ -35,28 +36,26 @@ def label_invoices(
     An invoice matures on the first business day past the grace period: from then on it is known
     whether it was paid in reasonable time. The raw columns in ``keep`` are carried along.
     """
+    parsed = evaluated_once(
+        company_id=company_id(F.col("cnpj_frota")),
+        issue_date=F.col("fim_periodo").cast("date"),
+        due_date=_repair_year(F.col("vencimento").cast("date"), year_typos),
+        paid_date=F.col("data_pagamento").cast("date"),
+    )
     due = F.col("due_date")
-    dated = invoices.select(
+    measured = invoices.select("*", parsed).select(
         *keep,
-        company_id(F.col("cnpj_frota")).alias("company_id"),
+        "company_id",
         F.col("modalidade_da_frota").alias("billing_mode"),
-        F.col("fim_periodo").cast("date").alias("issue_date"),
-        _repair_year(F.col("vencimento").cast("date"), year_typos).alias("due_date"),
-        F.col("data_pagamento").cast("date").alias("paid_date"),
-        "valor_total",
-        "transacoes",
-    )
-    measured = dated.withColumns(
-        {
-            "maturity_date": calendar.add_days(due, GRACE_DAYS + 1),
-            "amount": F.col("valor_total"),
-            "txn_count": F.col("transacoes"),
-            "delay": calendar.days_between(due, F.col("paid_date")),
-        }
-    )
-    return measured.drop("valor_total", "transacoes").withColumn(
-        "outcome", payment_outcome(F.col("delay"))
+        "issue_date",
+        "due_date",
+        "paid_date",
+        calendar.add_days(due, GRACE_DAYS + 1).alias("maturity_date"),
+        F.col("valor_total").alias("amount"),
+        F.col("transacoes").alias("txn_count"),
+        calendar.days_between(due, F.col("paid_date")).alias("delay"),
     )
+    return measured.withColumn("outcome", payment_outcome(F.col("delay")))
 
 
 def is_receivable() -> Column:
