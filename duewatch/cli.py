@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
@@ -83,6 +84,9 @@ _OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "seed": (int, "seed of the random choice"),
 }
 
+# A scheduled run must not fall back on a sample date or an unnamed folder.
+_REQUIRED = {"data_dir", "out_dir", "as_of", "extracted_at", "refreshed_at", "run_dates"}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions that start with ``spark`` and ``data_dir``."""
@@ -112,7 +116,7 @@ def build_parser() -> argparse.ArgumentParser:
                 f"--{parameter.name.replace('_', '-')}",
                 type=read,
                 help=explanation,
-                required=parameter.default is parameter.empty,
+                required=parameter.name in _REQUIRED,
                 default=argparse.SUPPRESS,
             )
     return parser
@@ -122,6 +126,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run a job, then write its rows to ``--result`` or show the first of them."""
     options = vars(build_parser().parse_args(arguments))
     job, result = options.pop("job"), options.pop("result")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("duewatch").setLevel(logging.INFO)
     rows = job(build_session(), **options)
     if result:
         rows.write.parquet(result)

@@ -1,6 +1,6 @@
 """Strict reading of one CSV line and its fields.
 
-Spark's CSV reader repairs stray quotes and rounds surplus decimals. A billing load has to set such
+Spark's CSV reader repairs stray quotes and drops surplus decimals. A billing load has to set such
 lines aside instead, so these expressions accept a value only if it can be read exactly.
 """
 

@@ -125,7 +125,8 @@ class TrainingSet:
     def fit(self, settings: Settings, seed: int = 0) -> RiskModel:
         """Grow one ensemble on all the rows."""
         weight = F.when(F.col("label") == 1, float(settings.late_weight)).otherwise(1.0)
-        examples = self.rows.select("label", weight.alias("weight"), self.encoding.vector("_inputs"))
+        inputs = self.encoding.vector("_inputs")
+        examples = self.rows.select("label", weight.alias("weight"), inputs)
         learner = GBTClassifier(
             featuresCol="_inputs",
             weightCol="weight",

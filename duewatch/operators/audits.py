@@ -45,12 +45,12 @@ def date_ranges(rows: DataFrame, table_name: str) -> DataFrame:
 
 def tax_id_directory(invoices: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every usable tax ID in standard form, with its spellings, rows and sibling branches."""
-    billed = invoices.select(F.col("cnpj_frota").alias("text"), F.lit(1).alias("is_invoice"))
-    registered = accounts.select(F.col("cnpj").alias("text"), F.lit(0).alias("is_invoice"))
+    billed = invoices.select(F.col("cnpj_frota").alias("text"), F.lit(1).alias("billed"))
+    registered = accounts.select(F.col("cnpj").alias("text"), F.lit(0).alias("billed"))
     spellings = (
         billed.unionByName(registered)
         .groupBy("text")
-        .agg(F.sum("is_invoice").alias("invoices"), F.sum(1 - F.col("is_invoice")).alias("accounts"))
+        .agg(F.sum("billed").alias("invoices"), F.sum(1 - F.col("billed")).alias("accounts"))
     )
     ids = spellings.groupBy(tax_id(F.col("text")).alias("digits")).agg(
         F.count("*").alias("n_spellings"),

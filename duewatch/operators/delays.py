@@ -35,6 +35,15 @@ _STATISTICS = {
 DELAY_STATISTICS = [f"delay_{name}_{horizon}" for name, horizon in product(_STATISTICS, HORIZONS)]
 DELAY_FEATURES = [*DELAY_STATISTICS, "tenure_days"]
 
+# Spark extends an unbounded window frame row by row, but adds a sliding one up afresh for every
+# row. So windows get a horizon's summaries as differences of these.
+_RUNNING_SUMS = {
+    "count": "count(delay)",
+    "total": "sum(delay)",
+    "squared": "sum(bigint(delay) * delay)",
+    "placed": "sum(bigint(delay) * _position)",
+}
+
 _COMPANY = "PARTITION BY company_id ORDER BY _day"
 _LONGEST = max(WINDOWS)
 
@@ -59,7 +68,7 @@ def with_delay_features(ledger: DataFrame) -> DataFrame:
     for horizon, days in HORIZONS.items():
         n, total, squares, placed = (
             f"(_{name}_0 - _{name}_{days})" if days else f"_{name}_0"
-            for name in ("count", "total", "squared", "placed")
+            for name in _RUNNING_SUMS
         )
         sums = (n, total, squares, f"_position * {total} - {placed}")
         summaries += [f"{sql} AS _{name}_{horizon}" for name, sql in zip(_SUMS, sums)]
@@ -123,7 +132,7 @@ def leak_free_statistics(ledger: DataFrame) -> DataFrame:
     )
 
     nothing = _sums("0L", "0L", "0L", "0L")
-    n, total, squares, placed = (f"_{x}_{_LONGEST}" for x in ("count", "total", "squared", "placed"))
+    n, total, squares, placed = (f"_{name}_{_LONGEST}" for name in _RUNNING_SUMS)
     all_old = _sums(n, total, squares, f"({n} + 1) * {total} - {placed}")
     known_old = f"if(_all_old_paid, {all_old}, {_extended(nothing, '_known_old')})"
     summed = sifted.selectExpr(
@@ -134,7 +143,7 @@ def leak_free_statistics(ledger: DataFrame) -> DataFrame:
         *[f"{_extended(nothing, f'_known_{days}')} AS _sums_{days}d" for days in WINDOWS],
         *[f"sort_array(_known_{days}) AS _sorted_{days}d" for days in WINDOWS],
     )
-    parts = [f"_sums_{horizon}.{name} AS _{name}_{horizon}" for name, horizon in product(_SUMS, HORIZONS)]
+    parts = [f"_sums_{horizon}.{x} AS _{x}_{horizon}" for x, horizon in product(_SUMS, HORIZONS)]
     return summed.selectExpr("*", *parts, *map(_median, HORIZONS)).selectExpr(
         *LEDGER_KEY,
         "_n_all AS n_known",
@@ -162,13 +171,10 @@ def _beyond(days: int) -> str:
 
 
 def _running_sums(days: int) -> list[str]:
-    # Spark extends an unbounded frame row by row, but adds a sliding one up afresh for every row.
-    factors = {"total": "1", "squared": "delay", "placed": "_position"}
-    sums = [
-        f"coalesce(sum(bigint(delay) * {factor}) {_beyond(days)}, 0) AS _{name}_{days}"
-        for name, factor in factors.items()
+    return [
+        f"coalesce({sql} {_beyond(days)}, 0) AS _{name}_{days}"
+        for name, sql in _RUNNING_SUMS.items()
     ]
-    return [f"count(delay) {_beyond(days)} AS _count_{days}", *sums]
 
 
 def _last(values: str, count: str) -> str:
@@ -177,8 +183,8 @@ def _last(values: str, count: str) -> str:
 
 def _median(horizon: str) -> str:
     values = f"_sorted_{horizon}"
-    middle = f"get({values}, int((size({values}) - 1) / 2)) + get({values}, int(size({values}) / 2))"
-    return f"({middle}) / 2 AS _median_{horizon}"
+    low, high = (f"get({values}, int((size({values}) - {offset}) / 2))" for offset in (1, 0))
+    return f"({low} + {high}) / 2 AS _median_{horizon}"
 
 
 def _paid_before_issue(delays: str, count: str) -> str:

@@ -47,7 +47,8 @@ def approximate_metrics(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
         passes = F.get("cuts", below + (2**power - 1)) < score
         rows = rows.withColumn("below", below + F.when(passes, 2**power).otherwise(0))
     on_cut = F.get("cuts", below).eqNullSafe(score).cast("int")
-    return _binned_metrics(class_counts(rows, [*groups, (2 * below + on_cut).alias("score")]), groups)
+    counts = class_counts(rows, [*groups, (2 * below + on_cut).alias("score")])
+    return _binned_metrics(counts, groups)
 
 
 def auc_intervals(

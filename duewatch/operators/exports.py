@@ -121,10 +121,15 @@ def accepted_rows(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("verdict") == "accepted").drop("bad_date", "line", "verdict")
 
 
-def rejected_lines(judged: DataFrame) -> DataFrame:
+def rejected_lines(judged: DataFrame, layout: ExportLayout) -> DataFrame:
     """The lines that were set aside, with file, line number and reason."""
-    set_aside = judged.where(~F.col("verdict").isin("accepted", "empty"))
-    return set_aside.select("file_id", "line_no", F.col("verdict").alias("reason"), "line")
+    return judged.where(~F.col("verdict").isin("accepted", "empty")).select(
+        F.lit(layout.source).alias("source"),
+        "file_id",
+        "line_no",
+        F.col("verdict").alias("reason"),
+        "line",
+    )
 
 
 def load_report(lines: DataFrame, layout: ExportLayout) -> DataFrame:

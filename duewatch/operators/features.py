@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +30,14 @@ FEATURE_STAGES = {
     "transactions": partial(history.with_history, measures=[history.TRANSACTIONS]),
 }
 
+# The feature whose total serves as each stage's control sum.
+_CONTROL_FEATURES = {
+    "counts": "n_invoices",
+    "delays": "tenure_days",
+    "amounts": "amount_late_major_all",
+    "transactions": "txn_late_major_all",
+}
+
 
 def with_features(ledger: DataFrame) -> DataFrame:
     """Add all history features to every ledger row, with a single shuffle by company."""
@@ -45,6 +53,22 @@ def build_in_stages(ledger: DataFrame, store: StageStore) -> Iterator[Stage]:
         yield stage
 
 
+def stage_report(stages: Iterable[Stage]) -> DataFrame:
+    """Per stage as stored: whether it was reused, its size, and a control sum."""
+    lines = [
+        stage.rows.agg(
+            F.lit(number).alias("stage_no"),
+            F.lit(stage.name).alias("stage"),
+            F.lit(stage.reused).alias("reused"),
+            F.count("*").alias("n_rows"),
+            F.lit(len(stage.rows.columns)).alias("n_columns"),
+            F.coalesce(F.sum(_CONTROL_FEATURES[stage.name]), F.lit(0.0)).alias("total"),
+        )
+        for number, stage in enumerate(stages, start=1)
+    ]
+    return reduce(DataFrame.unionByName, lines)
+
+
 def latest_features(ledger: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Each company's latest ledger row with its history features.
 

@@ -144,7 +144,7 @@ def with_derived(totals: DataFrame, measures: Sequence[Measure] = MEASURES) -> D
 
 
 def monthly_counts(ledger: DataFrame, last_day: Column) -> DataFrame:
-    """Every company's count features at each month start from its first maturity to ``last_day``."""
+    """Each company's counts at every month start from its first maturity to ``last_day``."""
     position = F.row_number().over(Window.partitionBy("company_id").orderBy("due_date"))
     first_month = F.add_months(F.trunc("maturity_date", "month"), 1)
     months = F.when(

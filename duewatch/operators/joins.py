@@ -26,8 +26,8 @@ def lookup(
     """Join ``rows`` to a smaller ``table``; ``how`` is inner, left, left_semi or left_anti.
 
     The table is computed once and counted. If it is small it is broadcast and ``rows`` stay where
-    they are; otherwise both sides are shuffled, with frequent keys salted. Select the columns that are
-    needed beforehand, as the salt reads them all.
+    they are; otherwise both sides are shuffled, with frequent keys salted. The salt reads every
+    column of ``rows``, so drop those that are not needed.
     """
     table = checkpoint(table)
     if table.count() <= (BROADCAST_ROWS if broadcast_rows is None else broadcast_rows):

@@ -14,11 +14,11 @@ from duewatch.operators.features import with_profile
 from duewatch.operators.joins import lookup
 from duewatch.operators.metrics import METRICS, ranking_metrics
 from duewatch.operators.profiles import trait_text
-from duewatch.schemas import EXPERIMENT_KEY, LEDGER_KEY
+from duewatch.schemas import EXPERIMENT_KEY, LEDGER_KEY, TIMESTAMP
 from duewatch.sources.scratch import checkpoint
 
-# A payment extracted more than this many days after a score no longer speaks to it.
-MATCH_DAYS = 90
+# A payment extracted longer than this after a score no longer speaks to it.
+MATCH_PERIOD = timedelta(days=90)
 
 
 def metrics_by_segment(scored: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def backtest_live_scores(ledger: DataFrame, live_scores: DataFrame) -> DataFrame
 def match_scores_to_payments(scores: DataFrame, payments: DataFrame) -> DataFrame:
     """Each score with the payments of its company and due date that were extracted soon after."""
     sent = F.col("scored_at")
-    soon_after = F.col("data_consulta").between(sent, sent + F.expr(f"INTERVAL {MATCH_DAYS} DAYS"))
+    soon_after = F.col("data_consulta").between(sent, sent + MATCH_PERIOD)
     return (
         scores.join(payments, LEDGER_KEY)
         .where(soon_after)
@@ -60,6 +60,16 @@ def match_scores_to_payments(scores: DataFrame, payments: DataFrame) -> DataFram
     )
 
 
+def payments_near(payments: DataFrame, scores: DataFrame) -> DataFrame:
+    """The payments recent enough to match any of ``scores``; older files are then not even read."""
+    return payments.where(F.col("data_consulta") >= _earliest(scores, "scored_at"))
+
+
+def scores_near(scores: DataFrame, payments: DataFrame) -> DataFrame:
+    """The scores recent enough to match any of ``payments``."""
+    return scores.where(F.col("scored_at") >= _earliest(payments, "data_consulta") - MATCH_PERIOD)
+
+
 def collection_worklist(
     ledger: DataFrame, live_scores: DataFrame, profiles: DataFrame, as_of: date, per_state: int
 ) -> DataFrame:
@@ -81,6 +91,10 @@ def collection_worklist(
     return ranked.where(F.col("position") <= per_state)
 
 
+def _earliest(rows: DataFrame, column: str) -> Column:
+    return F.lit(rows.agg(F.min(column).cast("string")).first()[0]).cast(TIMESTAMP)
+
+
 def _last_scores(live_scores: DataFrame, counts: Column) -> DataFrame:
     """Per company and due date, the valid score sent last among those where ``counts`` holds."""
     return (

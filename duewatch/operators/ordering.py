@@ -51,6 +51,7 @@ def running_totals(
         totals[f"{value}_total"] = F.first(f"{value}_total").over(so_far)
     return (
         ranged.unionByName(brought_forward, allowMissingColumns=True)
+        .repartitionById(max(ranged.rdd.getNumPartitions(), 1), "_range")
         .withColumns(totals)
         .where(F.col("_opens_range").isNull())
         .drop("_range", "_opens_range")

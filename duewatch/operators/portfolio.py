@@ -174,12 +174,13 @@ def delay_quantiles(receivables: DataFrame) -> DataFrame:
     )
     period = F.explode(F.array(month_text(F.col("month")), F.lit("all")))
     histogram = (
-        monthly.withColumn("period", period).groupBy("period", "delay").agg(F.sum("count").alias("n"))
+        monthly.withColumn("period", period)
+        .groupBy("period", "delay")
+        .agg(F.sum("count").alias("n"))
     )
     by_period = Window.partitionBy("period")
-    ranked = histogram.withColumns(
-        {"through": F.sum("n").over(by_period.orderBy("delay")), "total": F.sum("n").over(by_period)}
-    )
+    through, total = (F.sum("n").over(rows) for rows in (by_period.orderBy("delay"), by_period))
+    ranked = histogram.withColumns({"through": through, "total": total})
     quantiles = [
         F.min(F.when(F.col("through") * 100 >= F.col("total") * k, F.col("delay"))).alias(f"p{k}")
         for k in (50, 90, 99)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,12 +27,10 @@ _BUCKET_BITS = 16
 
 def cutoff_date(rows: DataFrame, dev_percent: int = DEV_PERCENT) -> date | None:
     """The due date of the row that ``dev_percent`` of the rows come before; None without rows."""
-    # One row per calendar day is all that reaches these windows.
-    days = rows.groupBy("due_date").count()
-    through = F.sum("count").over(Window.orderBy("due_date"))
-    total = F.sum("count").over(Window.partitionBy())
-    beyond = days.select(F.when(through * 100 > total * dev_percent, F.col("due_date")).alias("day"))
-    return beyond.agg(F.min("day")).first()[0]
+    # At most one count per calendar day comes back.
+    sizes = dict(sorted(rows.groupBy("due_date").count().collect()))
+    position = sum(sizes.values()) * dev_percent // 100
+    return next((day for day, n in zip(sizes, accumulate(sizes.values())) if n > position), None)
 
 
 def with_split(training: DataFrame, cutoff: date | None) -> DataFrame:

@@ -41,6 +41,16 @@ def read_account_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return _load(Workspace(spark, data_dir, out_dir), "account_csv")
 
 
+def rejected_csv_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load all exports and list the lines set aside, so that their sender can correct them."""
+    workspace = Workspace(spark, data_dir, out_dir)
+    billing, accounts = (
+        exports.rejected_lines(_saved_lines(workspace, table), layout)
+        for table, layout in _LAYOUTS.items()
+    )
+    return billing.unionByName(accounts)
+
+
 def ledger_from_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the billing exports into a ledger, and export that as CSV."""
     workspace = Workspace(spark, data_dir, out_dir)
@@ -56,8 +66,11 @@ def profiles_from_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _load(workspace: Workspace, table: str) -> DataFrame:
+    return exports.accepted_rows(_saved_lines(workspace, table))
+
+
+def _saved_lines(workspace: Workspace, table: str) -> DataFrame:
     """Parse each line once, into one folder per verdict; the accepted one is the typed table."""
     layout = _LAYOUTS[table]
     judged = exports.judge_lines(workspace.input(table), layout)
-    stored = workspace.save(f"loads/{layout.source}", judged, partition_by=["verdict"])
-    return exports.accepted_rows(stored)
+    return workspace.save(f"loads/{layout.source}", judged, partition_by=["verdict"])

@@ -92,7 +92,8 @@ JOIN ({_headers(source)}) USING (file_id)"""
 def _accepted(source: str) -> str:
     _, tax_name, required = _EXPORTS[source]
     values = ", ".join(
-        f"{_value(header, kind)} AS {header.removesuffix('_r$')}" for header, kind in required.items()
+        f"{_value(header, kind)} AS {header.removesuffix('_r$')}"
+        for header, kind in required.items()
     )
     return f"""
 SELECT file_id, line_no, {_text("tax_column")} AS {tax_name}, {values}
@@ -115,6 +116,13 @@ GROUP BY ALL"""
     for source in _EXPORTS
 )
 
+REJECTED_LINES = " UNION ALL ".join(
+    f"""
+SELECT source, file_id, line_no, verdict AS reason, line
+FROM ({_lines(source)}) WHERE verdict IN ('refused', 'malformed', 'bad_number')"""
+    for source in _EXPORTS
+)
+
 BILLING_ROWS = _accepted("billing")
 
 ACCOUNT_ROWS = _accepted("accounts")

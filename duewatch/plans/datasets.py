@@ -50,7 +50,7 @@ def detect_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
 def design_matrix(
     spark: SparkSession, data_dir: str, feature_set: str = defaults.FEATURE_SET
 ) -> DataFrame:
-    """Turn the training table into model inputs for one feature list, with missing values filled."""
+    """Turn the training table into model inputs for one feature list, with nulls filled."""
     workspace = Workspace(spark, data_dir)
     features = listed_features(workspace, feature_set)
     return design.design_matrix(split_rows(workspace, features), features)

@@ -15,14 +15,14 @@ _SPLIT_KEY = [*EXPERIMENT_KEY, "split"]
 
 
 def leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save every experiment's exact AUC, KS and average precision, in validation and out of time."""
+    """Save every experiment's exact AUC, KS and average precision on its held-out predictions."""
     workspace = Workspace(spark, data_dir, out_dir)
     board = metrics.leaderboard(workspace.input("scored_rows"))
     return workspace.save("leaderboard", board.drop("n_val", "n_oot"))
 
 
 def approx_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate AUC, KS and average precision without sorting, for very large sets of predictions."""
+    """Estimate AUC, KS and average precision without sorting, for huge sets of predictions."""
     scored = _predictions(spark, data_dir, *metrics.HELD_OUT_SPLITS)
     estimated = estimates.approximate_metrics(scored, _SPLIT_KEY)
     return estimated.select(*_SPLIT_KEY, "n_rows", "n_positive", *metrics.METRICS)
@@ -55,11 +55,12 @@ def auc_confidence(
     spark: SparkSession, data_dir: str, draws: int = 400, seed: int = 0
 ) -> DataFrame:
     """Put a 95% interval on each out-of-time AUC, to judge whether the champion's lead is real."""
-    return estimates.auc_intervals(_predictions(spark, data_dir, "oot"), EXPERIMENT_KEY, draws, seed)
+    scored = _predictions(spark, data_dir, "oot")
+    return estimates.auc_intervals(scored, EXPERIMENT_KEY, draws, seed)
 
 
 def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn a correction from each experiment's scores to probabilities, and test it out of time."""
+    """Learn to turn each experiment's scores into probabilities, and test that out of time."""
     scored = _predictions(spark, data_dir, *metrics.HELD_OUT_SPLITS)
     return calibration.calibration_report(scored, EXPERIMENT_KEY)
 

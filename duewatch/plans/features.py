@@ -13,6 +13,7 @@ from duewatch.plans.accounts import saved_profiles
 from duewatch.plans.invoices import saved_ledger
 from duewatch.plans.workspace import FEATURE_INPUTS, LEDGER_INPUTS, Workspace
 from duewatch.schemas import LEDGER_KEY
+from duewatch.sources.csv_files import export_csv
 from duewatch.sources.stages import StageStore
 
 TRAINING_TABLE = "training"
@@ -60,6 +61,24 @@ def training_features(spark: SparkSession, data_dir: str, out_dir: str | None =
     return features.pack_history(build_training_table_in_stages(workspace, rebuild=True))
 
 
+def resume_feature_stages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Finish the feature stages of an interrupted build, and report which ones could be reused."""
+    workspace = Workspace(spark, data_dir, out_dir)
+    stages = features.build_in_stages(saved_ledger(workspace), feature_stage_store(workspace))
+    return features.stage_report(stages)
+
+
+def export_training_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Export the training table as CSV in order of company and due date, for use in other tools."""
+    workspace = Workspace(spark, data_dir, out_dir)
+    ordered = saved_training_table(workspace).orderBy(*LEDGER_KEY)
+    return features.pack_history(export_csv(ordered, workspace.path("exports", TRAINING_TABLE)))
+
+
 def build_training_table_in_stages(workspace: Workspace, rebuild: bool = False) -> DataFrame:
     """Build the training table so that a restart loses at most one family of features."""
     stages = feature_stage_store(workspace)

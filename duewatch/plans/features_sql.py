@@ -55,7 +55,8 @@ def _counts(anchors: str = "ledger") -> str:
 
 
 def _sums(prefix: str, value: str, kind: str) -> str:
-    return _known_history("ledger", _totals(prefix, value, kind, "h.maturity_date"), _ratios(prefix))
+    totals = _totals(prefix, value, kind, "h.maturity_date")
+    return _known_history("ledger", totals, _ratios(prefix))
 
 
 def _delay_statistics(condition: str) -> str:

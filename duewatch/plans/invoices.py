@@ -15,7 +15,7 @@ def label_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save the ledger: each company's worst settled invoice per due date, up to its first default."""
+    """Save the ledger: each company's worst settled invoice per due date, until it defaults."""
     return saved_ledger(Workspace(spark, data_dir, out_dir), rebuild=True)
 
 
@@ -48,7 +48,7 @@ def latest_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_companies(
     spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 42
 ) -> DataFrame:
-    """Draw a repeatable share of the companies, whole, so that a trial run's features stay right."""
+    """Draw a repeatable share of whole companies, so that a trial run's features stay right."""
     return ledger.sample_companies(Workspace(spark, data_dir).ledger(), fraction, seed)
 
 

@@ -13,7 +13,8 @@ RANK_IN_DAY = """row_number() OVER (
 
 def digits_of(column: str) -> str:
     """A raw tax ID as 14 digits, or null."""
-    return f"CASE WHEN regexp_full_match({column}, '[0-9]{{1,14}}') THEN lpad({column}, 14, '0') END"
+    usable = f"regexp_full_match({column}, '[0-9]{{1,14}}')"
+    return f"CASE WHEN {usable} THEN lpad({column}, 14, '0') END"
 
 
 def company_of(column: str) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from duewatch.functions.outcomes import risk_label
 from duewatch.modelling import experiments, tuning
 from duewatch.modelling.boosting import RiskModel, TrainingSet
-from duewatch.modelling.explain import explain
+from duewatch.modelling.explain import explain, feature_effects
 from duewatch.modelling.settings import DEPTHWISE, FULL, LEAFCAPPED, UNTUNED, Effort, Settings
 from duewatch.operators import features as feature_tables
 from duewatch.operators.splits import with_holdout_side
@@ -70,7 +70,7 @@ def tune_parameters(
     feature_set: str = defaults.FEATURE_SET,
     effort: Effort = FULL,
 ) -> DataFrame:
-    """Search each family's settings for the best guarded objective; save all trials and the best."""
+    """Search each family's settings for the best guarded objective, and save the trials."""
     workspace = Workspace(spark, data_dir, out_dir)
     train = _folded_train_side(workspace, feature_set)
     planned = tuning.plan_search({feature_set: train.encoding.features}, effort)
@@ -97,7 +97,7 @@ def walk_forward_backtest(
     feature_set: str = defaults.FEATURE_SET,
     settings: Settings = UNTUNED[LEAFCAPPED],
 ) -> DataFrame:
-    """Retrain at the start of each quarter on what was settled by then, and test on that quarter."""
+    """Retrain as each quarter starts on what was settled by then, and test on that quarter."""
     workspace = Workspace(spark, data_dir)
     features = listed_features(workspace, feature_set)
     described = feature_tables.past_warm_up(feature_tables.with_features(workspace.ledger()))
@@ -126,6 +126,17 @@ def explain_scores(
     return explain(model, saved_scoring_table(workspace, as_of), ["company_id"])
 
 
+def feature_importance(
+    spark: SparkSession,
+    data_dir: str,
+    feature_set: str = defaults.FEATURE_SET,
+    settings: Settings = UNTUNED[LEAFCAPPED],
+) -> DataFrame:
+    """Show how much each feature moves a model's out-of-time scores, and whether that helps."""
+    model, out_of_time = fit_on_development_rows(Workspace(spark, data_dir), feature_set, settings)
+    return feature_effects(model, out_of_time)
+
+
 def fit_on_development_rows(
     workspace: Workspace, feature_set: str, settings: Settings
 ) -> tuple[RiskModel, DataFrame]:

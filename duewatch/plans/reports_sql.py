@@ -42,8 +42,8 @@ WITH ledger AS (
            max(due_month) OVER () AS last_month
     FROM ({_BY_MONTH})),
 ages AS (
-    SELECT cohort,
-           unnest(generate_series(0, date_diff('month', cohort, max(last_month))))::INT AS age_months
+    SELECT cohort, unnest(
+        generate_series(0, date_diff('month', cohort, max(last_month))))::INT AS age_months
     FROM ledger GROUP BY cohort)
 SELECT cohort, age_months, count(DISTINCT company_id) AS n_companies,
        count(DISTINCT company_id)

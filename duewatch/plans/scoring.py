@@ -18,6 +18,7 @@ from duewatch.plans import defaults
 from duewatch.plans.extraction import saved_recent_extract
 from duewatch.plans.workspace import FEATURE_INPUTS, LEDGER_INPUTS, Workspace
 from duewatch.schemas import LEDGER, LEDGER_KEY, conform
+from duewatch.sources.scratch import checkpoint
 from duewatch.sources.tables import replace_partitions
 
 
@@ -59,8 +60,8 @@ def scoring_backfill(
     table = features.latest_features(ledgers, within=["run_date"]).selectExpr(
         "run_date", *LEDGER_KEY, "issue_date", "outcome", *features.HISTORY_FEATURES
     )
-    stored = replace_partitions(table, workspace.path("scoring_backfill"), "run_date", run_dates)
-    return features.pack_history(stored)
+    path = workspace.path("scoring_backfill")
+    return features.pack_history(replace_partitions(checkpoint(table), path, "run_date", run_dates))
 
 
 def saved_scoring_table(workspace: Workspace, as_of: date, rebuild: bool = False) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections.abc import Callable, Sequence
 from functools import cached_property
 from uuid import uuid4
@@ -18,6 +19,8 @@ from duewatch.sources.inputs import input_path, read_input
 from duewatch.sources.scratch import shared_folder
 from duewatch.sources.tables import load_table, save_table
 
+log = logging.getLogger(__name__)
+
 # The input tables behind the ledger, and behind the feature tables.
 LEDGER_INPUTS = ("invoices", "holidays")
 FEATURE_INPUTS = (*LEDGER_INPUTS, "fleet_accounts")
@@ -80,4 +83,5 @@ class Workspace:
     ) -> DataFrame:
         """The saved result ``name``; built first if it is absent, outdated or to be rebuilt."""
         rows = None if rebuild else self.saved(name, key)
+        log.info("%s %s", "building" if rows is None else "reusing", self.path(name))
         return save_table(build(), self.path(name), key) if rows is None else rows

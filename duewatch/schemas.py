@@ -139,7 +139,8 @@ def conform(rows: DataFrame, schema: T.StructType, table: str) -> DataFrame:
     found = {field.name: field.dataType for field in rows.schema}
     if list(found.items()) == [(field.name, field.dataType) for field in schema]:
         return rows
-    return rows.select(*[_typed(field, found.get(field.name)).alias(field.name) for field in schema])
+    typed = [_typed(field, found.get(field.name)).alias(field.name) for field in schema]
+    return rows.select(*typed)
 
 
 def _typed(field: T.StructField, found: T.DataType | None) -> Column:

@@ -52,7 +52,7 @@ def snapshot_to_csv(source: DataFrame, folder: str, extracted_at: datetime) -> D
 
 
 def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw export files as (``file_id``, ``line_no``, ``line``, ``file_path``); the header is line 0.
+    """Raw exports as (``file_id``, ``line_no``, ``line``, ``file_path``); a header is line 0.
 
     A large file is read in splits by many tasks. Each split numbers its own lines, and the sizes
     of the splits before it give its offset in the file.

@@ -39,4 +39,4 @@ class DatabaseView:
 
     def _load(self, spark: SparkSession, **options: str) -> DataFrame:
         defaults = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
-        return spark.read.format("jdbc").options(**{**defaults, **self.connection, **options}).load()
+        return spark.read.load(format="jdbc", **{**defaults, **self.connection, **options})

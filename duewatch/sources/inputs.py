@@ -29,10 +29,11 @@ def read_as_found(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def normalize_headers(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Rename source headers such as ``CNPJ Frota`` and ``Valor Total R$`` to those of ``schema``."""
+    """Rename headers such as ``CNPJ Frota`` and ``Valor Total R$`` to those of ``schema``."""
     ours = {header: name for name, header in SOURCE_HEADERS.items()}
     names = [ours.get(name, name) for name in map(snake_case_name, rows.columns)]
-    wanted, found = ([name for name in side if TAX_ID_MARK in name] for side in (schema.names, names))
+    wanted = [name for name in schema.names if TAX_ID_MARK in name]
+    found = [name for name in names if TAX_ID_MARK in name]
     if wanted and found and wanted[0] not in names:
         names[names.index(found[0])] = wanted[0]
     clashing = sorted({name for name in names if names.count(name) > 1})

@@ -8,6 +8,7 @@ there. Readers see the last snapshot with the later changes applied. One job wri
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import Any
 
@@ -61,31 +62,41 @@ class KeyedTable:
         if version + 1 - snapshot >= self._max_changes:
             self._write(version + 2, version + 2, self.read(), None, notes)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of ``version``, by default the last."""
+    def read(
+        self, version: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The rows as of ``version``, by default the last.
+
+        ``narrow`` may drop rows and columns. It runs before replaced rows are weeded out, so that
+        only what it keeps takes part in that join.
+        """
         version = self.version if version is None else version
         snapshot = self._commit(version)["snapshot"]
-        changes = range(snapshot + 1, version + 1)
-        rows = self._rows(snapshot)
-        if not changes:
-            return rows
-        keys = _union([self._keys(n).withColumn("_version", F.lit(n)) for n in changes])
-        changed = _union([self._rows(n).withColumn("_version", F.lit(n)) for n in changes])
-        if len(changes) > 1:
-            last = keys.groupBy(self.key).agg(F.max("_version").alias("_version"))
-            changed = changed.join(last, [self.key, "_version"], "left_semi")
-        kept = rows.join(keys, self.key, "left_anti")
-        return kept.unionByName(changed.drop("_version")).selectExpr(*rows.columns)
+        return self._newest(range(snapshot, version + 1), narrow)
 
     def changes(self, since: int) -> tuple[DataFrame, DataFrame]:
         """The rows of the keys replaced after version ``since``: as they were, and as they are."""
-        later = range(since + 1, self.version + 1)
-        written = [self._keys(n) for n in later if self._commit(n)["snapshot"] != n]
-        if not written:
-            return (self.read().limit(0),) * 2
-        keys = _union(written)
-        before, after = (rows.join(keys, self.key, "left_semi") for rows in (self.read(since), self.read()))
-        return before, after
+        later = [n for n in range(since + 1, self.version + 1) if self._commit(n)["snapshot"] != n]
+        if not later:
+            nothing = self._rows(since).limit(0)
+            return nothing, nothing
+        keys = _union([self._keys(n) for n in later])
+        before = self.read(since, lambda rows: rows.join(keys, self.key, "left_semi"))
+        return before, self._newest(later, None)
+
+    def _newest(
+        self, versions: Sequence[int], narrow: Callable[[DataFrame], DataFrame] | None
+    ) -> DataFrame:
+        """The rows written by ``versions`` whose key no later one of them replaced."""
+        rows = _union([self._rows(n).withColumn("_written", F.lit(n)) for n in versions])
+        if narrow:
+            rows = narrow(rows)
+        if len(versions) > 1:
+            marks = [self._keys(n).select("*", F.lit(n)) for n in versions[1:]]
+            replaced = _union([keys.toDF("_key", "_replaced") for keys in marks])
+            is_stale = (F.col(self.key) == F.col("_key")) & (F.col("_written") < F.col("_replaced"))
+            rows = rows.join(replaced, is_stale, "left_anti")
+        return rows.drop("_written")
 
     def _write(
         self, version: int, snapshot: int, rows: DataFrame, keys: DataFrame | None, notes: dict

@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 from duewatch.sources.files import OwnedFolder
+from duewatch.sources.tables import SHORT_LIVED
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -41,5 +42,5 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = OwnedFolder(spark, shared_folder(spark), "scratch")
     folder.remove_at_exit()
-    rows.write.mode("append").parquet(folder.path)
+    rows.write.mode("append").options(**SHORT_LIVED).parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from duewatch.sources import files
-from duewatch.sources.tables import load_table, save_table
+from duewatch.sources.tables import SHORT_LIVED, load_table, save_table
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,8 @@ class StageStore:
                     return Stage(name, rows, reused=True)
         target = files.OwnedFolder(self._spark, self.folder, name)
         self._written.append(target)
-        return Stage(name, save_table(build(), target.path, self._build_key), reused=False)
+        rows = save_table(build(), target.path, self._build_key, options=SHORT_LIVED)
+        return Stage(name, rows, reused=False)
 
     def discard(self) -> None:
         """Remove the stages that this run saved. Those of other runs are left alone."""

@@ -24,7 +24,8 @@ def stream_billing_csv(
     def load(lines: DataFrame, batch: int) -> None:
         log.append(batch, exports.judge_lines(lines, layout), partition_by=["verdict"])
 
-    for_each_batch(workspace, "billing_lines", read_feed(workspace, "invoice_csv", pace), load, pace)
+    arrivals = read_feed(workspace, "invoice_csv", pace)
+    for_each_batch(workspace, "billing_lines", arrivals, load, pace)
     return exports.accepted_rows(log.read())
 
 

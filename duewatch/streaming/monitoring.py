@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from duewatch.functions.numbers import is_probability
 from duewatch.functions.times import local_time
 from duewatch.operators import ledger, recency
-from duewatch.operators.monitoring import match_scores_to_payments
+from duewatch.operators.monitoring import match_scores_to_payments, payments_near, scores_near
 from duewatch.operators.versions import as_starting_versions
 from duewatch.plans.refresh import stored_table, upsert
 from duewatch.plans.workspace import Workspace
@@ -81,7 +81,8 @@ def stream_overdue_invoices(
     updates = read_feed(workspace, "invoice_updates", pace)
     for_each_batch(workspace, "overdue_invoices", updates, advance, pace)
     today = local_time(overdue.notes["clock"]).cast("date")
-    return overdue.read().withColumn("days_overdue", calendar.days_between(F.col("due_date"), today))
+    days_overdue = calendar.days_between(F.col("due_date"), today)
+    return overdue.read().withColumn("days_overdue", days_overdue)
 
 
 def stream_score_outcomes(
@@ -105,9 +106,12 @@ def stream_score_outcomes(
         new_scores = scores.append_unseen(batch, rows.dropna(subset="score_id"), "score_id")
         new_payments = payments.append_unseen(batch, rows.dropna(subset="update_id"), "update_id")
         # A pair is found exactly once: in the batch that brings the later of its two sides.
-        by_score = match_scores_to_payments(new_scores, payments.before(batch + 1))
-        by_payment = match_scores_to_payments(scores.before(batch), new_payments)
-        matches.append(batch, by_score.unionByName(by_payment))
+        all_payments = payments.before(batch + 1)
+        found = match_scores_to_payments(new_scores, payments_near(all_payments, new_scores))
+        if batch > 0:
+            older_scores = scores_near(scores.before(batch), new_payments)
+            found = found.unionByName(match_scores_to_payments(older_scores, new_payments))
+        matches.append(batch, found)
 
     both = score_feed.unionByName(payment_feed, allowMissingColumns=True)
     for_each_batch(workspace, "score_outcomes", both, match, pace)

@@ -25,7 +25,9 @@ def stream_scoring_features(
     """Keep every company's scoring features current as invoices and payments stream in."""
     columns = [*LEDGER_KEY, "issue_date", "outcome", *features.HISTORY_FEATURES]
     workspace = Workspace(spark, data_dir, out_dir)
-    table = _follow_invoices(workspace, "live_features", lambda rows: rows.selectExpr(*columns), pace)
+    table = _follow_invoices(
+        workspace, "live_features", lambda rows: rows.selectExpr(*columns), pace
+    )
     return features.pack_history(table)
 
 

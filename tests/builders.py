@@ -39,7 +39,7 @@ def evaluate(spark: SparkSession, function, values: list, kind: str = "string")
 
 
 def invoice(tax_id, issued, due, paid, amount=100, transactions=1, **others) -> dict:
-    """A raw invoice billed on credit and extracted on 2023-07-31, unless ``others`` say otherwise."""
+    """A raw invoice, by default billed on credit and extracted on 2023-07-31."""
     row = {
         "invoice_id": 1,
         "cnpj_frota": tax_id,

@@ -15,12 +15,13 @@ def test_every_job_is_listed_with_its_purpose():
 
 
 def test_options_are_typed_and_defaults_left_to_the_job():
-    words = ["retrain_end_to_end", "--data-dir", "in", "--as-of", "2024-02-29"]
+    words = ["retrain_end_to_end", "--data-dir", "in", "--out-dir", "out", "--as-of", "2024-02-29"]
     options = vars(cli.build_parser().parse_args([*words, "--effort", '{"trials": 5}']))
     assert options == {
         "job": retraining.retrain_end_to_end,
         "result": None,
         "data_dir": "in",
+        "out_dir": "out",
         "as_of": date(2024, 2, 29),
         "effort": Effort(trials=5),
     }

@@ -46,7 +46,8 @@ def test_retraining_resumes_after_a_stop(spark, medium_data, tmp_path, monkeypat
     assert summary.auc > single_feature_auc(oot) - 0.05
     assert not list(tmp_path.glob("stages/*/*")), "feature stages were not discarded"
 
-    sizes = {row.feature_set: len(set(row.features)) for row in workspace.saved("feature_sets").collect()}
+    feature_sets = workspace.saved("feature_sets").collect()
+    sizes = {row.feature_set: len(set(row.features)) for row in feature_sets}
     assert sizes == {f"top_{size}": size for size in (10, 15, 20, 30)}
     best = max(workspace.saved("experiments/results").collect(), key=lambda row: row.auc_oot)
     path = models.model_path(workspace, "experiments/models", best.model_name, best.feature_set)

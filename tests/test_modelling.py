@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from duewatch.modelling import experiments, selection, shapley, tuning
 from duewatch.modelling.boosting import RiskModel, SingleClassError, TrainingSet
 from duewatch.modelling.design import usable_features
-from duewatch.modelling.explain import explain, read_trees
+from duewatch.modelling.explain import explain, feature_effects, read_trees
 from duewatch.modelling.settings import DEPTHWISE, FULL, LEAFCAPPED, QUICK, UNTUNED, Settings
 from duewatch.operators.metrics import ranking_metrics
 from duewatch.operators.splits import with_fold
@@ -125,6 +125,17 @@ def test_contributions_add_up_to_the_score(model, held_out):
     assert by_row.contribution.apply(lambda part: part.abs().is_monotonic_decreasing).all()
 
 
+def test_feature_effects_summarise_the_contributions(model, held_out):
+    parts = explain(model, held_out, ["company_id", "label"]).toPandas()
+    effects = feature_effects(model, held_out).toPandas().set_index("feature")
+    for feature, part in parts.groupby("feature"):
+        without = 1 / (1 + (1 / part.score - 1) * np.exp(part.contribution))
+        hit_with, hit_without = (np.where(part.label, p, 1 - p) for p in (part.score, without))
+        gain = np.log(hit_with / hit_without).mean()
+        expected = (len(part), part.contribution.abs().mean(), gain)
+        assert tuple(effects.loc[feature]) == pytest.approx(expected)
+
+
 def test_the_base_value_is_the_mean_training_log_odds(spark, training, model):
     mean = model.score(training.rows).selectExpr("avg(ln(score / (1 - score)))").first()[0]
     assert sum(map(shapley.expected_value, read_trees(spark, model))) == pytest.approx(mean)

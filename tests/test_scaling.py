@@ -1,6 +1,7 @@
 """The operators that keep hot keys and huge groups apart, and the shape of the main plans."""
 
 import random
+import re
 from collections import Counter
 from itertools import accumulate, pairwise
 
@@ -11,6 +12,7 @@ from duewatch.operators.components import connected_components
 from duewatch.operators.joins import lookup
 from duewatch.operators.ordering import running_totals, with_position
 from duewatch.plans.features import unsaved_training_table
+from duewatch.plans.reports import collection_worklist
 from duewatch.plans.workspace import Workspace
 from tests.builders import frame
 from tests.compare import assert_same_rows
@@ -70,7 +72,12 @@ def test_components_of_chains_cycles_and_a_hub(spark):
     links = frame(spark, [(max(pair), min(pair)) for pair in chains + hub], "high int, low int")
     roots = dict(connected_components(links).collect())
     assert Counter(roots.values()) == {0: 19, 50: 2, 100: 39, 200: 300}
-    assert all(root == max(r for r in (0, 50, 100, 200) if r < node) for node, root in roots.items())
+    assert roots == {node: max(n for n in (0, 50, 100, 200) if n < node) for node in roots}
+
+
+def test_the_worklist_is_cut_before_its_shuffle(spark, small_data, capsys):
+    plan = plan_of(collection_worklist(spark, small_data), capsys)
+    assert re.search(r"WindowGroupLimit .* 50, Partial", plan)
 
 
 def test_the_training_table_is_one_native_plan(spark, small_data, capsys):

@@ -46,7 +46,7 @@ def test_bad_dates_become_null_but_bad_numbers_fail(spark):
 
 def test_a_snapshot_with_source_headers_serves_as_input(spark, tmp_path):
     rows = small_table(spark, [ONE_INVOICE], INVOICES)
-    raw = {"cnpj_frota": "CNPJ da Frota", "fim_periodo": "Fim período", "valor_total": "Valor Total R$"}
+    raw = {"cnpj_frota": "CNPJ", "fim_periodo": "Fim período", "valor_total": "Valor Total R$"}
     snapshot_to_csv(rows.withColumnsRenamed(raw), f"{tmp_path}/invoices.csv", datetime(2023, 7, 31))
     assert_same_rows(read_input(spark, str(tmp_path), "invoices"), rows)
 
@@ -91,7 +91,7 @@ def test_every_export_line_gets_a_verdict(spark, as_if_large):
         3: [header + ",ESTADO", good + ",SP"],
         4: ['"' + header, good],
     }
-    rows = [(file, number, line) for file, lines in files.items() for number, line in enumerate(lines)]
+    rows = [(file, *numbered) for file, lines in files.items() for numbered in enumerate(lines)]
     lines = frame(spark, [*rows, (5, 1, good)], "file_id long, line_no long, line string")
     headers = exports.check_headers(lines, exports.ACCOUNT_EXPORT).orderBy("file_id").collect()
     statuses = ["ok", "missing_column", "duplicate_column", "no_header", "no_header"]

@@ -43,7 +43,8 @@ def test_each_label_is_dealt_exactly(spark, negatives, positives):
 def test_the_deal_depends_on_the_seed_but_not_on_storage(spark):
     rows = labelled_rows(spark, 6_000, 1_200)
     dealt = sorted(splits.with_fold(rows).collect())
-    assert dealt == sorted(splits.with_fold(rows.orderBy(F.desc("due_date")).repartition(3)).collect())
+    reordered = rows.orderBy(F.desc("due_date")).repartition(3)
+    assert dealt == sorted(splits.with_fold(reordered).collect())
     assert dealt != sorted(splits.with_fold(rows, seed=1).collect())
     first_quarter = Counter(row.fold for row in dealt if row.due_date.month <= 3)
     assert all(0.16 < n / first_quarter.total() < 0.24 for n in first_quarter.values())
