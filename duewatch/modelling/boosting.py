@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -83,6 +83,7 @@ class TrainingSet:
 
     rows: DataFrame
     encoding: Encoding
+    has_both_labels: bool
 
     @classmethod
     def prepare(
@@ -92,7 +93,7 @@ class TrainingSet:
         keep: Sequence[str] = (),
         find_binary: bool = True,
     ) -> TrainingSet:
-        """Checkpoint the label, ``features`` and ``keep``. Raises ``SingleClassError``.
+        """Checkpoint the label, ``features`` and ``keep``.
 
         MLlib samples by position, so the rows get a fixed order. A fit is then repeatable, and a
         task that is rerun after losing an executor draws the same sample as before.
@@ -101,8 +102,6 @@ class TrainingSet:
             raise ValueError("a model needs at least one feature")
         require_columns(rows, features, "the training table")
         n_rows, n_positive = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        if n_positive in (0, n_rows):
-            raise SingleClassError(f"cannot fit on a single class: {n_positive} of {n_rows} rows")
         cores = rows.sparkSession.sparkContext.defaultParallelism
         partitions = max(
             min(cores, n_rows // _MIN_PARTITION_ROWS), math.ceil(n_rows / _MAX_PARTITION_ROWS)
@@ -112,18 +111,21 @@ class TrainingSet:
             .sortWithinPartitions(*LEDGER_KEY)
             .selectExpr("label", *keep, *features)
         )
-        return cls(laid_out, Encoding.learn(laid_out, features, find_binary))
+        encoding = Encoding.learn(laid_out, features, find_binary)
+        return cls(laid_out, encoding, has_both_labels=0 < n_positive < n_rows)
 
     def where(self, condition: Column) -> TrainingSet:
-        """Some of the rows."""
-        return TrainingSet(self.rows.where(condition), self.encoding)
+        """Some of the rows. The caller sees to it that no label is lost."""
+        return replace(self, rows=self.rows.where(condition))
 
     def using(self, features: Sequence[str]) -> TrainingSet:
         """Some of the features."""
-        return TrainingSet(self.rows, self.encoding.subset(features))
+        return replace(self, encoding=self.encoding.subset(features))
 
     def fit(self, settings: Settings, seed: int = 0) -> RiskModel:
         """Grow one ensemble on all the rows."""
+        if not self.has_both_labels:
+            raise SingleClassError("cannot fit a model on rows of a single class")
         weight = F.when(F.col("label") == 1, float(settings.late_weight)).otherwise(1.0)
         inputs = self.encoding.vector("_inputs")
         examples = self.rows.select("label", weight.alias("weight"), inputs)
@@ -151,4 +153,7 @@ def concurrently(
     """Run a Spark job for each item, several at a time, in the caller's job group and pool."""
     with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-        return [future.result() for future in started]
+        try:
+            return [future.result() for future in started]
+        finally:
+            pool.shutdown(cancel_futures=True)

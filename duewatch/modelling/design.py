@@ -35,8 +35,8 @@ def design_matrix(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         *LEDGER_KEY,
         "split",
         "label",
-        F.array(*numbers).cast("array<double>").alias("numbers"),
-        F.array(*categories).cast("array<string>").alias("categories"),
+        _array(numbers, "double").alias("numbers"),
+        _array(categories, "string").alias("categories"),
     )
 
 
@@ -71,12 +71,12 @@ class Encoding:
     def values(self) -> Column:
         """One double per feature. Texts are coded from 1, with 0 for any other text."""
         coded = [
-            F.array_position(F.lit(list(self.texts[name])).cast("array<string>"), _text(name))
+            f"array_position({_text_array(self.texts[name])}, {_text(name)})"
             if name in self.texts
             else _number(name)
             for name in self.features
         ]
-        return F.array(*coded).cast("array<double>")
+        return _array(coded, "double")
 
     def vector(self, alias: str) -> Column:
         """``values`` as an MLlib vector whose metadata marks the categories."""
@@ -98,7 +98,7 @@ def _common_texts(rows: DataFrame, features: Sequence[str]) -> dict[str, list[st
         return texts
     by_frequency = Window.partitionBy("feature").orderBy(F.desc("count"), "text")
     common = (
-        rows.select(*[_text(name).alias(name) for name in features])
+        rows.selectExpr(*[f"{_text(name)} AS {name}" for name in features])
         .unpivot([], list(features), "feature", "text")
         .groupBy("feature", "text")
         .count()
@@ -111,9 +111,19 @@ def _common_texts(rows: DataFrame, features: Sequence[str]) -> dict[str, list[st
     return texts
 
 
-def _number(name: str) -> Column:
-    return F.expr(f"nanvl(coalesce(double({name}), 0D), 0D)")
+def _number(name: str) -> str:
+    return f"nanvl(coalesce(double({name}), 0D), 0D)"
 
 
-def _text(name: str) -> Column:
-    return F.coalesce(name, F.lit(MISSING_TEXT))
+def _text(name: str) -> str:
+    return f"coalesce({name}, '{MISSING_TEXT}')"
+
+
+def _array(items: Sequence[str], kind: str) -> Column:
+    return F.expr(f"CAST(array({', '.join(items)}) AS array<{kind}>)")
+
+
+def _text_array(texts: Sequence[str]) -> str:
+    # These come from the data. Written as bytes, nothing in them can be taken for SQL.
+    literals = ", ".join(f"X'{text.encode().hex()}'" for text in texts)
+    return f"CAST(array({literals}) AS array<string>)"

@@ -41,7 +41,7 @@ def approximate_metrics(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     cuts = scored.where(F.col("label") == 1).groupBy(*groups).agg(quantiles.alias("cuts"))
 
     # A binary search for the number of cuts below the score, unrolled into plain expressions.
-    rows = lookup(scored, cuts, groups, "left", broadcast_rows=5_000).withColumn("below", F.lit(0))
+    rows = lookup(scored, cuts, groups, "left").withColumn("below", F.lit(0))
     below, score = F.col("below"), F.col("score")
     for power in reversed(range(_SEARCH_STEPS)):
         passes = F.get("cuts", below + (2**power - 1)) < score

@@ -6,31 +6,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from duewatch.sources.scratch import checkpoint
 
-# Lookup tables are narrow, so this many rows take some tens of megabytes.
-BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 32 * 2**20
 
 # A key with at least this share of the rows is spread over all tasks. At most 1,000 can qualify.
 HOT_SHARE = 0.001
 
 
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    broadcast_rows: int | None = None,
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a smaller ``table``; ``how`` is inner, left, left_semi or left_anti.
 
-    The table is computed once and counted. If it is small it is broadcast and ``rows`` stay where
+    The table is computed once and measured. If it is small it is broadcast and ``rows`` stay where
     they are; otherwise both sides are shuffled, with frequent keys salted. The salt reads every
     column of ``rows``, so drop those that are not needed.
     """
     table = checkpoint(table)
-    if table.count() <= (BROADCAST_ROWS if broadcast_rows is None else broadcast_rows):
+    if _size_in_bytes(table) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(on), how)
     return salted_join(rows, table, on, how)
 
@@ -48,3 +42,14 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted_table = table.withColumn("_salt", every_salt)
     return rows.withColumn("_salt", one_salt).join(salted_table, [*on, "_salt"], how).drop("_salt")
+
+
+def _size_in_bytes(table: DataFrame) -> int:
+    """The memory that a table of numbers, dates, text and arrays of numbers takes."""
+    size = F.lit(8 * (len(table.columns) + 1))
+    for field in table.schema:
+        if isinstance(field.dataType, StringType):
+            size += F.zeroifnull(F.octet_length(field.name))
+        elif isinstance(field.dataType, ArrayType):
+            size += F.zeroifnull(F.array_size(field.name)) * 8
+    return table.agg(F.sum(size)).first()[0] or 0

@@ -10,9 +10,15 @@ from pyspark.sql import functions as F
 from duewatch.modelling import design
 from duewatch.operators import screening, splits
 from duewatch.operators.delays import with_tenure
-from duewatch.operators.features import FEATURES, HISTORY_FEATURES, past_warm_up
+from duewatch.operators.features import (
+    FEATURES,
+    HISTORY_FEATURES,
+    past_warm_up,
+    training_table,
+    with_features,
+)
 from duewatch.plans import defaults
-from duewatch.plans.features import saved_training_table, unsaved_training_table
+from duewatch.plans.features import saved_training_table
 from duewatch.plans.workspace import FEATURE_INPUTS, Workspace
 from duewatch.schemas import LEDGER_KEY
 from duewatch.sources.scratch import checkpoint, scratch_table
@@ -43,7 +49,7 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every feature on the development rows and decide which ones are categories."""
-    dev = dev_rows(split_rows(Workspace(spark, data_dir), FEATURES))
+    dev = split_rows(Workspace(spark, data_dir), FEATURES, dev_only=True)
     return screening.describe_features(dev, FEATURES)
 
 
@@ -58,7 +64,7 @@ def design_matrix(
 
 def feature_auc_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well each history feature alone separates late from current invoices."""
-    dev = dev_rows(split_rows(Workspace(spark, data_dir), HISTORY_FEATURES))
+    dev = split_rows(Workspace(spark, data_dir), HISTORY_FEATURES, dev_only=True)
     return screening.single_feature_metrics(dev, HISTORY_FEATURES)
 
 
@@ -70,13 +76,13 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every two history features, to find the redundant ones."""
-    dev = dev_rows(split_rows(Workspace(spark, data_dir), HISTORY_FEATURES))
-    return screening.feature_correlations(dev, HISTORY_FEATURES)
+    dev = split_rows(Workspace(spark, data_dir), HISTORY_FEATURES, dev_only=True)
+    return screening.feature_correlations(scratch_table(dev), HISTORY_FEATURES)
 
 
 def approx_feature_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the decile edges of every history feature, for binning and monitoring."""
-    dev = dev_rows(split_rows(Workspace(spark, data_dir), HISTORY_FEATURES))
+    dev = split_rows(Workspace(spark, data_dir), HISTORY_FEATURES, dev_only=True)
     return screening.decile_edges(dev, HISTORY_FEATURES)
 
 
@@ -93,11 +99,15 @@ def saved_splits(workspace: Workspace, rebuild: bool = False) -> tuple[DataFrame
     return saved("dev"), saved("oot")
 
 
-def split_rows(workspace: Workspace, features: Sequence[str]) -> DataFrame:
-    """The training rows with their label and split; only ``features`` are computed."""
-    training = unsaved_training_table(workspace)
-    rows = scratch_table(training.selectExpr(*LEDGER_KEY, "outcome", *features))
-    return splits.with_split(rows, splits.cutoff_date(rows))
+def split_rows(workspace: Workspace, features: Sequence[str], dev_only: bool = False) -> DataFrame:
+    """The training rows with label, split and ``features``, which are computed on every read."""
+    ledger = checkpoint(workspace.ledger())
+    cutoff = splits.cutoff_date(past_warm_up(with_tenure(ledger)))
+    if dev_only:
+        # No invoice affects the features of those due before it.
+        ledger = ledger.where(F.col("due_date") < cutoff)
+    training = training_table(with_features(ledger), workspace.profiles())
+    return splits.with_split(training, cutoff).selectExpr(*LEDGER_KEY, "label", "split", *features)
 
 
 def dev_rows(rows: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The splitting and feature-screening jobs as DuckDB SQL."""
+"""The splitting and feature-screening jobs as DuckDB SQL, for data with rows in both splits."""
 
 from duewatch.operators.features import FEATURES, HISTORY_FEATURES, TEXT_FEATURES
 from duewatch.plans import defaults

@@ -142,7 +142,7 @@ def fit_on_development_rows(
 ) -> tuple[RiskModel, DataFrame]:
     """A model fitted on the development rows, and the out-of-time rows that it has not seen."""
     features = listed_features(workspace, feature_set)
-    rows = split_rows(workspace, features)
+    rows = scratch_table(split_rows(workspace, features))
     model = TrainingSet.prepare(dev_rows(rows), features).fit(settings)
     return model, rows.where(F.col("split") == "oot")
 
@@ -160,5 +160,5 @@ def _score_out_of_time(workspace: Workspace, feature_set: str, settings: Setting
 
 def _folded_train_side(workspace: Workspace, feature_set: str) -> TrainingSet:
     features = listed_features(workspace, feature_set)
-    sided = with_holdout_side(dev_rows(split_rows(workspace, features)))
+    sided = with_holdout_side(scratch_table(split_rows(workspace, features, dev_only=True)))
     return experiments.folded_train_side(sided, features)

@@ -19,36 +19,38 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_STRICT_READING = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+_NOT_A_CHARACTER = "\uffff"
 
 # A file with line breaks inside fields is read by a single task, so files are kept moderate.
 _ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Overwrite ``folder`` with RFC 4180 files. Null and empty text both become an empty field."""
+def read_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Files that share one header, as columns of text. A line that does not fit fails the job."""
+    return spark.read.options(**_STRICT_READING).csv(folder)
+
+
+def export_csv(rows: DataFrame, folder: str, empty_text: str = '""') -> DataFrame:
+    """Overwrite ``folder`` with RFC 4180 files, and return ``rows`` as they read back.
+
+    Null is an empty field. Empty text is written as ``empty_text``, by default in quotes.
+    """
     rows.write.mode("overwrite").options(
         **_DIALECT,
-        emptyValue="",
+        emptyValue=empty_text,
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         maxRecordsPerFile=_ROWS_PER_FILE,
     ).csv(folder)
-
-
-def read_csv(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
-    """Read files that share one header, as text or by ``schema``. What does not fit fails."""
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(folder, schema=schema)
-
-
-def export_csv(rows: DataFrame, folder: str) -> DataFrame:
-    """Overwrite ``folder`` with ``rows`` and return them as they read back."""
-    write_csv(rows, folder)
-    return read_csv(rows.sparkSession, folder, rows.schema)
+    # Spark would take quoted empty text for null too, unless null is given a mark of its own.
+    reader = rows.sparkSession.read.options(**_STRICT_READING, nullValue=_NOT_A_CHARACTER)
+    return reader.schema(rows.schema).csv(folder)
 
 
 def snapshot_to_csv(source: DataFrame, folder: str, extracted_at: datetime) -> DataFrame:
-    """Export every row and column of ``source``, with ``data_consulta`` set to ``extracted_at``."""
-    return export_csv(source.withColumn("data_consulta", local_time(extracted_at)), folder)
+    """Export all of ``source`` with ``data_consulta`` set. Empty text comes back as null."""
+    stamped = source.withColumn("data_consulta", local_time(extracted_at))
+    return export_csv(stamped, folder, empty_text="")
 
 
 def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:

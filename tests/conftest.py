@@ -39,7 +39,7 @@ def medium_data() -> str:
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Makes small tables take the paths of huge ones: many partitions and no broadcasts."""
-    monkeypatch.setattr("duewatch.operators.joins.BROADCAST_ROWS", -1)
+    monkeypatch.setattr("duewatch.operators.joins.BROADCAST_BYTES", -1)
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -101,7 +101,7 @@ def test_a_reloaded_model_scores_alike_even_on_unseen_values(spark, tmp_path, mo
 
 def test_unusable_requests_fail_clearly(rows, model):
     with pytest.raises(SingleClassError):
-        TrainingSet.prepare(rows.where("label = 0"), FEATURES)
+        TrainingSet.prepare(rows.where("label = 0"), FEATURES).fit(SMALL)
     with pytest.raises(MissingColumnError, match="signal"):
         model.score(rows.drop("signal"))
     with pytest.raises(ValueError, match="unknown model family"):
@@ -204,9 +204,10 @@ def test_cross_validation_scores_each_fold_with_the_others_model(rows):
     assert sum(log.n_test) == log.n_fit[2] + log.n_test[2] == 6_000
 
 
-def test_folds_that_lack_a_class_give_a_zero_objective(rows):
-    one_late = rows.withColumn("label", F.expr("int(company_id = 7)")).where("company_id < 60")
-    folded = TrainingSet.prepare(with_fold(one_late), FEATURES, keep=["fold"])
+@pytest.mark.parametrize("n_late", [0, 1])
+def test_folds_that_lack_a_class_give_a_zero_objective(rows, n_late):
+    few = rows.withColumn("label", F.expr(f"int(company_id < {n_late})")).where("company_id < 60")
+    folded = TrainingSet.prepare(with_fold(few), FEATURES, keep=["fold"])
     log = tuning.cross_validate(folded, [tuning.Trial(1, SMALL, "all", FEATURES)])
     (trial,) = experiments.judge_trials(log).collect()
     assert (trial.test_auc, trial.train_auc[0], trial.objective) == ([None] * 5, None, 0)

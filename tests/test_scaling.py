@@ -41,10 +41,13 @@ def test_a_salted_lookup_spreads_the_hot_key(spark, skewed, as_if_large):
     assert max(sizes) < 0.3 * sum(sizes)
 
 
-def test_only_a_table_within_the_limit_is_broadcast(spark, skewed, as_if_large, capsys):
-    table = spark.range(100).toDF("key")
-    assert "Broadcast" in plan_of(lookup(skewed, table, ["key"], broadcast_rows=100), capsys)
-    assert "Broadcast" not in plan_of(lookup(skewed, table, ["key"], broadcast_rows=99), capsys)
+@pytest.mark.parametrize(("text_length", "broadcast"), [(10, True), (1_000, False)])
+def test_only_a_table_within_the_limit_is_broadcast(
+    spark, skewed, as_if_large, monkeypatch, capsys, text_length, broadcast
+):
+    monkeypatch.setattr("duewatch.operators.joins.BROADCAST_BYTES", 10_000)
+    table = spark.range(100).selectExpr("id AS key", f"repeat('x', {text_length}) AS text")
+    assert ("Broadcast" in plan_of(lookup(skewed, table, ["key"]), capsys)) == broadcast
 
 
 def test_running_totals_carry_across_ranges(spark, as_if_large):

@@ -59,7 +59,7 @@ def test_clashing_headers_are_refused(spark):
 def test_csv_keeps_every_value(spark, tmp_path):
     # Text made up to be hard on a CSV writer.
     notes = [" padded ", 'a "b", c', '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\r", "\n"]
-    notes += ["nan", "NULL", "#1", "\t", " ", "sócio ✓", "﻿x", "a\0b", "x" * 50_000, None]
+    notes += ["nan", "NULL", "#1", "\t", " ", "sócio ✓", "﻿x", "a\0b", "x" * 50_000, "", None]
     rows = small_table(spark, [{**ONE_INVOICE, "observacao": note} for note in notes], INVOICES)
     for _ in range(2):
         stored = export_csv(rows, str(tmp_path / "csv"))
