@@ -52,7 +52,7 @@ def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def auc_confidence(
-    spark: SparkSession, data_dir: str, draws: int = 400, seed: int = 0
+    spark: SparkSession, data_dir: str, draws: int = 1000, seed: int = 0
 ) -> DataFrame:
     """Put a 95% interval on each out-of-time AUC, to judge whether the champion's lead is real."""
     scored = _predictions(spark, data_dir, "oot")

@@ -56,15 +56,16 @@ def stream_overdue_invoices(
     current = stored_table(workspace, "streamed_invoices", "invoice_id")
     overdue = stored_table(workspace, "overdue_invoices", "invoice_id")
 
-    def open_invoices(rows: DataFrame) -> DataFrame:
-        is_open = ledger.is_receivable() & F.col("paid_date").isNull()
-        return ledger.label_invoices(rows, calendar).where(is_open).select(*_OVERDUE_COLUMNS)
+    def open_invoices() -> DataFrame:
+        unpaid = current.read(narrow=lambda rows: rows.where(F.col("data_pagamento").isNull()))
+        labelled = ledger.label_invoices(unpaid, calendar)
+        return labelled.where(ledger.is_receivable()).select(*_OVERDUE_COLUMNS)
 
     def advance(rows: DataFrame, _: int) -> None:
         upsert(current, rows)
         then = local_time(overdue.notes["clock"])
         clock = rows.agg(F.greatest(F.max("data_consulta"), then).cast("string")).first()[0]
-        mature = open_invoices(current.read()).where(ledger.is_mature(local_time(clock)))
+        mature = open_invoices().where(ledger.is_mature(local_time(clock)))
         arrived = rows.select("invoice_id", F.lit(True).alias("arrived")).distinct()
         listed = checkpoint(
             mature.join(arrived, "invoice_id", "left")
@@ -77,7 +78,7 @@ def stream_overdue_invoices(
     if current.version is None:
         current.create(as_starting_versions(small_table(spark, [], INVOICES)))
     if overdue.version is None:
-        overdue.create(open_invoices(current.read(0)), clock=_START_OF_TIME)
+        overdue.create(open_invoices(), clock=_START_OF_TIME)
     updates = read_feed(workspace, "invoice_updates", pace)
     for_each_batch(workspace, "overdue_invoices", updates, advance, pace)
     today = local_time(overdue.notes["clock"]).cast("date")
