@@ -6,6 +6,7 @@ is compiled into the expression, so labelling invoices needs no join and no shuf
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Sequence
 from datetime import date
 
@@ -31,6 +32,11 @@ class BusinessCalendar:
         """Read the distinct ``holiday_date`` values; there is at most one per calendar day."""
         return cls(holidays.agg(F.collect_set("holiday_date")).first()[0])
 
+    @property
+    def fingerprint(self) -> str:
+        """Text that two calendars share exactly if they have the same business days."""
+        return hashlib.sha256(self._holidays.tobytes()).hexdigest()
+
     def days_between(self, start: Column, end: Column) -> Column:
         """Business days in (start, end], or minus those in (end, start] if end comes first."""
         return (self._ordinal(end) - self._ordinal(start)).cast("int")

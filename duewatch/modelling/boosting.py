@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, replace
@@ -104,7 +103,7 @@ class TrainingSet:
         n_rows, n_positive = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         cores = rows.sparkSession.sparkContext.defaultParallelism
         partitions = max(
-            min(cores, n_rows // _MIN_PARTITION_ROWS), math.ceil(n_rows / _MAX_PARTITION_ROWS)
+            min(cores, n_rows // _MIN_PARTITION_ROWS), n_rows // _MAX_PARTITION_ROWS + 1
         )
         laid_out = checkpoint(
             rows.repartition(partitions, *LEDGER_KEY)

@@ -16,6 +16,7 @@ from duewatch.plans.models import fit_on_development_rows, model_path
 from duewatch.plans.refresh import catch_up, stored_table, stored_versions, upsert
 from duewatch.plans.workspace import Workspace
 from duewatch.schemas import LEDGER_KEY
+from duewatch.sources import files
 from duewatch.streaming.feeds import CATCH_UP, Pace, for_each_batch, read_feed
 
 
@@ -41,32 +42,40 @@ def stream_model_scores(
     """Rescore a company with a saved model whenever the stream changes its payment history.
 
     The model is that in ``model_dir``, or else the workspace's leaf-capped one, fitted only once.
+    A restart with another model, other accounts or other holidays rescores every company.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    model = RiskModel.load(spark, model_dir or _default_model(workspace))
+    model_dir = model_dir or _default_model(workspace)
+    model = RiskModel.load(spark, model_dir)
     profiles = saved_profiles(workspace)
 
     def score(rows: DataFrame) -> DataFrame:
         return model.score(features.with_profile(rows, profiles)).select(*LEDGER_KEY, "score")
 
-    return _follow_invoices(workspace, "live_scores", score, pace)
+    recipe = workspace.key(["fleet_accounts"], files.fingerprint(spark, model_dir))
+    return _follow_invoices(workspace, "live_scores", score, pace, recipe)
 
 
 def _follow_invoices(
-    workspace: Workspace, name: str, finish: Callable[[DataFrame], DataFrame], pace: Pace
+    workspace: Workspace,
+    name: str,
+    finish: Callable[[DataFrame], DataFrame],
+    pace: Pace,
+    recipe: str = "",
 ) -> DataFrame:
     """Keep the table ``name`` equal to ``finish`` of every company's latest features."""
     invoices = stored_versions(workspace, "invoices")
     table = stored_table(workspace, name)
+    recipe += workspace.calendar.fingerprint
 
     def build(rows: DataFrame) -> DataFrame:
         return finish(features.latest_features(open_ledger(rows, workspace.calendar)))
 
     def apply(updates: DataFrame, _: int) -> None:
         upsert(invoices, updates)
-        catch_up(table, invoices, build)
+        catch_up(table, invoices, build, recipe)
 
-    catch_up(table, invoices, build)
+    catch_up(table, invoices, build, recipe)
     for_each_batch(workspace, name, read_feed(workspace, "invoice_updates", pace), apply, pace)
     return table.read()
 

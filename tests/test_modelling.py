@@ -18,6 +18,7 @@ from duewatch.operators.metrics import ranking_metrics
 from duewatch.operators.splits import with_fold
 from duewatch.schemas import MissingColumnError
 from duewatch.sources.scratch import checkpoint
+from duewatch.sources.stages import StageStore
 
 FEATURES = ["signal", "noise", "flag", "constant", "state"]
 SMALL = replace(UNTUNED[LEAFCAPPED], trees=3, column_fraction=1.0)
@@ -100,8 +101,9 @@ def test_a_reloaded_model_scores_alike_even_on_unseen_values(spark, tmp_path, mo
 
 
 def test_unusable_requests_fail_clearly(rows, model):
-    with pytest.raises(SingleClassError):
-        TrainingSet.prepare(rows.where("label = 0"), FEATURES).fit(SMALL)
+    for one_sided in (rows.where("label = 0"), rows.limit(0)):
+        with pytest.raises(SingleClassError):
+            TrainingSet.prepare(one_sided, FEATURES).fit(SMALL)
     with pytest.raises(MissingColumnError, match="signal"):
         model.score(rows.drop("signal"))
     with pytest.raises(ValueError, match="unknown model family"):
@@ -204,6 +206,26 @@ def test_cross_validation_scores_each_fold_with_the_others_model(rows):
     assert sum(log.n_test) == log.n_fit[2] + log.n_test[2] == 6_000
 
 
+def test_a_stopped_search_repeats_no_finished_trial(spark, rows, tmp_path, monkeypatch):
+    folded = TrainingSet.prepare(with_fold(rows), FEATURES, keep=["fold"])
+    trials = tuning.plan_search({"all": FEATURES}, replace(QUICK, trials=5))
+    passes = []
+
+    def stop_in_the_second_pass(_, batch, folds):
+        passes.append([trial.trial_id for trial in batch])
+        if len(passes) == 2:
+            raise InterruptedError
+        return {(trial.trial_id, fold, True): 0.75 for trial in batch for fold in folds}
+
+    monkeypatch.setattr(tuning, "_fold_aucs", stop_in_the_second_pass)
+    with pytest.raises(InterruptedError):
+        tuning.cross_validate(folded, trials, StageStore(spark, str(tmp_path), "search"))
+    log = tuning.cross_validate(folded, trials, StageStore(spark, str(tmp_path), "search"))
+    assert passes == [list(range(1, 9)), [9, 10], [9, 10]]
+    found = dict(log.select("trial_id", "test_auc").collect())
+    assert found == {number: [0.75] * 5 for number in range(1, 11)}
+
+
 @pytest.mark.parametrize("n_late", [0, 1])
 def test_folds_that_lack_a_class_give_a_zero_objective(rows, n_late):
     few = rows.withColumn("label", F.expr(f"int(company_id < {n_late})")).where("company_id < 60")
