@@ -60,6 +60,7 @@ def split_report(rows: DataFrame) -> DataFrame:
             F.max("last").alias("last_due"),
         )
     )
+    # These windows see at most eight lines.
     percent, size = 100 * F.col("n_rows"), F.sum(F.when(F.col("status") == "all", F.col("n_rows")))
     return lines.select(
         "split",

@@ -109,7 +109,8 @@ def shuffled_parts(source: str, name: str, count: int) -> list[pa.Table]:
 
 
 def deliver(data_dir: str, name: str, part: pa.Table) -> None:
-    """Add one more file to an input table."""
+    """Add one more file to an input table. It stays hidden until it is complete."""
     folder = Path(data_dir, f"{name}.parquet")
     folder.mkdir(exist_ok=True)
-    pq.write_table(part, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    pq.write_table(part, folder / ".arriving")
+    (folder / ".arriving").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")

@@ -1,5 +1,7 @@
 """Streams fed in shuffled, overlapping batches, and crashed on the way, against batch SQL."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -94,6 +96,30 @@ def test_the_clock_alone_makes_an_invoice_overdue(spark, tmp_path):
         assert overdue.select("invoice_id", "days_overdue").collect() == expected
 
 
+def test_a_running_stream_takes_in_files_as_they_come(spark, small_data, tmp_path):
+    data = copy_inputs(small_data, tmp_path / "data", "holidays")
+    first, second = shuffled_parts(small_data, "invoice_updates", 2)
+    deliver(data, "invoice_updates", first)
+
+    def wait_for_batch(number):
+        deadline = time.monotonic() + 120
+        while not (tmp_path / "checkpoints" / "invoice_history" / "commits" / str(number)).exists():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(interval="1 second")
+        running = pool.submit(ingest.stream_label_invoices, spark, data, str(tmp_path), pace)
+        try:
+            wait_for_batch(0)
+            deliver(data, "invoice_updates", second)
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_matches_sql(running.result(), results_sql.LABELLED_UPDATES, small_data)
+
+
 def test_streamed_scores_equal_batch_scores(spark, small_data, tmp_path):
     tables = ("invoices", "holidays", "fleet_accounts", "feature_lists")
     data = copy_inputs(small_data, tmp_path / "data", *tables)
