@@ -2,53 +2,66 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 from duewatch.sources.scratch import checkpoint
 
-BROADCAST_BYTES = 32 * 2**20
+# At most this many keys are spread. The sketch counts each to within a thousandth of the rows.
+_MAX_HOT_KEYS = 500
+_SKETCH_KEYS = 4000
 
-# A key with at least this share of the rows is spread over all tasks. At most 1,000 can qualify.
-HOT_SHARE = 0.001
+# A key with fewer rows than this troubles no task, whatever its share.
+_MIN_ROWS_PER_SALT = 500
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a smaller ``table``; ``how`` is inner, left, left_semi or left_anti.
 
-    The table is computed once and measured. If it is small it is broadcast and ``rows`` stay where
-    they are; otherwise both sides are shuffled, with frequent keys salted. The salt reads every
-    column of ``rows``, so drop those that are not needed.
+    The table is computed once and measured. Within ``spark.sql.autoBroadcastJoinThreshold`` it is
+    broadcast and ``rows`` stay where they are; otherwise both sides are shuffled, with frequent
+    keys salted.
     """
     table = checkpoint(table)
-    if _size_in_bytes(table) <= BROADCAST_BYTES:
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if _size_in_bytes(table) <= limit:
         return rows.join(F.broadcast(table), list(on), how)
     return salted_join(rows, table, on, how)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """A shuffle join that spreads the frequent keys of ``rows`` and copies only their partners."""
-    spark = rows.sparkSession
-    salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on])
-    frequent = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
-    is_hot = key_hash.isin(frequent)
-    # Unlike a random salt, this is the same when a task is rerun. The partition parts exact copies.
-    row_hash = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    one_salt = F.when(is_hot, F.pmod(row_hash, F.lit(salts)).cast("int")).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted_table = table.withColumn("_salt", every_salt)
-    return rows.withColumn("_salt", one_salt).join(salted_table, [*on, "_salt"], how).drop("_salt")
+    hot = salts_by_key(rows, key_hash)
+    if not hot:
+        return rows.join(table, list(on), how)
+    salts_of = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
+    salts = F.when(key_hash.isin(*hot), salts_of[key_hash]).otherwise(1)
+    # A key too large for one task lies in many partitions. Their number reads no column and,
+    # unlike a random salt, is the same when a task is rerun.
+    salted_rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted_rows.join(salted_table, [*on, "_salt"], how).drop("_salt")
+
+
+def salts_by_key(rows: DataFrame, key: Column) -> dict[int, int]:
+    """The keys with more than half a task's fair share of rows, and the tasks that each needs."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sketch = F.expr(f"approx_top_k(key, {_MAX_HOT_KEYS}, {_SKETCH_KEYS})")
+    total, frequent = rows.select(key.alias("key")).agg(F.count("*"), sketch).first()
+    per_salt = max(total / partitions / 2, _MIN_ROWS_PER_SALT)
+    return {item: math.ceil(n / per_salt) for item, n in frequent if n > per_salt}
 
 
 def _size_in_bytes(table: DataFrame) -> int:
-    """The memory that a table of numbers, dates, text and arrays of numbers takes."""
+    """The memory that a table of numbers, dates, text, bytes and arrays of numbers takes."""
     size = F.lit(8 * (len(table.columns) + 1))
     for field in table.schema:
-        if isinstance(field.dataType, StringType):
+        if isinstance(field.dataType, (StringType, BinaryType)):
             size += F.zeroifnull(F.octet_length(field.name))
         elif isinstance(field.dataType, ArrayType):
             size += F.zeroifnull(F.array_size(field.name)) * 8

@@ -14,6 +14,12 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a URI that names its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _locate(spark, path)
@@ -38,11 +44,16 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a new JSON file that appears whole or not at all."""
+    write_bytes(spark, path, json.dumps(content).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new file that appears whole or not at all."""
     system, location = _locate(spark, path)
     draft = location.suffix(f".{uuid4().hex}")
     stream = system.create(draft, False)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(content)
     finally:
         stream.close()
     if not system.rename(draft, location):

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duewatch.sources.files import OwnedFolder
+from duewatch.sources.files import OwnedFolder, join
 from duewatch.sources.tables import SHORT_LIVED
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, which every executor can reach.
@@ -42,5 +47,26 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = OwnedFolder(spark, shared_folder(spark), "scratch")
     folder.remove_at_exit()
-    rows.write.mode("append").options(**SHORT_LIVED).parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return _stored(rows, folder.path)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function like ``scratch_table`` whose tables last only until the block ends.
+
+    Meanwhile Spark drops each query's shuffle files as soon as it has finished, so a job of many
+    steps needs the disk of its largest step rather than that of all.
+    """
+    folder = OwnedFolder(spark, shared_folder(spark), "scratch")
+    cleanup = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield lambda rows: _stored(rows, join(folder.path, uuid4().hex))
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup)
+        folder.remove()
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.mode("append").options(**SHORT_LIVED).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

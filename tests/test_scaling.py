@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from duewatch.operators.components import connected_components
-from duewatch.operators.joins import lookup
+from duewatch.operators.joins import lookup, salts_by_key
 from duewatch.operators.ordering import running_totals, with_position
 from duewatch.plans.features import unsaved_training_table
 from duewatch.plans.reports import collection_worklist
@@ -41,12 +41,26 @@ def test_a_salted_lookup_spreads_the_hot_key(spark, skewed, as_if_large):
     assert max(sizes) < 0.3 * sum(sizes)
 
 
+def test_only_frequent_keys_are_salted_and_each_by_its_share(spark, skewed):
+    assert salts_by_key(spark.range(200_000), F.col("id")) == {}
+    salts = salts_by_key(skewed, F.coalesce("key", F.lit(-1)))
+    assert salts.keys() == {7} and 8 <= salts[7] <= 9
+
+
+def test_a_salted_lookup_reads_only_the_columns_in_use(spark, medium_data, as_if_large, capsys):
+    invoices = spark.read.parquet(f"{medium_data}/invoices.parquet")
+    modes = spark.range(3).selectExpr("int(id) AS modalidade_da_frota")
+    plan = plan_of(lookup(invoices, modes, modes.columns).select("invoice_id"), capsys)
+    assert "_salt" in plan and "observacao" not in plan
+
+
 @pytest.mark.parametrize(("text_length", "broadcast"), [(10, True), (1_000, False)])
 def test_only_a_table_within_the_limit_is_broadcast(
-    spark, skewed, as_if_large, monkeypatch, capsys, text_length, broadcast
+    spark, skewed, as_if_large, capsys, text_length, broadcast
 ):
-    monkeypatch.setattr("duewatch.operators.joins.BROADCAST_BYTES", 10_000)
-    table = spark.range(100).selectExpr("id AS key", f"repeat('x', {text_length}) AS text")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "3000")
+    keys = spark.range(5_000).where("id % 100 = 0")
+    table = keys.selectExpr("id AS key", f"repeat('x', {text_length}) AS text")
     assert ("Broadcast" in plan_of(lookup(skewed, table, ["key"]), capsys)) == broadcast
 
 
