@@ -45,6 +45,7 @@ def map_tables(rows: DataFrame, function: Callable[[Tables], Tables], schema: st
         tables = (pa.Table.from_batches([batch]) for batch in batches if batch.num_rows)
         for table in gathered(function(tables), 4 * MB):
             yield from table.select(target.names).cast(target).to_batches()
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

@@ -22,7 +22,7 @@ from duewatch.llm.batches import MB, Tables, gathered, map_tables, runs
 from duewatch.llm.frames import shuffle_partitions
 
 FAN_OUT = 1024
-BUFFER_BYTES = 32 * MB
+_BUFFER_BYTES = 16 * MB
 
 _BLOCKS = "destination int, block binary"
 
@@ -67,7 +67,7 @@ def _deal(blocks: DataFrame, task: Column) -> DataFrame:
 
 def _pack(tables: Tables, width: int) -> Tables:
     options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
-    for table in gathered(tables, BUFFER_BYTES // 2):
+    for table in gathered(tables, _BUFFER_BYTES):
         destinations = table["shard"].to_numpy() // width
         order = np.argsort(destinations, kind="stable")
         for destination, records in runs(table.take(order), destinations[order]):

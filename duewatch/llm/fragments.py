@@ -157,22 +157,37 @@ class Repeats:
         )
 
 
-def settle_copies(table: pa.Table, windows: Windows) -> tuple[pa.Table, pa.Table]:
-    """Part the fragments still to be searched from whole copies of an earlier document's.
+class CopyFilter:
+    """Parts the fragments still to be searched from whole copies of an earlier document's.
 
-    A copy needs no search. It loses its text, and its ``stretch`` becomes all that it covers.
+    A copy needs no search. It loses its text, and its ``stretch`` becomes all that it covers. An
+    original is remembered for as long as each table brings more copies of it, so a task passes a
+    frequent passage on only once, in little memory.
     """
-    doc_ids = table["doc_id"].to_numpy()
-    is_copy = doc_ids > _earliest(doc_ids, arrays.classes(table["text"]))
-    copies = table.filter(is_copy)
-    columns = dict(zip(copies.column_names, copies.columns))
-    columns["stretch"] = copies["stretch"].to_numpy() + windows.units(copies["text"]).sizes
-    columns["text"] = pa.repeat(b"", len(copies))
-    return table.filter(~is_copy), pa.table(columns).cast(FRAGMENT)
+
+    def __init__(self, windows: Windows):
+        self._windows = windows
+        self._originals = FRAGMENT.empty_table()
+
+    def split(self, table: pa.Table) -> tuple[pa.Table, pa.Table]:
+        """The fragments to search, and the copies."""
+        known = pa.concat_tables([table, self._originals])
+        doc_ids, kinds = known["doc_id"].to_numpy(), arrays.classes(known["text"])
+        is_copy = doc_ids > _earliest(doc_ids, kinds)
+        original_of = np.zeros(len(kinds), np.int64)
+        original_of[kinds[~is_copy]] = np.flatnonzero(~is_copy)
+        is_copy, kinds = is_copy[: len(table)], kinds[: len(table)]
+        self._originals = known.take(original_of[np.unique(kinds[is_copy])])
+        copies = table.filter(is_copy)
+        columns = dict(zip(copies.column_names, copies.columns))
+        sizes = self._windows.units(copies["text"]).sizes
+        columns["stretch"] = copies["stretch"].to_numpy() + sizes
+        columns["text"] = pa.repeat(b"", len(copies))
+        return table.filter(~is_copy), pa.table(columns).cast(FRAGMENT)
 
 
 def spans_of_copies(copies: pa.Table) -> pa.Table:
-    """What the copies found by ``settle_copies`` cover."""
+    """What the copies found by a ``CopyFilter`` cover."""
     start = copies["start"].to_numpy().astype(np.int64)
     end = start + copies["stretch"].to_numpy()
     return pa.table({"doc_id": copies["doc_id"], "start": start, "end": end})

@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.llm import arrays, exchange
-from duewatch.llm.batches import Tables, gathered, map_tables
-from duewatch.llm.fragments import FRAGMENT, Fragments, Windows, settle_copies, spans_of_copies
+from duewatch.llm.batches import MB, Tables, gathered, map_tables
+from duewatch.llm.fragments import FRAGMENT, CopyFilter, Fragments, Windows, spans_of_copies
 from duewatch.llm.frames import id_and_text, shuffle_partitions
 
 # A heavy prefix begins at least this share of the text, so each length has at most a million.
@@ -36,7 +36,10 @@ _HEAVY_PART_OF_GROUP = 1 / 8
 _SPLIT_AT_ONCE = 1024
 
 # A group that receives this much has its copies settled while it is still arriving.
-OVERFLOW_BYTES = 2 * exchange.BUFFER_BYTES
+OVERFLOW_BYTES = 32 * MB
+
+# Fragments are weighed and routed in tables of this size.
+_TABLE_BYTES = 6 * MB
 
 
 @dataclass(frozen=True)
@@ -79,15 +82,17 @@ def search_groups(
     overflow = OVERFLOW_BYTES
 
     def consume(tables: Tables) -> Tables:
-        held = FRAGMENT.empty_table()
-        for table in gathered(tables, overflow):
+        held, limit = FRAGMENT.empty_table(), overflow
+        for table in gathered(tables, overflow // 4):
             settled = pc.equal(pc.binary_length(table["text"]), 0)
             yield shape(spans_of_copies(table.filter(settled)))
             held = pa.concat_tables([held, table.filter(pc.invert(settled))])
-            if held.nbytes >= overflow:
-                held, copies = settle_copies(held, windows)
+            if held.nbytes >= limit:
+                held, copies = CopyFilter(windows).split(held)
+                limit = max(limit, 2 * held.nbytes)
                 yield shape(spans_of_copies(copies))
-        yield from search(Fragments(held.combine_chunks(), windows))
+        held = held.combine_chunks()
+        yield from search(Fragments(held, windows))
 
     return exchange.receive(reduce(DataFrame.union, blocks), consume, schema, groups)
 
@@ -103,20 +108,21 @@ class PrefixPartition:
 
     def route(self, tables: Tables, read: Callable[[Tables], Tables]) -> Tables:
         """The fragments of a task's rows, each with its ``shard``."""
-        for table in gathered(read(tables), exchange.BUFFER_BYTES):
-            table, copies = settle_copies(table, self.windows)
+        whole, single = CopyFilter(self.windows), CopyFilter(self.windows)
+        for table in gathered(read(tables), _TABLE_BYTES):
+            table, copies = whole.split(table)
             yield self._anywhere(copies)
             fragments = Fragments(table, self.windows)
             keys, unplaced = self._light_prefixes(fragments)
             light = np.ones(len(table), bool)
             light[unplaced] = False
             yield self._with_shard(table, keys).filter(light)
-            yield from self._window_by_window(fragments, unplaced)
+            yield from self._window_by_window(fragments, unplaced, single)
 
-    def _window_by_window(self, fragments: Fragments, rows: np.ndarray) -> Tables:
+    def _window_by_window(self, fragments: Fragments, rows: np.ndarray, seen: CopyFilter) -> Tables:
         parts = np.split(rows, range(_SPLIT_AT_ONCE, len(rows), _SPLIT_AT_ONCE))
-        for table in gathered(map(fragments.single_windows, parts), exchange.BUFFER_BYTES // 4):
-            table, copies = settle_copies(table, self.windows)
+        for table in gathered(map(fragments.single_windows, parts), _TABLE_BYTES):
+            table, copies = seen.split(table)
             yield self._anywhere(copies)
             data, offsets = arrays.bytes_of(table["text"])
             keys = arrays.substring_hashes(data, offsets[:-1], np.diff(offsets))
@@ -164,7 +170,7 @@ def _weigh_prefixes(
     lengths: Sequence[int],
     share: float,
 ) -> Tables:
-    for table in gathered(read(tables), exchange.BUFFER_BYTES):
+    for table in gathered(read(tables), _TABLE_BYTES):
         fragments = Fragments(table, windows)
         units, anchors = fragments.units, fragments.anchors
         _, weights = units.byte_ranges(units.offsets[:-1], fragments.n_windows)
