@@ -46,12 +46,17 @@ _TIE = 1e-9
 
 @dataclass(frozen=True)
 class NeighbourVote:
-    """Labelled unit vectors, and the projection that takes term weights to their space."""
+    """Labelled unit vectors, and the projection that takes term weights to their space.
+
+    A neighbour's weight is its cosine to the power ``sharpness``, so that the few close examples
+    of a rare kind of text outvote many distant ones.
+    """
 
     projection: np.ndarray
     examples: np.ndarray
     labels: np.ndarray
     neighbours: int
+    sharpness: float = 8.0
 
     @classmethod
     def fit(
@@ -112,8 +117,9 @@ class NeighbourVote:
         place = max(len(self.labels) - self.neighbours, 0)
         last = np.partition(cosines, place, axis=1)[:, place]
         row, voter = np.nonzero(cosines >= np.maximum(last - _TIE, _TIE)[:, None])
-        weights = np.bincount(row, cosines[row, voter], len(block))
-        votes = np.bincount(row, cosines[row, voter] * self.labels[voter], len(block))
+        similarity = cosines[row, voter] ** self.sharpness
+        weights = np.bincount(row, similarity, len(block))
+        votes = np.bincount(row, similarity * self.labels[voter], len(block))
         prior = np.full(len(block), self.labels.mean())
         return np.divide(votes, weights, out=prior, where=weights > 0)
 

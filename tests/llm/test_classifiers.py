@@ -60,7 +60,8 @@ def test_the_vote_is_the_similarity_weighted_mean_of_the_nearest_labels(voters):
     texts = pa.array([f"{prose(rng, 30)} {junk(rng, n % 30)}" for n in range(300)])
     for score, vector in zip(model.vote(texts), model.embed(texts)):
         nearest = sorted(zip(model.examples @ vector, labels), reverse=True)[:7]
-        assert score == pytest.approx(sum(w * y for w, y in nearest) / sum(w for w, _ in nearest))
+        cosines, votes = np.array(nearest).T
+        assert score == pytest.approx(np.average(votes, weights=cosines**model.sharpness))
 
 
 def test_examples_tied_with_the_last_neighbour_all_vote(voters):
