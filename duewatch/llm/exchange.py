@@ -24,6 +24,9 @@ from duewatch.llm.frames import shuffle_partitions
 FAN_OUT = 1024
 _BUFFER_BYTES = 16 * MB
 
+# A session with too few shuffle partitions for its data still gets tasks of bounded size.
+_SHARDS_PER_TASK = 32
+
 _BLOCKS = "destination int, block binary"
 
 
@@ -37,18 +40,19 @@ def receive(
     blocks: DataFrame, consume: Callable[[Tables], Tables], schema: str, shards: int
 ) -> DataFrame:
     """Stream the records of each shard through one call of ``consume``."""
+    tasks = max(shuffle_partitions(blocks), shards // _SHARDS_PER_TASK)
     wider, *narrower = _widths(shards)
     for width in narrower:
-        lanes = math.ceil(shuffle_partitions(blocks) * wider / shards)
+        lanes = math.ceil(tasks * wider / shards)
         lane = F.col("destination") * lanes + F.spark_partition_id() % lanes
-        blocks = map_tables(_deal(blocks, lane), partial(_repack, width=width), _BLOCKS)
+        blocks = map_tables(_deal(blocks, lane, tasks), partial(_repack, width=width), _BLOCKS)
         wider = width
 
     def run(tables: Tables) -> Tables:
         for _, shard in groupby(_unpack(tables), itemgetter(0)):
             yield from consume(records.drop_columns("shard") for _, records in shard)
 
-    return map_tables(_deal(blocks, F.col("destination")), run, schema)
+    return map_tables(_deal(blocks, F.col("destination"), tasks), run, schema)
 
 
 def _widths(shards: int) -> list[int]:
@@ -59,8 +63,7 @@ def _widths(shards: int) -> list[int]:
     return widths
 
 
-def _deal(blocks: DataFrame, task: Column) -> DataFrame:
-    tasks = shuffle_partitions(blocks)
+def _deal(blocks: DataFrame, task: Column, tasks: int) -> DataFrame:
     numbered = blocks.withColumn("task", (task % tasks).cast("int"))
     return numbered.repartitionById(tasks, "task").sortWithinPartitions("destination")
 
