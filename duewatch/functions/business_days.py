@@ -53,6 +53,10 @@ class BusinessCalendar:
         target = weekdays_before + F.floor(weekdays_before / 5) * 2
         return F.date_add(F.lit(_A_MONDAY), target.cast("int"))
 
+    def days_before(self, day: date, count: int) -> date:
+        """The ``count``-th business day before one given ``day``."""
+        return np.busday_offset(day, -count, roll="forward", holidays=self._holidays).item()
+
     def _ordinal(self, day: Column) -> Column:
         number = _day_number(day)
         return _weekdays_through(number) - _steps(number, up=_day_numbers(self._holidays))

@@ -8,6 +8,7 @@ calendar day, which bounds every per-company window here and in the feature oper
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from duewatch.functions.business_days import BusinessCalendar
 from duewatch.functions.columns import evaluated_once
 from duewatch.functions.outcomes import GRACE_DAYS, payment_outcome
 from duewatch.functions.tax_ids import company_id
+from duewatch.functions.times import local_time
 from duewatch.schemas import LEDGER, LEDGER_KEY, TIMESTAMP
 
 # The billing mode of fleets that pay after being invoiced; no other mode can be late.
@@ -72,6 +74,14 @@ def is_mature(moment: Column) -> Column:
     return F.col("maturity_date").cast(TIMESTAMP) < moment
 
 
+def may_mature_from(day: date, calendar: BusinessCalendar) -> Column:
+    """False only for raw invoices that matured before ``day``. A scan skips old files by it.
+
+    Repairing a mistyped year never makes a due date later.
+    """
+    return F.col("vencimento") >= local_time(calendar.days_before(day, GRACE_DAYS + 1))
+
+
 def settled_invoices(
     invoices: DataFrame, calendar: BusinessCalendar, keep: Sequence[str] = ()
 ) -> DataFrame:

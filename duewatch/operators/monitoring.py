@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +21,9 @@ from duewatch.sources.scratch import checkpoint
 # A payment extracted longer than this after a score no longer speaks to it.
 MATCH_PERIOD = timedelta(days=90)
 
+# Two values of a feature are the same if they differ by no more than this share, or this amount.
+_GAP_TOLERANCE = 1e-6
+
 
 def metrics_by_segment(scored: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each experiment's metrics within every due month, state and owner role."""
@@ -48,12 +52,43 @@ def backtest_live_scores(ledger: DataFrame, live_scores: DataFrame) -> DataFrame
     )
 
 
+def feature_gaps(served: DataFrame, trained: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per ``run_date`` and feature, how far served values lie from the same invoices' trained ones.
+
+    An invoice has one trained row and one served row per run date, so no key of the join is hot.
+    """
+    values = f"CAST(array({', '.join(features)}) AS array<double>)"
+    pairs = served.selectExpr("run_date", *LEDGER_KEY, f"{values} AS served").join(
+        trained.selectExpr(*LEDGER_KEY, f"{values} AS trained"), LEDGER_KEY, "left"
+    )
+    later = F.col("trained")[F.col("index")]
+    difference = F.abs(F.col("value") - later)
+    is_same = difference <= _GAP_TOLERANCE * F.greatest(F.abs(later), F.lit(1.0))
+    return (
+        pairs.select("run_date", "trained", F.posexplode("served").alias("index", "value"))
+        .select("run_date", "index", F.when(is_same, 0.0).otherwise(difference).alias("gap"))
+        .groupBy("run_date", "index")
+        .agg(
+            F.lit(list(features))[F.col("index")].alias("feature"),
+            F.count("*").alias("n_served"),
+            F.count("gap").alias("n_pairs"),
+            F.count_if(F.col("gap") > 0).alias("n_different"),
+            F.avg("gap").alias("mean_gap"),
+            F.max("gap").alias("max_gap"),
+        )
+        .drop("index")
+    )
+
+
 def match_scores_to_payments(scores: DataFrame, payments: DataFrame) -> DataFrame:
-    """Each score with the payments of its company and due date that were extracted soon after."""
+    """Each score with the payments of its company and due date that were extracted soon after.
+
+    One company may make any share of a day's payments, while it is scored only a few times.
+    """
     sent = F.col("scored_at")
     soon_after = F.col("data_consulta").between(sent, sent + MATCH_PERIOD)
     return (
-        scores.join(payments, LEDGER_KEY)
+        lookup(payments, scores, LEDGER_KEY)
         .where(soon_after)
         .select("score_id", "update_id", "invoice_id", *LEDGER_KEY, "score", "delay", "outcome")
         .withColumn("label", risk_label(F.col("outcome")))

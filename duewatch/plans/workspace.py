@@ -17,7 +17,7 @@ from duewatch.operators.profiles import company_profiles
 from duewatch.sources import files
 from duewatch.sources.inputs import input_path, read_input
 from duewatch.sources.scratch import shared_folder
-from duewatch.sources.tables import load_table, save_table
+from duewatch.sources.tables import load_table, save_table, saved_key
 
 log = logging.getLogger(__name__)
 
@@ -30,13 +30,21 @@ class Workspace:
     """Input tables in ``data_dir``, and results in ``out_dir`` or else a fresh shared folder.
 
     Jobs that share an ``out_dir`` build on each other's saved results, as long as those are
-    complete and come from the same inputs and settings.
+    complete and come from the same inputs and settings. ``invoices_dir`` is where to find the
+    invoices if they do not lie with the other input tables.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str | None,
+        out_dir: str | None = None,
+        invoices_dir: str | None = None,
+    ):
         self.spark = spark
-        self.data_dir = str(data_dir)
+        self.data_dir = data_dir
         self._out_dir = out_dir
+        self._invoices_dir = invoices_dir or data_dir
 
     @cached_property
     def out_dir(self) -> str:
@@ -50,7 +58,7 @@ class Workspace:
 
     def input(self, name: str) -> DataFrame:
         """An input table in its declared schema."""
-        return read_input(self.spark, self.data_dir, name)
+        return read_input(self.spark, self.folder_of(name), name)
 
     def ledger(self) -> DataFrame:
         """The settled ledger, straight from the input tables."""
@@ -66,7 +74,7 @@ class Workspace:
 
     def key(self, inputs: Sequence[str], *settings: object) -> str:
         """A short name for the present state of the tables ``inputs`` and for ``settings``."""
-        paths = [input_path(self.spark, self.data_dir, name) for name in inputs]
+        paths = [input_path(self.spark, self.folder_of(name), name) for name in inputs]
         states = [files.fingerprint(self.spark, path) for path in paths]
         return hashlib.sha256(repr((__version__, states, settings)).encode()).hexdigest()[:20]
 
@@ -78,6 +86,19 @@ class Workspace:
         """The result ``name``, if it is complete and was built under ``key``."""
         return load_table(self.spark, self.path(name), key)
 
+    def required(self, name: str) -> DataFrame:
+        """The result ``name`` as an earlier job left it. It is never built here."""
+        rows = self.saved(name)
+        if rows is None:
+            raise FileNotFoundError(f"{name} has not been saved in {self.out_dir}")
+        return rows
+
+    def key_of_saved(self, names: Sequence[str], *settings: object) -> str:
+        """Like ``key``, for a result that follows from the saved results ``names``."""
+        for name in names:
+            self.required(name)
+        return self.key([], [saved_key(self.spark, self.path(name)) for name in names], *settings)
+
     def result(
         self, name: str, key: str, build: Callable[[], DataFrame], rebuild: bool = False
     ) -> DataFrame:
@@ -85,3 +106,7 @@ class Workspace:
         rows = None if rebuild else self.saved(name, key)
         log.info("%s %s", "building" if rows is None else "reusing", self.path(name))
         return save_table(build(), self.path(name), key) if rows is None else rows
+
+    def folder_of(self, name: str) -> str:
+        """The folder that holds the input table ``name``."""
+        return self._invoices_dir if name == "invoices" else self.data_dir

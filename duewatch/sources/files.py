@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import json
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_PUBLISHING = Lock()
+
 
 def join(folder: str, *names: str) -> str:
     """A path below ``folder``, which may be a URI."""
@@ -34,6 +37,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Text that changes when the file or folder is rewritten, without reading its content."""
     system, location = _locate(spark, path)
@@ -56,8 +65,12 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
     finally:
         stream.close()
-    if not system.rename(draft, location):
-        raise OSError(f"could not publish {path}; is another job writing it?")
+    # A local file system would rename over an existing file.
+    with _PUBLISHING:
+        published = not system.exists(location) and system.rename(draft, location)
+    if not published:
+        system.delete(draft, False)
+        raise FileExistsError(f"could not publish {path}; is another job writing it?")
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
@@ -76,7 +89,8 @@ class OwnedFolder:
     """A folder that this run creates under a unique name, and so may remove again."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.path = join(parent, f"{prefix}-{uuid4().hex}")
+        self.name = f"{prefix}-{uuid4().hex}"
+        self.path = join(parent, self.name)
         self._system, self._location = _locate(spark, self.path)
         self._system.mkdirs(self._location)
 

@@ -1,31 +1,38 @@
 """A Parquet table whose rows are replaced key by key, all or nothing.
 
 Rewriting a huge table for a day's changes would cost far more than the changes, and overwriting it
-in place could lose rows in a crash. So each write is a new numbered folder with either a whole
-snapshot or just the keys that changed and their new rows. It counts only once its commit file is
-there. Readers see the last snapshot with the later changes applied. One job writes at a time.
+in place could lose rows in a crash. So each write goes to a folder of its own and holds just the
+keys that changed and their new rows. It counts only once a numbered commit file names it, and of
+two writers only one gets a number. Readers see the base rows with the later changes applied.
+
+Keys are divided into parts: whole numbers by range, since recent IDs change most, and others by
+hash. Reading some keys, and folding changes into the base, touch only the parts concerned.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.sources import files
+from duewatch.sources.files import OwnedFolder
 from duewatch.sources.tables import load_table, save_table
 
-_COMMIT = "_commit.json"
+Narrow = Callable[[DataFrame], DataFrame]
+
+_PART = "key_part"
 
 
 class KeyedTable:
     """The table at ``path``. A ``key`` is never null and may have any number of rows.
 
-    After ``max_changes`` changes in a row they are folded into a new snapshot, which keeps reads
-    cheap. Superseded folders stay until whoever runs the job expires them.
+    After ``max_changes`` changes they are folded into the base, which keeps reads cheap. No job
+    deletes committed data. To expire history, delete the oldest files in ``commits``, and then
+    any folder in ``data`` that no remaining commit names.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, max_changes: int = 16):
@@ -36,89 +43,177 @@ class KeyedTable:
 
     @property
     def version(self) -> int | None:
-        """The number of the last committed write, or None if there is none."""
-        numbers = [int(name) for name in files.list_names(self.spark, self.path) if name.isdigit()]
-        return next((number for number in reversed(numbers) if self._commit(number)), None)
+        """The number of the last commit, or None if there is none."""
+        return max(self._versions(), default=None)
+
+    @property
+    def oldest(self) -> int:
+        """The earliest version since which all changes are still known."""
+        versions, oldest = self._versions(), self.version
+        origin = self._commit(oldest)["origin"]
+        while oldest > origin and oldest - 1 in versions:
+            oldest -= 1
+        return oldest
 
     @property
     def notes(self) -> dict[str, Any]:
-        """What the last write recorded, such as how far it had read its source."""
+        """What the writes have recorded, such as how far they had read their source."""
         return self._commit(self.version)["notes"]
 
-    def create(self, rows: DataFrame, **notes: Any) -> None:
-        """Store the starting rows."""
-        if self.version is not None:
-            raise FileExistsError(f"{self.path} already holds a table")
-        self._write(0, 0, rows, None, notes)
-
-    def replace(self, rows: DataFrame, keys: DataFrame | None = None, **notes: Any) -> None:
+    @property
+    def parts(self) -> int:
+        """The number of parts that the keys are divided into."""
+        return self._commit(self.version)["layout"]["parts"]
+
+    def overwrite(self, rows: DataFrame, parts: int = 1, **notes: Any) -> None:
+        """Start the table, or start it anew, with ``rows``."""
+        origin, width = max(self._versions(), default=-1) + 1, None
+        if parts > 1 and dict(rows.dtypes)[self.key] in ("int", "bigint"):
+            lowest, highest = rows.agg(F.min(self.key), F.max(self.key)).first()
+            width = ((highest or 0) - (lowest or 0)) // parts + 1
+        layout = {"parts": parts, "width": width}
+        base = self._write(self._new_folder(), layout, rows)
+        state = {"origin": origin, "layout": layout, "bases": [base], "changes": [], "notes": notes}
+        self._publish(origin, state)
+
+    def replace(
+        self, rows: DataFrame, keys: DataFrame | None = None, after: int | None = None, **notes: Any
+    ) -> None:
         """Swap all rows of ``keys`` for ``rows``; a key without new rows disappears.
 
-        ``keys`` must include every key of ``rows``, and defaults to exactly those.
+        ``keys`` must include every key of ``rows``, and defaults to exactly those. ``after`` is the
+        version that the rows were worked out from; FileExistsError says that it is no longer the
+        last. Without keys or new notes, nothing is stored.
         """
-        version = self.version
-        snapshot = self._commit(version)["snapshot"]
-        self._write(version + 1, snapshot, rows, keys, notes)
-        if version + 1 - snapshot >= self._max_changes:
-            self._write(version + 2, version + 2, self.read(), None, notes)
+        after = self.version if after is None else after
+        state, folder = self._commit(after), self._new_folder()
+        change = self._write(folder, state["layout"], rows, keys)
+        if change["parts"]:
+            state["changes"].append(change)
+        else:
+            folder.remove()
+            if notes.items() <= state["notes"].items():
+                return
+        state["notes"] |= notes
+        self._publish(after + 1, state)
+        if len(state["changes"]) >= self._max_changes:
+            self._publish(after + 2, self._folded(state))
 
     def read(
-        self, version: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        version: int | None = None,
+        narrow: Narrow | None = None,
+        near: DataFrame | None = None,
     ) -> DataFrame:
         """The rows as of ``version``, by default the last.
 
-        ``narrow`` may drop rows and columns. It runs before replaced rows are weeded out, so that
-        only what it keeps takes part in that join.
+        With ``near``, only the parts that hold its keys are read. ``narrow`` may drop rows and
+        columns. It runs before replaced rows are weeded out, so that only what it keeps takes part
+        in that join.
         """
-        version = self.version if version is None else version
-        snapshot = self._commit(version)["snapshot"]
-        return self._newest(range(snapshot, version + 1), narrow)
-
-    def changes(self, since: int) -> tuple[DataFrame, DataFrame]:
-        """The rows of the keys replaced after version ``since``: as they were, and as they are."""
-        later = [n for n in range(since + 1, self.version + 1) if self._commit(n)["snapshot"] != n]
-        if not later:
-            nothing = self._rows(since).limit(0)
+        state = self._commit(self.version if version is None else version)
+        parts = set(range(state["layout"]["parts"]))
+        if near is not None and len(parts) > 1:
+            parts = set(near.agg(F.collect_set(self._part(state["layout"]))).first()[0])
+        return self._newest(state["bases"], state["changes"], parts, narrow)
+
+    def changes(self, since: int) -> tuple[DataFrame, DataFrame] | None:
+        """The rows of the keys replaced after version ``since``: as they were, and as they are.
+
+        None if that is no longer known, because the table was overwritten or its history expired.
+        """
+        if since < self.oldest:
+            return None
+        then, *later = map(self._commit, range(since, self.version + 1))
+        listed = {change["folder"]: change for state in later for change in state["changes"]}
+        changes = [change for change in listed.values() if change not in then["changes"]]
+        if not changes:
+            nothing = self.read(since).limit(0)
             return nothing, nothing
-        keys = _union([self._keys(n) for n in later])
-        before = self.read(since, lambda rows: rows.join(keys, self.key, "left_semi"))
-        return before, self._newest(later, None)
+        parts = _parts_of(changes)
+        keys = _union([self._keys(change, parts) for change in changes])
+
+        def replaced(rows: DataFrame) -> DataFrame:
+            return rows.join(keys, self.key, "left_semi")
+
+        before = self._newest(then["bases"], then["changes"], parts, replaced)
+        return before, self._newest(changes[:1], changes[1:], parts)
 
     def _newest(
-        self, versions: Sequence[int], narrow: Callable[[DataFrame], DataFrame] | None
+        self, bases: list[dict], changes: list[dict], parts: set[int], narrow: Narrow | None = None
     ) -> DataFrame:
-        """The rows written by ``versions`` whose key no later one of them replaced."""
-        rows = _union([self._rows(n).withColumn("_written", F.lit(n)) for n in versions])
+        """The rows in ``parts`` whose key no later change replaced."""
+        numbered = [*[(0, base) for base in bases], *enumerate(changes, start=1)]
+        rows = _union(
+            [self._load(write, "rows", parts).withColumn("_n", F.lit(n)) for n, write in numbered]
+        )
         if narrow:
             rows = narrow(rows)
-        if len(versions) > 1:
-            marks = [self._keys(n).select("*", F.lit(n)) for n in versions[1:]]
+        if changes:
+            marks = [self._keys(write, parts).select("*", F.lit(n)) for n, write in numbered if n]
             replaced = _union([keys.toDF("_key", "_replaced") for keys in marks])
-            is_stale = (F.col(self.key) == F.col("_key")) & (F.col("_written") < F.col("_replaced"))
+            is_stale = (F.col(self.key) == F.col("_key")) & (F.col("_n") < F.col("_replaced"))
             rows = rows.join(replaced, is_stale, "left_anti")
-        return rows.drop("_written")
+        return rows.drop("_n")
+
+    def _folded(self, state: dict) -> dict:
+        """The same rows with the changed parts rewritten as a new base."""
+        touched = _parts_of(state["changes"])
+        rows = self._newest(state["bases"], state["changes"], touched)
+        bases = [self._write(self._new_folder(), state["layout"], rows)]
+        for base in state["bases"]:
+            if untouched := set(base["parts"]) - touched:
+                bases.append({**base, "parts": sorted(untouched)})
+        return {**state, "bases": bases, "changes": []}
 
     def _write(
-        self, version: int, snapshot: int, rows: DataFrame, keys: DataFrame | None, notes: dict
-    ) -> None:
-        if keys is not None:
-            save_table(keys.select(self.key), self._file(version, "keys"))
-        save_table(rows, self._file(version, "rows"))
-        commit = {"snapshot": snapshot, "keys": "rows" if keys is None else "keys", "notes": notes}
-        files.write_json(self.spark, self._file(version, _COMMIT), commit)
-
-    def _commit(self, version: int) -> dict | None:
-        return files.read_json(self.spark, self._file(version, _COMMIT))
-
-    def _rows(self, version: int) -> DataFrame:
-        return load_table(self.spark, self._file(version, "rows"))
-
-    def _keys(self, version: int) -> DataFrame:
-        folder = self._file(version, self._commit(version)["keys"])
-        return load_table(self.spark, folder).select(self.key)
-
-    def _file(self, version: int, name: str) -> str:
-        return files.join(self.path, f"{version:010d}", name)
+        self, folder: OwnedFolder, layout: dict, rows: DataFrame, keys: DataFrame | None = None
+    ) -> dict:
+        tables = {"rows": rows} if keys is None else {"rows": rows, "keys": keys.select(self.key)}
+        for name, table in tables.items():
+            parted = table.withColumn(_PART, self._part(layout))
+            if layout["parts"] > 1:
+                parted = parted.hint("rebalance", _PART)
+            save_table(parted, files.join(folder.path, name), partition_by=[_PART])
+        keys_in = list(tables)[-1]
+        found = files.list_names(self.spark, files.join(folder.path, keys_in))
+        parts = [int(name.removeprefix(f"{_PART}=")) for name in found if name.startswith(_PART)]
+        return {"folder": folder.name, "keys": keys_in, "parts": parts}
+
+    def _part(self, layout: dict) -> Column:
+        key, width, parts = F.col(self.key), layout["width"], layout["parts"]
+        number = F.xxhash64(key) if width is None else F.floor(key / width)
+        return F.pmod(number, F.lit(parts)).cast("int") if parts > 1 else F.lit(0)
+
+    def _load(self, write: dict, name: str, parts: set[int]) -> DataFrame:
+        rows = load_table(self.spark, files.join(self.path, "data", write["folder"], name))
+        return rows.where(F.col(_PART).isin(sorted(parts.intersection(write["parts"])))).drop(_PART)
+
+    def _keys(self, write: dict, parts: set[int]) -> DataFrame:
+        return self._load(write, write["keys"], parts).select(self.key)
+
+    def _new_folder(self) -> OwnedFolder:
+        return OwnedFolder(self.spark, files.join(self.path, "data"), "write")
+
+    def _versions(self) -> set[int]:
+        names = files.list_names(self.spark, files.join(self.path, "commits"))
+        return {int(name.removesuffix(".json")) for name in names if name.endswith(".json")}
+
+    def _commit(self, version: int) -> dict:
+        state = files.read_json(self.spark, self._commit_file(version))
+        if state is None:
+            raise FileNotFoundError(f"{self.path} has no version {version}")
+        return state
+
+    def _publish(self, version: int, state: dict) -> None:
+        files.write_json(self.spark, self._commit_file(version), state)
+
+    def _commit_file(self, version: int) -> str:
+        return files.join(self.path, "commits", f"{version:010d}.json")
+
+
+def _parts_of(writes: list[dict]) -> set[int]:
+    return {part for write in writes for part in write["parts"]}
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

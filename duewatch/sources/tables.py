@@ -54,6 +54,11 @@ def load_table(spark: SparkSession, path: str, key: str | None = None) -> DataFr
     return _read(spark, path, StructType.fromJson(receipt["schema"]))
 
 
+def saved_key(spark: SparkSession, path: str) -> str | None:
+    """The key that the complete table at ``path`` was saved under."""
+    return files.read_json(spark, files.join(path, RECEIPT))["key"]
+
+
 def replace_partitions(rows: DataFrame, path: str, column: str, values: Sequence) -> DataFrame:
     """Overwrite the partitions of ``values``, leave all others, and return those as stored.
 

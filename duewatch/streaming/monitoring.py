@@ -36,8 +36,10 @@ def stream_recently_billed(
     increases = BatchLog(spark, workspace.path("streams", "recent_counts"), recency.DAILY_COUNTS)
 
     def count(rows: DataFrame, batch: int) -> None:
-        seen_now = sightings.append(batch, recency.sightings(rows))
-        increases.append(batch, recency.count_increases(sightings.before(batch), seen_now))
+        by_week = recency.sightings(rows).hint("rebalance", "week")
+        seen_now = sightings.append(batch, by_week, partition_by=["week"])
+        earlier = recency.sightings_near(sightings.before(batch), seen_now)
+        increases.append(batch, recency.count_increases(earlier, seen_now))
 
     for_each_batch(workspace, "recent_counts", updates, count, pace)
     totals = [F.sum(name).alias(name) for name in recency.DAILY_COUNTS.names[1:]]
@@ -76,9 +78,9 @@ def stream_overdue_invoices(
         overdue.replace(listed, keys, clock=clock)
 
     if current.version is None:
-        current.create(as_starting_versions(small_table(spark, [], INVOICES)))
+        current.overwrite(as_starting_versions(small_table(spark, [], INVOICES)))
     if overdue.version is None:
-        overdue.create(open_invoices(), clock=_START_OF_TIME)
+        overdue.overwrite(open_invoices(), clock=_START_OF_TIME)
     updates = read_feed(workspace, "invoice_updates", pace)
     for_each_batch(workspace, "overdue_invoices", updates, advance, pace)
     today = local_time(overdue.notes["clock"]).cast("date")
@@ -100,7 +102,7 @@ def stream_score_outcomes(
     )
     scores = BatchLog(spark, workspace.path("streams", "sent_scores"), score_feed.schema)
     payments = BatchLog(spark, workspace.path("streams", "payments"), payment_feed.schema)
-    schema = match_scores_to_payments(score_feed, payment_feed).schema
+    schema = match_scores_to_payments(scores.before(0), payments.before(0)).schema
     matches = BatchLog(spark, workspace.path("streams", "score_outcomes"), schema)
 
     def match(rows: DataFrame, batch: int) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from duewatch.operators.components import connected_components
 from duewatch.operators.joins import lookup, salts_by_key
+from duewatch.operators.monitoring import match_scores_to_payments
 from duewatch.operators.ordering import running_totals, with_position
 from duewatch.plans.features import unsaved_training_table
 from duewatch.plans.reports import collection_worklist
@@ -64,6 +65,18 @@ def test_only_a_table_within_the_limit_is_broadcast(
     assert ("Broadcast" in plan_of(lookup(skewed, table, ["key"]), capsys)) == broadcast
 
 
+def test_one_companys_payments_of_a_day_are_matched_by_many_tasks(spark, skewed, as_if_large):
+    key = ["string(key) AS company_id", "DATE '2023-08-01' AS due_date"]
+    moment = "TIMESTAMP_NTZ '2023-08-01'"
+    facts = ["1 AS update_id", "1 AS invoice_id", "0 AS delay", "'on_time' AS outcome"]
+    payments = skewed.selectExpr(*key, *facts, f"{moment} AS data_consulta")
+    scored = spark.range(40_000).toDF("key")
+    scores = scored.selectExpr(*key, "key AS score_id", "0.5D AS score", f"{moment} AS scored_at")
+    matched = match_scores_to_payments(scores, payments)
+    sizes = [size for _, size in matched.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 0.4 * sum(sizes)
+
+
 def test_running_totals_carry_across_ranges(spark, as_if_large):
     rng = random.Random(0)
     rows = [(rng.choice(["big"] * 8 + ["small", None]), n, rng.randint(-5, 9)) for n in range(900)]

@@ -1,5 +1,6 @@
 """Streams fed in shuffled, overlapping batches, and crashed on the way, against batch SQL."""
 
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,10 +13,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from duewatch.modelling.boosting import RiskModel
-from duewatch.operators import features
+from duewatch.operators import features, recency
 from duewatch.operators.ledger import open_ledger
 from duewatch.plans import csv_loads_sql
 from duewatch.plans.workspace import Workspace
+from duewatch.sources.batch_log import BatchLog
 from duewatch.streaming import ingest, monitoring, rescoring, results_sql
 from duewatch.streaming.feeds import Pace
 from tests.builders import copy_inputs, deliver, invoice, shuffled_parts, write_inputs
@@ -78,6 +80,15 @@ def test_batches_order_and_crashes_do_not_matter(spark, small_data, tmp_path, jo
     assert_matches_sql(job(spark, data, out), EXPECTED[job], small_data)
 
 
+def test_a_batch_reads_only_the_sightings_of_nearby_weeks(spark, small_data, tmp_path, capsys):
+    monitoring.stream_recently_billed(spark, small_data, str(tmp_path))
+    earlier = BatchLog(spark, str(tmp_path / "streams" / "billed_on"), recency.SIGHTINGS).read()
+    near = recency.sightings_near(earlier, spark.sql("SELECT DATE '2023-08-16' AS day"))
+    near.explain("formatted")
+    assert re.search("PartitionFilters: .*week", capsys.readouterr().out)
+    assert {str(row.week) for row in near.collect()} == {"2023-08-07", "2023-08-14", "2023-08-21"}
+
+
 def test_the_clock_alone_makes_an_invoice_overdue(spark, tmp_path):
     def update(number, invoice_id, extracted, paid=None):
         ids = {"update_id": number, "invoice_id": invoice_id, "data_consulta": extracted}
