@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duewatch.functions.times import local_time
 from duewatch.operators import audits
-from duewatch.operators.recency import recently_billed
+from duewatch.operators.recency import first_recent_day, recently_billed
 from duewatch.plans import defaults
 from duewatch.plans.workspace import Workspace
-from duewatch.sources.csv_files import snapshot_to_csv
+from duewatch.schemas import INVOICES, conform, require_columns
+from duewatch.sources import files
+from duewatch.sources.csv_files import read_exported, snapshot_to_csv
 from duewatch.sources.database import DatabaseView
-from duewatch.sources.inputs import read_as_found
+from duewatch.sources.inputs import normalize_headers, read_as_found
+from duewatch.sources.scratch import scratch_table
+from duewatch.sources.tables import RECEIPT
 
 
 def extract_billing_snapshot(
@@ -37,20 +43,46 @@ def extract_account_snapshot(
     return _snapshot(Workspace(spark, data_dir, out_dir), "fleet_accounts", extracted_at, view)
 
 
+def extract_recent_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    extracted_at: datetime = defaults.EXTRACTED_AT,
+    view: DatabaseView | None = None,
+) -> DataFrame:
+    """Snapshot into stamped CSV only the history of the tax IDs billed in the last seven days.
+
+    Scoring jobs take ``recent_snapshots/DAY`` as their ``invoices_dir``. A later run on the same
+    day and source fetches nothing, and returns the saved rows with their first stamp.
+    """
+    workspace, as_of = Workspace(spark, data_dir, out_dir), extracted_at.date()
+    folder = workspace.path("recent_snapshots", str(as_of), "invoices.csv")
+    source = _identity(view) if view else files.qualified(spark, data_dir)
+    receipt, receipt_path = {"key": workspace.key([], source)}, files.join(folder, RECEIPT)
+    if files.read_json(spark, receipt_path) != receipt:
+        snapshot_to_csv(_recent_rows(workspace, as_of, view), folder, extracted_at)
+        files.write_json(spark, receipt_path, receipt)
+    return read_exported(spark, folder, INVOICES)
+
+
 def recent_billing_extract(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = defaults.AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: date = defaults.AS_OF,
+    view: DatabaseView | None = None,
 ) -> DataFrame:
     """The whole invoice history of every tax ID billed in the last seven days, kept for reuse."""
-    return saved_recent_extract(Workspace(spark, data_dir, out_dir), as_of)
+    return saved_recent_extract(Workspace(spark, data_dir, out_dir), as_of, view)
 
 
-def saved_recent_extract(workspace: Workspace, as_of: date) -> DataFrame:
-    """The extract for ``as_of``. The source is read only if it has changed or none was saved."""
-    return workspace.result(
-        f"recent_extracts/{as_of}",
-        workspace.key(["invoices"], as_of),
-        lambda: recently_billed(workspace.input("invoices"), as_of),
-    )
+def saved_recent_extract(
+    workspace: Workspace, as_of: date, view: DatabaseView | None = None
+) -> DataFrame:
+    """The extract for ``as_of``. A table is read again if it has changed, a view only once."""
+    key = workspace.key([], _identity(view), as_of) if view else workspace.key(["invoices"], as_of)
+    build = partial(_recent_rows, workspace, as_of, view)
+    return workspace.result(f"recent_extracts/{as_of}", key, build)
 
 
 def date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +100,24 @@ def _snapshot(
     spark = workspace.spark
     source = view.read(spark) if view else read_as_found(spark, workspace.data_dir, table)
     return snapshot_to_csv(source, workspace.path("snapshots", f"{table}.csv"), extracted_at)
+
+
+def _recent_rows(workspace: Workspace, as_of: date, view: DatabaseView | None) -> DataFrame:
+    if view is None:
+        rows = read_as_found(workspace.spark, workspace.folder_of("invoices"), "invoices")
+    else:
+        header = view.header(workspace.spark)
+        theirs = dict(zip(normalize_headers(header, INVOICES).columns, header.columns))
+        require_columns(header.toDF(*theirs), ["cnpj_frota", "fim_periodo"], view.name)
+        since = first_recent_day(as_of)
+        chosen = view.of_ids_seen_since(theirs["cnpj_frota"], theirs["fim_periodo"], since)
+        # The rule below reads its rows twice, and also drops the IDs that are not usable.
+        rows = scratch_table(chosen.read(workspace.spark))
+    rows = normalize_headers(rows, INVOICES)
+    if "data_consulta" not in rows.columns:
+        rows = rows.withColumn("data_consulta", local_time(as_of))
+    return recently_billed(conform(rows, INVOICES, "invoices"), as_of)
+
+
+def _identity(view: DatabaseView) -> tuple[str, str]:
+    return view.connection["url"], view.name

@@ -27,6 +27,10 @@ ACCOUNT_SNAPSHOT = _snapshot(
 
 RECENT_EXTRACT = recent_extract("invoices", defaults.AS_OF)
 
+RECENT_SNAPSHOT = _snapshot(
+    f"({recent_extract('invoices', defaults.EXTRACTED_AT.date())})", "cnpj_frota", "observacao"
+)
+
 _TIMESTAMP_COLUMNS = {
     "invoices": ["inicio_periodo", "fim_periodo", "vencimento", "data_pagamento", "data_consulta"],
     "fleet_accounts": ["data_inicio_contrato", "data_consulta"],

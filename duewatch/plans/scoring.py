@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from duewatch.functions.tax_ids import company_id
 from duewatch.operators import features
 from duewatch.operators.ledger import open_ledger
+from duewatch.operators.monitoring import feature_gaps
 from duewatch.operators.recency import recently_billed, replay_extracts
 from duewatch.plans import defaults
 from duewatch.plans.extraction import saved_recent_extract
@@ -30,11 +31,15 @@ def scoring_ledger(
 
 
 def scoring_features(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = defaults.AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: date = defaults.AS_OF,
+    invoices_dir: str | None = None,
 ) -> DataFrame:
     """Save the features of each recently billed company's oldest open, or else latest, invoice."""
-    table = saved_scoring_table(Workspace(spark, data_dir, out_dir), as_of, rebuild=True)
-    return features.pack_history(table)
+    workspace = Workspace(spark, data_dir, out_dir, invoices_dir)
+    return features.pack_history(saved_scoring_table(workspace, as_of, rebuild=True))
 
 
 def company_scoring_features(
@@ -55,13 +60,19 @@ def scoring_backfill(
 ) -> DataFrame:
     """Replay scoring for past run dates, each from only what was known before that day."""
     workspace = Workspace(spark, data_dir, out_dir)
-    extracts = replay_extracts(workspace.input("invoices"), run_dates)
-    ledgers = open_ledger(extracts, workspace.calendar, within=["run_date"])
-    table = features.latest_features(ledgers, within=["run_date"]).selectExpr(
-        "run_date", *LEDGER_KEY, "issue_date", "outcome", *features.HISTORY_FEATURES
-    )
+    table = checkpoint(_replayed_scoring_tables(workspace, run_dates))
     path = workspace.path("scoring_backfill")
-    return features.pack_history(replace_partitions(checkpoint(table), path, "run_date", run_dates))
+    return features.pack_history(replace_partitions(table, path, "run_date", run_dates))
+
+
+def training_serving_skew(
+    spark: SparkSession, data_dir: str, run_dates: Sequence[date] = defaults.BACKFILL_DATES
+) -> DataFrame:
+    """Measure how far each feature, as scored on past dates, is from its later training value."""
+    workspace = Workspace(spark, data_dir)
+    served = _replayed_scoring_tables(workspace, run_dates)
+    trained = features.past_warm_up(features.with_features(workspace.ledger()))
+    return feature_gaps(served, trained, features.HISTORY_FEATURES)
 
 
 def saved_scoring_table(workspace: Workspace, as_of: date, rebuild: bool = False) -> DataFrame:
@@ -86,3 +97,11 @@ def _saved_scoring_ledger(workspace: Workspace, as_of: date, rebuild: bool = Fal
 
 def _scoring_table(workspace: Workspace, ledger: DataFrame) -> DataFrame:
     return features.with_profile(features.latest_features(ledger), workspace.profiles())
+
+
+def _replayed_scoring_tables(workspace: Workspace, run_dates: Sequence[date]) -> DataFrame:
+    extracts = replay_extracts(workspace.input("invoices"), run_dates)
+    ledgers = open_ledger(extracts, workspace.calendar, within=["run_date"])
+    return features.latest_features(ledgers, within=["run_date"]).selectExpr(
+        "run_date", *LEDGER_KEY, "issue_date", "outcome", *features.HISTORY_FEATURES
+    )

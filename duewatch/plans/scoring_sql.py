@@ -2,10 +2,11 @@
 
 from datetime import date
 
+from duewatch.operators.features import HISTORY_FEATURES
 from duewatch.plans import defaults
 from duewatch.plans.accounts_sql import PROFILES, TRAITS
 from duewatch.plans.extraction_sql import RECENT_EXTRACT, recent_extract
-from duewatch.plans.features_sql import PACKED_HISTORY, features_of
+from duewatch.plans.features_sql import PACKED_HISTORY, PACKED_TRAINING_TABLE, features_of
 from duewatch.plans.invoices_sql import LEDGER_COLUMNS, company_of, ledger_of
 
 
@@ -42,3 +43,16 @@ COMPANY_SCORING_TABLE = _scoring_table(
 )
 
 REPLAYED_SCORING_TABLES = " UNION ALL ".join(map(_replay, defaults.BACKFILL_DATES))
+
+GAPS_BETWEEN_SERVING_AND_TRAINING = f"""
+WITH pairs AS (
+    SELECT run_date, unnest({HISTORY_FEATURES}) AS feature,
+           unnest(served.history) AS early, unnest(trained.history) AS late
+    FROM ({REPLAYED_SCORING_TABLES}) served
+    LEFT JOIN ({PACKED_TRAINING_TABLE}) trained USING (company_id, due_date)),
+gaps AS (
+    SELECT *, if(abs(early - late) <= 1e-6 * greatest(1, abs(late)), 0, abs(early - late)) AS gap
+    FROM pairs)
+SELECT run_date, feature, count(*) AS n_served, count(gap) AS n_pairs,
+       count(*) FILTER (gap > 0) AS n_different, avg(gap) AS mean_gap, max(gap) AS max_gap
+FROM gaps GROUP BY ALL"""

@@ -6,10 +6,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from duewatch.functions.times import local_time
 from duewatch.sources.scratch import scratch_table
 
+ONE_LINE_SETTING = "duewatch.csv.oneLineRecords"
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -25,9 +28,15 @@ _NOT_A_CHARACTER = "\uffff"
 _ROWS_PER_FILE = 1_000_000
 
 
-def read_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Files that share one header, as columns of text. A line that does not fit fails the job."""
-    return spark.read.options(**_STRICT_READING).csv(folder)
+def read_csv(spark: SparkSession, folder: str, one_line_records: bool | None = None) -> DataFrame:
+    """Files that share one header, as columns of text. A line that does not fit fails the job.
+
+    If no field holds a line break, say so with ``one_line_records`` or with the session setting
+    ``duewatch.csv.oneLineRecords``. A large file is then read by many tasks.
+    """
+    if one_line_records is None:
+        one_line_records = spark.conf.get(ONE_LINE_SETTING, "false").lower() == "true"
+    return spark.read.options(**_STRICT_READING).csv(folder, multiLine=not one_line_records)
 
 
 def export_csv(rows: DataFrame, folder: str, empty_text: str = '""') -> DataFrame:
@@ -41,9 +50,14 @@ def export_csv(rows: DataFrame, folder: str, empty_text: str = '""') -> DataFram
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         maxRecordsPerFile=_ROWS_PER_FILE,
     ).csv(folder)
+    return read_exported(rows.sparkSession, folder, rows.schema)
+
+
+def read_exported(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The rows that ``export_csv`` wrote."""
     # Spark would take quoted empty text for null too, unless null is given a mark of its own.
-    reader = rows.sparkSession.read.options(**_STRICT_READING, nullValue=_NOT_A_CHARACTER)
-    return reader.schema(rows.schema).csv(folder)
+    reader = spark.read.options(**_STRICT_READING, nullValue=_NOT_A_CHARACTER)
+    return reader.schema(schema).csv(folder)
 
 
 def snapshot_to_csv(source: DataFrame, folder: str, extracted_at: datetime) -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +38,22 @@ class DatabaseView:
             numPartitions=str(self.connections),
         )
 
+    def header(self, spark: SparkSession) -> DataFrame:
+        """The view's columns, without fetching a row."""
+        return self._load(spark, dbtable=self.name).limit(0)
+
+    def of_ids_seen_since(self, id_column: str, time_column: str, day: date) -> DatabaseView:
+        """The rows whose ID, leading zeros aside, has some row from ``day`` on.
+
+        The database makes the selection, so no other row is sent.
+        """
+        quoted_id, time = ('"' + name.replace('"', '""') + '"' for name in (id_column, time_column))
+        # The full stop keeps an ID of zeros from becoming empty text, which some databases take
+        # for null. The braces are JDBC's portable way to write a timestamp.
+        bare = f"TRIM(LEADING '0' FROM {quoted_id}) || '.'"
+        recent = f"SELECT {bare} FROM {self.name} WHERE {time} >= {{ts '{day} 00:00:00'}}"
+        return replace(self, name=f"(SELECT * FROM {self.name} WHERE {bare} IN ({recent})) chosen")
+
     def _load(self, spark: SparkSession, **options: str) -> DataFrame:
         defaults = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
         return spark.read.load(format="jdbc", **{**defaults, **self.connection, **options})

@@ -1,5 +1,6 @@
 """Reading inputs, CSV and database snapshots, and the tables that must survive a crash."""
 
+import re
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -11,16 +12,17 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from duewatch.operators import exports
+from duewatch.plans import extraction, scoring
 from duewatch.schemas import INVOICES, LEDGER, LONG, MissingColumnError, conform, schema_of
 from duewatch.sources.batch_log import BatchLog
-from duewatch.sources.csv_files import export_csv, read_export_lines, snapshot_to_csv
+from duewatch.sources.csv_files import export_csv, read_csv, read_export_lines, snapshot_to_csv
 from duewatch.sources.database import DatabaseView
 from duewatch.sources.inputs import normalize_headers, read_input
 from duewatch.sources.keyed_table import KeyedTable
-from duewatch.sources.scratch import shared_folder
+from duewatch.sources.scratch import scratch_space, shared_folder
 from duewatch.sources.stages import StageStore
 from duewatch.sources.tables import load_table, replace_partitions, save_table, small_table
-from tests.builders import day, frame, invoice, write_inputs
+from tests.builders import copy_inputs, day, frame, invoice, write_inputs
 from tests.compare import assert_same_rows
 
 ONE_INVOICE = invoice("0012", "2023-01-02 23:59:59.000001", "2023-01-10", None, "-0.01")
@@ -106,10 +108,14 @@ def test_every_export_line_gets_a_verdict(spark, as_if_large):
     assert [row.verdict for row in rest] == verdicts
 
 
-def test_a_database_view_is_read_over_several_connections(spark, tmp_path):
+@pytest.fixture
+def connection(spark, tmp_path):
     # Derby runs inside the test's own process, in memory; it listens on no port.
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    connection = {"url": "jdbc:derby:memory:billing;create=true"}
+    return {"url": "jdbc:derby:memory:billing;create=true"}
+
+
+def test_a_database_view_is_read_over_several_connections(spark, connection):
     values = [(n or None, Decimal(n) / 4, datetime(2023, 1, 1, 0, 0, 0, n)) for n in range(40)]
     rows = frame(spark, values, "ID long, TOTAL decimal(18,2), DUE timestamp_ntz")
     rows.coalesce(1).write.jdbc(connection["url"], "BILLING")
@@ -118,6 +124,52 @@ def test_a_database_view_is_read_over_several_connections(spark, tmp_path):
     assert_same_rows(found, rows)
 
 
+def test_a_view_sends_only_the_history_of_recent_ids(spark, tmp_path, connection):
+    recent = [(tax_id, "2023-07-25") for tax_id in ("0012", "0", "12x", "", None)]
+    old = [(tax_id, "2023-07-24 23:59:59") for tax_id in ("12", "12", "000", "120", "7")]
+    bills = [invoice(*pair, None, None, invoice_id=n) for n, pair in enumerate(recent + old)]
+    data = write_inputs(tmp_path / "data", invoices=bills)
+    raw = small_table(spark, bills, INVOICES).drop("data_consulta")
+    raw = raw.withColumnsRenamed({"cnpj_frota": "CNPJ", "fim_periodo": "Fim período"})
+    # Spark cannot write a null into a VARCHAR column of Derby.
+    writer = raw.fillna({"CNPJ": "?"}).write.option("createTableColumnTypes", "CNPJ VARCHAR(20)")
+    writer.jdbc(connection["url"], "BILLS")
+    view = DatabaseView("BILLS", '"invoice_id"', connection, connections=2)
+
+    sent = view.of_ids_seen_since("CNPJ", "Fim período", day("2023-07-25")).read(spark)
+    assert {row.CNPJ for row in sent.collect()}.isdisjoint({"120", "7"})
+    from_view = extraction.extract_recent_snapshot(spark, "nowhere", view=view)
+    assert sorted(row.invoice_id for row in from_view.collect()) == [0, 1, 5, 6, 7]
+    assert_same_rows(from_view, extraction.extract_recent_snapshot(spark, data))
+    assert extraction.recent_billing_extract(spark, "nowhere", view=view).count() == 7
+
+
+def test_a_recent_snapshot_is_kept_for_its_day_and_serves_scoring(spark, small_data, tmp_path):
+    for hour in (7, 18):
+        moment = datetime(2023, 7, 31, hour)
+        rows = extraction.extract_recent_snapshot(spark, small_data, str(tmp_path), moment)
+        assert {row.data_consulta.hour for row in rows.collect()} == {7}
+    others = copy_inputs(small_data, tmp_path / "data", "holidays", "fleet_accounts")
+    snapshot = str(tmp_path / "recent_snapshots" / "2023-07-31")
+    found = scoring.scoring_features(spark, others, invoices_dir=snapshot)
+    assert_same_rows(found, scoring.scoring_features(spark, small_data))
+
+
+def test_a_file_of_one_line_records_is_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "big.csv").write_text("n,note\n" + '1,"a, ""b"""\n' * 400_000)
+    whole, split = (read_csv(spark, str(tmp_path), one_line) for one_line in (None, True))
+    assert split.select(F.spark_partition_id()).distinct().count() > 1
+    for rows in (whole, split):
+        assert rows.groupBy("n", "note").count().collect() == [("1", 'a, "b"', 400_000)]
+
+
+def test_a_scratch_space_leaves_nothing_behind(spark):
+    with scratch_space(spark) as store:
+        stored = store(spark.range(3))
+        (first, *_), size = stored.inputFiles(), stored.count()
+    assert size == 3 and not Path(first.removeprefix("file:")).parents[1].exists()
+
+
 def test_only_complete_tables_with_the_right_key_are_loaded(spark, tmp_path):
     save_table(spark.range(3), str(tmp_path / "done"), key="monday")
     spark.range(3).write.parquet(str(tmp_path / "stopped"))
@@ -151,7 +203,7 @@ def test_a_keyed_table_replaces_and_deletes_whole_keys(spark, tmp_path):
         return frame(spark, list(pairs), "key string, value int")
 
     table = KeyedTable(spark, str(tmp_path), "key", max_changes=3)
-    table.create(rows(("a", 1), ("a", 1), ("b", 2), ("c", 3)))
+    table.overwrite(rows(("a", 1), ("a", 1), ("b", 2), ("c", 3)))
     table.replace(rows(("b", 20), ("d", 4)))
     table.replace(rows(("b", 21), ("b", 22)), keys=rows(("b", 0), ("c", 0)), seen=7)
     assert sorted(table.read().collect()) == [("a", 1), ("a", 1), ("b", 21), ("b", 22), ("d", 4)]
@@ -162,12 +214,35 @@ def test_a_keyed_table_replaces_and_deletes_whole_keys(spark, tmp_path):
     assert (table.version, table.notes) == (2, {"seen": 7})
 
     table.replace(rows(("c", 30)))
-    assert table.version == 4, "the third change is followed by a fresh snapshot"
+    assert table.version == 4, "the third change is folded into the base"
     before, after = (sorted(side.collect()) for side in table.changes(since=1))
     assert (before, after) == ([("b", 20), ("c", 3)], [("b", 21), ("b", 22), ("c", 30)])
     assert table.read().count() == 6
 
 
+def test_reading_and_folding_touch_only_the_parts_concerned(spark, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path), "id", max_changes=2)
+    table.overwrite(spark.range(1000).withColumn("value", F.lit(0)), parts=10)
+    for value in (1, 2):
+        table.replace(spark.range(950, 960).withColumn("value", F.lit(value)))
+    parts_written = [len(list(folder.glob("rows/*=*"))) for folder in tmp_path.glob("data/*")]
+    assert table.version == 3 and sorted(parts_written) == [1, 1, 1, 10]
+    assert table.read().selectExpr("count(*)", "sum(value)").first() == (1000, 20)
+    nearby = table.read(near=spark.range(310, 312))
+    nearby.explain("formatted")
+    assert re.search(r"PartitionFilters: .*key_part#\d+ = 3", capsys.readouterr().out)
+    assert sorted(row.id for row in nearby.collect()) == list(range(300, 400))
+
+
+def test_a_second_writer_cannot_damage_a_commit(spark, tmp_path):
+    one, other = (KeyedTable(spark, str(tmp_path), "id") for _ in range(2))
+    one.overwrite(spark.range(1))
+    one.replace(spark.range(1, 2), after=0)
+    with pytest.raises(FileExistsError):
+        other.replace(spark.range(2, 3), after=0)
+    assert sorted(row.id for row in other.read().collect()) == [0, 1]
+
+
 def test_a_batch_log_survives_replays_and_redeliveries(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path / "log"), schema_of(id=LONG))
     assert log.read().isEmpty()
