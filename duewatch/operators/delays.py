@@ -47,6 +47,9 @@ _RUNNING_SUMS = {
 _COMPANY = "PARTITION BY company_id ORDER BY _day"
 _LONGEST = max(WINDOWS)
 
+# More delays than dates can give, so that a histogram with this many bins never merges two.
+_DISTINCT_DELAYS = 10_000_000
+
 
 def with_tenure(ledger: DataFrame) -> DataFrame:
     """Add ``tenure_days``, the calendar days since the company's first due date."""
@@ -110,41 +113,54 @@ def leak_free_statistics(ledger: DataFrame) -> DataFrame:
     """The statistics from only those earlier invoices that were paid before this one's issue.
 
     That set depends on two orders at once, so no window frame describes it, and each row sifts the
-    invoices of the longest look-back window. Older ones have nearly always all been paid, and then
-    their running sums serve; otherwise they are sifted too.
+    invoices of the longest look-back window. Older ones are kept as running sums and a histogram.
+    Only the stragglers among them, still unpaid when a much later invoice was issued, are listed,
+    so that a row can take those that it could not know of out again.
     """
-    listed = _numbered(ledger).selectExpr(
-        *LEDGER_KEY,
-        "issue_date",
-        "_position",
-        f"collect_list(delay) {_within(_LONGEST)} AS _recent",
-        f"collect_list(paid_date) {_within(_LONGEST)} AS _recent_paid",
-        *[f"int(count(delay) {_within(days)}) AS _due_{days}" for days in WINDOWS],
-        f"collect_list(delay) {_beyond(_LONGEST)} AS _old",
-        f"collect_list(paid_date) {_beyond(_LONGEST)} AS _old_paid",
-        f"max(paid_date) {_beyond(_LONGEST)} < issue_date AS _all_old_paid",
-        *_running_sums(_LONGEST),
+    later_issue = (
+        "min(issue_date) OVER (PARTITION BY company_id ORDER BY unix_date(due_date) DESC"
+        f" RANGE BETWEEN UNBOUNDED PRECEDING AND {_LONGEST + 1} PRECEDING)"
+    )
+    straggler = "struct(paid_date, delay, _position AS position, _through AS through)"
+    listed = (
+        _numbered(ledger.selectExpr("*", f"paid_date >= {later_issue} AS _straggles"))
+        .selectExpr("*", f"sum(delay) OVER ({_COMPANY}) AS _through")
+        .selectExpr(
+            *LEDGER_KEY,
+            "issue_date",
+            "_position",
+            f"collect_list(delay) {_within(_LONGEST)} AS _recent",
+            f"collect_list(paid_date) {_within(_LONGEST)} AS _recent_paid",
+            *[f"int(count(delay) {_within(days)}) AS _due_{days}" for days in WINDOWS],
+            f"collect_list(if(_straggles, {straggler}, NULL)) {_beyond(_LONGEST)} AS _stragglers",
+            f"histogram_numeric(delay, {_DISTINCT_DELAYS}) {_beyond(_LONGEST)} AS _old_counts",
+            *_running_sums(_LONGEST),
+        )
     )
     sifted = listed.selectExpr(
         "*",
-        f"if(_all_old_paid, _old, {_paid_before_issue('_old', 'size(_old)')}) AS _known_old",
+        "filter(_stragglers, h -> h.paid_date >= issue_date) AS _hidden",
         *[f"{_paid_before_issue('_recent', f'_due_{days}')} AS _known_{days}" for days in WINDOWS],
     )
 
     nothing = _sums("0L", "0L", "0L", "0L")
-    n, total, squares, placed = (f"_{name}_{_LONGEST}" for name in _RUNNING_SUMS)
-    all_old = _sums(n, total, squares, f"({n} + 1) * {total} - {placed}")
-    known_old = f"if(_all_old_paid, {all_old}, {_extended(nothing, '_known_old')})"
+    counts = (
+        "coalesce(_old_counts, array())",
+        "transform(_hidden, h -> struct(h.delay AS x, -1D AS y))",
+        f"transform(_known_{_LONGEST}, d -> struct(d AS x, 1D AS y))",
+    )
     summed = sifted.selectExpr(
         *LEDGER_KEY,
         "_position",
-        f"{_extended(known_old, f'_known_{_LONGEST}')} AS _sums_all",
-        f"sort_array(concat(_known_old, _known_{_LONGEST})) AS _sorted_all",
+        f"{_extended(_old_sums_without_hidden(), f'_known_{_LONGEST}')} AS _sums_all",
+        f"sort_array(concat({', '.join(counts)})) AS _counts_all",
         *[f"{_extended(nothing, f'_known_{days}')} AS _sums_{days}d" for days in WINDOWS],
         *[f"sort_array(_known_{days}) AS _sorted_{days}d" for days in WINDOWS],
     )
     parts = [f"_sums_{horizon}.{x} AS _{x}_{horizon}" for x, horizon in product(_SUMS, HORIZONS)]
-    return summed.selectExpr("*", *parts, *map(_median, HORIZONS)).selectExpr(
+    medians = [_median(f"{days}d") for days in WINDOWS]
+    medians.append(f"{_median_of_counts('_counts_all', '_sums_all.n')} AS _median_all")
+    return summed.selectExpr("*", *parts, *medians).selectExpr(
         *LEDGER_KEY,
         "_n_all AS n_known",
         "_position - 1 - _n_all AS n_hidden",
@@ -152,6 +168,29 @@ def leak_free_statistics(ledger: DataFrame) -> DataFrame:
     )
 
 
+def _old_sums_without_hidden() -> str:
+    """The sums of the old delays. Leaving one out moves all later ones a place forward."""
+
+    def less(running: str, term: str) -> str:
+        hidden = f"aggregate(transform(_hidden, (h, k) -> {term}), 0L, (s, x) -> s + x)"
+        return f"(_{running}_{_LONGEST} - {hidden})"
+
+    n, total = f"(_count_{_LONGEST} - size(_hidden))", less("total", "h.delay")
+    placed = less("placed", f"bigint(h.delay) * (h.position - k) + _total_{_LONGEST} - h.through")
+    squares = less("squared", "bigint(h.delay) * h.delay")
+    return _sums(n, total, squares, f"({n} + 1) * {total} - {placed}")
+
+
+def _median_of_counts(counts: str, n: str) -> str:
+    """The median of ``n`` values given as sorted pairs of value ``x`` and count ``y``."""
+    low, high = (f"if(s.seen + c.y > ({n} - {offset}) DIV 2, c.x, NULL)" for offset in (1, 0))
+    return (
+        f"aggregate({counts}, struct(0D AS seen, int(NULL) AS low, int(NULL) AS high), (s, c) ->"
+        f" struct(s.seen + c.y AS seen, nvl(s.low, {low}) AS low, nvl(s.high, {high}) AS high),"
+        " s -> (s.low + s.high) / 2)"
+    )
+
+
 def _numbered(ledger: DataFrame) -> DataFrame:
     return ledger.selectExpr("*", "unix_date(due_date) AS _day").selectExpr(
         "*",

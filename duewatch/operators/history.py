@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duewatch.functions.outcomes import PAID_OUTCOMES
+from duewatch.schemas import LEDGER
 
 # Look-back windows in calendar days. Ratios compare the shortest with each of the others.
 WINDOWS = (30, 60, 90, 120)
@@ -88,9 +89,14 @@ def with_history(ledger: DataFrame, measures: Sequence[Measure] = MEASURES) -> D
 
 def history_on(ledger: DataFrame, days: Column, measures: Sequence[Measure]) -> DataFrame:
     """One row per ledger row and date in its array ``days``, with the features ``as_of`` then."""
-    timeline = ledger.repartition("company_id").select(
+    events = ledger.repartition("company_id").select(
         "*", F.posexplode(F.concat(F.array(*_EVENTS), days)).alias("_event", "as_of")
     )
+    # Features added earlier travel only on the rows asked about, which keeps the sort narrow.
+    own = [name for name in ledger.columns if name in LEDGER.names]
+    earlier = ", ".join(name for name in ledger.columns if name not in own)
+    carried = f"if(_event >= {len(_EVENTS)}, struct({earlier}), NULL) AS _earlier"
+    timeline = events.selectExpr(*own, "_event", "as_of", carried) if earlier else events
     if all(measure.ages_from != "due_date" for measure in measures):
         timeline = timeline.where(F.col("_event") != _EVENTS.index("due_date"))
 
@@ -117,7 +123,8 @@ def history_on(ledger: DataFrame, days: Column, measures: Sequence[Measure]) ->
         .selectExpr("*", *running)
         .where(F.col("_event") >= len(_EVENTS))
     )
-    return with_derived(asked.selectExpr(*ledger.columns, "as_of", *totals), measures)
+    given = [name if name in own else f"_earlier.{name}" for name in ledger.columns]
+    return with_derived(asked.selectExpr(*given, "as_of", *totals), measures)
 
 
 def total_aggregates(as_of: str) -> list[str]:
