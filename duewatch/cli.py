@@ -9,12 +9,14 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from duewatch.modelling.settings import Effort, Settings
+from duewatch.modelling.settings import FULL, Effort, Settings
 from duewatch.plans import (
     accounts,
+    champions,
     csv_loads,
     datasets,
     evaluation,
@@ -23,7 +25,6 @@ from duewatch.plans import (
     invoices,
     models,
     refresh,
-    rehearsals,
     reports,
     retraining,
     scoring,
@@ -42,7 +43,7 @@ _JOB_MODULES = (
     datasets,
     models,
     retraining,
-    rehearsals,
+    champions,
     scoring,
     evaluation,
     reports,
@@ -61,7 +62,9 @@ def _from_json(kind: type) -> Callable[[str], object]:
 _OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "data_dir": (str, "folder with the input tables"),
     "out_dir": (str, "folder for what the job saves; give the same one again to resume"),
+    "invoices_dir": (str, "folder with the invoices, such as a recent snapshot, if not --data-dir"),
     "model_dir": (str, "folder of a saved model"),
+    "tokenizer_dir": (str, "folder of vocabulary files; by default $TOKENIZER_DIR"),
     "as_of": (date.fromisoformat, "the day to work as of, YYYY-MM-DD"),
     "extracted_at": (datetime.fromisoformat, "local time to stamp on the rows"),
     "refreshed_at": (datetime.fromisoformat, "local time by which invoices must have matured"),
@@ -70,7 +73,7 @@ _OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
         "days to replay, separated by commas",
     ),
     "feature_set": (str, "name of a list in feature_lists"),
-    "effort": (_from_json(Effort), 'search effort as JSON, such as {"trials": 20}'),
+    "effort": (_from_json(Effort), 'less than the full search effort, such as {"trials": 20}'),
     "settings": (_from_json(Settings), "model settings as JSON"),
     "pace": (_from_json(Pace), 'stream pace as JSON, such as {"interval": "5 minutes"}'),
     # From a file, so that a password never shows in a list of processes.
@@ -84,28 +87,31 @@ _OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "seed": (int, "seed of the random choice"),
 }
 
-# A scheduled run must not fall back on a sample date or an unnamed folder.
+# A scheduled run must not fall back on a sample date, an unnamed folder or a short search.
 _REQUIRED = {"data_dir", "out_dir", "as_of", "extracted_at", "refreshed_at", "run_dates"}
+_DEFAULTS = {"effort": FULL}
 
+_JOB_OPENINGS = (["spark", "data_dir"], ["spark", "out_dir"])
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: the public functions that start with ``spark`` and ``data_dir``."""
+
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name: the public functions that start with ``spark`` and a folder."""
     return {
         name: member
-        for module in _JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
         and not name.startswith("_")
-        and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+        and list(inspect.signature(member).parameters)[:2] in _JOB_OPENINGS
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     """The parser of all subcommands."""
-    parser = argparse.ArgumentParser(prog="duewatch", description="Run one payment-behaviour job.")
+    parser = argparse.ArgumentParser(prog="duewatch", description="Run one job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         summary = inspect.getdoc(job).splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=inspect.getdoc(job))
         command.set_defaults(job=job)
@@ -117,14 +123,16 @@ def build_parser() -> argparse.ArgumentParser:
                 type=read,
                 help=explanation,
                 required=parameter.name in _REQUIRED,
-                default=argparse.SUPPRESS,
+                default=_DEFAULTS.get(parameter.name, argparse.SUPPRESS),
             )
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES
+) -> None:
     """Run a job, then write its rows to ``--result`` or show the first of them."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     job, result = options.pop("job"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("duewatch").setLevel(logging.INFO)

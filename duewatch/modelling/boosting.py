@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duewatch.modelling.design import MAX_CODES, Encoding
+from duewatch.modelling.design import Encoding
 from duewatch.modelling.settings import Settings
 from duewatch.schemas import LEDGER_KEY, require_columns
 from duewatch.sources import files
@@ -26,9 +26,13 @@ Result = TypeVar("Result")
 CONCURRENT_FITS = 10
 
 # Every tree level is a pass over all partitions: fewer rows than this are not worth a task, and
-# more than this strain an executor's memory.
+# more than this strain an executor's memory. In between, a fit has the usual number of partitions.
 _MIN_PARTITION_ROWS = 25_000
 _MAX_PARTITION_ROWS = 1_000_000
+_USUAL_PARTITIONS = 400
+
+# The thresholds tried for a number, unless a category needs more bins.
+_BINS = 32
 
 _DESCRIPTION = "risk_model.json"
 
@@ -94,16 +98,15 @@ class TrainingSet:
     ) -> TrainingSet:
         """Checkpoint the label, ``features`` and ``keep``.
 
-        MLlib samples by position, so the rows get a fixed order. A fit is then repeatable, and a
-        task that is rerun after losing an executor draws the same sample as before.
+        MLlib samples by partition and position, so both follow from the rows alone. A fit then
+        gives the same model on any cluster, also when a task is rerun after losing an executor.
         """
         if not features:
             raise ValueError("a model needs at least one feature")
         require_columns(rows, features, "the training table")
         n_rows, n_positive = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        cores = rows.sparkSession.sparkContext.defaultParallelism
         partitions = max(
-            min(cores, n_rows // _MIN_PARTITION_ROWS), n_rows // _MAX_PARTITION_ROWS + 1
+            min(_USUAL_PARTITIONS, n_rows // _MIN_PARTITION_ROWS), n_rows // _MAX_PARTITION_ROWS + 1
         )
         laid_out = checkpoint(
             rows.repartition(partitions, *LEDGER_KEY)
@@ -114,8 +117,9 @@ class TrainingSet:
         return cls(laid_out, encoding, has_both_labels=0 < n_positive < n_rows)
 
     def where(self, condition: Column) -> TrainingSet:
-        """Some of the rows. The caller sees to it that no label is lost."""
-        return replace(self, rows=self.rows.where(condition))
+        """Some of the rows, with an encoding learnt from them alone. No label may be lost."""
+        rows = self.rows.where(condition)
+        return replace(self, rows=rows, encoding=Encoding.learn(rows, self.encoding.features))
 
     def using(self, features: Sequence[str]) -> TrainingSet:
         """Some of the features."""
@@ -134,7 +138,7 @@ class TrainingSet:
             predictionCol="",
             maxIter=settings.trees,
             maxDepth=settings.depth,
-            maxBins=MAX_CODES,
+            maxBins=max([_BINS, *self.encoding.n_codes.values()]),
             stepSize=settings.learning_rate,
             subsamplingRate=settings.row_fraction,
             featureSubsetStrategy=str(float(settings.column_fraction)),
@@ -146,6 +150,14 @@ class TrainingSet:
         return RiskModel(settings, self.encoding, trees)
 
 
+def score_with_each(models: Sequence[RiskModel], rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """In one scan, per row and model: ``keep``, the number of the ``model``, and its ``score``."""
+    names = [f"_score_{place}" for place in range(len(models))]
+    for model, name in zip(models, names):
+        rows = model.score(rows).withColumnRenamed("score", name)
+    return rows.select(*keep, F.posexplode(F.array(*names)).alias("model", "score"))
+
+
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

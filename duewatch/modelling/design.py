@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.operators.features import FEATURES, TEXT_FEATURES
@@ -16,10 +16,8 @@ from duewatch.schemas import LEDGER_KEY, TEXT, require_columns
 # A missing number becomes 0, and missing text this.
 MISSING_TEXT = "0"
 
-# Trees split on at most this many codes of a text feature. Rare texts share the code of unseen
-# ones, which gives the trees some examples of it.
-MAX_CODES = 32
-_MIN_ROWS_PER_CODE = 10
+# More distinct texts than this are not categories but broken data, and fail the job.
+_MAX_TEXTS = 10_000
 
 
 def usable_features(names: Iterable[str | None]) -> list[str]:
@@ -42,7 +40,7 @@ def design_matrix(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Encoding:
-    """A model's features, which of them are 0/1 categories, and the coded texts of the others."""
+    """A model's features, which are 0/1 categories, and each text feature's training values."""
 
     features: Sequence[str]
     binary: Sequence[str]
@@ -58,7 +56,7 @@ class Encoding:
             binary = [row.feature for row in flags.select("feature").collect()]
         schema = rows.schema
         text_features = [name for name in features if schema[name].dataType == TEXT]
-        return cls(list(features), binary, _common_texts(rows, text_features))
+        return cls(list(features), binary, _texts_by_frequency(rows, text_features))
 
     def subset(self, features: Sequence[str]) -> Encoding:
         """The same encoding for some of the features."""
@@ -68,10 +66,16 @@ class Encoding:
             {name: texts for name, texts in self.texts.items() if name in features},
         )
 
+    @property
+    def n_codes(self) -> dict[str, int]:
+        """The number of values of each category that has several."""
+        several = {name: len(texts) for name, texts in self.texts.items() if len(texts) > 1}
+        return dict.fromkeys(self.binary, 2) | several
+
     def values(self) -> Column:
-        """One double per feature. Texts are coded from 1, with 0 for any other text."""
+        """One double per feature. Texts are coded from 0; an unseen one counts as the commonest."""
         coded = [
-            f"array_position({_text_array(self.texts[name])}, {_text(name)})"
+            f"greatest(array_position({_text_array(self.texts[name])}, {_text(name)}) - 1, 0)"
             if name in self.texts
             else _number(name)
             for name in self.features
@@ -80,8 +84,7 @@ class Encoding:
 
     def vector(self, alias: str) -> Column:
         """``values`` as an MLlib vector whose metadata marks the categories."""
-        codes = {name: 2 for name in self.binary}
-        codes.update({name: len(texts) + 1 for name, texts in self.texts.items()})
+        codes = self.n_codes
         slots = [{"idx": index, "name": name} for index, name in enumerate(self.features)]
         attributes = {
             "numeric": [slot for slot in slots if slot["name"] not in codes],
@@ -92,21 +95,21 @@ class Encoding:
         return array_to_vector(self.values()).alias(alias, metadata=metadata)
 
 
-def _common_texts(rows: DataFrame, features: Sequence[str]) -> dict[str, list[str]]:
+def _texts_by_frequency(rows: DataFrame, features: Sequence[str]) -> dict[str, list[str]]:
     texts = {name: [] for name in features}
     if not features:
         return texts
-    by_frequency = Window.partitionBy("feature").orderBy(F.desc("count"), "text")
-    common = (
+    counts = (
         rows.selectExpr(*[f"{_text(name)} AS {name}" for name in features])
         .unpivot([], list(features), "feature", "text")
         .groupBy("feature", "text")
         .count()
-        .where(F.col("count") >= _MIN_ROWS_PER_CODE)
-        .withColumn("rank", F.row_number().over(by_frequency))
-        .where(F.col("rank") < MAX_CODES)
+        .orderBy(F.desc("count"), "text")
+        .take(_MAX_TEXTS + 1)
     )
-    for feature, text in sorted(common.select("feature", "text").collect()):
+    if len(counts) > _MAX_TEXTS:
+        raise ValueError(f"{', '.join(features)} hold over {_MAX_TEXTS} different texts")
+    for feature, text, _ in counts:
         texts[feature].append(text)
     return texts
 

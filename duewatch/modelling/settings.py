@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark.sql.types import StructType
@@ -20,6 +20,8 @@ _SHARED = ("trees", "max_depth", "learning_rate", "row_fraction", "column_fracti
 _REQUIRED = {DEPTHWISE: (*_SHARED, "positive_weight"), LEAFCAPPED: (*_SHARED, "max_leaves")}
 FAMILIES = tuple(_REQUIRED)
 
+_LEARNING_RATES = {DEPTHWISE: (0.001, 0.3), LEAFCAPPED: (0.0001, 1.0)}
+
 PARAMS_SCHEMA = StructType([*MODEL_SETTINGS, *schema_of(min_leaf_share=DOUBLE, min_gain=DOUBLE)])
 
 
@@ -67,14 +69,20 @@ class Settings:
         """The weight of a row with label 1, against 1 for the others."""
         return self.positive_weight if self.family == DEPTHWISE else 1.0
 
+    def shortened(self, share: float) -> Settings:
+        """A ``share`` of the trees, taking longer strides so that they get about as far."""
+        trees = max(2, round(self.trees * share))
+        rate = min(self.learning_rate / share, _LEARNING_RATES[self.family][1])
+        return replace(self, trees=trees, learning_rate=rate)
+
 
-# Small ensembles that do well on payment histories: the choice when nothing has been tuned.
+# Points of the search ranges that do well on payment histories: the choice without tuning.
 UNTUNED = {
     DEPTHWISE: Settings(
         DEPTHWISE,
-        trees=10,
+        trees=100,
         max_depth=3,
-        learning_rate=0.3,
+        learning_rate=0.03,
         row_fraction=0.8,
         column_fraction=0.8,
         positive_weight=2.0,
@@ -82,10 +90,10 @@ UNTUNED = {
     ),
     LEAFCAPPED: Settings(
         LEAFCAPPED,
-        trees=10,
-        max_depth=6,
+        trees=50,
+        max_depth=3,
         max_leaves=8,
-        learning_rate=0.3,
+        learning_rate=0.05,
         row_fraction=1.0,
         column_fraction=0.8,
         min_leaf_share=0.02,
@@ -100,7 +108,7 @@ def draw_settings(family: str, rng: random.Random) -> Settings:
             family,
             trees=rng.randrange(100, 601, 100),
             max_depth=rng.randint(2, 10),
-            learning_rate=_log_uniform(rng, 0.001, 0.3),
+            learning_rate=_log_uniform(rng, *_LEARNING_RATES[family]),
             row_fraction=rng.uniform(0.3, 1.0),
             column_fraction=rng.uniform(0.3, 1.0),
             positive_weight=rng.uniform(1.0, 10.0),
@@ -112,7 +120,7 @@ def draw_settings(family: str, rng: random.Random) -> Settings:
         trees=rng.randint(50, 500),
         max_depth=rng.randint(1, 10),
         max_leaves=rng.randint(2, 256),
-        learning_rate=_log_uniform(rng, 0.0001, 1.0),
+        learning_rate=_log_uniform(rng, *_LEARNING_RATES[family]),
         row_fraction=rng.randint(1, 10) / 10,
         column_fraction=rng.randint(1, 10) / 10,
         min_leaf_share=_log_uniform(rng, 0.0001, 0.05),
@@ -121,23 +129,26 @@ def draw_settings(family: str, rng: random.Random) -> Settings:
 
 @dataclass(frozen=True)
 class Effort:
-    """How much searching to pay for. The defaults are those of a full retraining."""
+    """How much searching to pay for. The defaults are those of a full retraining.
+
+    Each of an experiment's ``trials`` grows ``tree_share`` of the trees drawn for it. No effort
+    leaves out a row, a fold, a feature or an experiment.
+    """
 
     trials: int = 60
-    max_trees: int = 600
+    tree_share: float = 1.0
     elimination_steps: int = 50
     selection_trees: int = 600
 
     def __post_init__(self) -> None:
-        if min(asdict(self).values()) < 2:
+        if min(self.trials, self.elimination_steps, self.selection_trees) < 2:
             raise ValueError("trials, trees and elimination steps must each be at least 2")
+        if not 0 < self.tree_share <= 1:
+            raise ValueError("the share of trees must lie in (0, 1]")
 
 
 FULL = Effort()
 
-# A shallow search over all rows: for trying out a change before a full retraining.
-QUICK = Effort(trials=2, max_trees=3, elimination_steps=2, selection_trees=8)
-
 
 def _log_uniform(rng: random.Random, low: float, high: float) -> float:
     return math.exp(rng.uniform(math.log(low), math.log(high)))

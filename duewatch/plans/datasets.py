@@ -18,15 +18,17 @@ from duewatch.operators.features import (
     with_features,
 )
 from duewatch.plans import defaults
-from duewatch.plans.features import saved_training_table
-from duewatch.plans.workspace import FEATURE_INPUTS, Workspace
+from duewatch.plans.features import TRAINING_TABLE, saved_training_table
+from duewatch.plans.workspace import Workspace
 from duewatch.schemas import LEDGER_KEY
 from duewatch.sources.scratch import checkpoint, scratch_table
 
 
 def out_of_time_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Label the training table and save it as development and out-of-time tables, by due date."""
-    dev, oot = saved_splits(Workspace(spark, data_dir, out_dir), rebuild=True)
+    workspace = Workspace(spark, data_dir, out_dir)
+    saved_training_table(workspace)
+    dev, oot = saved_splits(workspace, rebuild=True)
     return dev.unionByName(oot).select(*LEDGER_KEY, "status", "label", "split", "cutoff_date")
 
 
@@ -87,9 +89,9 @@ def approx_feature_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_splits(workspace: Workspace, rebuild: bool = False) -> tuple[DataFrame, DataFrame]:
-    """The workspace's development and out-of-time tables, each in order of due date."""
-    key = workspace.key(FEATURE_INPUTS)
-    training = saved_training_table(workspace)
+    """The saved training table's development and out-of-time rows, each in order of due date."""
+    key = workspace.key_of_saved([TRAINING_TABLE])
+    training = workspace.required(TRAINING_TABLE)
     rows = splits.with_split(training, splits.cutoff_date(training))
 
     def saved(split: str) -> DataFrame:

@@ -1,9 +1,14 @@
-"""The dates and names that jobs use when the caller gives none. No job reads the clock."""
+"""The dates, names and effort that jobs use when the caller gives none. No job reads the clock."""
 
 from datetime import date, datetime
 
+from duewatch.modelling.settings import Effort
+
 AS_OF = date(2023, 7, 31)
 EXTRACTED_AT = datetime(2023, 8, 1, 7, 30)
 REFRESHED_AT = datetime(2023, 9, 25, 12)
 BACKFILL_DATES = tuple(date(2023, month, 1) for month in range(1, 8))
 FEATURE_SET = "list_20"
+
+# A search that one machine finishes in minutes. By default, the command line searches in full.
+EFFORT = Effort(trials=2, tree_share=0.1, elimination_steps=4, selection_trees=20)

@@ -16,9 +16,7 @@ _SPLIT_KEY = [*EXPERIMENT_KEY, "split"]
 
 def leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save every experiment's exact AUC, KS and average precision on its held-out predictions."""
-    workspace = Workspace(spark, data_dir, out_dir)
-    board = metrics.leaderboard(workspace.input("scored_rows"))
-    return workspace.save("leaderboard", board.drop("n_val", "n_oot"))
+    return _saved_leaderboard(Workspace(spark, data_dir, out_dir), rebuild=True)
 
 
 def approx_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,25 +77,37 @@ def fold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_parameters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the settings of each experiment's best trial, for refitting."""
-    workspace = Workspace(spark, data_dir, out_dir)
-    return trials.flatten_settings(workspace.save("best_parameters", _best_trials(workspace)))
+    best = _saved_best_trials(Workspace(spark, data_dir, out_dir), rebuild=True)
+    return trials.flatten_settings(best)
 
 
-def pick_champion(spark: SparkSession, data_dir: str) -> DataFrame:
+def pick_champion(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Choose the experiment with the best out-of-time AUC, with its settings and features."""
-    return trials.flatten_settings(recorded_champion(Workspace(spark, data_dir)))
+    return trials.flatten_settings(recorded_champion(Workspace(spark, data_dir, out_dir)))
 
 
 def recorded_champion(workspace: Workspace) -> DataFrame:
-    """The winner among the experiments whose predictions and search log are input tables."""
-    out_of_time = workspace.input("scored_rows").where(F.col("split") == "oot")
-    return trials.champion(
-        metrics.leaderboard(out_of_time), _best_trials(workspace), workspace.input("feature_lists")
+    """The winner by the saved leaderboard of the stored predictions, with its saved settings."""
+    results, best = _saved_leaderboard(workspace), _saved_best_trials(workspace)
+    return trials.champion(results, best, workspace.input("feature_lists"))
+
+
+def _saved_leaderboard(workspace: Workspace, rebuild: bool = False) -> DataFrame:
+    return workspace.result(
+        "leaderboard",
+        workspace.key(["scored_rows"]),
+        lambda: metrics.leaderboard(workspace.input("scored_rows")).drop("n_val", "n_oot"),
+        rebuild,
     )
 
 
-def _best_trials(workspace: Workspace) -> DataFrame:
-    return trials.best_trials(trials.summarise_folds(workspace.input("tuning_trials")))
+def _saved_best_trials(workspace: Workspace, rebuild: bool = False) -> DataFrame:
+    return workspace.result(
+        "best_parameters",
+        workspace.key(["tuning_trials"]),
+        lambda: trials.best_trials(trials.summarise_folds(workspace.input("tuning_trials"))),
+        rebuild,
+    )
 
 
 def _predictions(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:

@@ -12,7 +12,7 @@ from duewatch.functions.outcomes import risk_label
 from duewatch.modelling import experiments, tuning
 from duewatch.modelling.boosting import RiskModel, TrainingSet
 from duewatch.modelling.explain import explain, feature_effects
-from duewatch.modelling.settings import DEPTHWISE, FULL, LEAFCAPPED, UNTUNED, Effort, Settings
+from duewatch.modelling.settings import DEPTHWISE, LEAFCAPPED, UNTUNED, Effort, Settings
 from duewatch.operators import features as feature_tables
 from duewatch.operators.splits import with_holdout_side
 from duewatch.operators.trials import best_trials
@@ -68,7 +68,7 @@ def tune_parameters(
     data_dir: str,
     out_dir: str | None = None,
     feature_set: str = defaults.FEATURE_SET,
-    effort: Effort = FULL,
+    effort: Effort = defaults.EFFORT,
 ) -> DataFrame:
     """Search each family's settings for the best guarded objective, and save the trials."""
     workspace = Workspace(spark, data_dir, out_dir)

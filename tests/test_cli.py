@@ -3,7 +3,7 @@
 from datetime import date
 
 from duewatch import cli
-from duewatch.modelling.settings import Effort
+from duewatch.modelling.settings import FULL, Effort
 from duewatch.plans import extraction_sql, retraining
 from tests.compare import assert_matches_sql
 
@@ -27,6 +27,11 @@ def test_options_are_typed_and_defaults_left_to_the_job():
     }
 
 
+def test_the_command_line_searches_in_full_unless_told_otherwise():
+    options = cli.build_parser().parse_args(["tune_on_selected", "--out-dir", "out"])
+    assert (options.job, options.effort) == (retraining.tune_on_selected, FULL)
+
+
 def test_a_job_runs_and_reuses_its_saved_extract(spark, small_data, tmp_path):
     words = ["recent_billing_extract", "--data-dir", small_data, "--out-dir", str(tmp_path)]
     cli.main([*words, "--as-of", "2023-06-01"])

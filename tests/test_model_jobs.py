@@ -1,17 +1,23 @@
 """The modelling jobs from end to end on the sample tables."""
 
-from dataclasses import replace
+import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from duewatch.modelling.boosting import RiskModel
-from duewatch.modelling.settings import QUICK
+from duewatch.modelling.settings import LEAFCAPPED, UNTUNED, Effort
+from duewatch.operators.features import FEATURES
 from duewatch.operators.metrics import ranking_metrics
-from duewatch.plans import models, retraining
+from duewatch.operators.splits import with_fold, with_holdout_side
+from duewatch.plans import champions, datasets, models, retraining
 from duewatch.plans.workspace import Workspace
+from duewatch.sources.scratch import checkpoint
+from tests.builders import copy_inputs, write_inputs
 
-LEAST = replace(QUICK, max_trees=2, selection_trees=3)
+LEAST = Effort(trials=2, tree_share=0.004, elimination_steps=2, selection_trees=3)
+SHORT = UNTUNED[LEAFCAPPED].shortened(0.2)
 
 
 def auc(scored):
@@ -22,29 +28,44 @@ def single_feature_auc(rows):
     return auc(rows.withColumnRenamed("share_late_major_all", "score"))
 
 
-def test_retraining_resumes_after_a_stop(spark, medium_data, tmp_path, monkeypatch):
-    def run():
-        return retraining.retrain_end_to_end(spark, medium_data, str(tmp_path), effort=LEAST)
+def receipts(folder):
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("_receipt.json")}
+
+
+@pytest.fixture(scope="module")
+def split(spark, medium_data):
+    workspace = Workspace(spark, medium_data)
+    return checkpoint(datasets.split_rows(workspace, ["share_late_major_all"]))
+
 
-    def receipts():
-        return {path: path.stat().st_mtime_ns for path in tmp_path.rglob("_receipt.json")}
+@pytest.fixture(scope="module")
+def retrained(spark, medium_data, tmp_path_factory):
+    """The folder and summary of a retraining that was stopped once, and what was saved by then."""
+    folder = tmp_path_factory.mktemp("retrained")
+
+    def run():
+        return retraining.retrain_end_to_end(spark, medium_data, str(folder), effort=LEAST)
 
     def stop(*_):
         raise InterruptedError
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(retraining, "_refit", stop)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(champions, "_refit", stop)
         run()
-    finished = receipts()
-    summary = run().first()
-    assert finished.items() <= receipts().items(), "finished steps were redone"
+    finished = receipts(folder)
+    return folder, run().first(), finished
+
 
-    workspace = Workspace(spark, medium_data, str(tmp_path))
+def test_retraining_resumes_after_a_stop(spark, medium_data, retrained):
+    folder, summary, finished = retrained
+    assert finished.items() <= receipts(folder).items(), "finished steps were redone"
+
+    workspace = Workspace(spark, medium_data, str(folder))
     oot = workspace.saved("oot")
     assert summary.n_dev + summary.n_oot == summary.n_training < summary.n_ledger
     assert (summary.n_experiments, summary.n_scored) == (8, workspace.saved("scoring").count())
     assert summary.auc > single_feature_auc(oot) - 0.05
-    assert not list(tmp_path.glob("stages/*/*")), "feature stages were not discarded"
+    assert not list(folder.glob("stages/*/*")), "feature stages were not discarded"
 
     feature_sets = workspace.saved("feature_sets").collect()
     sizes = {row.feature_set: len(set(row.features)) for row in feature_sets}
@@ -54,14 +75,81 @@ def test_retraining_resumes_after_a_stop(spark, medium_data, tmp_path, monkeypat
     assert auc(RiskModel.load(spark, path).score(oot)) == pytest.approx(best.auc_oot)
 
 
+def test_three_separate_commands_crown_the_same_champion(spark, medium_data, retrained, tmp_path):
+    folder, summary, _ = retrained
+    shutil.copytree(folder / "training", tmp_path / "training")
+    rows = retraining.select_tune_train(spark, medium_data, str(tmp_path), LEAST).collect()
+    (winner,) = [row for row in rows if row.is_champion]
+    assert len(rows) == 8 and winner.auc_oot == max(row.auc_oot for row in rows)
+    assert (*winner[:2], winner.n_refit) == (summary.model_name, summary.feature_set, summary.n_dev)
+    assert winner.auc_refit == pytest.approx(summary.auc)
+
+
+def test_a_command_names_the_saved_input_that_it_lacks(spark, retrained, tmp_path):
+    with pytest.raises(FileNotFoundError, match="training"):
+        retraining.select_from_saved(spark, str(tmp_path))
+    shutil.copytree(retrained[0] / "training", tmp_path / "training")
+    with pytest.raises(FileNotFoundError, match="feature_sets"):
+        retraining.tune_on_selected(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="experiments/results"):
+        retraining.train_grid_winner(spark, str(tmp_path))
+
+
+def test_the_winner_of_a_contest_does_the_scoring(spark, medium_data, retrained, tmp_path):
+    folder, summary, _ = retrained
+    out = shutil.copytree(folder, tmp_path / "out")
+    before = receipts(out)
+    for _ in range(2):
+        contest = champions.promote_challenger(spark, medium_data, str(out))
+    challenger, incumbent = sorted(contest.collect())
+    assert before.items() <= receipts(out).items()
+    assert len(list(out.glob("promotions/decisions/*.json"))) == 1
+    assert incumbent.n_fit == summary.n_dev < challenger.n_fit
+    assert incumbent.n_test == challenger.n_test > 0
+    assert challenger.is_live == (challenger.auc > incumbent.auc) != incumbent.is_live
+
+    workspace = Workspace(spark, medium_data, str(out))
+    assert challenger.test_from > workspace.saved("oot").first().cutoff_date
+    (live,) = out.glob("promotions/*/models/*" if challenger.is_live else "champion/models/*")
+    scores = champions.score_recent_companies(spark, medium_data, str(out))
+    expected = RiskModel.load(spark, str(live)).score(workspace.saved("scoring"))
+    assert set(scores.select("score").collect()) == set(expected.select("score").collect())
+
+
+def test_selection_reports_the_steps_really_taken(spark, small_data, monkeypatch):
+    chosen = {f"top_{size}": FEATURES[:size] for size in (10, 30)}
+    monkeypatch.setattr(retraining, "select_feature_sets", lambda *_, **__: chosen)
+    rows = retraining.select_features(spark, small_data, effort=Effort()).collect()
+    assert {(row.feature_set, row.n_steps, row.n_trees) for row in rows} == {
+        ("top_10", 47, 600),
+        ("top_30", 50, 600),
+    }
+    assert all(row.feature == FEATURES[row.position - 1] for row in rows)
+
+
+def test_the_winner_of_a_grid_on_listed_features_can_be_trained(
+    spark, medium_data, split, tmp_path
+):
+    data = copy_inputs(medium_data, tmp_path / "data", "invoices", "fleet_accounts")
+    features = ["share_late_major_all", "delay_mean_all", "state"]
+    write_inputs(tmp_path / "data", feature_lists=[{"feature_set": "few", "features": features}])
+    copy_inputs(medium_data, tmp_path / "data", "holidays")
+    results = retraining.experiment_grid(spark, data, str(tmp_path), LEAST).collect()
+    best, oot = max(results, key=lambda row: row.auc_oot), split.where("split = 'oot'")
+    assert (best.n_train + best.n_val + best.n_oot, best.n_oot) == (split.count(), oot.count())
+    assert best.auc_oot > single_feature_auc(oot) - 0.02
+    assert retraining.train_grid_winner(spark, str(tmp_path)).first()[:2] == best[:2]
+
+
 def test_the_recorded_champion_is_refitted_applied_and_explained(spark, medium_data, tmp_path):
     out = str(tmp_path)
     workspace = Workspace(spark, medium_data, out)
-    champion = retraining.refit_champion(spark, medium_data, out).first()
+    champion = champions.refit_champion(spark, medium_data, out).first()
     assert champion.auc > single_feature_auc(workspace.saved("oot")) - 0.02
+    assert workspace.saved("leaderboard").count() == workspace.saved("best_parameters").count() == 8
     assert workspace.saved("champion/score_frequencies").count() == champion.n_distinct_scores
 
-    ranked = retraining.score_recent_companies(spark, medium_data, out).toPandas()
+    ranked = champions.score_recent_companies(spark, medium_data, out).toPandas()
     ranked = ranked.sort_values(["score", "company_id"], ascending=[False, True])
     assert list(ranked.position) == list(range(1, len(ranked) + 1))
     described = ranked.merge(workspace.saved("scoring").toPandas(), on="company_id", how="outer")
@@ -74,8 +162,24 @@ def test_the_recorded_champion_is_refitted_applied_and_explained(spark, medium_d
 
 
 @pytest.mark.parametrize("job", [models.fit_boosted_depthwise, models.fit_boosted_leafcapped])
-def test_untuned_models_rank_unseen_invoices_well(spark, medium_data, job):
-    assert auc(job(spark, medium_data)) > 0.75
+def test_untuned_models_rank_unseen_invoices_well(spark, medium_data, split, job):
+    found = auc(job(spark, medium_data))
+    assert found > max(0.75, single_feature_auc(split.where("split = 'oot'")) - 0.02)
+
+
+def test_a_backtest_beats_the_best_single_feature(spark, medium_data, split):
+    tested = models.walk_forward_backtest(spark, medium_data, settings=SHORT).where("n_fit >= 5000")
+    quarters = split.select(F.trunc("due_date", "quarter"), "label", "share_late_major_all")
+    alone = ranking_metrics(quarters.toDF("quarter_start", "label", "score"), ["quarter_start"])
+    both = tested.toPandas().merge(alone.toPandas(), on="quarter_start", suffixes=("", "_alone"))
+    assert list(both.n_test) == list(both.n_rows) != []
+    assert both.auc.mean() > both.auc_alone.mean() - 0.02
+
+
+def test_importance_is_measured_out_of_time(spark, medium_data, split):
+    effects = models.feature_importance(spark, medium_data, settings=SHORT).toPandas()
+    assert list(effects.n_rows) == [split.where("split = 'oot'").count()] * 20
+    assert effects.loss_reduction.max() > 0
 
 
 def test_tuning_marks_the_best_trial_of_each_family(spark, small_data):
@@ -86,8 +190,11 @@ def test_tuning_marks_the_best_trial_of_each_family(spark, small_data):
         assert list(family[family.is_best].index) == [family.objective.idxmax()]
 
 
-def test_cross_validation_guards_against_overfitting(spark, small_data):
-    for _, folds in models.guarded_cv(spark, small_data).toPandas().groupby("model_name"):
+def test_cross_validation_is_accurate_and_guards_against_overfitting(spark, medium_data, split):
+    train = with_fold(with_holdout_side(datasets.dev_rows(split)).where("side = 'train'"))
+    alone = ranking_metrics(train.withColumnRenamed("share_late_major_all", "score"), ["fold"])
+    for _, folds in models.guarded_cv(spark, medium_data).toPandas().groupby("model_name"):
+        assert folds.test_auc.mean() > alone.toPandas().auc.mean() - 0.02
         assert sorted(folds.fold) == [0, 1, 2, 3, 4]
         overfit = abs(folds.train_auc.mean() - folds.test_auc.mean()) > 0.05
         assert list(folds.objective) == pytest.approx([0 if overfit else folds.test_auc.mean()] * 5)

@@ -7,13 +7,14 @@ from itertools import permutations
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from duewatch.modelling import experiments, selection, shapley, tuning
+from duewatch.modelling import boosting, experiments, selection, shapley, tuning
 from duewatch.modelling.boosting import RiskModel, SingleClassError, TrainingSet
 from duewatch.modelling.design import usable_features
 from duewatch.modelling.explain import explain, feature_effects, read_trees
-from duewatch.modelling.settings import DEPTHWISE, FULL, LEAFCAPPED, QUICK, UNTUNED, Settings
+from duewatch.modelling.settings import DEPTHWISE, FULL, LEAFCAPPED, UNTUNED, Effort, Settings
 from duewatch.operators.metrics import ranking_metrics
 from duewatch.operators.splits import with_fold
 from duewatch.schemas import MissingColumnError
@@ -21,7 +22,7 @@ from duewatch.sources.scratch import checkpoint
 from duewatch.sources.stages import StageStore
 
 FEATURES = ["signal", "noise", "flag", "constant", "state"]
-SMALL = replace(UNTUNED[LEAFCAPPED], trees=3, column_fraction=1.0)
+SMALL = replace(UNTUNED[LEAFCAPPED], trees=3, learning_rate=0.3, column_fraction=1.0)
 
 
 @pytest.fixture(scope="module")
@@ -70,7 +71,14 @@ def test_the_planted_signal_is_found(model, held_out):
 
 def test_categories_are_recognised(training):
     assert training.encoding.binary == ["flag"]
-    assert training.encoding.texts == {"state": ["0", "BA", "MG", "SP"]}
+    assert sorted(training.encoding.texts["state"]) == ["0", "BA", "MG", "SP"]
+
+
+def test_every_state_gets_a_code_however_rare(rows):
+    state = F.expr("concat('S', if(company_id < 40, company_id, company_id % 5))")
+    training = TrainingSet.prepare(rows.withColumn("state", state), ["state"])
+    assert training.rows.select(training.encoding.values()).distinct().count() == 40
+    assert training.fit(SMALL).trees.getMaxBins() == 40
 
 
 def test_trees_keep_to_their_leaf_budget(training):
@@ -90,6 +98,16 @@ def test_a_fit_does_not_depend_on_row_order(rows, training, held_out):
     assert scores(refitted, held_out) == scores(training.fit(sampled), held_out)
 
 
+def test_a_fit_does_not_depend_on_the_size_of_the_cluster(rows, held_out, monkeypatch):
+    monkeypatch.setattr(boosting, "_MIN_PARTITION_ROWS", 1_000)
+    found = []
+    for cores in (2, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        training = TrainingSet.prepare(rows.repartition(cores), FEATURES)
+        found.append(scores(training.fit(replace(SMALL, row_fraction=0.5)), held_out))
+    assert found[0] == found[1]
+
+
 def test_a_reloaded_model_scores_alike_even_on_unseen_values(spark, tmp_path, model, held_out):
     strange = held_out.withColumns(
         {"state": F.expr("if(flag = 1, 'XX', state)"), "flag": F.lit(9), "noise": F.lit(math.nan)}
@@ -174,7 +192,7 @@ def test_contributions_equal_the_average_over_all_orders(seed):
 
 def test_elimination_keeps_the_informative_features(rows):
     training = rows.withColumn("outcome", F.expr("if(label = 1, 'unpaid', 'early')"))
-    effort = replace(QUICK, selection_trees=4)
+    effort = Effort(elimination_steps=2, selection_trees=4)
     chosen = selection.select_feature_sets(training, FEATURES, sizes=[2], effort=effort)
     assert chosen == {"top_2": ["signal", "state"]}
 
@@ -197,9 +215,26 @@ def test_a_full_search_is_seeded_and_stays_in_range():
             assert 2**settings.depth <= settings.max_leaves <= 256
 
 
+def test_a_shorter_search_still_varies_the_trees():
+    full, short = (tuning.plan_search({"a": ["a"]}, Effort(tree_share=n)) for n in (1, 0.1))
+    trees = [trial.settings.trees for trial in short]
+    assert trees == [round(0.1 * trial.settings.trees) for trial in full] and len(set(trees)) > 20
+
+
+def test_a_held_out_fold_does_not_shape_the_encoding(rows):
+    only_in_third = {"state": "if(fold = 2, 'XX', state)", "flag": "if(fold = 2, 7, flag)"}
+    odd = with_fold(rows).withColumns({name: F.expr(sql) for name, sql in only_in_third.items()})
+    folds = tuning.Folds(TrainingSet.prepare(odd, FEATURES, keep=["fold"]))
+    for fold, others in folds.without.items():
+        assert ("XX" in others.encoding.texts["state"]) == (fold != 2)
+        assert ("flag" in others.encoding.binary) == (fold == 2)
+
+
 def test_cross_validation_scores_each_fold_with_the_others_model(rows):
     folded = TrainingSet.prepare(with_fold(rows), FEATURES, keep=["fold"])
-    (log,) = tuning.cross_validate(folded, [tuning.Trial(1, SMALL, "all", FEATURES)]).collect()
+    trial = tuning.Trial(1, replace(SMALL, max_depth=9), "all", FEATURES)
+    (log,) = tuning.cross_validate(folded, [trial]).collect()
+    assert (log.params.max_depth, log.grown_depth) == (9, 3)
     without_third = folded.where(F.col("fold") != 2).fit(SMALL)
     third = ranking_metrics(without_third.score(folded.rows.where("fold = 2")), []).first()
     assert (log.test_auc[2], log.n_test[2]) == pytest.approx((third.auc, third.n_rows))
@@ -208,16 +243,16 @@ def test_cross_validation_scores_each_fold_with_the_others_model(rows):
 
 def test_a_stopped_search_repeats_no_finished_trial(spark, rows, tmp_path, monkeypatch):
     folded = TrainingSet.prepare(with_fold(rows), FEATURES, keep=["fold"])
-    trials = tuning.plan_search({"all": FEATURES}, replace(QUICK, trials=5))
+    trials = tuning.plan_search({"all": FEATURES}, Effort(trials=5))
     passes = []
 
-    def stop_in_the_second_pass(_, batch, folds):
+    def stop_in_the_second_pass(_, batch):
         passes.append([trial.trial_id for trial in batch])
         if len(passes) == 2:
             raise InterruptedError
-        return {(trial.trial_id, fold, True): 0.75 for trial in batch for fold in folds}
+        return {(trial.trial_id, fold, True): 0.75 for trial in batch for fold in range(5)}
 
-    monkeypatch.setattr(tuning, "_fold_aucs", stop_in_the_second_pass)
+    monkeypatch.setattr(tuning.Folds, "aucs", stop_in_the_second_pass)
     with pytest.raises(InterruptedError):
         tuning.cross_validate(folded, trials, StageStore(spark, str(tmp_path), "search"))
     log = tuning.cross_validate(folded, trials, StageStore(spark, str(tmp_path), "search"))
