@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.llm.embedding_duplicates import embedding_groups
-from duewatch.llm.frames import spread
+from duewatch.llm.inputs import read_documents, read_table
 from duewatch.llm.language_codes import LanguageCode
 from duewatch.llm.markov_scoring import markov_scores
 from duewatch.llm.mixing import Level, Mixture, draw_mixture
@@ -19,7 +19,6 @@ from duewatch.llm.quality_rules import judge_by_rules
 from duewatch.llm.suffix_levels import repeated_bytes
 from duewatch.llm.suffix_trees import repeated_passages
 from duewatch.llm.tokens import Vocabulary, token_pieces
-from duewatch.sources import files
 
 SEQUENCE_TOKENS = 4096
 MIN_QUALITY_SCORE = 0.3
@@ -43,16 +42,6 @@ SOURCE_TREE = (
 )
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables ``documents``, ``labels`` and ``embeddings``."""
-    return spark.read.parquet(files.join(data_dir, f"{name}.parquet"))
-
-
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents, in enough partitions to occupy all cores."""
-    return spread(read_table(spark, data_dir, "documents"))
-
-
 def in_fold(fold: int, folds: int) -> Column:
     """Whether a document is in one of ``folds`` parts that depend on nothing but its ID."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
