@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from duewatch.llm import jobs
 from duewatch.llm.frames import spread
+from duewatch.llm.inputs import read_table
 from duewatch.llm.language_codes import LanguageCode
 from duewatch.llm.mixing import Mixture, mix_documents
 from duewatch.llm.near_duplicates import Similarity, drop_near_duplicates
@@ -61,7 +62,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``; each result is written as Parquet and read again."""
-    docs = jobs.read_table(spark, sf_dir, "documents")
+    docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = scratch_table(stage(spark, docs, sf_dir))
     return docs
