@@ -25,10 +25,10 @@ _HASH_BITS = 53
 class HyperMinHash:
     """The shape of a sketch: ``bands`` of ``rows`` registers each.
 
-    With the defaults, sets with a similarity of 0.8 share no band once in 200,000 times.
+    With the defaults, sets with a similarity of 0.8 share no band once in some 100 million times.
     """
 
-    bands: int = 40
+    bands: int = 64
     rows: int = 6
     mantissa_bits: int = 10
 
