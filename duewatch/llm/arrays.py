@@ -125,6 +125,7 @@ def eight_bytes_at(data: np.ndarray) -> np.ndarray:
 
 def substrings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """Copy ranges of bytes, which may overlap, into an Arrow array."""
+    data, starts = _part_in_use(data, starts, sizes)
     heads = sliding_window_view(padded(data, _INLINE_BYTES), _INLINE_BYTES)[starts]
     short = np.flatnonzero(sizes <= _INLINE_BYTES)
     views = np.zeros((len(starts), 4), np.int32)
@@ -137,6 +138,7 @@ def substrings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Ar
 
 def substring_hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each range of bytes."""
+    data, starts = _part_in_use(data, starts, sizes)
     blocks = eight_bytes_at(data)
     hashes = mix(blocks[starts] & _LOW_BYTES[np.minimum(sizes, 8)]) + sizes.astype(np.uint64)
     long = np.flatnonzero(sizes > 8)
@@ -162,3 +164,11 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Every row scaled to length 1; a row of zeros stays as it is."""
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
     return matrix / np.where(lengths > 0, lengths, 1)
+
+
+def _part_in_use(
+    data: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Only the bytes that the ranges span, so that a few ranges of a huge text cost little."""
+    first = starts.min(initial=len(data))
+    return data[first : (starts + sizes).max(initial=0)], starts - first

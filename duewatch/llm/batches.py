@@ -117,7 +117,7 @@ def ship_library(spark: SparkSession) -> None:
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
     folder = files.OwnedFolder(spark, shared_folder(spark), "library")
     folder.remove_at_exit()
-    path = files.join(folder.path, "duewatch-sources.zip")
+    path = files.join(folder.path, f"{folder.name}.zip")
     files.write_bytes(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(files.qualified(spark, path))
     _contexts_with_library.add(spark.sparkContext)

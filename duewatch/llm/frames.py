@@ -16,12 +16,6 @@ def id_and_text(docs: DataFrame, *others: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *others)
 
 
-def with_text(docs: DataFrame, text: Column) -> DataFrame:
-    """Replace ``text``, and bring ``n_chars`` up to date if there is such a column."""
-    length = {"n_chars": F.length(text).cast("long")} if "n_chars" in docs.columns else {}
-    return docs.withColumns({"text": text, **length})
-
-
 def unused_name(rows: DataFrame, name: str) -> str:
     """``name``, prefixed as often as needed to differ from every column of ``rows``."""
     taken = {column.lower() for column in rows.columns}

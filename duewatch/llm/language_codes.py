@@ -58,7 +58,7 @@ class LanguageCode:
         Every language gets an equal part of the sample. Rows without a language or a letter are
         ignored. More languages than a twentieth of ``max_examples`` raise a ValueError.
         """
-        text, lang = F.col("text").cast("string"), F.col("lang").cast("string")
+        text, lang = F.make_valid_utf8(F.col("text").cast("string")), F.col("lang").cast("string")
         labelled = docs.where(lang.isNotNull() & _has_letter(text)).select(
             uniform(seed, "doc_id").alias("draw"), lang.alias("lang"), text.alias("text")
         )

@@ -177,7 +177,7 @@ def _link(
     """The ``root`` of every ``node`` among the documents with distinct sets."""
     members = store(_bucket_members(distinct, similarity.percent))
     # Full sets are larger than their texts, so they are kept only for documents in a shared bucket.
-    candidates = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    candidates = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").distinct()
     sets = store(map_tables(candidates, similarity.describe, _SETS))
 
     def verified(seats: DataFrame) -> DataFrame:

@@ -37,9 +37,11 @@ def pack_pieces(pieces: DataFrame, capacity: int, max_pieces: int = 6, seed: int
         raise ValueError(f"{counts[None]} pieces do not have a length from 1 to {capacity}")
     histogram = np.zeros(capacity + 1, np.int64)
     histogram[list(counts)] = list(counts.values())
+    hashable = [stored[n] for n, (_, kind) in enumerate(stored.dtypes) if "map<" not in kind]
     rows = stored.select(
         length.alias("length"),
         F.xxhash64(F.lit(seed), "doc_id", "piece").alias("draw"),
+        F.xxhash64(*hashable).alias("tie_break"),
         F.struct("*").alias("row"),
     )
     slots = _slot_table(rows, plan_packing(histogram, max_pieces, seed))
@@ -84,7 +86,7 @@ def _ranked(rows: DataFrame, histogram: np.ndarray) -> DataFrame:
     for length, number, size in sorted(shared.groupBy("length", "share").count().collect()):
         shares.append({"length": length, "share": number, "ranks_before": ranks_used[length]})
         ranks_used[length] += size
-    in_share = Window.partitionBy("length", "share").orderBy("draw", F.xxhash64("row"))
+    in_share = Window.partitionBy("length", "share").orderBy("draw", "tie_break")
     return (
         shared.withColumn("rank", F.row_number().over(in_share) - 1)
         .join(F.broadcast(small_table(rows.sparkSession, shares, _SHARES)), ["length", "share"])

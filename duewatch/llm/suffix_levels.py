@@ -34,7 +34,7 @@ from duewatch.llm.fragments import (
     maximal_spans,
     with_spans,
 )
-from duewatch.llm.frames import id_and_text, unused_name, with_text
+from duewatch.llm.frames import id_and_text, unused_name
 from duewatch.llm.prefix_groups import Source, search_groups
 from duewatch.llm.texts import WORD, Bytes
 from duewatch.sources import files
@@ -66,16 +66,25 @@ def remove_repeated_bytes(
 ) -> DataFrame:
     """``docs`` with all their columns, after cutting from ``text`` what ``repeated_bytes`` finds.
 
-    A character that a cut goes through is removed whole. A document that the cuts leave without a
-    word is dropped; one without cuts, even if null or empty, is unchanged.
+    A character that a cut goes through is removed whole, and ``n_chars`` follows the new text. A
+    document that the cuts leave without a word is dropped. One without cuts, even if null or
+    empty, is unchanged.
     """
-    spans = unused_name(docs, "spans")
+    spans, kept = unused_name(docs, "spans"), unused_name(docs, "kept")
     marked = with_spans(docs, _find_spans(docs, length, seed, batches, shard_bytes), spans)
-    cut = F.arrow_udf(_kept_characters, "string")(F.col("text").cast("binary"), spans)
-    # Through a generator, the filter below reads the cut text instead of computing it again.
-    kept = unused_name(marked, "kept")
-    rewritten = with_text(marked.withColumn(kept, F.explode(F.array(cut))), F.col(kept))
-    return rewritten.where((F.size(spans) == 0) | F.col("text").rlike(WORD)).drop(spans, kept)
+    is_cut = F.size(spans) > 0
+    to_cut = F.when(is_cut, F.col("text").cast("binary"))
+    # Through a generator, the steps below read the cut text instead of computing it again.
+    cut = F.explode(F.array(F.arrow_udf(_kept_characters, "string")(to_cut, spans)))
+    new = {"text": F.col(kept), "n_chars": F.length(kept)}
+    present = [name for name in new if name in docs.columns]
+    updates = {name: F.when(is_cut, new[name]).otherwise(F.col(name)) for name in present}
+    return (
+        marked.withColumn(kept, cut)
+        .where(~is_cut | F.col(kept).rlike(WORD))
+        .withColumns(updates)
+        .drop(spans, kept)
+    )
 
 
 class SuffixIndex:

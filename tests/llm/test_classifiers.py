@@ -13,6 +13,7 @@ from duewatch.llm.neighbour_voting import NeighbourVote
 from tests.llm.corpora import ODD_TEXTS, documents, prose, table
 
 LETTERS = {"aa": "aeioubcdfg", "bb": "aeiouhjklm", "cc": "aeiounpqrs", "dd": "аеиоубвгдж"}
+DOCUMENTS = "doc_id long, text string, lang string"
 LABELS = "doc_id long, quality int"
 
 
@@ -41,7 +42,7 @@ def code(spark):
     rng = random.Random(1)
     rows = [(prose(rng, 40, LETTERS[lang]), lang) for lang in ["aa"] * 600 + [*LETTERS] * 40]
     rows += [(None, "ee"), ("123", "ff"), ("no language", None)]
-    docs = table(spark, [(n or None, *row) for n, row in enumerate(rows)], "doc_id long, text string, lang string")
+    docs = table(spark, [(n or None, *row) for n, row in enumerate(rows)], DOCUMENTS)
     return LanguageCode.fit(docs, max_examples=200)
 
 
@@ -77,7 +78,7 @@ def test_odd_texts_get_a_score_and_empty_ones_the_prior(spark, voters):
 
 
 def test_models_learnt_from_nothing_are_undecided(spark):
-    nothing = table(spark, [], "doc_id long, text string, lang string")
+    nothing = table(spark, [], DOCUMENTS)
     voters, code = NeighbourVote.fit(nothing, table(spark, [], LABELS)), LanguageCode.fit(nothing)
     assert applied(spark, voters.score, ["words"]) == [0.5]
     assert applied(spark, code.identify, ["words"]) == [("und", 0, True)]
@@ -106,7 +107,7 @@ def test_mixed_and_letterless_texts_are_flagged_and_dropped(spark, code):
 
 
 def test_the_only_language_learnt_is_always_chosen(spark):
-    code = LanguageCode.fit(table(spark, [(1, "abc", "aa")], "doc_id long, text string, lang string"))
+    code = LanguageCode.fit(table(spark, [(1, "abc", "aa")], DOCUMENTS))
     assert code.judge(pa.array(["xyz"]), 0.25).to_pylist() == [
         {"lang": "aa", "score": 1, "ambiguous": False}
     ]

@@ -32,7 +32,8 @@ def compare(spark, vectors, labels, **settings):
 def test_links_just_above_the_threshold_are_recalled_and_none_below_is_made(spark):
     rng = np.random.default_rng(0)
     origins = unit_rows(rng.standard_normal((1000, 64)))
-    vectors = np.vstack([origins, 7 * at_cosine(rng, origins, 0.931), at_cosine(rng, origins, 0.929)])
+    above, below = at_cosine(rng, origins, 0.931), at_cosine(rng, origins, 0.929)
+    vectors = np.vstack([origins, 7 * above, below])
     found, linked = compare(spark, vectors, np.tile(np.arange(1000) % 2, 3))
     assert (found.n_links <= linked.sum(axis=1)).all()
     assert found.n_links.sum() >= 0.97 * linked.sum()
@@ -63,7 +64,8 @@ def test_odd_vectors_link_with_nothing(spark):
     rows += [(40, [1.0, 1.0, 0.0], 0), (41, [2.0, 2.0, 0.1], 0)]
     linked = [(30, 2, 30, True), (30, 2, 30, True), (31, 2, 30, False), (32, 0, 32, True)]
     linked += [(40, 1, 40, True), (41, 1, 40, False)]
-    assert Counter(embedding_groups(table(spark, rows, SCHEMA)).collect()) == Counter(alone + linked)
+    found = embedding_groups(table(spark, rows, SCHEMA))
+    assert Counter(found.collect()) == Counter(alone + linked)
 
 
 def test_no_vectors_give_no_rows(spark):

@@ -75,7 +75,8 @@ def test_the_mixture_comes_near_the_weights_of_the_domains(spark, medium_data):
 
 
 def test_the_command_line_offers_the_ten_jobs():
-    assert len(cli.jobs([jobs])) == 10 and "pack_documents" in cli.build_parser([jobs]).format_help()
+    assert len(cli.jobs([jobs])) == 10
+    assert "pack_documents" in cli.build_parser([jobs]).format_help()
 
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, small_data):
@@ -83,7 +84,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, small_data):
     prose = sample.text[sample.text.map(lambda text: len(set(text.split()))).idxmax()]
     # Made up for the test: a near copy, a quotation, and odd texts.
     made = [f"{prose} end", f"This opens a quotation: {prose[200:900]}", *ODD_TEXTS]
-    rows = [*sample.values.tolist(), *[(1000 + n, text, None, None, 0) for n, text in enumerate(made)]]
+    rows = sample.values.tolist() + [(n, text, None, None, 0) for n, text in enumerate(made, 1000)]
     docs = table(spark, rows, "doc_id long, text string, lang string, source string, n_chars long")
     columns, kept = docs.columns, []
     for _, stage in corpus_pipeline.STAGES[:-1]:

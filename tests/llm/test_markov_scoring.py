@@ -22,7 +22,8 @@ FLAT = np.concatenate(SEQUENCES), offsets_of([len(sequence) for sequence in SEQU
 @pytest.fixture
 def model():
     rng = np.random.default_rng(0)
-    return HiddenMarkov(rng.dirichlet([1] * 3, 2), rng.dirichlet([1] * 3, 3), rng.dirichlet([1] * 4, 3).T)
+    starts, moves = rng.dirichlet([1] * 3, 2), rng.dirichlet([1] * 3, 3)
+    return HiddenMarkov(starts, moves, rng.dirichlet([1] * 4, 3).T)
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +38,8 @@ def corpus():
 def paths(model, sequence, start_row=0):
     for states in product(range(3), repeat=len(sequence)):
         moves = math.prod(model.moves[move] for move in pairwise(states))
-        yield states, model.starts[start_row, states[0]] * moves * model.emissions[sequence, states].prod()
+        emissions = model.emissions[sequence, states].prod()
+        yield states, model.starts[start_row, states[0]] * moves * emissions
 
 
 def test_the_forward_recursion_sums_all_paths(model):
@@ -77,10 +79,10 @@ def test_scores_match_plain_counts_and_beat_them_on_held_out_texts(spark, corpus
 def test_the_size_of_the_broadcast_head_changes_no_score(spark, corpus):
     docs = documents(spark, corpus[:160])
     few, many = (
-        markov_scores(docs, F.lit(True), passes=1, max_symbols=20, max_head_words=n).orderBy("doc_id")
+        markov_scores(docs, F.lit(True), passes=1, max_symbols=20, max_head_words=n).collect()
         for n in (130, 9999)
     )
-    assert np.array(few.collect()) == pytest.approx(np.array(many.collect()))
+    assert np.array(sorted(few)) == pytest.approx(np.array(sorted(many)))
 
 
 def test_without_training_rows_every_token_is_unknown(spark):

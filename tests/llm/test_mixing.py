@@ -27,7 +27,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string"
     ],
 )
 def test_shortages_go_to_siblings_before_ancestors(spark, tokens, expected):
-    leaves = {"web/en/a": 10, "web/en/b": 100, "web/de/c": 200, "books/en/d": 1000, "spam/en/e": 999}
+    leaves = {"web/en/a": 10, "web/en/b": 100, "web/de/c": 200, "books/en/d": 1000, "spam/en/e": 99}
     rows = [(path.split("/"), size) for path, size in leaves.items()]
     levels = [Level("domain", {"spam": 0}), Level("lang", {"web/en": 3}), Level("source")]
     supply = frame(spark, rows, "leaf array<string>, leaf_tokens long")

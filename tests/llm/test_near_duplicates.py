@@ -16,7 +16,8 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, smallest_reachable, w
 def groups_by_brute_force(rows, width):
     def shingles(text):
         words = words_of(text, lower=True)
-        return {tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, bool(words)))}
+        starts = range(max(len(words) - width + 1, bool(words)))
+        return {tuple(words[start : start + width]) for start in starts}
 
     sets = {doc_id: shingles(text) for doc_id, text in rows if doc_id is not None}
     links = [

@@ -21,7 +21,7 @@ def measured_by_hand(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeated = {n + skip for n, window in enumerate(windows) if seen[window] > 1 for skip in range(3)}
+    repeated = {n + k for n, window in enumerate(windows) if seen[window] > 1 for k in range(3)}
     symbols = sum((text or "").count(symbol) for symbol in "#*$%&|<>")
     failed = len(words) < 50 or 2 * len(repeated) > len(words)
     chars, duplicates = len("".join(words)), len(lines) - len(set(lines))
@@ -31,7 +31,8 @@ def measured_by_hand(text):
 def test_without_labels_the_measures_and_the_base_rule_decide(spark):
     rng = random.Random(0)
     twice = prose(rng, 15)
-    texts = [*ODD_TEXTS, "a a a", "a a a a", "a b\n \na b\n \na b \n<#>", prose(rng, 49), prose(rng, 50)]
+    texts = [*ODD_TEXTS, "a a a", "a a a a", "a b\n \na b\n \na b \n<#>"]
+    texts += [prose(rng, 49), prose(rng, 50)]
     texts += [f"{twice} {twice} {prose(rng, n)}" for n in (29, 30)] + [prose(rng, 150_000, "abc")]
     texts += ["".join(rng.choices("ab|é😀 \n\t", k=rng.randint(0, 400))) for _ in range(60)]
     rows = [(n or None, text, None) for n, text in enumerate(texts)]
@@ -83,8 +84,9 @@ def test_the_binomial_tail_is_exact(spark):
     rows = frame(spark, [*cases, (25_000, 500_000)], "k long, n long")
     *found, median = [p for (p,) in rows.select(binomial_cdf(rows.k, rows.n, 0.05)).collect()]
     p = Fraction(1, 20)
-    exact = [sum(math.comb(n, i) * p**i * (1 - p) ** (n - i) for i in range(k + 1)) for k, n in cases]
-    assert found == pytest.approx([float(value) for value in exact], rel=1e-9)
+    for (k, n), tail in zip(cases, found):
+        exact = sum(math.comb(n, i) * p**i * (1 - p) ** (n - i) for i in range(k + 1))
+        assert tail == pytest.approx(float(exact), rel=1e-9)
     assert median == pytest.approx(0.5017, abs=0.0002)
 
 
