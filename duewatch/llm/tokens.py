@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -21,12 +23,13 @@ from duewatch.llm.texts import Words
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 TOKEN_ID = np.dtype("<u4")
 
-# What a Python process may spend on remembering the IDs of words, and what a word takes besides
-# its own bytes and IDs.
-_MEMORY_BYTES = 128 * MB
-_BYTES_PER_ENTRY = 130
+# What a Python process may spend on remembering words and their IDs.
+MEMORY_BYTES = 64 * MB
 
-_TEXTS_AT_ONCE = 4096
+_NEW_WORDS_AT_ONCE = 2000
+
+# A Python process keeps its encoder for as long as its tasks come with the same broadcast.
+_encoders: WeakKeyDictionary[Broadcast, Encoder] = WeakKeyDictionary()
 
 
 @dataclass(frozen=True)
@@ -53,7 +56,7 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, max_tokens: int) -> Da
     definition = docs.sparkSession.sparkContext.broadcast(Path(vocabulary.path).read_bytes())
 
     def cut(documents: Tables) -> Tables:
-        encoder = _encoder(definition.value)
+        encoder = _encoder_of(definition)
         encode = encoder.by_word if vocabulary.by_word else encoder.by_text
         for portion in portions(documents, 4 * MB if vocabulary.by_word else MB):
             ids, offsets = encode(portion["text"])
@@ -74,7 +77,7 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, max_tokens: int) -> Da
     return map_tables(id_and_text(docs), cut, PIECES)
 
 
-class _Encoder:
+class Encoder:
     """Gives the IDs of texts laid end to end, and their offsets."""
 
     def __init__(self, definition: bytes):
@@ -83,39 +86,67 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
-
-    def by_text(self, texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-        return self._encode(texts.fill_null(b"").to_pylist())
-
-    def by_word(self, texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-        if self._known_bytes > _MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        words = Words.of(texts)
-        numbered = words.each().dictionary_encode()
-        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
-        encoded = np.array(list(map(self._known.get, distinct)), object)
-        missing = np.flatnonzero(np.equal(encoded, None))
-        for start in range(0, len(missing), _TEXTS_AT_ONCE):
-            some = missing[start : start + _TEXTS_AT_ONCE]
-            new, ids = distinct[some], arrays.as_binary(*self._encode(distinct[some]))
-            encoded[some] = ids.to_numpy(zero_copy_only=False)
-            self._known.update(zip(new, encoded[some]))
-            self._known_bytes += _BYTES_PER_ENTRY * len(new) + sum(map(len, new)) + ids.nbytes
-        per_word = pa.array(encoded, pa.large_binary()).take(numbered.indices)
-        ids, offsets = arrays.from_binary(per_word, TOKEN_ID)
-        return ids, offsets[words.offsets]
-
-    def _encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        # The remembered words and their IDs, and their places there in the order of their hashes.
+        # The empty word has the highest hash, so that every search ends at some entry.
+        self._words = self._ids = pa.array([b""], pa.large_binary())
+        self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    def by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Hand each text to the tokenizer whole."""
+        encodings = self._tokenizer.encode_batch_fast(_decoded(texts), add_special_tokens=False)
         lists = [encoding.ids for encoding in encodings]
         ids = np.fromiter(chain.from_iterable(lists), TOKEN_ID)
         return ids, arrays.offsets_of(list(map(len, lists)))
 
+    def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Hand the tokenizer only the words that are not remembered."""
+        while self._words.nbytes + self._ids.nbytes > MEMORY_BYTES:
+            self._forget_later_half()
+        words = Words.of(texts)
+        numbered = words.each().dictionary_encode()
+        places = self._remember(numbered.dictionary)
+        ids, offsets = arrays.from_binary(self._ids.take(places).take(numbered.indices), TOKEN_ID)
+        return ids, offsets[words.offsets]
 
-@lru_cache(maxsize=1)
-def _encoder(definition: bytes) -> _Encoder:
-    """One encoder per Python process, so that its tasks share the words already encoded."""
-    return _Encoder(definition)
+    def _remember(self, distinct: pa.Array) -> np.ndarray:
+        """The place of each word in memory, after encoding and adding those that were not there."""
+        hashes = Words(distinct).each_hash()
+        order, places = np.argsort(hashes), np.empty(len(distinct), np.int32)
+        slots = np.searchsorted(self._hashes, hashes[order])
+        places[order] = self._places[slots]
+        is_new = np.asarray(pc.not_equal(self._words.take(places), distinct))[order]
+        new = order[is_new]
+        places[new] = len(self._words) + np.arange(len(new))
+        added, starts = distinct.take(new), range(0, len(new), _NEW_WORDS_AT_ONCE)
+        added_ids = [self._each(added.slice(start, _NEW_WORDS_AT_ONCE)) for start in starts]
+        self._ids = pa.concat_arrays([self._ids, *added_ids])
+        self._words = pa.concat_arrays([self._words, added])
+        self._hashes = np.insert(self._hashes, slots[is_new], hashes[new])
+        self._places = np.insert(self._places, slots[is_new], places[new])
+        return places
+
+    def _forget_later_half(self) -> None:
+        """The words met first are on the whole the commonest."""
+        size = (len(self._words) + 1) // 2
+        kept = self._places < size
+        self._words, self._ids = self._words[:size], self._ids[:size]
+        self._hashes, self._places = self._hashes[kept], self._places[kept]
+
+    def _each(self, spaced_words: pa.Array) -> pa.Array:
+        """The IDs of each word. Encoding them as one text takes half the time."""
+        words = _decoded(spaced_words)
+        encoding = self._tokenizer.encode("".join(words), add_special_tokens=False)
+        token_ends = [end for _, end in encoding.offsets]
+        offsets = np.searchsorted(token_ends, arrays.offsets_of(list(map(len, words))), "right")
+        return arrays.as_binary(np.array(encoding.ids, TOKEN_ID), offsets)
+
+
+def _encoder_of(definition: Broadcast) -> Encoder:
+    if definition not in _encoders:
+        _encoders[definition] = Encoder(definition.value)
+    return _encoders[definition]
+
+
+def _decoded(texts: pa.Array) -> list[str]:
+    raw = texts.fill_null(b"").to_numpy(zero_copy_only=False)
+    return [text.decode(errors="replace") for text in raw]

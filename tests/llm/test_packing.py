@@ -3,13 +3,16 @@
 import os
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from duewatch.llm import tokens
 from duewatch.llm.jobs import word_vocabulary
 from duewatch.llm.packing import assemble_sequences, pack_pieces
 from duewatch.llm.packing_plan import candidate_patterns, fit_repeats, plan_packing
@@ -37,8 +40,8 @@ def pieces_by_hand(corpus, vocabulary, size):
 
 def test_packed_sequences_hold_exactly_the_tokens_of_all_documents(spark, corpus):
     packed = pack_pieces(token_pieces(documents(spark, corpus), word_vocabulary(), 64), 64)
-    rows = packed.collect()
-    assert Counter(row[:5] for row in rows) == Counter(pieces_by_hand(corpus, word_vocabulary(), 64))
+    rows, expected = packed.collect(), pieces_by_hand(corpus, word_vocabulary(), 64)
+    assert Counter(row[:5] for row in rows) == Counter(expected)
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
     for row in rows:
         assert sequences[row.sequence_id][4 * row.offset :].startswith(row.ids)
@@ -53,6 +56,16 @@ def test_a_tokenizer_that_keeps_white_space_sees_whole_texts(spark, corpus):
     assert Counter(found) == Counter(pieces_by_hand(corpus, vocabulary, 100))
 
 
+def test_remembering_and_forgetting_words_changes_no_id(monkeypatch):
+    monkeypatch.setattr(tokens, "MEMORY_BYTES", 20_000)
+    encoder, rng = tokens.Encoder(Path(word_vocabulary().path).read_bytes()), random.Random(1)
+    parts = [*"abSİΣé'1.\u0301\u0344\u1100\u1161\x00\x85\u2003日😀   \n", "<|endoftext|>"]
+    for _ in range(10):
+        made = ["".join(rng.choices(parts, k=rng.randint(0, 300))).encode() for _ in range(100)]
+        found, expected = encoder.by_word(pa.array(made)), encoder.by_text(pa.array(made))
+        assert all(map(np.array_equal, found, expected))
+
+
 def test_other_columns_are_carried_along_and_bad_lengths_refused(spark):
     schema = "doc_id long, piece int, length int, rank string, offset string"
     pieces = table(spark, [(1, 0, 3, "r", "old"), (None, None, 5, "r", "old")], schema)
