@@ -6,7 +6,8 @@ Documents that share a band form a bucket. No bucket is capped, yet none is expa
 2. Every member of a bucket is compared with the bucket's first. That joins most groups of near
    copies, however large, in linear time.
 3. A bucket that still spans several groups has its remaining pairs compared, except those within
-   one group, which could add nothing.
+   one group, which could add nothing. Where such a bucket is crowded, as by pages made from one
+   template, the documents with too much text of their own to be linked are first taken out.
 
 Comparisons run in tiles of bounded size. A pair must pass the sketches' collision-corrected
 estimate before it is confirmed on the full sets, and a tile emits only the links that join groups.
@@ -42,6 +43,7 @@ _STANDARD_ERRORS = 5
 
 _SIGNATURES = "doc_id long, n_shingles long, fingerprint binary, bands array<long>"
 _SETS = "doc_id long, n_shingles long, bands array<long>, registers binary, shingles binary"
+_SHINGLES = "doc_id long, component long, n_shingles long, shingle long"
 _SEATS = "tile long, doc_id long, component long, asks boolean, answers boolean"
 
 
@@ -186,8 +188,14 @@ def _link(
 
     roots = smallest_reachable(verified(_seats_with_first(members)))
     others = _with_component(members.where(F.col("doc_id") != F.col("first")), roots)
-    seats = _seats_across_components(store(others.drop("first", "bucket_load")))
-    sketched = seats.join(sets.drop("shingles"), "doc_id")
+    others = store(others.drop("first", "bucket_load"))
+    divided = store(_divided_buckets(others))
+    if not divided.where(F.col("stray_blocks") > 1).isEmpty():
+        others = store(salted_join(others, divided, ["bucket"], "left_semi"))
+        shingles = store(_shingle_rows(others, sets))
+        others = store(others.join(_able_to_cross(shingles, similarity.percent), "doc_id"))
+        divided = _divided_buckets(others)
+    sketched = _seats_across_components(others, divided).join(sets.drop("shingles"), "doc_id")
     links = verified(map_groups(sketched, "tile", similarity.screen, _SEATS))
     return roots if links.isEmpty() else smallest_reachable(links.union(roots))
 
@@ -223,10 +231,10 @@ def _seats_with_first(members: DataFrame) -> DataFrame:
     )
 
 
-def _seats_across_components(members: DataFrame) -> DataFrame:
-    """Tiles in which the strays, those outside a bucket's largest component, meet all members."""
+def _divided_buckets(members: DataFrame) -> DataFrame:
+    """The buckets that have strays: members outside their ``main``, or largest, component."""
     loads = members.groupBy("bucket", "component").agg(F.sum("load").alias("load"))
-    divided = (
+    return (
         loads.groupBy("bucket")
         .agg(
             F.max(F.struct("load", "component"))["component"].alias("main"),
@@ -235,6 +243,35 @@ def _seats_across_components(members: DataFrame) -> DataFrame:
         )
         .where(F.col("stray_blocks") > 0)
     )
+
+
+def _shingle_rows(members: DataFrame, sets: DataFrame) -> DataFrame:
+    def one_by_one(tables: Tables) -> Tables:
+        for portion in portions(tables, column="shingles"):
+            shingles, offsets = arrays.from_binary(portion["shingles"], np.int64)
+            rows = portion.drop_columns("shingles").take(arrays.owners(np.diff(offsets)))
+            yield rows.append_column("shingle", pa.array(shingles))
+
+    own = members.select("doc_id", "component").distinct()
+    full = own.join(sets.select("doc_id", "n_shingles", "shingles"), "doc_id")
+    return map_tables(full, one_by_one, _SHINGLES)
+
+
+def _able_to_cross(shingles: DataFrame, percent: int) -> DataFrame:
+    """The documents that share ``percent`` of their set with all other components together."""
+    owners = shingles.groupBy("shingle").agg(F.min("component"), F.max("component"))
+    crossing = owners.toDF("shingle", "lowest", "highest").where("lowest < highest")
+    return (
+        salted_join(shingles, crossing, ["shingle"], "left_semi")
+        .groupBy("doc_id")
+        .agg((100 * F.count("*") >= percent * F.min("n_shingles")).alias("able"))
+        .where("able")
+        .drop("able")
+    )
+
+
+def _seats_across_components(members: DataFrame, divided: DataFrame) -> DataFrame:
+    """Tiles in which the strays of each divided bucket meet all its members."""
     strays, own, other = F.col("stray_blocks"), F.col("own"), F.col("other")
     in_main = F.col("component") == F.col("main")
     # The blocks of strays are numbered first, and of two blocks the earlier one asks.

@@ -63,6 +63,23 @@ def test_the_first_of_each_group_is_kept_with_all_its_columns(spark, corpus):
     assert Counter(row.doc_id for row in kept.collect()) == Counter(expected)
 
 
+def test_pages_from_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+    rng, seated = random.Random(4), []
+    template = prose(rng, 75)
+    texts = [f"{template} {prose(rng, 25)}" for _ in range(6000)]
+    seats_across = near_duplicates._seats_across_components
+
+    def counted(*tables):
+        seated.append(seats_across(*tables).count())
+        return seats_across(*tables)
+
+    monkeypatch.setattr(near_duplicates, "_seats_across_components", counted)
+    docs = documents(spark, enumerate([*texts, f"{texts[5000]} and more"]))
+    found = near_duplicate_groups(docs, Similarity(words=2))
+    assert found.where("NOT kept").select("doc_id", "component_id").collect() == [(6000, 5000)]
+    assert seated == [0]
+
+
 def test_no_documents_give_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
