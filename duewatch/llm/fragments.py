@@ -38,7 +38,9 @@ FRAGMENT = pa.schema(
 )
 SPANS = "doc_id long, start int, end int"
 
-_WINDOWS_PER_STEP = 2**18
+# Text is cut in steps of about this size, since at worst each of its windows is a fragment.
+_BYTES_PER_STEP = 2**18
+
 _UPPER_HALF = np.uint64(0xFFFFFFFF00000000)
 
 
@@ -58,9 +60,11 @@ class Windows:
         """Cut tables of ``doc_id`` and ``text`` into fragments that hold each window once."""
         for portion in portions(documents):
             units, ids = self.units.of(portion["text"]), portion["doc_id"].to_numpy()
-            n_windows = int(units.offsets[-1]) - self.length + 1
-            for start in range(0, n_windows, _WINDOWS_PER_STEP):
-                yield self._cut(units, ids, start, min(_WINDOWS_PER_STEP, n_windows - start))
+            n_units = int(units.offsets[-1])
+            n_windows = n_units - self.length + 1
+            step = _BYTES_PER_STEP * n_units // (len(units.data) + 1) + 1
+            for start in range(0, n_windows, step):
+                yield self._cut(units, ids, start, min(step, n_windows - start))
 
     def _anchors(self, units: Units, start: int, count: int) -> np.ndarray:
         """The anchors of ``count`` successive windows, counted from ``start``; ties go left."""

@@ -7,13 +7,20 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from duewatch.llm import prefix_groups
-from duewatch.llm.fragments import Windows
+from duewatch.llm.fragments import FRAGMENT, Fragments, Windows
 from duewatch.llm.prefix_groups import Source, search_groups
-from duewatch.llm.suffix_levels import SuffixIndex, remove_repeated_bytes, repeated_bytes
+from duewatch.llm.suffix_levels import (
+    LevelFamily,
+    SuffixIndex,
+    remove_repeated_bytes,
+    repeated_bytes,
+)
 from duewatch.llm.suffix_trees import repeated_passages
-from duewatch.llm.texts import Words
+from duewatch.llm.texts import Bytes, Words
 from tests.llm.corpora import ODD_TEXTS, documents, prose, words_of
 
 
@@ -127,3 +134,24 @@ def test_a_passage_in_every_document_is_spread_over_the_groups(spark):
     sources = [Source.of_documents(docs, windows)]
     sizes = [n for (n,) in search_groups(sources, windows, [1, 8], 20_000, size, "n int").collect()]
     assert len(sizes) >= 24 and max(sizes) < 2 * np.mean(sizes)
+
+
+@settings(deadline=None, max_examples=300)
+@given(
+    st.lists(st.text("ab ", max_size=40) | st.text("ab\0", max_size=4).map(lambda x: x * 12)),
+    st.integers(1, 12),
+    st.integers(1, 12),
+    st.integers(1, 5),
+)
+def test_one_shard_of_levels_finds_every_repeat(texts, length, seed, batches):
+    windows = Windows(Bytes, length, min(seed, length))
+    docs = pa.table({"doc_id": np.arange(len(texts)), "text": pa.array(texts, pa.string())})
+    table = pa.concat_tables([FRAGMENT.empty_table(), *windows.fragments_of([docs])])
+    family = LevelFamily(Fragments(table, windows), [])
+    family.add_new_fragments(batches)
+    spans = zip(*family.repeats.spans().to_pydict().values())
+    expected = expected_bytes(enumerate(texts), length)
+    assert {(doc, n) for doc, *span in spans for n in range(*span)} == {
+        (doc, n) for doc, _, spans, _ in expected for span in spans for n in range(*span)
+    }
+    assert sum(family.levels) == batches
