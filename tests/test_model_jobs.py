@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from duewatch.modelling.boosting import RiskModel
 from duewatch.modelling.settings import LEAFCAPPED, UNTUNED, Effort
-from duewatch.operators.features import FEATURES
+from duewatch.operators.features import FEATURES, HISTORY_FEATURES
 from duewatch.operators.metrics import ranking_metrics
+from duewatch.operators.screening import single_feature_metrics
 from duewatch.operators.splits import with_fold, with_holdout_side
 from duewatch.plans import champions, datasets, models, retraining
 from duewatch.plans.workspace import Workspace
@@ -116,6 +117,14 @@ def test_the_winner_of_a_contest_does_the_scoring(spark, medium_data, retrained,
     assert set(scores.select("score").collect()) == set(expected.select("score").collect())
 
 
+def test_every_selected_set_holds_a_feature_nearly_as_good_as_the_best(spark, retrained):
+    workspace = Workspace(spark, None, str(retrained[0]))
+    rows = workspace.saved("training").selectExpr("*", "int(outcome = 'unpaid') AS label")
+    alone = dict(single_feature_metrics(rows, HISTORY_FEATURES).select("feature", "auc").collect())
+    for row in workspace.saved("feature_sets").collect():
+        assert max(alone.get(name, 0) for name in row.features) > max(alone.values()) - 0.05
+
+
 def test_selection_reports_the_steps_really_taken(spark, small_data, monkeypatch):
     chosen = {f"top_{size}": FEATURES[:size] for size in (10, 30)}
     monkeypatch.setattr(retraining, "select_feature_sets", lambda *_, **__: chosen)
