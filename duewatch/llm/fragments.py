@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from duewatch.llm import arrays
 from duewatch.llm.batches import Tables, portions
+from duewatch.llm.frames import per_document
 from duewatch.llm.texts import Units
 
 # start: the fragment's first unit in its document. lead: its units before the anchor.
@@ -214,7 +215,7 @@ def maximal_spans(spans: DataFrame) -> DataFrame:
 def with_spans(docs: DataFrame, spans: DataFrame, name: str) -> DataFrame:
     """Add each document's ``maximal_spans`` as column ``name``, empty where it has none."""
     own = F.coalesce(spans["spans"], F.array().cast(spans.schema["spans"].dataType))
-    matched = docs.join(spans, docs["doc_id"] == spans["doc_id"], "left")
+    matched = docs.join(per_document(spans), docs["doc_id"] == spans["doc_id"], "left")
     return matched.select(docs["*"], own.alias(name))
 
 

@@ -31,6 +31,15 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if size < cores * _SPLIT_BYTES else rows
 
 
+def per_document(table: DataFrame) -> DataFrame:
+    """Mark a narrow table that grows with the corpus, for joining texts to it.
+
+    It is never broadcast, since its compressed size says little of the memory it takes. Each task
+    hashes its own share of it instead, which also spares the texts a sort.
+    """
+    return table.hint("shuffle_hash")
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
