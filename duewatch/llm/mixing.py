@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from duewatch.llm.frames import per_document
 from duewatch.llm.texts import WORD
 from duewatch.operators.joins import lookup
 from duewatch.operators.ordering import running_totals
@@ -143,7 +144,7 @@ def mix_documents(docs: DataFrame, mixture: Mixture, tokens: Column | None = Non
     drawn = draw_mixture(docs, mixture, tokens).select(F.struct("doc_id", "leaf").alias("key"))
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), mixture.leaf().alias("leaf"))
     keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    return keyed.join(drawn, "key").select("row.*")
+    return keyed.join(per_document(drawn), "key").select("row.*")
 
 
 def _share_among_siblings(nodes: DataFrame) -> DataFrame:

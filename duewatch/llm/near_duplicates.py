@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from duewatch.llm import arrays
 from duewatch.llm.batches import Tables, map_groups, map_tables, portions
-from duewatch.llm.frames import id_and_text
+from duewatch.llm.frames import id_and_text, per_document
 from duewatch.llm.hyperminhash import HyperMinHash
 from duewatch.llm.linking import LINKS, smallest_reachable
 from duewatch.llm.texts import Words
@@ -167,7 +167,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``docs`` with all their columns, but only those that ``near_duplicate_groups`` keeps."""
     dropped = near_duplicate_groups(docs, similarity).where(~F.col("kept"))
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    return docs.join(per_document(dropped), docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
 def _link(
