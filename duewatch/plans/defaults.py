@@ -11,4 +11,4 @@ BACKFILL_DATES = tuple(date(2023, month, 1) for month in range(1, 8))
 FEATURE_SET = "list_20"
 
 # A search that one machine finishes in minutes. By default, the command line searches in full.
-EFFORT = Effort(trials=2, tree_share=0.1, elimination_steps=4, selection_trees=20)
+EFFORT = Effort(trials=2, tree_share=0.08, elimination_steps=3, selection_trees=15)
