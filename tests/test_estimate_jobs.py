@@ -43,7 +43,7 @@ def test_calibration_learns_on_validation_rows_and_is_tested_out_of_time(spark,
 
 
 def test_bins_are_deciles_of_the_development_rows(spark, small_data):
-    joined = f"({TRAINING_TABLE}) JOIN ({datasets_sql.OUT_OF_TIME_SPLIT}) USING (company_id, due_date)"
+    joined = f"({TRAINING_TABLE}) NATURAL JOIN ({datasets_sql.OUT_OF_TIME_SPLIT})"
     dev = run_sql(f"FROM {joined} WHERE split = 'dev'", small_data).to_pandas().round(6)
     edges = datasets.approx_feature_bins(spark, small_data).collect()
     assert len(edges) == 138 * 9
