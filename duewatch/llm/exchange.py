@@ -2,7 +2,9 @@
 
 Records travel as compressed Arrow blocks, so Spark handles one row per thousands of records. A
 task writes blocks for at most ``FAN_OUT`` destinations, which keeps them large enough to compress.
-With more shards than that, records go to a range of shards first and are dealt again from there.
+With more shards than that, a destination is a range of shards, which the receiving task parts by a
+sort of its own. Only a range too wide for one task is shuffled again: one shuffle serves 32,768
+shards, and two serve 33 million.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -25,7 +27,7 @@ FAN_OUT = 1024
 _BUFFER_BYTES = 16 * MB
 
 # A session with too few shuffle partitions for its data still gets tasks of bounded size.
-_SHARDS_PER_TASK = 32
+SHARDS_PER_TASK = 32
 
 _BLOCKS = "destination int, block binary"
 
@@ -40,24 +42,28 @@ def receive(
     blocks: DataFrame, consume: Callable[[Tables], Tables], schema: str, shards: int
 ) -> DataFrame:
     """Stream the records of each shard through one call of ``consume``."""
-    tasks = max(shuffle_partitions(blocks), shards // _SHARDS_PER_TASK)
-    wider, *narrower = _widths(shards)
-    for width in narrower:
+    widths = _widths(shards)
+    wanted = max(shuffle_partitions(blocks), math.ceil(shards / SHARDS_PER_TASK))
+    tasks = min(wanted, math.ceil(shards / widths[-1]))
+    for wider, width in pairwise(widths):
         lanes = math.ceil(tasks * wider / shards)
         lane = F.col("destination") * lanes + F.spark_partition_id() % lanes
         blocks = map_tables(_deal(blocks, lane, tasks), partial(_repack, width=width), _BLOCKS)
-        wider = width
+    blocks = _deal(blocks, F.col("destination"), tasks)
+    if widths[-1] > 1:
+        by_shard = map_tables(blocks, partial(_repack, width=1), _BLOCKS)
+        blocks = by_shard.sortWithinPartitions("destination")
 
     def run(tables: Tables) -> Tables:
         for _, shard in groupby(_unpack(tables), itemgetter(0)):
             yield from consume(records.drop_columns("shard") for _, records in shard)
 
-    return map_tables(_deal(blocks, F.col("destination"), tasks), run, schema)
+    return map_tables(blocks, run, schema)
 
 
 def _widths(shards: int) -> list[int]:
     """The number of shards behind one destination, for each shuffle in turn."""
-    widths = [1]
+    widths = [min(math.ceil(shards / FAN_OUT), SHARDS_PER_TASK)]
     while widths[0] * FAN_OUT < shards:
         widths.insert(0, widths[0] * FAN_OUT)
     return widths

@@ -5,6 +5,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -59,8 +60,10 @@ def test_groups_that_span_several_tasks_are_joined(spark, monkeypatch):
     assert roots == {n: 0 if n < 6 else 6 for n in range(13) if n not in (0, 6)}
 
 
-def test_records_reach_their_shard_through_several_shuffles(spark, monkeypatch):
+@pytest.mark.parametrize(("per_task", "shuffles"), [(32, 1), (3, 2), (1, 3)])
+def test_records_reach_their_shard_in_the_fewest_shuffles(spark, monkeypatch, per_task, shuffles):
     monkeypatch.setattr(exchange, "FAN_OUT", 4)
+    monkeypatch.setattr(exchange, "SHARDS_PER_TASK", per_task)
 
     def produce(tables):
         return (table.append_column("shard", [table["id"].to_numpy() % 37]) for table in tables)
@@ -70,6 +73,7 @@ def test_records_reach_their_shard_through_several_shuffles(spark, monkeypatch):
         yield pa.table({"shard": ids[:1] % 37, "n": [len(set(ids))], "kinds": [len(set(ids % 37))]})
 
     blocks = exchange.send(spark.range(5000), produce, 37)
-    found = exchange.receive(blocks, consume, "shard int, n int, kinds int", 37).collect()
+    found = exchange.receive(blocks, consume, "shard int, n int, kinds int", 37)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == shuffles
     sizes = Counter(n % 37 for n in range(5000))
-    assert sorted(found) == [(shard, sizes[shard], 1) for shard in range(37)]
+    assert sorted(found.collect()) == [(shard, sizes[shard], 1) for shard in range(37)]

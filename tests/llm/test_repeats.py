@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from duewatch.llm import prefix_groups
+from duewatch.llm import exchange, prefix_groups
 from duewatch.llm.fragments import FRAGMENT, Fragments, Windows
 from duewatch.llm.prefix_groups import Source, search_groups
 from duewatch.llm.suffix_levels import (
@@ -69,6 +69,7 @@ def corpus():
 def test_repeated_bytes_equal_brute_force(spark, corpus, monkeypatch, length, seed, batches):
     if seed == 3:
         monkeypatch.setattr(prefix_groups, "OVERFLOW_BYTES", 20_000)
+        monkeypatch.setattr(exchange, "FAN_OUT", 5)
     found = repeated_bytes(documents(spark, corpus), length, seed, batches, shard_bytes=20_000)
     assert as_counter(found) == expected_bytes(corpus, length)
 
