@@ -38,6 +38,10 @@ from duewatch.sources.scratch import scratch_space, scratch_table
 TILE_SHINGLES = 2**21
 _MIN_LOAD = 2**12
 
+# A crowd that meets only a few documents is cut finer, down to this many times their load. That
+# spreads it evenly over the tasks, and the copies of the few add little to the shuffle.
+_SIDE_RATIO = 32
+
 # An estimate this many standard errors below the threshold still goes on to be verified.
 _STANDARD_ERRORS = 5
 
@@ -188,7 +192,7 @@ def _link(
 
     roots = smallest_reachable(verified(_seats_with_first(members)))
     others = _with_component(members.where(F.col("doc_id") != F.col("first")), roots)
-    others = store(others.drop("first", "bucket_load"))
+    others = store(others.drop("first", "blocks"))
     divided = store(_divided_buckets(others))
     if not divided.where(F.col("stray_blocks") > 1).isEmpty():
         others = store(salted_join(others, divided, ["bucket"], "left_semi"))
@@ -201,7 +205,7 @@ def _link(
 
 
 def _bucket_members(distinct: DataFrame, percent: int) -> DataFrame:
-    """The members of each bucket that has several, with its ``first`` member and total load."""
+    """The members of each bucket that has several, with its ``first`` member and ``blocks``."""
     size = F.col("n_shingles")
     # A very small set is similar enough only to an equal one.
     entries = distinct.where(100 * size >= percent * (size + 1)).select(
@@ -211,8 +215,8 @@ def _bucket_members(distinct: DataFrame, percent: int) -> DataFrame:
     )
     shared = (
         entries.groupBy("bucket")
-        .agg(F.min("doc_id"), F.sum("load"), F.count("*"))
-        .toDF("bucket", "first", "bucket_load", "n")
+        .agg(F.min("doc_id"), _blocks(F.sum("load"), F.min_by("load", "doc_id")), F.count("*"))
+        .toDF("bucket", "first", "blocks", "n")
         .where(F.col("n") > 1)
     )
     return salted_join(entries, shared.drop("n"), ["bucket"], "inner")
@@ -220,7 +224,7 @@ def _bucket_members(distinct: DataFrame, percent: int) -> DataFrame:
 
 def _seats_with_first(members: DataFrame) -> DataFrame:
     """Tiles in which the first member of a bucket meets a block of the others, each pair once."""
-    tile = F.xxhash64("bucket", _block(_blocks(F.col("bucket_load"))))
+    tile = F.xxhash64("bucket", _block(F.col("blocks")))
     return (
         members.where(F.col("doc_id") != F.col("first"))
         .groupBy("first", "doc_id")
@@ -234,12 +238,13 @@ def _seats_with_first(members: DataFrame) -> DataFrame:
 def _divided_buckets(members: DataFrame) -> DataFrame:
     """The buckets that have strays: members outside their ``main``, or largest, component."""
     loads = members.groupBy("bucket", "component").agg(F.sum("load").alias("load"))
+    main, strays = F.max("load"), F.sum("load") - F.max("load")
     return (
         loads.groupBy("bucket")
         .agg(
             F.max(F.struct("load", "component"))["component"].alias("main"),
-            _blocks(F.max("load")).alias("main_blocks"),
-            _blocks(F.sum("load") - F.max("load")).alias("stray_blocks"),
+            _blocks(main, strays).alias("main_blocks"),
+            _blocks(strays, strays).alias("stray_blocks"),
         )
         .where(F.col("stray_blocks") > 0)
     )
@@ -297,8 +302,10 @@ def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("root", "doc_id")).drop("root")
 
 
-def _blocks(load: Column) -> Column:
-    return F.ceil(load / TILE_SHINGLES)
+def _blocks(load: Column, facing: Column) -> Column:
+    """Into how many blocks to cut a side of ``load`` that must meet one of load ``facing``."""
+    per_block = F.least(_SIDE_RATIO * F.greatest(facing, F.lit(_MIN_LOAD)), F.lit(TILE_SHINGLES))
+    return F.ceil(load / per_block)
 
 
 def _block(blocks: Column) -> Column:

@@ -80,6 +80,20 @@ def test_pages_from_one_template_are_not_compared_with_each_other(spark, monkeyp
     assert seated == [0]
 
 
+def test_a_crowd_that_meets_one_document_is_cut_into_small_tiles(spark):
+    crowd = spark.range(3000).selectExpr("id AS doc_id", "99L AS n_shingles", "array(7L) AS bands")
+    members = near_duplicates._bucket_members(crowd, 80)
+    with_stray = members.selectExpr("bucket", "doc_id", "load", "doc_id DIV 2999 AS component")
+    divided = near_duplicates._divided_buckets(with_stray)
+    for seats in (
+        near_duplicates._seats_with_first(members),
+        near_duplicates._seats_across_components(with_stray, divided),
+    ):
+        tiles, seated = zip(*seats.select("tile", "doc_id").collect())
+        assert set(seated) == set(range(3000)) and len(seated) < 3150
+        assert max(Counter(tiles).values()) < 64
+
+
 def test_no_documents_give_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
