@@ -52,13 +52,18 @@ _NO_CLIQUE = -1
 
 @dataclass(frozen=True)
 class Search:
-    """A fitted index, the cells to visit, the recall that they gave, and the cliques' centres."""
+    """A fitted index, the cells to visit, the recall that they gave, and the cliques' centres.
+
+    A tile covers a ``strip`` of so many successive cells. The fuller the cells, the shorter it is,
+    so that a visitor is not copied to residents of cells that it does not visit.
+    """
 
     index: MultiIndex
     threshold: float
     visits: int
     recall: float
     centres: np.ndarray
+    strip: int
 
     def locate(self, tables: Tables) -> Tables:
         """Add each vector's cell and clique, and the cells and other cliques that it must visit."""
@@ -139,7 +144,7 @@ def embedding_groups(
             added = "cell int, clique int, cells array<int>, cliques array<int>"
             schema = f"{unlabelled.schema.toNullable().toDDL()}, {added}"
             located = store(map_tables(unlabelled, search.locate, schema))
-            seats = _split_crowded(_seats(located, search.index.size))
+            seats = _split_crowded(_seats(located, search.strip))
             verified = map_groups(seats, "tile", search.verify, f"{LINKS}, n_links long")
             found = store(found.union(verified).union(_clique_links(located)))
         roots = smallest_reachable(found.where(F.col("high") != F.col("low"))).toDF("id", "root")
@@ -165,7 +170,8 @@ def fit_search(
     The target must be met twice: on the true links of some vectors, found by brute force over all
     rows, and on made neighbours that lie exactly at the threshold, which are the hardest to find.
     """
-    n_points, n_spaces = points.agg(F.count("*"), F.approx_count_distinct("space")).first()
+    spaces = points.groupBy("space").agg(F.count("*").alias("n"))
+    n_points, n_spaces, n_pairs = spaces.agg(F.sum("n"), F.count("*"), F.sum(F.pow("n", 2))).first()
     if not n_points:
         return None
     drawn = points.withColumn("draw", uniform(seed, "id"))
@@ -173,7 +179,7 @@ def fit_search(
     lengths = pc.list_value_length(sampled["embedding"])
     sampled = sampled.filter(pc.equal(lengths, pc.mode(lengths)[0]["mode"]))
     sample, rng = _as_units(sampled["embedding"]), np.random.default_rng(seed)
-    wanted = round(math.sqrt(n_points / max(n_spaces, 1) / _VECTORS_PER_CELL))
+    wanted = round(math.sqrt(n_points / n_spaces / _VECTORS_PER_CELL))
     size = max(_MIN_CODEWORDS, min(wanted, max_sample // _SAMPLES_PER_CODEWORD))
     training = resized(sample, max(sample.shape[1], 2))
     index = MultiIndex.fit(training, size, rng)
@@ -191,7 +197,9 @@ def fit_search(
         recall = np.average(steps <= visits, weights=n_links)
     logger.info("visiting %d of %d cells gives a recall of %.4f", visits, index.size**2, recall)
     centres = _dense_spots(sample[:_CLIQUE_SAMPLE], threshold)
-    return Search(index, threshold, int(visits), float(recall), centres)
+    cell_mates = n_pairs / n_points / index.size**2
+    strip = min(index.size, math.ceil(TILE_VECTORS / 2 / cell_mates))
+    return Search(index, threshold, int(visits), float(recall), centres, strip)
 
 
 def _steps_to_links(
@@ -229,26 +237,26 @@ def _dense_spots(sample: np.ndarray, threshold: float) -> np.ndarray:
     return arrays.unit_rows(np.reshape(centres, (-1, sample.shape[1])))
 
 
-def _seats(located: DataFrame, size: int) -> DataFrame:
-    """Each vector as a resident of its own row of the grid, and as a visitor of others."""
+def _seats(located: DataFrame, strip: int) -> DataFrame:
+    """Each vector as a resident of its own strip of cells, and as a visitor of others."""
     vector = ["id", "copies", "embedding"]
 
-    def row_of(cell: Column) -> Column:
-        return F.floor(cell / size)
+    def strip_of(cell: Column) -> Column:
+        return F.floor(cell / strip)
 
     residents = located.select(
-        F.xxhash64("space", row_of(F.col("cell")), "clique").alias("tile"),
+        F.xxhash64("space", strip_of(F.col("cell")), "clique").alias("tile"),
         *vector,
         F.array("cell").alias("cells"),
         F.lit(False).alias("visits"),
     )
     visitors = (
-        located.withColumn("row", F.explode(F.array_distinct(F.transform("cells", row_of))))
+        located.withColumn("strip", F.explode(F.array_distinct(F.transform("cells", strip_of))))
         .withColumn("clique", F.explode(F.array_append("cliques", _NO_CLIQUE)))
         .select(
-            F.xxhash64("space", "row", "clique"),
+            F.xxhash64("space", "strip", "clique"),
             *vector,
-            F.filter("cells", lambda cell: row_of(cell) == F.col("row")),
+            F.filter("cells", lambda cell: strip_of(cell) == F.col("strip")),
             F.lit(True),
         )
     )

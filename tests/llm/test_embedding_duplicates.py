@@ -4,10 +4,11 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from duewatch.llm import embedding_duplicates
 from duewatch.llm.arrays import unit_rows
-from duewatch.llm.embedding_duplicates import embedding_groups
+from duewatch.llm.embedding_duplicates import embedding_groups, fit_search
 from duewatch.llm.multi_index import MultiIndex
 from tests.llm.corpora import smallest_reachable, table
 
@@ -55,6 +56,21 @@ def test_a_huge_group_its_fringe_and_a_chain_equal_brute_force(spark, monkeypatc
     assert (found.kept == (found.vec_id == found.component_id)).all()
 
 
+def test_full_cells_get_short_strips_to_which_fewer_visitors_are_copied(spark, monkeypatch):
+    monkeypatch.setattr(embedding_duplicates, "TILE_VECTORS", 32)
+    vectors = np.random.default_rng(3).standard_normal((4096, 4)).tolist()
+    points = table(spark, enumerate(vectors), "id long, embedding array<double>")
+    points = points.selectExpr("*", "1L AS copies", "0L AS space")
+    search = fit_search(points, 0.99, target_recall=0.99, max_sample=512, seed=0)
+    located = spark.createDataFrame(pa.concat_tables(search.locate([points.toArrow()])))
+    by_strip, by_row = (
+        embedding_duplicates._split_crowded(embedding_duplicates._seats(located, cells)).count()
+        for cells in (search.strip, search.index.size)
+    )
+    assert (search.strip, search.index.size) == (1, 16)
+    assert 3 * by_strip < by_row
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1.0]]
     rows = [(n, vector, 0) for n, vector in enumerate(odd + odd)]
