@@ -21,6 +21,16 @@ PASSAGE_SYMBOLS = 256
 _SMOOTHING = 0.5
 
 
+def emission_noise(rng: np.random.Generator, n_symbols: int, states: int) -> np.ndarray:
+    """The factors by which the states' first emissions of the next symbols differ."""
+    return rng.lognormal(0, 0.5, (n_symbols, states))
+
+
+def emission_prior(frequencies: np.ndarray, n_symbols: int) -> np.ndarray:
+    """What is added to every state's counts of some symbols, in a model of ``n_symbols``."""
+    return _SMOOTHING * n_symbols * frequencies[:, None]
+
+
 @dataclass(frozen=True)
 class HiddenMarkov:
     """Probabilities, or expected counts, with one column per state.
@@ -36,7 +46,7 @@ class HiddenMarkov:
     @classmethod
     def initial(cls, frequencies: np.ndarray, states: int, seed: int) -> HiddenMarkov:
         """States that persist and differ at random, so that each can settle on a kind of text."""
-        noise = np.random.default_rng(seed).lognormal(0, 0.5, (len(frequencies), states))
+        noise = emission_noise(np.random.default_rng(seed), len(frequencies), states)
         moves = np.eye(states) + 0.01 / states
         return cls(np.ones((2, states)), moves, frequencies[:, None] * noise)._normalised()
 
@@ -51,7 +61,7 @@ class HiddenMarkov:
 
     def reestimated(self, frequencies: np.ndarray) -> HiddenMarkov:
         """The M-step: these expected counts as smoothed probabilities."""
-        prior = _SMOOTHING * len(frequencies) * frequencies[:, None]
+        prior = emission_prior(frequencies, len(frequencies))
         smoothed = HiddenMarkov(self.starts + 0.1, self.moves + 0.1, self.emissions + prior)
         return smoothed._normalised()
 

@@ -1,12 +1,12 @@
 """Scoring texts with a hidden Markov language model that is trained on the corpus itself.
 
 Tokens are the words of a text, with A to Z in lower case, and then one end token. All training
-tokens are counted into a vocabulary that stays distributed. The commonest words are the symbols of
-the model. Every other word is emitted as the symbol "rare" and then drawn by its own smoothed
-count, so the model gives each text a true probability. Only a bounded head of the vocabulary is
-broadcast; the other words, none of which can be frequent, get their counts from a join.
+tokens are counted into a vocabulary that stays distributed. Every word that occurs three times or
+more is a symbol of the model, however many there are. Every other word is emitted as the symbol
+"rare" and then drawn by its own smoothed count, so the model gives each text a true probability.
 
-Each pass of Baum-Welch reads all training texts, and sums the tasks' expected counts in a shuffle.
+Only a bounded head of the vocabulary is broadcast; the other words, none of which can be frequent,
+get their counts and symbols from a join. Each pass of Baum-Welch reads all training texts.
 """
 
 from __future__ import annotations
@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 
 from duewatch.llm import arrays
 from duewatch.llm.batches import MB, Tables, gathered, map_tables, portions
-from duewatch.llm.frames import id_and_text
-from duewatch.llm.hidden_markov import HiddenMarkov
+from duewatch.llm.frames import id_and_text, per_document
+from duewatch.llm.sharded_markov import ShardedMarkov, symbol_type
 from duewatch.llm.texts import Words
 from duewatch.operators.joins import salted_join
-from duewatch.sources.scratch import scratch_space, scratch_table
+from duewatch.operators.ordering import with_position
+from duewatch.sources.scratch import scratch_space
 
 # No word is empty, so the empty string can stand for the end of a text.
 _END = b""
@@ -37,22 +38,30 @@ _MIN_SYMBOL_COUNT = 3
 
 _ENCODED = (
     "doc_id long, trains boolean, symbols binary, tail array<binary>, n_tokens long, n_head long, "
-    "n_rare long, head_logs double, rare_logs double"
+    "head_logs double, rare_logs double"
+)
+_SEQUENCES = (
+    "row long, doc_id long, trains boolean, symbols binary, n_tokens long, n_known long, "
+    "n_rare long, logs double, rare_logs double"
 )
 
 
 @dataclass(frozen=True)
 class Head:
-    """The end token and the commonest words, of which the first ``n_symbols`` are symbols."""
+    """The end token and the commonest words, with the totals of the whole vocabulary.
+
+    Its first ``n_symbols`` words, which may reach beyond the head, are symbols; "rare" is the next.
+    """
 
     words: pa.Array
     counts: np.ndarray
     n_symbols: int
+    symbol_tokens: int
     total_tokens: int
     total_words: int
 
     @classmethod
-    def of(cls, vocabulary: DataFrame, max_words: int, max_symbols: int) -> Head:
+    def of(cls, vocabulary: DataFrame, max_words: int) -> Head:
         """Fetch at most ``max_words`` words, with the totals of the whole vocabulary."""
         count, is_end = F.col("count"), F.col("word") == _END
         by_size = vocabulary.groupBy(F.floor(8 * F.log2(count)).alias("size"))
@@ -66,24 +75,35 @@ class Head:
         head = head.sort_by([("end", "descending"), ("count", "descending"), ("word", "ascending")])
         words = pa.array([_END, *head["word"][1:].to_pylist()], pa.large_binary())
         counts = head["count"].to_numpy() if len(head) else np.zeros(1, np.int64)
-        n_symbols = min(1 + np.count_nonzero(counts[1:] >= _MIN_SYMBOL_COUNT), max_symbols - 1)
-        return cls(words, counts, int(n_symbols), total_tokens, total_words)
+        own = vocabulary.where(_is_word_symbol()).agg(F.count("*"), F.zeroifnull(F.sum(count)))
+        n_words, n_tokens = own.first()
+        return cls(words, counts, n_words + 1, n_tokens + int(counts[0]), total_tokens, total_words)
 
     @property
     def mass(self) -> int:
         """All counts after adding one to each, and one for the unknown word."""
         return self.total_tokens + self.total_words + 1
 
-    def symbol_masses(self) -> np.ndarray:
-        """Each symbol's part of ``mass``. The last symbol is "rare"."""
-        own = self.counts[: self.n_symbols] + 1
-        return np.append(own, max(self.mass - own.sum(), 1))
+    @property
+    def rare_mass(self) -> int:
+        """The part of ``mass`` that belongs to the symbol "rare"."""
+        return max(self.mass - self.symbol_tokens - self.n_symbols, 1)
+
+    def frequencies(self, numbered: DataFrame) -> DataFrame:
+        """Each symbol's share of the smoothed counts."""
+        words = numbered.where(_is_word_symbol()).select("symbol", F.col("count") + 1)
+        masses = [int(self.counts[0]) + 1, self.rare_mass]
+        end_and_rare = pa.table({"symbol": [0, self.n_symbols], "mass": masses})
+        symbols = numbered.sparkSession.createDataFrame(end_and_rare).union(words)
+        total = self.symbol_tokens + self.n_symbols + self.rare_mass
+        return symbols.select("symbol", (F.col("mass") / total).alias("frequency"))
 
     def encode(self, documents: Tables) -> Tables:
         """Each text's symbols, its words outside the head, and sums over those inside."""
-        # Index -1 stands for any word outside the head.
+        # Index -1 stands for any word outside the head. The number after "rare" holds its place.
         logs = np.append(np.log10(self.counts + 1), 0)
-        symbol_of = np.minimum(np.arange(len(logs)), self.n_symbols).astype(np.uint16)
+        symbol_of = np.minimum(np.arange(len(self.counts)), self.n_symbols)
+        symbol_of = np.append(symbol_of, self.n_symbols + 1).astype(symbol_type(self.n_symbols + 1))
         for portion in portions(documents, 8 * MB):
             words = Words.of(portion["text"], lower=True)
             found = pc.index_in(words.each(), self.words).fill_null(-1).to_numpy()
@@ -100,7 +120,6 @@ class Head:
                     "tail": arrays.as_lists(tail, arrays.list_sums(found < 0, words.offsets)),
                     "n_tokens": np.diff(offsets),
                     "n_head": arrays.list_sums(token_logs > 0, offsets),
-                    "n_rare": arrays.list_sums(rare, offsets),
                     "head_logs": arrays.list_sums(token_logs, offsets),
                     "rare_logs": arrays.list_sums(token_logs * rare, offsets),
                 }
@@ -120,44 +139,39 @@ def markov_scores(
 
     Returns per row ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), the corpus's
     ``train_tokens``, and two log10 probabilities: ``base_score`` under add-one unigrams, and
-    ``score`` under the hidden Markov model. At most ``max_head_words`` words are broadcast, and
-    the model has at most ``max_symbols`` symbols; words of equal count are taken in byte order.
+    ``score`` under the hidden Markov model. At most ``max_head_words`` words, and the emissions of
+    at most ``max_symbols`` symbols, are broadcast. The rest stay distributed, so neither bound
+    changes a score.
 
     A null or empty text is just its end token. Repeated rows, and rows without an ID, are each
     counted and scored. Without training rows every token is unknown, and scores are still finite.
     Other columns are ignored; no rows give no rows.
     """
-    if not 2 <= max_symbols <= 2**16:
-        raise ValueError("symbols are stored in 16 bits, and the end and rare words need one each")
-    texts = id_and_text(docs, trains.eqNullSafe(True).alias("trains"))
-    with scratch_space(docs.sparkSession) as store:
-        counted = map_tables(texts.where("trains"), _count_tokens, "word binary, count long")
-        vocabulary = store(counted.groupBy("word").agg(F.sum("count").alias("count")))
-        head = Head.of(vocabulary, max_head_words, max_symbols)
-        encoded = _map_with(head, texts, Head.encode, _ENCODED)
-        encoded = store(encoded.withColumn("row", F.monotonically_increasing_id()))
-
-        masses = head.symbol_masses()
-        model = HiddenMarkov.initial(masses / masses.sum(), states, seed)
-        for _ in range(passes):
-            counts = _expected_counts(model, encoded.where("trains").select("symbols"))
-            model = counts.reestimated(masses / masses.sum())
-
-        sums = encoded.drop("trains", "tail")
-        schema = f"{sums.drop('symbols').schema.toDDL()}, likelihood double"
-        scored = _map_with(model, sums, _with_likelihoods, schema)
-        tail_logs = F.zeroifnull("tail_logs")
-        base = F.col("head_logs") + tail_logs - F.col("n_tokens") * math.log10(head.mass)
-        rare_words = F.col("rare_logs") + tail_logs - F.col("n_rare") * math.log10(masses[-1])
-        return scratch_table(
-            scored.join(_tail_sums(encoded, vocabulary), "row", "left").select(
-                "doc_id",
-                "n_tokens",
-                (F.col("n_head") + F.zeroifnull("n_tail")).alias("n_known"),
-                F.lit(head.total_tokens).cast("long").alias("train_tokens"),
-                base.alias("base_score"),
-                (F.col("likelihood") + rare_words).alias("score"),
-            )
+    if max_symbols < 1:
+        raise ValueError("at least the emissions of the end token are broadcast")
+    spark, texts = docs.sparkSession, id_and_text(docs, trains.eqNullSafe(True).alias("trains"))
+    with scratch_space(spark) as store:
+        with scratch_space(spark) as store_briefly:
+            counted = map_tables(texts.where("trains"), _count_tokens, "word binary, count long")
+            vocabulary = store_briefly(counted.groupBy("word").agg(F.sum("count").alias("count")))
+            head = Head.of(vocabulary, max_head_words)
+            numbered = store_briefly(_numbered(vocabulary))
+            encoded = _map_with(head, texts, Head.encode, _ENCODED)
+            encoded = store_briefly(encoded.withColumn("row", F.monotonically_increasing_id()))
+            sequences = store(_with_tails(encoded, numbered, head.n_symbols))
+            frequencies = store(head.frequencies(numbered))
+
+        n_tokens = sequences.agg(F.sum("n_tokens")).first()[0] or 0
+        cores = spark.sparkContext.defaultParallelism
+        model = ShardedMarkov.sized(states, head.n_symbols + 1, max_symbols, n_tokens, cores)
+        rare_words = F.col("rare_logs") - F.col("n_rare") * math.log10(head.rare_mass)
+        return model.train_and_score(sequences, frequencies, passes, seed).select(
+            "doc_id",
+            "n_tokens",
+            "n_known",
+            F.lit(head.total_tokens).cast("long").alias("train_tokens"),
+            (F.col("logs") - F.col("n_tokens") * math.log10(head.mass)).alias("base_score"),
+            (F.col("likelihood") + rare_words).alias("score"),
         )
 
 
@@ -173,39 +187,54 @@ def _count_tokens(documents: Tables) -> Tables:
         yield summed.rename_columns({"count_sum": "count"})
 
 
-def _expected_counts(model: HiddenMarkov, training: DataFrame) -> HiddenMarkov:
-    """Sum the tasks' counts; the result has a row per symbol, whatever the size of the corpus."""
-    names = [f"state_{state}" for state in range(len(model.moves))]
+def _is_word_symbol() -> Column:
+    return (F.col("count") >= _MIN_SYMBOL_COUNT) & (F.col("word") != _END)
 
-    def count(model: HiddenMarkov, tables: Tables) -> Tables:
-        counts = np.zeros_like(model.as_rows())
-        for table in gathered(tables, 4 * MB):
-            sequences = arrays.from_binary(table["symbols"], np.uint16)
-            counts += model.expected_counts(*sequences).as_rows()
-        used = np.flatnonzero(counts.any(axis=1))
-        yield pa.table({"row": used, **dict(zip(names, counts[used].T))})
 
-    schema = ", ".join(["row int", *[f"{name} double" for name in names]])
-    summed = _map_with(model, training, count, schema).groupBy("row").sum(*names).toArrow()
-    rows, *by_state = (column.to_numpy() for column in summed.columns)
-    counts = np.zeros_like(model.as_rows())
-    counts[rows] = np.column_stack(by_state)
-    return HiddenMarkov.from_rows(counts)
+def _numbered(vocabulary: DataFrame) -> DataFrame:
+    """Add each word's ``symbol``, if it has one: from 1 on, in the order that the head has."""
+    ranked = with_position(vocabulary.where(_is_word_symbol()), [], [F.desc("count"), "word"])
+    others = vocabulary.where(~_is_word_symbol())
+    return ranked.withColumnRenamed("position", "symbol").unionByName(others, True)
 
 
-def _with_likelihoods(model: HiddenMarkov, tables: Tables) -> Tables:
-    for table in gathered(tables, 16 * MB):
-        likelihoods = model.log10_likelihoods(*arrays.from_binary(table["symbols"], np.uint16))
-        yield table.drop_columns("symbols").append_column("likelihood", pa.array(likelihoods))
+def _with_tails(encoded: DataFrame, numbered: DataFrame, rare: int) -> DataFrame:
+    """Complete each text's symbols and sums with those of its words outside the head."""
 
+    def fill(tables: Tables) -> Tables:
+        for table in portions(tables, 4 * MB, "symbols"):
+            symbols, offsets = arrays.from_binary(table["symbols"], symbol_type(rare + 1))
+            gaps, symbols = np.flatnonzero(symbols > rare), np.minimum(symbols, rare)
+            found = arrays.whole(table["found"])
+            places, own = (field.to_numpy() for field in found.flatten().flatten())
+            owners = arrays.owners(found.value_lengths().fill_null(0).to_numpy())
+            symbols[gaps[np.searchsorted(gaps, offsets)[owners] + places]] = own
+            table = table.drop_columns(["symbols", "found"])
+            table = table.append_column("symbols", arrays.as_binary(symbols, offsets))
+            yield table.append_column("n_rare", [arrays.list_sums(symbols == rare, offsets)])
 
-def _tail_sums(encoded: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    joined = encoded.join(per_document(_tail_sums(encoded, numbered)), "row", "left").select(
+        *["row", "doc_id", "trains", "symbols", "found", "n_tokens"],
+        (F.col("n_head") + F.zeroifnull("n_tail")).alias("n_known"),
+        (F.col("head_logs") + F.zeroifnull("tail_logs")).alias("logs"),
+        (F.col("rare_logs") + F.zeroifnull("rare_tail_logs")).alias("rare_logs"),
+    )
+    return map_tables(joined, fill, _SEQUENCES)
+
+
+def _tail_sums(encoded: DataFrame, numbered: DataFrame) -> DataFrame:
     # A word that is rare in training may still fill the other texts, hence the salt.
-    tokens = encoded.select("row", F.explode("tail").alias("word"))
+    tokens = encoded.select("row", F.posexplode("tail").alias("place", "word"))
+    logs, is_rare = F.log10(F.col("count") + 1), F.col("symbol").isNull()
     return (
-        salted_join(tokens, vocabulary, ["word"], "inner")
+        salted_join(tokens, numbered, ["word"], "inner")
         .groupBy("row")
-        .agg(F.count("*").alias("n_tail"), F.sum(F.log10(F.col("count") + 1)).alias("tail_logs"))
+        .agg(
+            F.count("*").alias("n_tail"),
+            F.sum(logs).alias("tail_logs"),
+            F.sum(F.when(is_rare, logs)).alias("rare_tail_logs"),
+            F.collect_list(F.when(~is_rare, F.struct("place", "symbol"))).alias("found"),
+        )
     )
 
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from duewatch.llm import hidden_markov
+from duewatch.llm import hidden_markov, sharded_markov
 from duewatch.llm.arrays import offsets_of
 from duewatch.llm.hidden_markov import HiddenMarkov
 from duewatch.llm.markov_scoring import markov_scores
@@ -42,6 +42,29 @@ def paths(model, sequence, start_row=0):
         yield states, model.starts[start_row, states[0]] * moves * emissions
 
 
+def scores_in_memory(rows, trains, passes):
+    """Baum-Welch in one process, with a symbol for every word that occurs three times."""
+    texts = [[f"{word} ".encode() for word in words_of(text, True)] + [b""] for _, text in rows]
+    training = [text for text, (doc_id, _) in zip(texts, rows) if trains(doc_id)]
+    counts = Counter(word for text in training for word in text)
+    own = [word for word in counts if word and counts[word] >= 3]
+    own = [b"", *sorted(own, key=lambda word: (-counts[word], word))]
+    symbols, masses = {word: n for n, word in enumerate(own)}, [counts[word] + 1 for word in own]
+    masses.append(counts.total() + len(counts) + 1 - sum(masses))
+    frequencies = np.array(masses) / sum(masses)
+
+    def flat(texts):
+        tokens = [symbols.get(word, len(own)) for text in texts for word in text]
+        return np.array(tokens), offsets_of([len(text) for text in texts])
+
+    model = HiddenMarkov.initial(frequencies, 8, 0)
+    for _ in range(passes):
+        model = model.expected_counts(*flat(training)).reestimated(frequencies)
+    rare = [[(counts[w] + 1) / masses[-1] for w in text if w not in symbols] for text in texts]
+    scores = model.log10_likelihoods(*flat(texts)) + [np.log10(shares).sum() for shares in rare]
+    return {doc_id: score for (doc_id, _), score in zip(rows, scores)}
+
+
 def test_the_forward_recursion_sums_all_paths(model):
     expected = [math.log10(sum(p for _, p in paths(model, sequence))) for sequence in SEQUENCES]
     assert model.log10_likelihoods(*FLAT) == pytest.approx(expected)
@@ -85,6 +108,23 @@ def test_the_size_of_the_broadcast_head_changes_no_score(spark, corpus):
     assert np.array(sorted(few)) == pytest.approx(np.array(sorted(many)))
 
 
+def test_every_word_seen_three_times_has_its_own_emissions(spark):
+    # Made-up words, more than are broadcast and more than 16 bits can number.
+    texts = [" ".join(f"w{topic}x{n}" for n in range(700)) for topic in range(100)]
+    rows = list(enumerate(texts * 4))
+    found = markov_scores(documents(spark, rows), F.col("doc_id") < 300, passes=2)
+    expected = scores_in_memory(rows, lambda doc_id: doc_id < 300, passes=2)
+    assert dict(found.select("doc_id", "score").collect()) == pytest.approx(expected, rel=1e-10)
+
+
+def test_words_outside_the_head_are_learned_like_those_inside(spark, corpus, monkeypatch):
+    monkeypatch.setattr(sharded_markov, "SHARD_SYMBOLS", 10)
+    docs, trains = documents(spark, corpus), F.col("doc_id") % 5 > 0
+    found = markov_scores(docs, trains, passes=2, max_symbols=20, max_head_words=50)
+    expected = scores_in_memory(corpus, lambda doc_id: (doc_id or 0) % 5, passes=2)
+    assert dict(found.select("doc_id", "score").collect()) == pytest.approx(expected, rel=1e-10)
+
+
 def test_without_training_rows_every_token_is_unknown(spark):
     (row,) = markov_scores(documents(spark, [(1, "a b")]), F.lit(False), passes=1).collect()
     assert row[:5] == (1, 3, 0, 0, 0) and -math.inf < row.score < 0
