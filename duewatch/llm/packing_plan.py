@@ -99,8 +99,9 @@ def candidate_patterns(
 ) -> np.ndarray:
     """Distinct patterns of lengths that occur, one per row, longest first and padded with 0.
 
-    All patterns of one or two pieces are listed. Longer ones are too many to list, so each length
-    opens a few: they go on with lengths drawn from the histogram, and close with the best fit.
+    A pattern leaves at most ``_MAX_WASTE`` of a sequence empty. All such patterns of one or two
+    pieces are listed. Longer ones are too many to list, so each length opens a few: they go on with
+    lengths drawn from the histogram, and close with the best fit.
     """
     capacity, present = len(histogram) - 1, np.flatnonzero(histogram)
     best_fit = np.maximum.accumulate(np.where(histogram > 0, np.arange(capacity + 1), 0))
@@ -117,7 +118,8 @@ def candidate_patterns(
         patterns[:, place] = drawn * growing
     patterns[:, -1] = best_fit[capacity - patterns.sum(axis=1)]
     full = capacity - patterns.sum(axis=1) <= _MAX_WASTE * capacity
-    return np.unique(np.sort(patterns[full])[:, ::-1], axis=0)
+    short = np.pad(_short_patterns(present, capacity), [(0, 0), (0, patterns.shape[1] - 2)])
+    return np.unique(np.sort(np.vstack([short, patterns[full]]))[:, ::-1], axis=0)
 
 
 def fit_repeats(patterns: np.ndarray, histogram: np.ndarray, steps: int = _FIT_STEPS) -> np.ndarray:
@@ -141,6 +143,14 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray, steps: int = _FIT_S
     return repeats
 
 
+def _short_patterns(lengths: np.ndarray, capacity: int) -> np.ndarray:
+    """Each length with every partner that nearly fills its sequence; 0 stands for no partner."""
+    totals = capacity - np.arange(int(_MAX_WASTE * capacity) + 1)
+    partners = (totals - lengths[:, None]).ravel()
+    pairs = np.column_stack([lengths.repeat(len(totals)), partners])
+    return pairs[(partners == 0) | np.isin(partners, lengths)]
+
+
 def _take_rounded(
     patterns: np.ndarray, repeats: np.ndarray, left: np.ndarray
 ) -> list[tuple[Counter[int], int]]:

@@ -99,6 +99,17 @@ def test_patterns_find_the_optimum_that_best_fit_misses():
     assert plan.n_sequences == pytest.approx(9 * 10**9, rel=1e-6) and len(plan.slots) < 100
 
 
+@pytest.mark.parametrize("share_present", [1, 0.3])
+def test_every_nearly_full_pattern_of_one_or_two_pieces_is_listed(share_present):
+    rng = np.random.default_rng(0)
+    histogram = np.array([0, *(rng.random(4096) < share_present)]) * 10
+    lengths = np.array([0, *np.flatnonzero(histogram)])
+    sums = np.add.outer(lengths, lengths)
+    expected = lengths[np.argwhere(np.tril((sums >= 4092) & (sums <= 4096)))]
+    patterns = candidate_patterns(histogram, 6, rng)
+    assert np.array_equal(patterns[patterns[:, 2] == 0, :2], expected)
+
+
 def test_the_fit_meets_the_conditions_of_a_non_negative_optimum():
     rng = np.random.default_rng(0)
     histogram = np.array([0, *rng.integers(0, 100, 16)])
