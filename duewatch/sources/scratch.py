@@ -44,10 +44,14 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 
     Suits wide rows, because later passes read only the columns they use.
     """
-    spark = rows.sparkSession
+    return _stored(rows, scratch_folder(rows.sparkSession))
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new shared folder that lasts until the application ends."""
     folder = OwnedFolder(spark, shared_folder(spark), "scratch")
     folder.remove_at_exit()
-    return _stored(rows, folder.path)
+    return folder.path
 
 
 @contextmanager
