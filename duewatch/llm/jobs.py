@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.llm.embedding_duplicates import embedding_groups
+from duewatch.llm.hard_negatives import hard_negatives
 from duewatch.llm.inputs import read_documents, read_table
 from duewatch.llm.language_codes import LanguageCode
+from duewatch.llm.manifest import Manifest
 from duewatch.llm.markov_scoring import markov_scores
 from duewatch.llm.mixing import Level, Mixture, draw_mixture
 from duewatch.llm.near_duplicates import Similarity, near_duplicate_groups
@@ -18,10 +20,13 @@ from duewatch.llm.packing import pack_pieces
 from duewatch.llm.quality_rules import judge_by_rules
 from duewatch.llm.suffix_levels import repeated_bytes
 from duewatch.llm.suffix_trees import repeated_passages
+from duewatch.llm.token_shards import TokenShards
 from duewatch.llm.tokens import Vocabulary, token_pieces
+from duewatch.sources.scratch import scratch_folder
 
 SEQUENCE_TOKENS = 4096
 MIN_QUALITY_SCORE = 0.3
+ANCHOR_SPACING = 50
 
 # Documents name no domain, so their sources are assigned to one. Other sources share a null domain.
 SOURCES_BY_DOMAIN = {
@@ -47,6 +52,11 @@ def in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
 
 
+def is_anchor() -> Column:
+    """Whether negatives are mined for an embedding."""
+    return F.col("vec_id") % ANCHOR_SPACING == 0
+
+
 def word_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     """The word-level BPE vocabulary in ``tokenizer_dir``, by default ``$TOKENIZER_DIR``."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
@@ -127,3 +137,22 @@ def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = in_fold(2, 7)
     scores = markov_scores(read_documents(spark, data_dir), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def prove_membership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hash the corpus into one Merkle root, and give every document its proof of membership."""
+    return Manifest.of(read_documents(spark, data_dir)).proofs()
+
+
+def mine_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every fiftieth embedding five positives, and each of those three hard negatives."""
+    return hard_negatives(read_table(spark, data_dir, "embeddings"), is_anchor())
+
+
+def export_token_shards(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write all token IDs as searchable shards; report each document as they hold it."""
+    docs, vocabulary = read_table(spark, data_dir, "documents"), word_vocabulary(tokenizer_dir)
+    stored = TokenShards.write(docs, vocabulary, out_dir or scratch_folder(spark)).documents()
+    return stored.withColumn("ids_crc32", F.crc32("ids")).drop("ids")

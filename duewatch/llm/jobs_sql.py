@@ -117,3 +117,25 @@ SELECT doc_id, count(*) AS n_tokens, count(n) AS n_known,
        (SELECT sum(n)::BIGINT FROM counts) AS train_tokens,
        sum(log10((coalesce(n, 0) + 1) / (SELECT sum(n + 1) + 1 FROM counts))) AS base_score
 FROM tokens LEFT JOIN counts USING (token) GROUP BY doc_id"""
+
+
+HARD_NEGATIVES = """
+WITH vectors AS (
+    SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+scores AS (
+    SELECT a.vec_id AS anchor_id, b.vec_id, a.label = b.label AS same,
+           list_inner_product(a.vector, b.vector)::BIGINT AS score
+    FROM vectors a JOIN vectors b ON len(a.vector) = len(b.vector) AND a.vec_id <> b.vec_id
+    WHERE a.vec_id % 50 = 0),
+positives AS (
+    SELECT * FROM scores WHERE same
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5)
+SELECT anchor_id, p.vec_id AS positive_id,
+       row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id)::INT
+           AS rank,
+       n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scores n USING (anchor_id)
+WHERE NOT n.same AND 100 * n.score BETWEEN 50 * p.score AND 95 * p.score
+QUALIFY rank <= 3
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
@@ -12,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from duewatch.llm import arrays
@@ -20,6 +21,8 @@ from duewatch.llm.batches import MB, Tables, map_tables, portions
 from duewatch.llm.frames import id_and_text
 from duewatch.llm.texts import Words
 
+DocumentEncoder = Callable[[Tables], Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]]
+
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 TOKEN_ID = np.dtype("<u4")
 
@@ -53,14 +56,10 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, max_tokens: int) -> Da
     just its end ID. Repeated rows and rows without an ID get pieces like any other. Other columns
     are ignored; no rows give no rows.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(vocabulary.path).read_bytes())
+    encode = document_encoder(docs.sparkSession, vocabulary)
 
     def cut(documents: Tables) -> Tables:
-        encoder = _encoder_of(definition)
-        encode = encoder.by_word if vocabulary.by_word else encoder.by_text
-        for portion in portions(documents, 4 * MB if vocabulary.by_word else MB):
-            ids, offsets = encode(portion["text"])
-            ids, sizes = np.insert(ids, offsets[1:], vocabulary.end_id), np.diff(offsets) + 1
+        for portion, ids, sizes in encode(documents):
             n_pieces = -(-sizes // max_tokens)
             owner, piece = arrays.owners(n_pieces), arrays.places(n_pieces)
             lengths = np.minimum(sizes[owner] - piece * max_tokens, max_tokens)
@@ -77,6 +76,20 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, max_tokens: int) -> Da
     return map_tables(id_and_text(docs), cut, PIECES)
 
 
+def document_encoder(spark: SparkSession, vocabulary: Vocabulary) -> DocumentEncoder:
+    """A function for tasks. Per portion of documents it gives their IDs, ended, and how many."""
+    definition = spark.sparkContext.broadcast(Path(vocabulary.path).read_bytes())
+
+    def encode(documents: Tables) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+        encoder = _encoder_of(definition)
+        ids_of = encoder.by_word if vocabulary.by_word else encoder.by_text
+        for portion in portions(documents, 4 * MB if vocabulary.by_word else MB):
+            ids, offsets = ids_of(portion["text"])
+            yield portion, np.insert(ids, offsets[1:], vocabulary.end_id), np.diff(offsets) + 1
+
+    return encode
+
+
 class Encoder:
     """Gives the IDs of texts laid end to end, and their offsets."""
 

@@ -36,8 +36,9 @@ def held_out_with(name, result, data_dir):
         (jobs.group_similar_documents, jobs_sql.SIMILAR_DOCUMENT_GROUPS),
         (jobs.group_similar_embeddings, jobs_sql.SIMILAR_EMBEDDING_GROUPS),
         (jobs.apply_quality_rules, jobs_sql.TEXT_MEASURES),
+        (jobs.mine_hard_negatives, jobs_sql.HARD_NEGATIVES),
     ],
-    ids=["bytes", "passages", "documents", "embeddings", "measures"],
+    ids=["bytes", "passages", "documents", "embeddings", "measures", "negatives"],
 )
 def test_job_matches_its_sql(spark, small_data, job, sql):
     expected = run_sql(sql, small_data)
@@ -74,8 +75,8 @@ def test_the_mixture_comes_near_the_weights_of_the_domains(spark, medium_data):
     assert dict(tokens / tokens.sum()) == pytest.approx(jobs.SOURCE_TREE[0].weights, abs=0.03)
 
 
-def test_the_command_line_offers_the_ten_jobs():
-    assert len(cli.jobs([jobs])) == 10
+def test_the_command_line_offers_every_job():
+    assert len(cli.jobs([jobs])) == 13
     assert "pack_documents" in cli.build_parser([jobs]).format_help()
 
 
