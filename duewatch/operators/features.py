@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from duewatch.operators import delays, history
 from duewatch.schemas import LEDGER, LEDGER_KEY, PROFILES
+from duewatch.sources.buckets import Buckets
 from duewatch.sources.stages import Stage, StageStore
 
 HISTORY_FEATURES = sorted(
@@ -24,12 +25,15 @@ WARM_UP_DAYS = 60
 
 # Each stage keeps the columns it is given and adds one family of features.
 FEATURE_STAGES = {
-    "counts": partial(history.with_history, measures=[history.COUNTS]),
+    "counts": partial(history.with_history_in_place, measures=[history.COUNTS]),
     "delays": delays.with_delay_features,
-    "amounts": partial(history.with_history, measures=[history.AMOUNTS]),
-    "transactions": partial(history.with_history, measures=[history.TRANSACTIONS]),
+    "amounts": partial(history.with_history_in_place, measures=[history.AMOUNTS]),
+    "transactions": partial(history.with_history_in_place, measures=[history.TRANSACTIONS]),
 }
 
+# A task sorts one bucket of a stage: about half a gigabyte once all features are there.
+_ROWS_PER_BUCKET = 500_000
+
 # The feature whose total serves as each stage's control sum.
 _CONTROL_FEATURES = {
     "counts": "n_invoices",
@@ -45,10 +49,15 @@ def with_features(ledger: DataFrame) -> DataFrame:
 
 
 def build_in_stages(ledger: DataFrame, store: StageStore) -> Iterator[Stage]:
-    """Add the same features family by family, yielding each stage once it is safely stored."""
-    rows = ledger
+    """Add the same features family by family, yielding each stage once it is safely stored.
+
+    Only the narrow ledger is shuffled. Stages are stored in buckets by company, which the next
+    stage, and the join to the profiles, take over as they are.
+    """
+    n_buckets = ledger.count() // _ROWS_PER_BUCKET + 1
+    rows, buckets = ledger, Buckets.at_least(ledger.sparkSession, n_buckets, *LEDGER_KEY)
     for name, add_family in FEATURE_STAGES.items():
-        stage = store.run(name, partial(add_family, rows))
+        stage = store.run(name, partial(add_family, buckets.dealt(rows)), buckets)
         rows = stage.rows
         yield stage
 

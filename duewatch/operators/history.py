@@ -84,12 +84,20 @@ MEASURES = (COUNTS, AMOUNTS, TRANSACTIONS)
 
 def with_history(ledger: DataFrame, measures: Sequence[Measure] = MEASURES) -> DataFrame:
     """Add to every ledger row the features of ``measures`` as known on its issue date."""
+    return with_history_in_place(ledger.repartition("company_id"), measures)
+
+
+def with_history_in_place(ledger: DataFrame, measures: Sequence[Measure]) -> DataFrame:
+    """``with_history`` for rows that are already partitioned by company."""
     return history_on(ledger, F.array("issue_date"), measures).drop("as_of")
 
 
 def history_on(ledger: DataFrame, days: Column, measures: Sequence[Measure]) -> DataFrame:
-    """One row per ledger row and date in its array ``days``, with the features ``as_of`` then."""
-    events = ledger.repartition("company_id").select(
+    """One row per ledger row and date in its array ``days``, with the features ``as_of`` then.
+
+    Partition the ledger by company first, or each row is shuffled once for each of its events.
+    """
+    events = ledger.select(
         "*", F.posexplode(F.concat(F.array(*_EVENTS), days)).alias("_event", "as_of")
     )
     # Features added earlier travel only on the rows asked about, which keeps the sort narrow.

@@ -45,6 +45,7 @@ class Workspace:
         self.data_dir = data_dir
         self._out_dir = out_dir
         self._invoices_dir = invoices_dir or data_dir
+        self._states: dict[str, str] = {}
 
     @cached_property
     def out_dir(self) -> str:
@@ -73,9 +74,14 @@ class Workspace:
         return files.join(self.out_dir, *names)
 
     def key(self, inputs: Sequence[str], *settings: object) -> str:
-        """A short name for the present state of the tables ``inputs`` and for ``settings``."""
-        paths = [input_path(self.spark, self.folder_of(name), name) for name in inputs]
-        states = [files.fingerprint(self.spark, path) for path in paths]
+        """A short name for ``settings`` and for the files of the tables ``inputs``.
+
+        Each table is listed only once, so all results of one job refer to the same state.
+        """
+        for name in set(inputs) - self._states.keys():
+            path = input_path(self.spark, self.folder_of(name), name)
+            self._states[name] = files.fingerprint(self.spark, path)
+        states = [self._states[name] for name in inputs]
         return hashlib.sha256(repr((__version__, states, settings)).encode()).hexdigest()[:20]
 
     def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
+from contextlib import closing
 from threading import Lock
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _PUBLISHING = Lock()
 
@@ -43,12 +45,33 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def listing(spark: SparkSession, path: str) -> DataFrame:
+    """The path, size and modification time of every data file at or below ``path``, unopened."""
+    found = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    return found.select(*[f"_metadata.file_{x}" for x in ("path", "size", "modification_time")])
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """Text that changes when the file or folder is rewritten, without reading its content."""
+    """Text that changes when the file, or any data file below the folder, is added or rewritten."""
     system, location = _locate(spark, path)
-    status, content = system.getFileStatus(location), system.getContentSummary(location)
-    facts = (status.getModificationTime(), content.getFileCount(), content.getLength())
-    return f"{status.getPath().toString()} {facts}"
+    status = system.getFileStatus(location)
+    if status.isFile():
+        facts = status.getLen(), status.getModificationTime()
+    else:
+        facts = listing(spark, path).agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
+    return f"{status.getPath().toString()} {tuple(facts)}"
+
+
+def next_edition(spark: SparkSession, folder: str) -> str:
+    """An unused numbered subfolder, for a result whose predecessor must stay usable meanwhile."""
+    numbers = [int(name) for name in list_names(spark, folder) if name.isdecimal()]
+    return join(folder, f"{max(numbers, default=0) + 1:06}")
+
+
+def last_edition(spark: SparkSession, folder: str, mark: str) -> str | None:
+    """The last numbered subfolder that holds the file ``mark``, which is written last."""
+    editions = [join(folder, name) for name in list_names(spark, folder) if name.isdecimal()]
+    return next((path for path in reversed(editions) if exists(spark, join(path, mark))), None)
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
@@ -60,11 +83,8 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a new file that appears whole or not at all."""
     system, location = _locate(spark, path)
     draft = location.suffix(f".{uuid4().hex}")
-    stream = system.create(draft, False)
-    try:
+    with closing(system.create(draft, False)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
     # A local file system would rename over an existing file.
     with _PUBLISHING:
         published = not system.exists(location) and system.rename(draft, location)
@@ -73,16 +93,20 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(f"could not publish {path}; is another job writing it?")
 
 
+def overwrite_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a JSON file in place. A stop may tear it, so the caller must be able to redo it."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.write(json.dumps(content).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a JSON file, or None if there is no such file."""
     system, location = _locate(spark, path)
     if not system.exists(location):
         return None
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()
 
 
 class OwnedFolder:
@@ -94,8 +118,13 @@ class OwnedFolder:
         self._system, self._location = _locate(spark, self.path)
         self._system.mkdirs(self._location)
 
-    def remove(self) -> None:
-        """Remove the folder and everything this run put in it."""
+    def remove(self, first: str | None = None) -> None:
+        """Remove the folder and everything this run put in it, beginning with the file ``first``.
+
+        That is the one that vouches for the others, which a stop may leave half removed.
+        """
+        if first:
+            self._system.delete(self._location.suffix(f"/{first}"), False)
         self._system.delete(self._location, True)
 
     def remove_at_exit(self) -> None:

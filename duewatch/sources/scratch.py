@@ -3,19 +3,27 @@
 from __future__ import annotations
 
 import tempfile
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duewatch.sources.buckets import Buckets
 from duewatch.sources.files import OwnedFolder, join
-from duewatch.sources.tables import SHORT_LIVED
+from duewatch.sources.tables import SHORT_LIVED, save_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Per session: how many scratch spaces are open, and that setting as it was before the first.
+_open_spaces: Counter[SparkSession] = Counter()
+_usual_cleanup: dict[SparkSession, str] = {}
+_COUNTING = Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, which every executor can reach.
@@ -55,22 +63,44 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 @contextmanager
-def scratch_space(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_space(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     """Give a function like ``scratch_table`` whose tables last only until the block ends.
 
-    Meanwhile Spark drops each query's shuffle files as soon as it has finished, so a job of many
-    steps needs the disk of its largest step rather than that of all.
+    Meanwhile the whole session drops each query's shuffle files as soon as it has finished, so a
+    job of many steps needs the disk of its largest step rather than that of all.
     """
     folder = OwnedFolder(spark, shared_folder(spark), "scratch")
-    cleanup = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+
+    def store(rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
+        path = join(folder.path, uuid4().hex)
+        if buckets:
+            return save_table(rows, path, options=SHORT_LIVED, buckets=buckets)
+        return _stored(rows, path)
+
     try:
-        yield lambda rows: _stored(rows, join(folder.path, uuid4().hex))
+        with _dropping_shuffles(spark):
+            yield store
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup)
         folder.remove()
 
 
+@contextmanager
+def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Blocks may overlap in any order; the last one to end restores the setting."""
+    with _COUNTING:
+        _usual_cleanup.setdefault(spark, spark.conf.get(_SHUFFLE_CLEANUP_SETTING))
+        _open_spaces[spark] += 1
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        with _COUNTING:
+            _open_spaces[spark] -= 1
+            if not _open_spaces[spark]:
+                del _open_spaces[spark]
+                spark.conf.set(_SHUFFLE_CLEANUP_SETTING, _usual_cleanup.pop(spark))
+
+
 def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.mode("append").options(**SHORT_LIVED).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

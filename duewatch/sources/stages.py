@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from duewatch.sources import files
-from duewatch.sources.tables import SHORT_LIVED, load_table, save_table
+from duewatch.sources.buckets import Buckets
+from duewatch.sources.tables import RECEIPT, SHORT_LIVED, load_table, save_table
+
+log = logging.getLogger(__name__)
+
+# A folder that holds this file is never read again, and may be deleted at any time.
+DISCARDED = "_discarded"
 
 
 @dataclass(frozen=True)
@@ -33,19 +40,33 @@ class StageStore:
         self._written: list[files.OwnedFolder] = []
         self.folder = files.join(folder, build_key)
 
-    def run(self, name: str, build: Callable[[], DataFrame]) -> Stage:
+    def run(
+        self, name: str, build: Callable[[], DataFrame], buckets: Buckets | None = None
+    ) -> Stage:
         """Reuse the stage if some attempt completed it; otherwise build and save it."""
-        for attempt in files.list_names(self._spark, self.folder):
-            if attempt.rpartition("-")[0] == name:
-                rows = load_table(self._spark, files.join(self.folder, attempt), self._build_key)
-                if rows is not None:
-                    return Stage(name, rows, reused=True)
+        for attempt in self._attempts(f"{name}-"):
+            rows = load_table(self._spark, attempt, self._build_key)
+            if rows is not None:
+                return Stage(name, rows, reused=True)
         target = files.OwnedFolder(self._spark, self.folder, name)
         self._written.append(target)
-        rows = save_table(build(), target.path, self._build_key, options=SHORT_LIVED)
+        key = self._build_key
+        rows = save_table(build(), target.path, key, options=SHORT_LIVED, buckets=buckets)
         return Stage(name, rows, reused=False)
 
     def discard(self) -> None:
-        """Remove the stages that this run saved. Those of other runs are left alone."""
+        """End the build, so that the next one starts from nothing.
+
+        The stages that this run saved are removed. A run deletes nothing that another wrote, so
+        those of stopped runs are marked as discarded instead.
+        """
         while self._written:
-            self._written.pop().remove()
+            self._written.pop().remove(first=RECEIPT)
+        for attempt in self._attempts():
+            files.write_bytes(self._spark, files.join(attempt, DISCARDED), b"")
+            log.info("%s is no longer needed", attempt)
+
+    def _attempts(self, prefix: str = "") -> list[str]:
+        names = files.list_names(self._spark, self.folder)
+        paths = [files.join(self.folder, name) for name in names if name.startswith(prefix)]
+        return [x for x in paths if not files.exists(self._spark, files.join(x, DISCARDED))]

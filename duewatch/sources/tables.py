@@ -7,6 +7,7 @@ a key for what the table was built from, so a half-written or outdated table is
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import asdict
 from typing import Any
 
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from duewatch.sources import files
+from duewatch.sources.buckets import Buckets
 
 RECEIPT = "_receipt.json"
 
@@ -36,14 +38,21 @@ def save_table(
     key: str | None = None,
     partition_by: Sequence[str] = (),
     options: Mapping[str, str] | None = None,
+    buckets: Buckets | None = None,
 ) -> DataFrame:
     """Overwrite the whole table at ``path`` and return it as stored."""
+    if buckets and partition_by:
+        raise ValueError("a saved table has either partitions or buckets")
     spark = rows.sparkSession
-    writer = rows.write.options(partitionOverwriteMode="static", **(options or {}))
-    writer.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    receipt = {"key": key, "schema": rows.schema.jsonValue()}
+    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **options or {})
+    if buckets:
+        buckets.write(spark, writer, path)
+    else:
+        writer.partitionBy(*partition_by).parquet(path)
+    layout = asdict(buckets) if buckets else None
+    receipt = {"key": key, "schema": rows.schema.jsonValue(), "buckets": layout}
     files.write_json(spark, files.join(path, RECEIPT), receipt)
-    return _read(spark, path, rows.schema)
+    return read_table(spark, path, rows.schema, buckets)
 
 
 def load_table(spark: SparkSession, path: str, key: str | None = None) -> DataFrame | None:
@@ -51,7 +60,8 @@ def load_table(spark: SparkSession, path: str, key: str | None = None) -> DataFr
     receipt = files.read_json(spark, files.join(path, RECEIPT))
     if receipt is None or key not in (None, receipt["key"]):
         return None
-    return _read(spark, path, StructType.fromJson(receipt["schema"]))
+    buckets = Buckets(**receipt["buckets"]) if receipt.get("buckets") else None
+    return read_table(spark, path, StructType.fromJson(receipt["schema"]), buckets)
 
 
 def saved_key(spark: SparkSession, path: str) -> str | None:
@@ -71,10 +81,15 @@ def replace_partitions(rows: DataFrame, path: str, column: str, values: Sequence
     for value in set(values) - set(rows.agg(F.collect_set(column)).first()[0]):
         no_rows = small_table(spark, [], rows.drop(column).schema)
         no_rows.write.mode("overwrite").parquet(files.join(path, f"{column}={value}"))
-    return _read(spark, path, rows.schema).where(F.col(column).isin(*values))
+    return read_table(spark, path, rows.schema).where(F.col(column).isin(*values))
 
 
-def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_table(
+    spark: SparkSession, path: str, schema: StructType, buckets: Buckets | None = None
+) -> DataFrame:
+    """Parquet files whose schema and layout are known, with the columns in that order."""
+    if buckets:
+        return buckets.read(spark, path, schema)
     rows = spark.read.schema(schema).parquet(path)
     # Spark lists partition columns last.
     return rows if rows.columns == schema.names else rows.select(*schema.names)
