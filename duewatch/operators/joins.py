@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,24 +20,65 @@ _SKETCH_KEYS = 4000
 # A key with fewer rows than this troubles no task, whatever its share.
 _MIN_ROWS_PER_SALT = 500
 
+# A block of a Bloom filter has eight 64-bit words. With this many keys to a block, about one
+# stranger in a hundred passes. The most blocks take 64 MB, and suit 50 million keys.
+_BLOCK_WORDS = 8
+_KEYS_PER_BLOCK = 48
+_MAX_BLOCKS = 2**20
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a smaller ``table``; ``how`` is inner, left, left_semi or left_anti.
 
     The table is computed once and measured. Within ``spark.sql.autoBroadcastJoinThreshold`` it is
     broadcast and ``rows`` stay where they are; otherwise both sides are shuffled, with frequent
-    keys salted.
+    keys salted. A semi join then first drops the rows that a Bloom filter rules out.
     """
     table = checkpoint(table)
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if _size_in_bytes(table) <= limit:
+    return sized_join(rows, table, on, how, is_small(table))
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table, as it is in memory, may be broadcast."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _size_in_bytes(table) <= limit
+
+
+def sized_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, small: bool
+) -> DataFrame:
+    """``lookup`` in a stored table that ``is_small`` has already measured."""
+    if small:
         return rows.join(F.broadcast(table), list(on), how)
+    if how == "left_semi":
+        rows = likely_matches(rows, table, on)
     return salted_join(rows, table, on, how)
 
 
+def likely_matches(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose key is in the stored ``table`` and a few others, without a shuffle.
+
+    Each key sets one bit in every word of its block of a Bloom filter (Putze, Sanders and Singler,
+    2007). The blocks are few enough to broadcast; more keys than they suit only let more rows pass.
+    """
+    n_blocks = min(table.count() // _KEYS_PER_BLOCK + 1, _MAX_BLOCKS)
+    key_hash = _key_hash(rows, on)
+    block, draw = F.pmod(key_hash, F.lit(n_blocks)), F.xxhash64(key_hash)
+    one = F.lit(1).cast("long")
+    bits = {
+        f"_word_{n}": F.call_function("shiftleft", one, _six_bits(draw, n))
+        for n in range(_BLOCK_WORDS)
+    }
+    words = [F.bit_or(bit).alias(word) for word, bit in bits.items()]
+    blocks = table.groupBy(block.alias("_block")).agg(*words)
+    are_set = [F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items()]
+    passes = reduce(and_, are_set, block == F.col("_block"))
+    return rows.join(F.broadcast(blocks), passes, "left_semi")
+
+
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """A shuffle join that spreads the frequent keys of ``rows`` and copies only their partners."""
-    key_hash = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on])
+    key_hash = _key_hash(rows, on)
     hot = salts_by_key(rows, key_hash)
     if not hot:
         return rows.join(table, list(on), how)
@@ -57,6 +100,15 @@ def salts_by_key(rows: DataFrame, key: Column) -> dict[int, int]:
     return {item: math.ceil(n / per_salt) for item, n in frequent if n > per_salt}
 
 
+def _key_hash(rows: DataFrame, on: Sequence[str]) -> Column:
+    """A hash of the key that is the same on both sides, whatever their types."""
+    return F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on])
+
+
+def _six_bits(number: Column, place: int) -> Column:
+    return F.shiftright(number, 6 * place).bitwiseAND(63).cast("int")
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     """The memory that a table of numbers, dates, text, bytes and arrays of numbers takes."""
     size = F.lit(8 * (len(table.columns) + 1))

@@ -3,20 +3,25 @@
 import random
 import re
 from collections import Counter
-from itertools import accumulate, pairwise
+from itertools import accumulate, islice, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
+from duewatch.operators import features, joins
 from duewatch.operators.components import connected_components
-from duewatch.operators.joins import lookup, salts_by_key
+from duewatch.operators.joins import likely_matches, lookup, salts_by_key
 from duewatch.operators.monitoring import match_scores_to_payments
 from duewatch.operators.ordering import running_totals, with_position
-from duewatch.plans.features import unsaved_training_table
+from duewatch.plans import extraction, extraction_sql, features_sql
+from duewatch.plans.accounts import saved_profiles
+from duewatch.plans.features import feature_stage_store, unsaved_training_table
+from duewatch.plans.invoices import saved_ledger
 from duewatch.plans.reports import collection_worklist
 from duewatch.plans.workspace import Workspace
+from duewatch.sources import stages
 from tests.builders import frame
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 
 
 @pytest.fixture
@@ -65,6 +70,34 @@ def test_only_a_table_within_the_limit_is_broadcast(
     assert ("Broadcast" in plan_of(lookup(skewed, table, ["key"]), capsys)) == broadcast
 
 
+@pytest.mark.parametrize(("max_blocks", "most_strangers"), [(2**20, 0.02), (200, 0.25)])
+def test_a_bloom_filter_keeps_every_match_and_few_others(
+    spark, monkeypatch, capsys, max_blocks, most_strangers
+):
+    monkeypatch.setattr(joins, "_MAX_BLOCKS", max_blocks)
+    wanted = spark.range(0, 200_000, 10).selectExpr("int(id) AS id")
+    passed = likely_matches(spark.range(200_000), wanted, ["id"])
+    matches, strangers = passed.selectExpr("count_if(id % 10 = 0)", "count_if(id % 10 > 0)").first()
+    assert matches == 20_000 and strangers < most_strangers * 180_000
+    assert plan_of(passed, capsys).count("Exchange hashpartitioning") == 1, "only the filter's own"
+
+
+def test_other_customers_invoices_stay_out_of_the_shuffle(
+    spark, medium_data, as_if_large, monkeypatch
+):
+    shuffled, salted_join = [], joins.salted_join
+
+    def counting(rows, *others):
+        shuffled.append(rows.count())
+        return salted_join(rows, *others)
+
+    monkeypatch.setattr(joins, "salted_join", counting)
+    extract = extraction.recent_billing_extract(spark, medium_data)
+    assert_matches_sql(extract, extraction_sql.RECENT_EXTRACT, medium_data)
+    n_others = Workspace(spark, medium_data).input("invoices").count() - extract.count()
+    assert 0 <= shuffled[0] - extract.count() < 0.05 * n_others
+
+
 def test_one_companys_payments_of_a_day_are_matched_by_many_tasks(spark, skewed, as_if_large):
     key = ["string(key) AS company_id", "DATE '2023-08-01' AS due_date"]
     moment = "TIMESTAMP_NTZ '2023-08-01'"
@@ -117,3 +150,26 @@ def test_the_training_table_is_one_native_plan(spark, small_data, capsys):
     assert plan.count("FileScan") == 2
     assert plan.count("Exchange hashpartitioning") == 3
     assert "observacao" not in plan
+
+
+def test_feature_stages_are_never_shuffled_even_after_a_restart(
+    spark, small_data, tmp_path, as_if_large, monkeypatch, capsys
+):
+    exchanges, save_table = [], stages.save_table
+
+    def counting(rows, *arguments, **options):
+        exchanges.append(plan_of(rows, capsys).count("Exchange"))
+        return save_table(rows, *arguments, **options)
+
+    def run(session):
+        workspace = Workspace(session, small_data, str(tmp_path / "a b's"))
+        return features.build_in_stages(saved_ledger(workspace), feature_stage_store(workspace))
+
+    monkeypatch.setattr(stages, "save_table", counting)
+    stopped, resumed = list(islice(run(spark.newSession()), 2)), list(run(spark))
+    assert [stage.reused for stage in stopped + resumed] == [False, False, True, True, False, False]
+    assert exchanges == [1, 0, 0, 0]
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+    table = features.training_table(resumed[-1].rows, saved_profiles(Workspace(spark, small_data)))
+    assert plan_of(table, capsys).count("Exchange") == 1, "only that of the profiles"
+    assert_matches_sql(features.pack_history(table), features_sql.PACKED_TRAINING_TABLE, small_data)
