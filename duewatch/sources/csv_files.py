@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,8 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duewatch.functions.times import local_time
+from duewatch.sources import files
+from duewatch.sources.csv_records import split_records
 from duewatch.sources.scratch import scratch_table
 
+log = logging.getLogger(__name__)
+
 ONE_LINE_SETTING = "duewatch.csv.oneLineRecords"
 
 _DIALECT = {
@@ -24,19 +29,29 @@ _DIALECT = {
 _STRICT_READING = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 _NOT_A_CHARACTER = "\uffff"
 
-# A file with line breaks inside fields is read by a single task, so files are kept moderate.
+# Most tools read a file with line breaks inside fields in one piece, so files are kept moderate.
 _ROWS_PER_FILE = 1_000_000
 
 
 def read_csv(spark: SparkSession, folder: str, one_line_records: bool | None = None) -> DataFrame:
     """Files that share one header, as columns of text. A line that does not fit fails the job.
 
-    If no field holds a line break, say so with ``one_line_records`` or with the session setting
-    ``duewatch.csv.oneLineRecords``. A large file is then read by many tasks.
+    A file larger than ``spark.sql.files.maxPartitionBytes`` is read by many tasks, which takes a
+    pass to find where its records begin. If no field holds a line break, spare that pass with
+    ``one_line_records`` or with the session setting ``duewatch.csv.oneLineRecords``.
     """
     if one_line_records is None:
         one_line_records = spark.conf.get(ONE_LINE_SETTING, "false").lower() == "true"
-    return spark.read.options(**_STRICT_READING).csv(folder, multiLine=not one_line_records)
+    plain = spark.read.options(**_STRICT_READING).csv(folder, multiLine=not one_line_records)
+    if one_line_records or not _has_large_file(spark, folder):
+        return plain
+    records = split_records(spark, folder)
+    if records is None:
+        log.warning("%s has stray quotes or differing headers; each file is read whole", folder)
+        return plain
+    options = {name: str(value) for name, value in _STRICT_READING.items()}
+    fields = F.from_csv("record", plain.schema.toDDL(), options)
+    return records.select(F.inline(F.array(fields)))
 
 
 def export_csv(rows: DataFrame, folder: str, empty_text: str = '""') -> DataFrame:
@@ -92,3 +107,8 @@ def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
         "line",
         "file_path",
     )
+
+
+def _has_large_file(spark: SparkSession, folder: str) -> bool:
+    limit = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return (files.listing(spark, folder).agg(F.max("file_size")).first()[0] or 0) > limit
