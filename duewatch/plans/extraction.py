@@ -109,10 +109,10 @@ def _recent_rows(workspace: Workspace, as_of: date, view: DatabaseView | None) -
         header = view.header(workspace.spark)
         theirs = dict(zip(normalize_headers(header, INVOICES).columns, header.columns))
         require_columns(header.toDF(*theirs), ["cnpj_frota", "fim_periodo"], view.name)
-        since = first_recent_day(as_of)
-        chosen = view.of_ids_seen_since(theirs["cnpj_frota"], theirs["fim_periodo"], since)
-        # The rule below reads its rows twice, and also drops the IDs that are not usable.
-        rows = scratch_table(chosen.read(workspace.spark))
+        columns = theirs["cnpj_frota"], theirs["fim_periodo"]
+        sent = view.read_ids_seen_since(workspace.spark, *columns, first_recent_day(as_of))
+        # The rule below reads its rows twice, and drops whatever else was sent.
+        rows = scratch_table(sent)
     rows = normalize_headers(rows, INVOICES)
     if "data_consulta" not in rows.columns:
         rows = rows.withColumn("data_consulta", local_time(as_of))

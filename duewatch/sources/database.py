@@ -1,12 +1,35 @@
-"""Views of a relational database, read in parallel over JDBC."""
+"""Views of a relational database, read in parallel over JDBC by a list of predicates."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
-from datetime import date
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
+from datetime import date, datetime
+from itertools import accumulate, pairwise
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+# At most so many IDs are fetched by name. Some databases refuse longer lists than the second.
+MAX_LISTED_IDS = 100_000
+_IDS_PER_LIST = 1000
+
+# A reader's share of the rows is put together from at least this many pieces.
+_PIECES_PER_READER = 4
+
+# A range of values that holds more than a piece is cut into this many, at most so many times over.
+_CUTS = 16
+_MAX_REFINEMENTS = 8
+
+
+class _Cell(NamedTuple):
+    """The lowest and highest value of the split column in some range, and the rows there."""
+
+    low: Any
+    high: Any
+    n_rows: int
 
 
 @dataclass(frozen=True)
@@ -15,7 +38,8 @@ class DatabaseView:
 
     ``connection`` holds Spark's JDBC options (``url``, ``user``, ``password`` and so on) and comes
     from the caller. ``split_column`` is a whole-number, date or timestamp column, written as the
-    database expects it; its range is shared out among ``connections`` readers.
+    database expects it and best indexed. By it the rows are shared out evenly among
+    ``connections`` readers, however its values are spread.
     """
 
     name: str
@@ -25,35 +49,139 @@ class DatabaseView:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every row of the view. Filters and projections are pushed to the database."""
-        bounds = f"SELECT MIN({self.split_column}) AS lo, MAX({self.split_column}) AS hi"
-        low, high = self._load(spark, dbtable=f"({bounds} FROM {self.name}) bounds").first()
-        if low is None:
-            return self._load(spark, dbtable=self.name)
-        return self._load(
-            spark,
-            dbtable=self.name,
-            partitionColumn=self.split_column,
-            lowerBound=str(low),
-            upperBound=str(high),
-            numPartitions=str(self.connections),
-        )
+        return self._load(spark, self.name, self._even_ranges(spark, self.connections))
 
     def header(self, spark: SparkSession) -> DataFrame:
         """The view's columns, without fetching a row."""
-        return self._load(spark, dbtable=self.name).limit(0)
+        return self._load(spark, self.name).limit(0)
 
-    def of_ids_seen_since(self, id_column: str, time_column: str, day: date) -> DatabaseView:
-        """The rows whose ID, leading zeros aside, has some row from ``day`` on.
+    def read_ids_seen_since(
+        self, spark: SparkSession, id_column: str, time_column: str, day: date
+    ) -> DataFrame:
+        """All rows of each ID of digits that, leading zeros aside, has some row from ``day`` on.
 
-        The database makes the selection, so no other row is sent.
+        The database works those IDs out once, and is then asked for them by name, which an index
+        on ``id_column`` answers. If they are too many to list, the whole view is sent instead, so
+        the caller must still make its own selection.
         """
-        quoted_id, time = ('"' + name.replace('"', '""') + '"' for name in (id_column, time_column))
+        ids, time = _quoted(id_column), _quoted(time_column)
+        counts = self._ids_seen_since(spark, ids, time, day)
+        if len(counts) > MAX_LISTED_IDS:
+            return self.read(spark)
+        most = math.ceil(sum(n for _, n in counts) / self.connections / _PIECES_PER_READER)
+        pieces = [
+            (n_rows, f"{ids} IN ({', '.join(map(_literal, listed))})")
+            for listed, n_rows in _lists([(own, n) for own, n in counts if n <= most], most)
+        ]
+        for own, n in counts:
+            if n > most:
+                ranges = self._even_ranges(spark, math.ceil(n / most), f"{ids} = {_literal(own)}")
+                pieces += [(n / len(ranges), predicate) for predicate in ranges]
+        return self._load(spark, self.name, _dealt(pieces, self.connections) or ["1 = 0"])
+
+    def _ids_seen_since(self, spark: SparkSession, ids: str, time: str, day: date) -> list[Row]:
+        """Each spelling of those IDs with its row count; at most one more than can be listed."""
         # The full stop keeps an ID of zeros from becoming empty text, which some databases take
-        # for null. The braces are JDBC's portable way to write a timestamp.
-        bare = f"TRIM(LEADING '0' FROM {quoted_id}) || '.'"
-        recent = f"SELECT {bare} FROM {self.name} WHERE {time} >= {{ts '{day} 00:00:00'}}"
-        return replace(self, name=f"(SELECT * FROM {self.name} WHERE {bare} IN ({recent})) chosen")
-
-    def _load(self, spark: SparkSession, **options: str) -> DataFrame:
-        defaults = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
-        return spark.read.load(format="jdbc", **{**defaults, **self.connection, **options})
+        # for null.
+        bare, start = f"TRIM(LEADING '0' FROM {ids}) || '.'", datetime(day.year, day.month, day.day)
+        recent = f"SELECT {bare} FROM {self.name} WHERE {time} >= {_literal(start)}"
+        counted = f"SELECT {ids}, COUNT(*) AS n FROM {self.name} WHERE {bare} IN ({recent})"
+        counts = self._load(spark, f"({counted} GROUP BY {ids}) recent_ids").toDF("id", "n")
+        # Some databases ignore trailing spaces. Only digits ever go back into a statement.
+        usable = counts.withColumn("id", F.rtrim("id")).where(F.col("id").rlike(r"\A[0-9]+\z"))
+        summed = usable.groupBy("id").agg(F.sum("n").cast("long"))
+        return summed.orderBy("id").limit(MAX_LISTED_IDS + 1).collect()
+
+    def _even_ranges(self, spark: SparkSession, parts: int, within: str = "1 = 1") -> list[str]:
+        """Predicates that each take about the same number of the rows ``within``, and all once.
+
+        Rows of one value stay together, as do those without one.
+        """
+        cells, column = self._histogram(spark, parts, within), self.split_column
+        totals = [0, *accumulate(cell.n_rows for cell in cells)]
+        # A cell goes to the part in which its middle row falls.
+        owners = [(start + end) * parts // (2 * totals[-1]) for start, end in pairwise(totals)]
+        highest = {owner: cell.high for owner, cell in zip(owners, cells)}
+        bounds = list(map(_literal, highest.values()))[:-1]
+        if not bounds:
+            return [within]
+        ranges = [
+            f"({column} <= {bounds[0]} OR {column} IS NULL)",
+            *[f"{column} > {low} AND {column} <= {high}" for low, high in pairwise(bounds)],
+            f"{column} > {bounds[-1]}",
+        ]
+        return [f"{within} AND {own}" for own in ranges]
+
+    def _histogram(self, spark: SparkSession, parts: int, within: str) -> list[_Cell]:
+        """Cells in ascending order, refined until each is a piece of a part or a single value."""
+        column = self.split_column
+        cells = self._cells(spark, f"{within} AND {column} IS NOT NULL", [])
+        most = sum(cell.n_rows for cell in cells) / parts / _PIECES_PER_READER
+        for _ in range(_MAX_REFINEMENTS):
+            full = [cell for cell in cells if cell.n_rows > most and cell.low < cell.high]
+            if not full:
+                break
+            cuts = {low + (high - low) * n // _CUTS for low, high, _ in full for n in range(_CUTS)}
+            cuts.update(cell.high for cell in full)
+            inside = [f"{column} BETWEEN {_literal(a)} AND {_literal(b)}" for a, b, _ in full]
+            finer = self._cells(spark, f"{within} AND ({' OR '.join(inside)})", sorted(cuts))
+            cells = sorted({*cells} - {*full} | {*finer})
+        return cells
+
+    def _cells(self, spark: SparkSession, within: str, cuts: Sequence) -> list[_Cell]:
+        """Let the database count the rows up to each cut, in SQL that every one of them knows."""
+        cell = _cell_number(self.split_column, cuts, 0, len(cuts))
+        values = f"SELECT {self.split_column} AS v, {cell} AS cell FROM {self.name} WHERE {within}"
+        counts = f"SELECT MIN(v) AS lo, MAX(v) AS hi, COUNT(*) AS n FROM ({values}) numbered"
+        found = self._load(spark, f"({counts} GROUP BY cell) cells").collect()
+        return [_Cell(low, high, int(n)) for low, high, n in found if n]
+
+    def _load(
+        self, spark: SparkSession, table: str, predicates: list[str] | None = None
+    ) -> DataFrame:
+        options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.connection}
+        properties = {name: str(value) for name, value in options.items() if name != "url"}
+        return spark.read.jdbc(options["url"], table, predicates=predicates, properties=properties)
+
+
+def _lists(counts: Sequence[tuple[str, int]], max_rows: int) -> Iterator[tuple[list[str], int]]:
+    """Lists of successive IDs, and their rows: ``max_rows`` or just over, unless a list is full."""
+    listed, n_rows = [], 0
+    for own, n in counts:
+        listed.append(own)
+        n_rows += n
+        if n_rows >= max_rows or len(listed) == _IDS_PER_LIST:
+            yield listed, n_rows
+            listed, n_rows = [], 0
+    if listed:
+        yield listed, n_rows
+
+
+def _dealt(pieces: Sequence[tuple[float, str]], readers: int) -> list[str]:
+    """One predicate per reader. The pieces go, largest first, to whoever has the fewest rows."""
+    loads, shares = [0.0] * readers, [[] for _ in range(readers)]
+    for n_rows, predicate in sorted(pieces, reverse=True):
+        lightest = loads.index(min(loads))
+        loads[lightest] += n_rows
+        shares[lightest].append(f"({predicate})")
+    return [" OR ".join(share) for share in shares if share]
+
+
+def _cell_number(column: str, cuts: Sequence, first: int, last: int) -> str:
+    """A binary search for the first cut that a value does not exceed."""
+    if first == last:
+        return str(first)
+    middle = (first + last) // 2
+    below, above = (_cell_number(column, cuts, *x) for x in [(first, middle), (middle + 1, last)])
+    return f"CASE WHEN {column} <= {_literal(cuts[middle])} THEN {below} ELSE {above} END"
+
+
+def _literal(value: Any) -> str:
+    # The braces are JDBC's portable way to write a date or timestamp.
+    if isinstance(value, date):
+        return f"{{{'ts' if isinstance(value, datetime) else 'd'} '{value}'}}"
+    return "'" + value.replace("'", "''") + "'" if isinstance(value, str) else str(value)
+
+
+def _quoted(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'
