@@ -2,7 +2,7 @@
 
 Versions of an invoice can arrive many weeks late and none may be dropped, so no watermark could
 ever bound state held on the executors. What a job must remember lives in tables in its output
-folder instead, and every batch can be applied twice without harm.
+folder instead, which no other job writes, and every batch can be applied twice without harm.
 
 A job handles all that has arrived, stops, and returns its table. Started again with the same
 ``out_dir``, it continues from its checkpoint. With ``Pace(interval=...)`` it keeps running.

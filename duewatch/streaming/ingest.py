@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duewatch.operators import exports
 from duewatch.operators.ledger import label_invoices
-from duewatch.plans.refresh import stored_versions, upsert
+from duewatch.plans.refresh import stored_versions
 from duewatch.plans.workspace import Workspace
 from duewatch.schemas import INVOICES
 from duewatch.sources.batch_log import BatchLog
@@ -49,9 +49,9 @@ def stream_invoice_upserts(
 ) -> DataFrame:
     """Keep the stored billing table current from the stream of daily extractions."""
     workspace = Workspace(spark, data_dir, out_dir)
-    invoices = stored_versions(workspace, "invoices")
+    invoices = stored_versions(workspace, "invoices", "streams")
     updates = read_feed(workspace, "invoice_updates", pace)
-    for_each_batch(workspace, "invoices", updates, lambda rows, _: upsert(invoices, rows), pace)
+    for_each_batch(workspace, "invoices", updates, lambda rows, _: invoices.upsert(rows), pace)
     return invoices.read().select(*INVOICES.names)
 
 

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.functions.numbers import is_probability
 from duewatch.functions.times import local_time
 from duewatch.operators import ledger, recency
+from duewatch.operators.joins import lookup
 from duewatch.operators.monitoring import match_scores_to_payments, payments_near, scores_near
-from duewatch.operators.versions import as_starting_versions
-from duewatch.plans.refresh import stored_table, upsert
+from duewatch.operators.upkeep import VersionTable, distinct_values
 from duewatch.plans.workspace import Workspace
 from duewatch.schemas import INVOICES, LEDGER_KEY
 from duewatch.sources.batch_log import BatchLog
-from duewatch.sources.scratch import checkpoint
+from duewatch.sources.stored_table import PART, StoredTable
 from duewatch.sources.tables import small_table
 from duewatch.streaming.feeds import CATCH_UP, Pace, for_each_batch, read_feed
 from duewatch.streaming.ingest import labelled_updates
@@ -52,40 +52,37 @@ def stream_overdue_invoices(
     """Keep a list of the invoices that matured unpaid, withdrawing those paid or given more time.
 
     The clock is the latest extraction time seen, so an invoice can fall overdue without any news.
+    Open invoices are stored by week of maturity. The list is the weeks up to the clock, so it grows
+    as the clock moves, and a batch rewrites only the weeks of the invoices that it changes.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     calendar = workspace.calendar
-    current = stored_table(workspace, "streamed_invoices", "invoice_id")
-    overdue = stored_table(workspace, "overdue_invoices", "invoice_id")
-
-    def open_invoices() -> DataFrame:
-        unpaid = current.read(narrow=lambda rows: rows.where(F.col("data_pagamento").isNull()))
-        labelled = ledger.label_invoices(unpaid, calendar)
-        return labelled.where(ledger.is_receivable()).select(*_OVERDUE_COLUMNS)
-
-    def advance(rows: DataFrame, _: int) -> None:
-        upsert(current, rows)
-        then = local_time(overdue.notes["clock"])
-        clock = rows.agg(F.greatest(F.max("data_consulta"), then).cast("string")).first()[0]
-        mature = open_invoices().where(ledger.is_mature(local_time(clock)))
-        arrived = rows.select("invoice_id", F.lit(True).alias("arrived")).distinct()
-        listed = checkpoint(
-            mature.join(arrived, "invoice_id", "left")
-            .where(F.col("arrived") | ~ledger.is_mature(then))
-            .drop("arrived")
-        )
-        keys = arrived.select("invoice_id").unionByName(listed.select("invoice_id"))
-        overdue.replace(listed, keys, clock=clock)
-
-    if current.version is None:
-        current.overwrite(as_starting_versions(small_table(spark, [], INVOICES)))
-    if overdue.version is None:
-        overdue.overwrite(open_invoices(), clock=_START_OF_TIME)
-    updates = read_feed(workspace, "invoice_updates", pace)
-    for_each_batch(workspace, "overdue_invoices", updates, advance, pace)
-    today = local_time(overdue.notes["clock"]).cast("date")
-    days_overdue = calendar.days_between(F.col("due_date"), today)
-    return overdue.read().withColumn("days_overdue", days_overdue)
+    current = VersionTable(spark, workspace.path("streams", "overdue", "invoices"), "invoice_id")
+    unpaid = StoredTable(spark, workspace.path("streams", "overdue", "open"))
+
+    def open_among(invoices: DataFrame) -> DataFrame:
+        labelled = ledger.label_invoices(invoices.where(F.col("data_pagamento").isNull()), calendar)
+        week = _week_number(F.col("maturity_date")).alias(PART)
+        return labelled.where(ledger.is_receivable()).select(*_OVERDUE_COLUMNS, week)
+
+    def revise(old: DataFrame, new: DataFrame) -> None:
+        latest = F.greatest(F.max("data_consulta"), local_time(unpaid.notes["clock"]))
+        weeks = distinct_values(open_among(old.unionByName(new)), F.col(PART))
+        near = unpaid.read(F.col(PART).isin(weeks))
+        kept = lookup(near, new.select("invoice_id"), ["invoice_id"], "left_anti")
+        rows = kept.withColumn(PART, _week_number(F.col("maturity_date"))).union(open_among(new))
+        clock = new.agg(latest.cast("string")).first()[0]
+        unpaid.replace(rows.hint("rebalance", PART), weeks, clock=clock)
+
+    if not unpaid.exists:
+        current.start(small_table(spark, [], INVOICES), 0)
+        unpaid.overwrite(open_among(current.read()), clock=_START_OF_TIME)
+    feed = read_feed(workspace, "invoice_updates", pace)
+    for_each_batch(workspace, "overdue", feed, lambda rows, _: current.upsert(rows, revise), pace)
+    now = local_time(unpaid.notes["clock"])
+    today = now.cast("date")
+    overdue = unpaid.read(F.col(PART) <= _week_number(today)).where(ledger.is_mature(now))
+    return overdue.withColumn("days_overdue", calendar.days_between(F.col("due_date"), today))
 
 
 def stream_score_outcomes(
@@ -119,3 +116,7 @@ def stream_score_outcomes(
     both = score_feed.unionByName(payment_feed, allowMissingColumns=True)
     for_each_batch(workspace, "score_outcomes", both, match, pace)
     return matches.read()
+
+
+def _week_number(day: Column) -> Column:
+    return F.floor(F.unix_date(day) / 7).cast("int")

@@ -10,10 +10,11 @@ from duewatch.modelling.boosting import RiskModel
 from duewatch.modelling.settings import LEAFCAPPED, UNTUNED
 from duewatch.operators import features
 from duewatch.operators.ledger import open_ledger
+from duewatch.operators.upkeep import CompanyTable
 from duewatch.plans import defaults
 from duewatch.plans.accounts import saved_profiles
 from duewatch.plans.models import fit_on_development_rows, model_path
-from duewatch.plans.refresh import catch_up, stored_table, stored_versions, upsert
+from duewatch.plans.refresh import stored_versions
 from duewatch.plans.workspace import Workspace
 from duewatch.schemas import LEDGER_KEY
 from duewatch.sources import files
@@ -64,25 +65,25 @@ def _follow_invoices(
     recipe: str = "",
 ) -> DataFrame:
     """Keep the table ``name`` equal to ``finish`` of every company's latest features."""
-    invoices = stored_versions(workspace, "invoices")
-    table = stored_table(workspace, name)
+    invoices = stored_versions(workspace, "invoices", f"streams/{name}")
+    table = CompanyTable(workspace.spark, workspace.path("streams", name, "companies"))
     recipe += workspace.calendar.fingerprint
 
     def build(rows: DataFrame) -> DataFrame:
         return finish(features.latest_features(open_ledger(rows, workspace.calendar)))
 
     def apply(updates: DataFrame, _: int) -> None:
-        upsert(invoices, updates)
-        catch_up(table, invoices, build, recipe)
+        invoices.upsert(updates, table.note_versions)
+        table.catch_up(lambda companies: build(invoices.rows_of(companies)))
 
-    catch_up(table, invoices, build, recipe)
+    table.start(lambda: build(invoices.read()), invoices, recipe=recipe)
     for_each_batch(workspace, name, read_feed(workspace, "invoice_updates", pace), apply, pace)
     return table.read()
 
 
 def _default_model(workspace: Workspace) -> str:
     path = model_path(workspace, "models", LEAFCAPPED, defaults.FEATURE_SET)
-    if not RiskModel.is_saved(workspace.spark, path):
+    if RiskModel.folder(workspace.spark, path) is None:
         model, _ = fit_on_development_rows(workspace, defaults.FEATURE_SET, UNTUNED[LEAFCAPPED])
         model.save(workspace.spark, path)
     return path

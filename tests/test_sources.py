@@ -1,7 +1,7 @@
 """Reading inputs, CSV and database snapshots, and the tables that must survive a crash."""
 
-import re
-from datetime import datetime
+import os
+from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from duewatch.operators import exports
 from duewatch.plans import extraction, scoring
+from duewatch.plans.workspace import Workspace
 from duewatch.schemas import INVOICES, LEDGER, LONG, MissingColumnError, conform, schema_of
+from duewatch.sources import csv_records, database
 from duewatch.sources.batch_log import BatchLog
 from duewatch.sources.csv_files import export_csv, read_csv, read_export_lines, snapshot_to_csv
 from duewatch.sources.database import DatabaseView
 from duewatch.sources.inputs import normalize_headers, read_input
-from duewatch.sources.keyed_table import KeyedTable
 from duewatch.sources.scratch import scratch_space, shared_folder
-from duewatch.sources.stages import StageStore
+from duewatch.sources.stages import DISCARDED, StageStore
 from duewatch.sources.tables import load_table, replace_partitions, save_table, small_table
 from tests.builders import copy_inputs, day, frame, invoice, write_inputs
 from tests.compare import assert_same_rows
@@ -124,6 +125,48 @@ def test_a_database_view_is_read_over_several_connections(spark, connection):
     assert_same_rows(found, rows)
 
 
+def task_sizes(rows):
+    return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.mark.parametrize("column", ["ID", "DUE", "SEEN"])
+def test_uneven_values_give_even_tasks(spark, connection, column):
+    start, steps = datetime(2023, 1, 1), [*range(900), *range(30_000, 30_099), 2_000_000]
+    values = [(n**3, start.date() + timedelta(n), start + timedelta(0, n, n)) for n in steps]
+    rows = frame(spark, [*values, (None,) * 3], "ID long, DUE date, SEEN timestamp_ntz")
+    rows.coalesce(1).write.jdbc(connection["url"], f"BY_{column}")
+    found = DatabaseView(f"BY_{column}", column, connection, connections=5).read(spark)
+    assert task_sizes(found) == pytest.approx([200] * 5, abs=50)
+    assert_same_rows(found, rows)
+
+
+def test_recent_ids_are_worked_out_once_and_a_big_one_is_shared(spark, connection, monkeypatch):
+    # ID 7 has a third of the rows. The IDs up to 99 were billed in July.
+    ids = [7 if n % 3 == 0 else n % 400 for n in range(1200)]
+    values = [(n, str(own), datetime(2023, 7 if own < 100 else 1, 1)) for n, own in enumerate(ids)]
+    rows = frame(spark, values, "N long, ID string, SEEN timestamp_ntz")
+    writer = rows.coalesce(1).write.option("createTableColumnTypes", "ID VARCHAR(20)")
+    writer.jdbc(connection["url"], "SKEWED")
+    statements, load = [], DatabaseView._load
+
+    def recording(view, session, table, predicates=None):
+        statements.extend(f"{table} {predicate}" for predicate in predicates or [""])
+        return load(view, session, table, predicates)
+
+    def seen_since(first_day):
+        view = DatabaseView("SKEWED", "N", connection, connections=6)
+        return view.read_ids_seen_since(spark, "ID", "SEEN", day(first_day))
+
+    monkeypatch.setattr(DatabaseView, "_load", recording)
+    found = seen_since("2023-07-01")
+    assert sum("2023-07-01" in statement for statement in statements) == 1
+    assert task_sizes(found) == pytest.approx([100] * 6, abs=30)
+    assert_same_rows(found, rows.where("int(ID) < 100"))
+    assert seen_since("2024-01-01").isEmpty()
+    monkeypatch.setattr(database, "MAX_LISTED_IDS", 50)
+    assert_same_rows(seen_since("2023-07-01"), rows)
+
+
 def test_a_view_sends_only_the_history_of_recent_ids(spark, tmp_path, connection):
     recent = [(tax_id, "2023-07-25") for tax_id in ("0012", "0", "12x", "", None)]
     old = [(tax_id, "2023-07-24 23:59:59") for tax_id in ("12", "12", "000", "120", "7")]
@@ -136,7 +179,7 @@ def test_a_view_sends_only_the_history_of_recent_ids(spark, tmp_path, connection
     writer.jdbc(connection["url"], "BILLS")
     view = DatabaseView("BILLS", '"invoice_id"', connection, connections=2)
 
-    sent = view.of_ids_seen_since("CNPJ", "Fim período", day("2023-07-25")).read(spark)
+    sent = view.read_ids_seen_since(spark, "CNPJ", "Fim período", day("2023-07-25"))
     assert {row.CNPJ for row in sent.collect()}.isdisjoint({"120", "7"})
     from_view = extraction.extract_recent_snapshot(spark, "nowhere", view=view)
     assert sorted(row.invoice_id for row in from_view.collect()) == [0, 1, 5, 6, 7]
@@ -163,6 +206,57 @@ def test_a_file_of_one_line_records_is_read_by_several_tasks(spark, tmp_path):
         assert rows.groupBy("n", "note").count().collect() == [("1", 'a, "b"', 400_000)]
 
 
+@pytest.fixture
+def small_splits(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def read_in_one_piece(spark, folder):
+    options = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n"}
+    return spark.read.options(**options).csv(str(folder))
+
+
+def test_a_file_with_line_breaks_in_fields_is_read_by_many_tasks(spark, tmp_path, small_splits):
+    # Made-up notes. The last looks like many records and is longer than two splits.
+    notes = ["plain", "", '""', '"a\nb"', '"\n\n"', '"a\r\nb\r"', '"""\n""x"",\n"""', " é ", "\\"]
+    notes = notes * 200 + ['"' + "7,n,note\n" * 2_500 + '"']
+    records = [f"{n},{note},{notes[n * 7 % 1800]}" for n, note in enumerate(notes + notes[:50])]
+    header = 'n,"Observação\nlonga",Valor R$'
+    (tmp_path / "big.csv").write_text("\n".join([header, *records, "", "9,last,line"]), newline="")
+    (tmp_path / "small.csv").write_text(f'{header}\n1,"x\ny",z\n', newline="")
+    lines = csv_records._counted_lines(spark, str(tmp_path))
+    assert lines.select("split").distinct().count() > 5
+    found = read_csv(spark, str(tmp_path))
+    assert len(task_sizes(found)) > 4 and found.count() == len(records) + 2
+    assert_same_rows(found, read_in_one_piece(spark, tmp_path))
+
+
+def test_stray_quotes_in_a_large_file_lose_no_row(spark, tmp_path, small_splits):
+    records = [f'{n},{n}" wide' if n in (5, 900) else f"{n},plain" for n in range(2_000)]
+    (tmp_path / "big.csv").write_text("\n".join(["n,note", *records]))
+    assert_same_rows(read_csv(spark, str(tmp_path)), read_in_one_piece(spark, tmp_path))
+    assert read_in_one_piece(spark, tmp_path).count() == len(records)
+
+
+def test_a_short_record_in_a_large_file_fails_the_job(spark, tmp_path, small_splits):
+    (tmp_path / "big.csv").write_text("n,note\n" + '1,"a\nb"\n' * 2_000 + "2\n")
+    rows = read_csv(spark, str(tmp_path))
+    with pytest.raises(Exception, match="MALFORMED"):
+        rows.collect()
+
+
+def test_overlapping_scratch_spaces_restore_the_session(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, spaces = spark.conf.get(setting), [scratch_space(spark), scratch_space(spark)]
+    for space in spaces:
+        space.__enter__()
+    for space, expected in zip(spaces, ["true", before]):
+        space.__exit__(None, None, None)
+        assert spark.conf.get(setting) == expected
+
+
 def test_a_scratch_space_leaves_nothing_behind(spark):
     with scratch_space(spark) as store:
         stored = store(spark.range(3))
@@ -195,52 +289,25 @@ def test_stages_are_reused_only_within_their_build(spark, tmp_path):
     assert not resumed.run("delays", lambda: spark.range(2)).reused
     assert not store("b").run("counts", lambda: spark.range(3)).reused
     resumed.discard()
-    assert [path.name.split("-")[0] for path in (tmp_path / "a").iterdir()] == ["counts"]
-
-
-def test_a_keyed_table_replaces_and_deletes_whole_keys(spark, tmp_path):
-    def rows(*pairs):
-        return frame(spark, list(pairs), "key string, value int")
-
-    table = KeyedTable(spark, str(tmp_path), "key", max_changes=3)
-    table.overwrite(rows(("a", 1), ("a", 1), ("b", 2), ("c", 3)))
-    table.replace(rows(("b", 20), ("d", 4)))
-    table.replace(rows(("b", 21), ("b", 22)), keys=rows(("b", 0), ("c", 0)), seen=7)
-    assert sorted(table.read().collect()) == [("a", 1), ("a", 1), ("b", 21), ("b", 22), ("d", 4)]
-
-    failing = spark.range(1).selectExpr("'a' AS key", "int(raise_error('lost')) AS value")
-    with pytest.raises(Exception, match="lost"):
-        table.replace(failing, keys=rows(("a", 0)))
-    assert (table.version, table.notes) == (2, {"seen": 7})
-
-    table.replace(rows(("c", 30)))
-    assert table.version == 4, "the third change is folded into the base"
-    before, after = (sorted(side.collect()) for side in table.changes(since=1))
-    assert (before, after) == ([("b", 20), ("c", 3)], [("b", 21), ("b", 22), ("c", 30)])
-    assert table.read().count() == 6
-
-
-def test_reading_and_folding_touch_only_the_parts_concerned(spark, tmp_path, capsys):
-    table = KeyedTable(spark, str(tmp_path), "id", max_changes=2)
-    table.overwrite(spark.range(1000).withColumn("value", F.lit(0)), parts=10)
-    for value in (1, 2):
-        table.replace(spark.range(950, 960).withColumn("value", F.lit(value)))
-    parts_written = [len(list(folder.glob("rows/*=*"))) for folder in tmp_path.glob("data/*")]
-    assert table.version == 3 and sorted(parts_written) == [1, 1, 1, 10]
-    assert table.read().selectExpr("count(*)", "sum(value)").first() == (1000, 20)
-    nearby = table.read(near=spark.range(310, 312))
-    nearby.explain("formatted")
-    assert re.search(r"PartitionFilters: .*key_part#\d+ = 3", capsys.readouterr().out)
-    assert sorted(row.id for row in nearby.collect()) == list(range(300, 400))
-
-
-def test_a_second_writer_cannot_damage_a_commit(spark, tmp_path):
-    one, other = (KeyedTable(spark, str(tmp_path), "id") for _ in range(2))
-    one.overwrite(spark.range(1))
-    one.replace(spark.range(1, 2), after=0)
-    with pytest.raises(FileExistsError):
-        other.replace(spark.range(2, 3), after=0)
-    assert sorted(row.id for row in other.read().collect()) == [0, 1]
+    (inherited,) = (tmp_path / "a").iterdir()
+    assert inherited.name.startswith("counts-") and (inherited / DISCARDED).exists()
+    assert not store("a").run("counts", lambda: spark.range(1)).reused
+    assert store("b").run("counts", lambda: pytest.fail("recomputed")).reused
+
+
+def test_a_rewrite_of_equal_size_deep_in_a_folder_is_noticed(spark, tmp_path):
+    def key():
+        return Workspace(spark, str(tmp_path)).key(["invoices"])
+
+    file = tmp_path / "invoices.parquet" / "day=1" / "part-0.parquet"
+    file.parent.mkdir(parents=True)
+    file.write_text("old")
+    os.utime(file, (0, 0))
+    before = key()
+    (file.parent / "_SUCCESS").touch()
+    assert key() == before
+    file.write_text("new")
+    assert key() != before
 
 
 def test_a_batch_log_survives_replays_and_redeliveries(spark, tmp_path):
