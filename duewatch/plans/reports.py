@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duewatch.operators import ledger, monitoring, portfolio
+from duewatch.operators import forecasts, ledger, monitoring, portfolio
 from duewatch.operators.recency import recently_billed
 from duewatch.plans import defaults
 from duewatch.plans.workspace import Workspace
@@ -41,6 +41,13 @@ def receivables_aging(
     return portfolio.receivables_aging(_receivables(workspace), workspace.profiles(), as_of)
 
 
+def forecast_collections(
+    spark: SparkSession, data_dir: str, as_of: date = defaults.AS_OF
+) -> DataFrame:
+    """Forecast how much of each company's open money arrives within 7, 14, 30 and 60 days."""
+    return forecasts.expected_collections(_receivables(Workspace(spark, data_dir)), as_of)
+
+
 def collection_worklist(
     spark: SparkSession, data_dir: str, as_of: date = defaults.AS_OF, per_state: int = 50
 ) -> DataFrame:

@@ -76,6 +76,21 @@ FROM (
     GROUP BY invoice_id, company_id, due_date, amount HAVING max(paid_date) IS NULL)
 LEFT JOIN ({PROFILES}) USING (company_id) GROUP BY ALL"""
 
+EXPECTED_COLLECTIONS = f"""
+WITH book AS (
+    SELECT company_id, amount, min(issue_date) - due_date AS issued,
+           min(paid_date) - due_date AS paid, DATE '{defaults.AS_OF}' - due_date AS age
+    FROM {_RECEIVABLES} WHERE amount > 0 GROUP BY invoice_id, company_id, due_date, amount),
+rates AS (
+    SELECT day, count(*) FILTER (day = paid) / count(*) AS rate
+    FROM (SELECT paid, unnest(range(issued, least(age, paid + 1))) AS day FROM book) GROUP BY day)
+SELECT company_id, horizon_days, count(*) AS n_open, sum(amount)::DECIMAL(28, 2) AS open_amount,
+       sum(amount::DOUBLE * (
+           SELECT 1 - coalesce(product(1 - rate), 1) FROM rates
+           WHERE day >= age AND day < age + horizon_days)) AS expected_amount
+FROM (SELECT *, unnest([7, 14, 30, 60]) AS horizon_days FROM book WHERE paid IS NULL)
+GROUP BY company_id, horizon_days"""
+
 COLLECTION_WORKLIST = f"""
 SELECT coalesce(state, '(none)') AS state,
        row_number() OVER (PARTITION BY coalesce(state, '(none)')

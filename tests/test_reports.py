@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from duewatch.operators import delays, history, metrics, monitoring, portfolio, screening, versions
+from duewatch.operators.forecasts import expected_collections
 from duewatch.operators.ledger import label_invoices, settled_ledger
 from duewatch.operators.profiles import company_profiles
 from duewatch.plans import scoring
@@ -155,3 +156,19 @@ def test_correlations_of_three_points(spark):
     rows = frame(spark, [(1, 1, 5), (2, 3, 5), (3, 2, 5)], "a int, b int, constant int")
     found = sorted(screening.feature_correlations(rows, rows.columns).collect())
     assert [row.correlation for row in found] == [pytest.approx(0.5), None, None]
+
+
+def test_open_invoices_count_against_the_chance_of_payment(spark):
+    # At an age of two days, one of four was paid; at five, one of the two that had got that far.
+    dates = [("03-01", "03-03"), ("03-01", "03-06"), ("03-01", None), ("07-27", "08-01")]
+    dates += [("07-30", None), ("03-01", "01-01")]
+    bills = [
+        invoice("1000100", "2023-02-01", f"2023-{due}", paid and f"2023-{paid}", invoice_id=n)
+        for n, (due, paid) in enumerate(dates)
+    ]
+    unpaid_copy, credit = {**bills[0], "data_pagamento": None}, {"valor_total": Decimal(-5)}
+    raw = small_table(spark, [*bills, bills[4], unpaid_copy, bills[4] | credit], INVOICES)
+    found = expected_collections(label_invoices(raw, CALENDAR), day("2023-07-31"), [1, 2, 4, 5])
+    expected = {1: 0, 2: 25, 4: 25, 5: 100 * (1 - 3 / 4 * 1 / 2)}
+    assert {row[1:] for row in found.collect()} == {(n, 2, 200, x) for n, x in expected.items()}
+    assert expected_collections(label_invoices(raw.limit(0), CALENDAR), MARCH).isEmpty()
