@@ -8,16 +8,20 @@ from dataclasses import asdict, dataclass, replace
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duewatch.modelling.design import Encoding
+from duewatch.modelling.categories import CategoryRates, rate_name
+from duewatch.modelling.design import INPUTS, Encoding, binary_features
 from duewatch.modelling.settings import Settings
-from duewatch.schemas import LEDGER_KEY, require_columns
+from duewatch.operators.splits import FOLDS
+from duewatch.schemas import LEDGER_KEY, TEXT, require_columns
 from duewatch.sources import files
 from duewatch.sources.scratch import checkpoint
+from duewatch.sources.tables import RECEIPT
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -31,10 +35,7 @@ _MIN_PARTITION_ROWS = 25_000
 _MAX_PARTITION_ROWS = 1_000_000
 _USUAL_PARTITIONS = 400
 
-# The thresholds tried for a number, unless a category needs more bins.
-_BINS = 32
-
-_DESCRIPTION = "risk_model.json"
+_PROBABILITY = "_probability"
 
 
 class SingleClassError(ValueError):
@@ -49,42 +50,52 @@ class RiskModel:
     encoding: Encoding
     trees: GBTClassificationModel
 
+    @property
+    def pipeline(self) -> PipelineModel:
+        """Encoding and trees as one Spark ML model."""
+        return PipelineModel([self.encoding, self.trees])
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, the probability of label 1. A missing feature column raises."""
-        require_columns(rows, self.encoding.features, "the table to score")
-        predicted = self.trees.transform(rows.select("*", self.encoding.vector("_inputs")))
-        probability = vector_to_array(F.col("_probability"))[1]
-        return predicted.withColumn("score", probability).drop("_inputs", "_probability")
+        return self.score_with_inputs(rows).drop(INPUTS)
+
+    def score_with_inputs(self, rows: DataFrame) -> DataFrame:
+        """Like ``score``, but keep the vector of inputs."""
+        score = vector_to_array(F.col(_PROBABILITY))[1]
+        return self.pipeline.transform(rows).withColumn("score", score).drop(_PROBABILITY)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Overwrite the model at ``path``. The description goes last and marks it as complete."""
-        self.trees.write().overwrite().save(path)
-        description = {"settings": asdict(self.settings), "encoding": asdict(self.encoding)}
-        files.write_json(spark, files.join(path, _DESCRIPTION), description)
+        """Save the pipeline in a new numbered folder below ``path``, with a receipt last.
+
+        Until then ``load`` gives the model saved before, which is never touched.
+        """
+        folder = files.next_edition(spark, path)
+        self.pipeline.save(folder)
+        files.write_json(spark, files.join(folder, RECEIPT), {"settings": asdict(self.settings)})
 
     @staticmethod
-    def is_saved(spark: SparkSession, path: str) -> bool:
-        """Whether a complete model lies at ``path``."""
-        return files.exists(spark, files.join(path, _DESCRIPTION))
+    def folder(spark: SparkSession, path: str) -> str | None:
+        """Where the last complete model below ``path`` lies, as ``PipelineModel.load`` wants it."""
+        return files.last_edition(spark, path, RECEIPT)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RiskModel:
-        """Read a model written by ``save``."""
-        description = files.read_json(spark, files.join(path, _DESCRIPTION))
-        if description is None:
+        """Read the last model that ``save`` completed at ``path``."""
+        folder = cls.folder(spark, path)
+        if folder is None:
             raise FileNotFoundError(f"no complete model at {path}")
-        return cls(
-            Settings(**description["settings"]),
-            Encoding(**description["encoding"]),
-            GBTClassificationModel.load(path),
-        )
+        settings = files.read_json(spark, files.join(folder, RECEIPT))["settings"]
+        return cls(Settings(**settings), *PipelineModel.load(folder).stages)
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled rows laid out for repeated fitting, with the encoding learnt from them."""
+    """Labelled rows laid out for repeated fitting, with the encoding learnt from them.
 
-    rows: DataFrame
+    In ``rated``, each row has its texts' rates as the rows of other folds give them.
+    """
+
+    rated: DataFrame
     encoding: Encoding
     has_both_labels: bool
 
@@ -96,7 +107,7 @@ class TrainingSet:
         keep: Sequence[str] = (),
         find_binary: bool = True,
     ) -> TrainingSet:
-        """Checkpoint the label, ``features`` and ``keep``.
+        """Checkpoint the keys, the label, ``features`` and ``keep``; ``rows`` are read thrice.
 
         MLlib samples by partition and position, so both follow from the rows alone. A fit then
         gives the same model on any cluster, also when a task is rerun after losing an executor.
@@ -104,22 +115,30 @@ class TrainingSet:
         if not features:
             raise ValueError("a model needs at least one feature")
         require_columns(rows, features, "the training table")
+        rows, rates = rows.selectExpr(*LEDGER_KEY, "label", *keep, *features), None
         n_rows, n_positive = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+        texts = [x.name for x in rows.schema if x.name in features and x.dataType == TEXT]
+        if texts:
+            fold = F.pmod(F.xxhash64(*LEDGER_KEY), F.lit(FOLDS)).cast("int")
+            rates = CategoryRates.learn(rows, texts, fold)
+            rows = rates.apply_out_of_fold(rows, texts, fold)
         partitions = max(
             min(_USUAL_PARTITIONS, n_rows // _MIN_PARTITION_ROWS), n_rows // _MAX_PARTITION_ROWS + 1
         )
-        laid_out = checkpoint(
-            rows.repartition(partitions, *LEDGER_KEY)
-            .sortWithinPartitions(*LEDGER_KEY)
-            .selectExpr("label", *keep, *features)
+        rated = checkpoint(
+            rows.repartition(partitions, *LEDGER_KEY).sortWithinPartitions(*LEDGER_KEY)
         )
-        encoding = Encoding.learn(laid_out, features, find_binary)
-        return cls(laid_out, encoding, has_both_labels=0 < n_positive < n_rows)
+        binary = binary_features(rated, features) if find_binary else []
+        return cls(rated, Encoding(features, binary, texts, rates), 0 < n_positive < n_rows)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows without their rates."""
+        return self.rated.drop(*map(rate_name, self.rated.columns))
 
     def where(self, condition: Column) -> TrainingSet:
-        """Some of the rows, with an encoding learnt from them alone. No label may be lost."""
-        rows = self.rows.where(condition)
-        return replace(self, rows=rows, encoding=Encoding.learn(rows, self.encoding.features))
+        """Some of the rows, with an encoding learnt from them alone."""
+        return self.prepare(self.rows.where(condition), self.encoding.features)
 
     def using(self, features: Sequence[str]) -> TrainingSet:
         """Some of the features."""
@@ -130,15 +149,13 @@ class TrainingSet:
         if not self.has_both_labels:
             raise SingleClassError("cannot fit a model on rows of a single class")
         weight = F.when(F.col("label") == 1, float(settings.late_weight)).otherwise(1.0)
-        inputs = self.encoding.vector("_inputs")
-        examples = self.rows.select("label", weight.alias("weight"), inputs)
+        examples = self.rated.select("label", weight.alias("weight"), self.encoding.vector())
         learner = GBTClassifier(
-            featuresCol="_inputs",
+            featuresCol=INPUTS,
             weightCol="weight",
             predictionCol="",
             maxIter=settings.trees,
             maxDepth=settings.depth,
-            maxBins=max([_BINS, *self.encoding.n_codes.values()]),
             stepSize=settings.learning_rate,
             subsamplingRate=settings.row_fraction,
             featureSubsetStrategy=str(float(settings.column_fraction)),
@@ -146,7 +163,7 @@ class TrainingSet:
             minInfoGain=settings.min_gain,
             seed=seed,
         )
-        trees = learner.fit(examples).setRawPredictionCol("").setProbabilityCol("_probability")
+        trees = learner.fit(examples).setRawPredictionCol("").setProbabilityCol(_PROBABILITY)
         return RiskModel(settings, self.encoding, trees)
 
 

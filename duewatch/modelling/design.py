@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
 
+from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.util import (
+    DefaultParamsReader,
+    DefaultParamsWriter,
+    MLReadable,
+    MLReader,
+    MLWritable,
+    MLWriter,
+)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duewatch.modelling.categories import CategoryRates, rate_name, text_of
 from duewatch.operators.features import FEATURES, TEXT_FEATURES
 from duewatch.operators.screening import describe_features
-from duewatch.schemas import LEDGER_KEY, TEXT, require_columns
+from duewatch.schemas import LEDGER_KEY, require_columns
+from duewatch.sources import files
 
-# A missing number becomes 0, and missing text this.
-MISSING_TEXT = "0"
-
-# More distinct texts than this are not categories but broken data, and fail the job.
-_MAX_TEXTS = 10_000
+# The column that holds a row's inputs as a vector.
+INPUTS = "_inputs"
 
 
 def usable_features(names: Iterable[str | None]) -> list[str]:
@@ -26,107 +33,101 @@ def usable_features(names: Iterable[str | None]) -> list[str]:
 
 
 def design_matrix(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The inputs as two arrays without nulls, ``numbers`` and ``categories``, for any learner."""
-    numbers = [_number(name) for name in features if name not in TEXT_FEATURES]
-    categories = [_text(name) for name in features if name in TEXT_FEATURES]
-    return rows.select(
-        *LEDGER_KEY,
-        "split",
-        "label",
-        _array(numbers, "double").alias("numbers"),
-        _array(categories, "string").alias("categories"),
-    )
-
-
-@dataclass(frozen=True)
-class Encoding:
-    """A model's features, which are 0/1 categories, and each text feature's training values."""
-
-    features: Sequence[str]
-    binary: Sequence[str]
-    texts: Mapping[str, Sequence[str]]
+    """Keys, split and label, with the ``packed_inputs``."""
+    return rows.select(*LEDGER_KEY, "split", "label", *packed_inputs(features))
+
+
+def packed_inputs(features: Sequence[str]) -> list[Column]:
+    """The features as two arrays without nulls, ``numbers`` and ``categories``, for any learner."""
+    numbers = _numbers([name for name in features if name not in TEXT_FEATURES])
+    categories = F.array(*[text_of(name) for name in features if name in TEXT_FEATURES])
+    return [numbers.alias("numbers"), categories.cast("array<string>").alias("categories")]
+
+
+def binary_features(rows: DataFrame, features: Sequence[str]) -> list[str]:
+    """Those of ``features`` whose values are exactly 0 and 1."""
+    flags = describe_features(rows, features).where(F.col("kind") == "binary")
+    return sorted(row.feature for row in flags.select("feature").collect())
 
-    @classmethod
-    def learn(cls, rows: DataFrame, features: Sequence[str], find_binary: bool = True) -> Encoding:
-        """Work out the encoding from training rows."""
-        require_columns(rows, features, "the training table")
-        binary = []
-        if find_binary:
-            flags = describe_features(rows, features).where(F.col("kind") == "binary")
-            binary = [row.feature for row in flags.select("feature").collect()]
-        schema = rows.schema
-        text_features = [name for name in features if schema[name].dataType == TEXT]
-        return cls(list(features), binary, _texts_by_frequency(rows, text_features))
+
+class Encoding(Transformer, MLReadable, MLWritable):
+    """The first stage of a model's pipeline, which adds the vector of inputs.
+
+    Of its ``features``, the ``binary`` ones are 0/1 categories, and the ``texts`` enter as their
+    late ``rates``. A missing number becomes 0.
+    """
+
+    def __init__(
+        self,
+        features: Sequence[str],
+        binary: Sequence[str] = (),
+        texts: Sequence[str] = (),
+        rates: CategoryRates | None = None,
+    ):
+        super().__init__()
+        self.features = list(features)
+        self.binary = [name for name in binary if name in features]
+        self.texts = [name for name in texts if name in features]
+        self.rates = rates if self.texts else None
 
     def subset(self, features: Sequence[str]) -> Encoding:
         """The same encoding for some of the features."""
-        return Encoding(
-            list(features),
-            [name for name in self.binary if name in features],
-            {name: texts for name, texts in self.texts.items() if name in features},
-        )
-
-    @property
-    def n_codes(self) -> dict[str, int]:
-        """The number of values of each category that has several."""
-        several = {name: len(texts) for name, texts in self.texts.items() if len(texts) > 1}
-        return dict.fromkeys(self.binary, 2) | several
+        return Encoding(features, self.binary, self.texts, self.rates)
+
+    def with_rates(self, rows: DataFrame) -> DataFrame:
+        """Add the rate of each text. A missing feature column raises."""
+        require_columns(rows, self.features, "the table to score")
+        return self.rates.apply(rows, self.texts) if self.rates else rows
 
     def values(self) -> Column:
-        """One double per feature. Texts are coded from 0; an unseen one counts as the commonest."""
-        coded = [
-            f"greatest(array_position({_text_array(self.texts[name])}, {_text(name)}) - 1, 0)"
-            if name in self.texts
-            else _number(name)
-            for name in self.features
-        ]
-        return _array(coded, "double")
-
-    def vector(self, alias: str) -> Column:
-        """``values`` as an MLlib vector whose metadata marks the categories."""
-        codes = self.n_codes
+        """One double per feature, for rows that have their rates."""
+        return _numbers([rate_name(x) if x in self.texts else x for x in self.features])
+
+    def vector(self) -> Column:
+        """``values`` as an MLlib vector whose metadata marks the 0/1 categories."""
         slots = [{"idx": index, "name": name} for index, name in enumerate(self.features)]
         attributes = {
-            "numeric": [slot for slot in slots if slot["name"] not in codes],
-            "nominal": [{**s, "num_vals": codes[s["name"]]} for s in slots if s["name"] in codes],
+            "numeric": [slot for slot in slots if slot["name"] not in self.binary],
+            "nominal": [{**slot, "num_vals": 2} for slot in slots if slot["name"] in self.binary],
         }
         present = {kind: members for kind, members in attributes.items() if members}
         metadata = {"ml_attr": {"attrs": present, "num_attrs": len(slots)}}
-        return array_to_vector(self.values()).alias(alias, metadata=metadata)
+        return array_to_vector(self.values()).alias(INPUTS, metadata=metadata)
 
+    def write(self) -> MLWriter:
+        """The writer with which a pipeline saves this stage."""
+        return _EncodingWriter(self)
 
-def _texts_by_frequency(rows: DataFrame, features: Sequence[str]) -> dict[str, list[str]]:
-    texts = {name: [] for name in features}
-    if not features:
-        return texts
-    counts = (
-        rows.selectExpr(*[f"{_text(name)} AS {name}" for name in features])
-        .unpivot([], list(features), "feature", "text")
-        .groupBy("feature", "text")
-        .count()
-        .orderBy(F.desc("count"), "text")
-        .take(_MAX_TEXTS + 1)
-    )
-    if len(counts) > _MAX_TEXTS:
-        raise ValueError(f"{', '.join(features)} hold over {_MAX_TEXTS} different texts")
-    for feature, text, _ in counts:
-        texts[feature].append(text)
-    return texts
+    @classmethod
+    def read(cls) -> MLReader:
+        """The reader with which a pipeline loads this stage."""
+        return _EncodingReader()
 
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.with_rates(dataset).select("*", self.vector()).drop(*map(rate_name, self.texts))
 
-def _number(name: str) -> str:
-    return f"nanvl(coalesce(double({name}), 0D), 0D)"
 
+class _EncodingWriter(MLWriter):
+    def __init__(self, encoding: Encoding):
+        super().__init__()
+        self._encoding = encoding
 
-def _text(name: str) -> str:
-    return f"coalesce({name}, '{MISSING_TEXT}')"
+    def saveImpl(self, path: str) -> None:
+        encoding = self._encoding
+        names = {"features": encoding.features, "binary": encoding.binary, "texts": encoding.texts}
+        DefaultParamsWriter.saveMetadata(encoding, path, self.sparkSession, {"names": names})
+        if encoding.rates:
+            encoding.rates.save(files.join(path, "rates"))
 
 
-def _array(items: Sequence[str], kind: str) -> Column:
-    return F.expr(f"CAST(array({', '.join(items)}) AS array<{kind}>)")
+class _EncodingReader(MLReader):
+    def load(self, path: str) -> Encoding:
+        spark = self.sparkSession
+        names = DefaultParamsReader.loadMetadata(path, spark)["names"]
+        rates = CategoryRates.load(spark, files.join(path, "rates")) if names["texts"] else None
+        return Encoding(**names, rates=rates)
 
 
-def _text_array(texts: Sequence[str]) -> str:
-    # These come from the data. Written as bytes, nothing in them can be taken for SQL.
-    literals = ", ".join(f"X'{text.encode().hex()}'" for text in texts)
-    return f"CAST(array({literals}) AS array<string>)"
+def _numbers(names: Sequence[str]) -> Column:
+    filled = ", ".join(f"nanvl(coalesce(double({name}), 0D), 0D)" for name in names)
+    return F.expr(f"CAST(array({filled}) AS array<double>)")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import random
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
@@ -20,6 +20,7 @@ _SHARED = ("trees", "max_depth", "learning_rate", "row_fraction", "column_fracti
 _REQUIRED = {DEPTHWISE: (*_SHARED, "positive_weight"), LEAFCAPPED: (*_SHARED, "max_leaves")}
 FAMILIES = tuple(_REQUIRED)
 
+_TREE_COUNTS = {DEPTHWISE: range(100, 601, 100), LEAFCAPPED: range(50, 501)}
 _LEARNING_RATES = {DEPTHWISE: (0.001, 0.3), LEAFCAPPED: (0.0001, 1.0)}
 
 PARAMS_SCHEMA = StructType([*MODEL_SETTINGS, *schema_of(min_leaf_share=DOUBLE, min_gain=DOUBLE)])
@@ -70,10 +71,8 @@ class Settings:
         return self.positive_weight if self.family == DEPTHWISE else 1.0
 
     def shortened(self, share: float) -> Settings:
-        """A ``share`` of the trees, taking longer strides so that they get about as far."""
-        trees = max(2, round(self.trees * share))
-        rate = min(self.learning_rate / share, _LEARNING_RATES[self.family][1])
-        return replace(self, trees=trees, learning_rate=rate)
+        """The same settings with only the first ``share`` of the trees."""
+        return replace(self, trees=max(2, round(self.trees * share)))
 
 
 # Points of the search ranges that do well on payment histories: the choice without tuning.
@@ -101,12 +100,22 @@ UNTUNED = {
 }
 
 
+def draw_search(family: str, rng: random.Random, per_fit: int) -> Iterator[Settings]:
+    """The untuned settings and then random ones, each with ``per_fit`` different tree counts."""
+    settings = UNTUNED[family]
+    while True:
+        others = [trees for trees in _TREE_COUNTS[family] if trees != settings.trees]
+        for trees in [settings.trees, *rng.sample(others, min(per_fit - 1, len(others)))]:
+            yield replace(settings, trees=trees)
+        settings = draw_settings(family, rng)
+
+
 def draw_settings(family: str, rng: random.Random) -> Settings:
     """One random point of a family's search space."""
     if family == DEPTHWISE:
         return Settings(
             family,
-            trees=rng.randrange(100, 601, 100),
+            trees=rng.choice(_TREE_COUNTS[family]),
             max_depth=rng.randint(2, 10),
             learning_rate=_log_uniform(rng, *_LEARNING_RATES[family]),
             row_fraction=rng.uniform(0.3, 1.0),
@@ -117,7 +126,7 @@ def draw_settings(family: str, rng: random.Random) -> Settings:
         )
     return Settings(
         family,
-        trees=rng.randint(50, 500),
+        trees=rng.choice(_TREE_COUNTS[family]),
         max_depth=rng.randint(1, 10),
         max_leaves=rng.randint(2, 256),
         learning_rate=_log_uniform(rng, *_LEARNING_RATES[family]),
@@ -131,11 +140,13 @@ def draw_settings(family: str, rng: random.Random) -> Settings:
 class Effort:
     """How much searching to pay for. The defaults are those of a full retraining.
 
-    Each of an experiment's ``trials`` grows ``tree_share`` of the trees drawn for it. No effort
-    leaves out a row, a fold, a feature or an experiment.
+    Of an experiment's ``trials``, every ``trials_per_fit`` differ only in their number of trees,
+    and so cost a single fit per fold. Each grows ``tree_share`` of the trees drawn for it. No
+    effort changes another setting, or leaves out a row, a fold, a feature or an experiment.
     """
 
     trials: int = 60
+    trials_per_fit: int = 2
     tree_share: float = 1.0
     elimination_steps: int = 50
     selection_trees: int = 600
@@ -143,8 +154,8 @@ class Effort:
     def __post_init__(self) -> None:
         if min(self.trials, self.elimination_steps, self.selection_trees) < 2:
             raise ValueError("trials, trees and elimination steps must each be at least 2")
-        if not 0 < self.tree_share <= 1:
-            raise ValueError("the share of trees must lie in (0, 1]")
+        if self.trials_per_fit < 1 or not 0 < self.tree_share <= 1:
+            raise ValueError("a fit serves at least one trial, with a share of trees in (0, 1]")
 
 
 FULL = Effort()

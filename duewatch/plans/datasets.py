@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.modelling import design
+from duewatch.modelling.categories import SMOOTHING, CategoryRates, rate_name, text_of
 from duewatch.operators import screening, splits
 from duewatch.operators.delays import with_tenure
 from duewatch.operators.features import (
     FEATURES,
     HISTORY_FEATURES,
+    TEXT_FEATURES,
     past_warm_up,
     training_table,
     with_features,
@@ -64,6 +66,37 @@ def design_matrix(
     return design.design_matrix(split_rows(workspace, features), features)
 
 
+def encode_categories(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, smoothing: float = SMOOTHING
+) -> DataFrame:
+    """Save each text's smoothed late rate, and show what every training row is encoded as.
+
+    The rates come from the development rows. One of those is encoded by the other folds alone; an
+    out-of-time row gets the saved rate, which for an unseen text is the overall rate.
+    """
+    workspace, fold = Workspace(spark, data_dir, out_dir), F.col("fold")
+    rows = scratch_table(split_rows(workspace, TEXT_FEATURES))
+    dev, path = splits.with_fold(dev_rows(rows)), workspace.path("category_rates")
+    learnt = CategoryRates.learn(dev, TEXT_FEATURES, fold, smoothing)
+    learnt.save(path)
+
+    rows = dev.unionByName(rows.where(F.col("split") == "oot"), allowMissingColumns=True)
+    rows = CategoryRates.load(spark, path).apply(rows, TEXT_FEATURES)
+    rows = rows.withColumnsRenamed({rate_name(name): f"saved_{name}" for name in TEXT_FEATURES})
+    entries = [
+        F.struct(
+            F.lit(name).alias("feature"),
+            text_of(name).alias("value"),
+            *["split", "label", "fold"],
+            F.col(f"saved_{name}").alias("saved_rate"),
+            F.nvl2(fold, rate_name(name), f"saved_{name}").alias("encoded"),
+        )
+        for name in TEXT_FEATURES
+    ]
+    rated = learnt.apply_out_of_fold(rows, TEXT_FEATURES, fold)
+    return rated.select(*LEDGER_KEY, F.inline(F.array(*entries)))
+
+
 def feature_auc_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well each history feature alone separates late from current invoices."""
     dev = split_rows(Workspace(spark, data_dir), HISTORY_FEATURES, dev_only=True)

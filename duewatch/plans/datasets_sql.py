@@ -65,6 +65,18 @@ SELECT company_id, due_date, split, label,
 FROM (SELECT *, {_values(_NUMBERS)} AS every_number, (SELECT names FROM listed) AS names
       FROM split)"""
 
+# The columns of the category encoding that do not depend on how the folds are drawn.
+SMOOTHED_LATE_RATES = f"""{_WITH_SPLIT},
+texts AS (
+    SELECT company_id, due_date, unnest({list(TEXT_FEATURES)}) AS feature,
+           coalesce(unnest([{", ".join(TEXT_FEATURES)}]), '0') AS value, split, label,
+           if(split = 'dev', label, NULL) AS seen
+    FROM split)
+SELECT * EXCLUDE (seen),
+       (coalesce(sum(seen) OVER alike, 0) + avg(seen) OVER ()) / (count(seen) OVER alike + 1)
+           AS saved_rate
+FROM texts WINDOW alike AS (PARTITION BY feature, value)"""
+
 SINGLE_FEATURE_METRICS = f"""{_WITH_SPLIT},
 ranked AS (
     SELECT feature, label, (rank() OVER up + count(*) OVER up) / 2 AS mid_rank,

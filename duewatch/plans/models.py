@@ -2,26 +2,35 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.functions.outcomes import risk_label
 from duewatch.modelling import experiments, tuning
 from duewatch.modelling.boosting import RiskModel, TrainingSet
 from duewatch.modelling.explain import explain, feature_effects
-from duewatch.modelling.settings import DEPTHWISE, LEAFCAPPED, UNTUNED, Effort, Settings
+from duewatch.modelling.settings import DEPTHWISE, FULL, LEAFCAPPED, UNTUNED, Effort, Settings
 from duewatch.operators import features as feature_tables
 from duewatch.operators.splits import with_holdout_side
-from duewatch.operators.trials import best_trials
+from duewatch.operators.trials import best_trials, trial_report
 from duewatch.plans import defaults
 from duewatch.plans.datasets import dev_rows, listed_features, split_rows
 from duewatch.plans.scoring import saved_scoring_table
-from duewatch.plans.workspace import Workspace
+from duewatch.plans.workspace import FEATURE_INPUTS, Workspace
 from duewatch.schemas import LEDGER_KEY, MODEL_SETTINGS
 from duewatch.sources.scratch import scratch_table
+from duewatch.sources.stages import StageStore
+
+# The most trees that each family's search allows, kept small, and how often they are judged.
+LONGEST = (
+    replace(UNTUNED[DEPTHWISE], trees=600, max_depth=2),
+    replace(UNTUNED[LEAFCAPPED], trees=500, max_leaves=4),
+)
+CURVE_STEP = 10
 
 
 def fit_boosted_depthwise(
@@ -68,27 +77,35 @@ def tune_parameters(
     data_dir: str,
     out_dir: str | None = None,
     feature_set: str = defaults.FEATURE_SET,
-    effort: Effort = defaults.EFFORT,
+    effort: Effort = FULL,
 ) -> DataFrame:
-    """Search each family's settings for the best guarded objective, and save the trials."""
+    """Search each family's settings for the best guarded objective, and save the trials.
+
+    Run again with the same ``out_dir`` after a stop, and no recorded trial is repeated.
+    """
     workspace = Workspace(spark, data_dir, out_dir)
-    train = _folded_train_side(workspace, feature_set)
-    planned = tuning.plan_search({feature_set: train.encoding.features}, effort)
-    judged = experiments.judge_trials(tuning.cross_validate(train, planned))
-    trials = workspace.save(f"tuning/{feature_set}/trials", judged)
-    best = workspace.save(f"tuning/{feature_set}/best", best_trials(trials))
-    winners = best.select("trial_id", F.lit(True).alias("is_best"))
-    return trials.join(winners, "trial_id", "left").select(
-        "model_name",
-        F.row_number().over(Window.partitionBy("model_name").orderBy("trial_id")).alias("trial_no"),
-        *[f"params.{name}" for name in MODEL_SETTINGS.names],
-        "train_mean",
-        "test_mean",
-        "train_std",
-        "test_std",
-        "objective",
-        F.col("is_best").isNotNull().alias("is_best"),
-    )
+    key = workspace.key([*FEATURE_INPUTS, "feature_lists"], feature_set, effort)
+    stages = StageStore(spark, workspace.path("stages"), key)
+
+    def search() -> DataFrame:
+        train = _folded_train_side(workspace, feature_set)
+        return experiments.search(train, {feature_set: train.encoding.features}, effort, stages)
+
+    trials = workspace.result(f"tuning/{feature_set}/trials", key, search)
+    workspace.result(f"tuning/{feature_set}/best", key, lambda: best_trials(trials))
+    stages.discard()
+    summary = ["train_mean", "test_mean", "train_std", "test_std", "objective", "is_best"]
+    return trial_report(trials).select("model_name", "trial_no", *MODEL_SETTINGS.names, *summary)
+
+
+def tree_count_curves(
+    spark: SparkSession, data_dir: str, feature_set: str = defaults.FEATURE_SET
+) -> DataFrame:
+    """Show each family's training and validation AUC as trees are added; mark the best count."""
+    workspace = Workspace(spark, data_dir)
+    features = listed_features(workspace, feature_set)
+    dev = scratch_table(split_rows(workspace, features, dev_only=True))
+    return experiments.auc_by_tree_count(dev, features, LONGEST, CURVE_STEP)
 
 
 def walk_forward_backtest(

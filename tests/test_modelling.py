@@ -8,18 +8,23 @@ from itertools import permutations
 import numpy as np
 import pytest
 from pyspark import SparkContext
+from pyspark.ml import PipelineModel
+from pyspark.ml.util import JavaMLWriter
 from pyspark.sql import functions as F
 
 from duewatch.modelling import boosting, experiments, selection, shapley, tuning
 from duewatch.modelling.boosting import RiskModel, SingleClassError, TrainingSet
+from duewatch.modelling.categories import CategoryRates, rate_name
 from duewatch.modelling.design import usable_features
 from duewatch.modelling.explain import explain, feature_effects, read_trees
 from duewatch.modelling.settings import DEPTHWISE, FULL, LEAFCAPPED, UNTUNED, Effort, Settings
+from duewatch.modelling.staged import staged_scores
 from duewatch.operators.metrics import ranking_metrics
-from duewatch.operators.splits import with_fold
+from duewatch.operators.splits import with_fold, with_holdout_side
 from duewatch.schemas import MissingColumnError
 from duewatch.sources.scratch import checkpoint
 from duewatch.sources.stages import StageStore
+from tests.builders import frame
 
 FEATURES = ["signal", "noise", "flag", "constant", "state"]
 SMALL = replace(UNTUNED[LEAFCAPPED], trees=3, learning_rate=0.3, column_fraction=1.0)
@@ -69,16 +74,48 @@ def test_the_planted_signal_is_found(model, held_out):
     assert ranking_metrics(model.score(held_out), []).first().auc > 0.8
 
 
+def known_states(encoding):
+    return sorted(row.value for row in encoding.rates.table.where("feature = 'state'").collect())
+
+
 def test_categories_are_recognised(training):
-    assert training.encoding.binary == ["flag"]
-    assert sorted(training.encoding.texts["state"]) == ["0", "BA", "MG", "SP"]
+    assert (training.encoding.binary, training.encoding.texts) == (["flag"], ["state"])
+    assert known_states(training.encoding) == ["0", "BA", "MG", "SP"]
+
+
+def test_rates_lean_to_the_prior_and_leave_out_a_rows_own_fold(spark):
+    seen = [("a", 0, 1), ("a", 1, 1), ("a", 1, 0), ("A", 2, 0), (None, 2, 1), ("0", 0, 0)]
+    rows, fold = frame(spark, seen, "state string, fold int, label int"), F.col("fold")
+
+    def out_of_fold(rows):
+        rates = CategoryRates.learn(rows, ["state"], fold, smoothing=2)
+        return rates, [row[-1] for row in rates.apply_out_of_fold(rows, ["state"], fold).collect()]
 
+    rates, found = out_of_fold(rows)
+    assert found == pytest.approx([2 / 4, 2 / 3, 2 / 3, 1 / 2, 1 / 3, 2 / 3])
+    new = frame(spark, [("a",), ("A",), ("a ",)], "state string")
+    assert dict(rates.apply(new, ["state"]).collect()) == {"a": 3 / 5, "A": 1 / 3, "a ": 1 / 2}
+    assert out_of_fold(rows.where("fold = 1"))[1] == [None, None]
 
-def test_every_state_gets_a_code_however_rare(rows):
-    state = F.expr("concat('S', if(company_id < 40, company_id, company_id % 5))")
-    training = TrainingSet.prepare(rows.withColumn("state", state), ["state"])
-    assert training.rows.select(training.encoding.values()).distinct().count() == 40
-    assert training.fit(SMALL).trees.getMaxBins() == 40
+
+def test_any_number_of_states_can_be_fitted_without_leaking_labels(spark, as_if_large):
+    # A third of the rows share one state, which is often late. Each other row has its own.
+    rows = spark.range(33_000).selectExpr(
+        "string(id) AS company_id",
+        "DATE '2021-01-01' AS due_date",
+        "if(id % 3 = 0, 'SP', string(id)) AS state",
+        "int(pmod(xxhash64(id), 10) < if(id % 3 = 0, 8, 2)) AS label",
+    )
+    training = TrainingSet.prepare(rows, ["state"])
+    assert training.encoding.rates.table.count() == 22_001
+    alone = training.rated.where("state <> 'SP'").withColumnRenamed(rate_name("state"), "score")
+    assert ranking_metrics(alone, []).first().auc == pytest.approx(0.5, abs=0.02)
+
+    model, new = training.fit(SMALL), frame(spark, [("SP",), ("unseen",)], "state string")
+    prior = rows.selectExpr("avg(label)").first()[0]
+    assert dict(model.encoding.with_rates(new).collect())["unseen"] == pytest.approx(prior)
+    found = dict(model.score(new).collect())
+    assert found == pytest.approx({"SP": 0.8, "unseen": 0.2}, abs=0.05)
 
 
 def test_trees_keep_to_their_leaf_budget(training):
@@ -118,6 +155,52 @@ def test_a_reloaded_model_scores_alike_even_on_unseen_values(spark, tmp_path, mo
     assert all(0 < score < 1 for score in reloaded.values())
 
 
+def test_a_stop_during_a_save_leaves_the_old_pipeline_usable(
+    spark, tmp_path, training, model, held_out, monkeypatch
+):
+    def stop(*_):
+        raise InterruptedError
+
+    path, newer = str(tmp_path), training.using(["signal"]).fit(SMALL)
+    model.save(spark, path)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(JavaMLWriter, "save", stop)
+        newer.save(spark, path)
+    predicted = PipelineModel.load(RiskModel.folder(spark, path)).transform(held_out).collect()
+    assert {row.company_id: row[-1][1] for row in predicted} == scores(model, held_out)
+    newer.save(spark, path)
+    assert scores(RiskModel.load(spark, path), held_out) == scores(newer, held_out)
+
+
+def test_the_first_trees_score_like_a_separate_fit(training, held_out):
+    sampled = replace(UNTUNED[DEPTHWISE], trees=12, max_depth=2, learning_rate=0.3)
+    longest, counts = training.fit(sampled), [11, 1, 12, 4, 4]
+    staged = staged_scores([(longest, counts)], training.encoding.with_rates(held_out), ["*"])
+    found = staged.toPandas().groupby("stage")
+    for stage, trees in enumerate(counts):
+        expected = scores(training.fit(replace(sampled, trees=trees)), held_out)
+        own = found.get_group(stage)
+        assert dict(zip(own.company_id, own.score)) == pytest.approx(expected, rel=1e-12)
+    with pytest.raises(ValueError, match="12 trees"):
+        staged_scores([(longest, [13])], held_out, [])
+
+
+def test_a_curve_gives_the_aucs_of_separate_fits_and_marks_the_best(rows):
+    greedy = replace(UNTUNED[DEPTHWISE], trees=4, max_depth=9, min_leaf_share=0.0)
+    settings = [greedy, replace(SMALL, trees=6)]
+    curves = experiments.auc_by_tree_count(rows, FEATURES, settings, step=2).collect()
+    *overfitted, two, four, six = sorted(curves)
+    assert [(row.trees, *row[-2:]) for row in overfitted] == [(2, 0, True), (4, 0, False)]
+    assert [row for row in (two, four, six) if row.is_best] == [max(curves, key=lambda r: r[-2])]
+
+    sided = with_holdout_side(rows)
+    train = TrainingSet.prepare(sided.where("side = 'train'"), FEATURES)
+    tests = ranking_metrics(train.fit(replace(SMALL, trees=4)).score(sided), ["side"])
+    seen, unseen = sorted(tests.collect())
+    expected = (4, seen.n_rows, unseen.n_rows, seen.auc, unseen.auc, unseen.auc)
+    assert four[1:-1] == pytest.approx(expected)
+
+
 def test_unusable_requests_fail_clearly(rows, model):
     for one_sided in (rows.where("label = 0"), rows.limit(0)):
         with pytest.raises(SingleClassError):
@@ -157,7 +240,8 @@ def test_feature_effects_summarise_the_contributions(model, held_out):
 
 
 def test_the_base_value_is_the_mean_training_log_odds(spark, training, model):
-    mean = model.score(training.rows).selectExpr("avg(ln(score / (1 - score)))").first()[0]
+    fitted = staged_scores([(model, [SMALL.trees])], training.rated, [])
+    mean = fitted.selectExpr("avg(ln(score / (1 - score)))").first()[0]
     assert sum(map(shapley.expected_value, read_trees(spark, model))) == pytest.approx(mean)
 
 
@@ -190,11 +274,14 @@ def test_contributions_equal_the_average_over_all_orders(seed):
     np.testing.assert_allclose(found[:, 0], expected / math.factorial(width), atol=1e-12)
 
 
-def test_elimination_keeps_the_informative_features(rows):
+def test_elimination_keeps_the_informative_features(spark, rows, tmp_path, monkeypatch):
     training = rows.withColumn("outcome", F.expr("if(label = 1, 'unpaid', 'early')"))
-    effort = Effort(elimination_steps=2, selection_trees=4)
-    chosen = selection.select_feature_sets(training, FEATURES, sizes=[2], effort=effort)
-    assert chosen == {"top_2": ["signal", "state"]}
+    options = {"sizes": [2], "effort": Effort(elimination_steps=2, selection_trees=4)}
+    for _ in range(2):
+        stages = StageStore(spark, str(tmp_path), "selection")
+        chosen = selection.select_feature_sets(training, FEATURES, **options, stages=stages)
+        assert chosen == {"top_2": ["signal", "state"]}
+        monkeypatch.setattr(TrainingSet, "fit", lambda *_: pytest.fail("a saved step was redone"))
 
 
 def test_elimination_ends_at_the_wanted_size():
@@ -206,6 +293,8 @@ def test_a_full_search_is_seeded_and_stays_in_range():
     trials = tuning.plan_search({"short": ["a"]}, FULL)
     assert trials == tuning.plan_search({"short": ["a"]}, FULL)
     assert len({trial.settings for trial in trials}) == 120
+    assert len({trial.settings.learning_rate for trial in trials}) == 60
+    assert [len(group) for group in tuning.shared_fits(trials)] == [2] * 60
     for settings in (trial.settings for trial in trials):
         if settings.family == DEPTHWISE:
             assert settings.trees in range(100, 601, 100) and settings.max_leaves is None
@@ -219,6 +308,7 @@ def test_a_shorter_search_still_varies_the_trees():
     full, short = (tuning.plan_search({"a": ["a"]}, Effort(tree_share=n)) for n in (1, 0.1))
     trees = [trial.settings.trees for trial in short]
     assert trees == [round(0.1 * trial.settings.trees) for trial in full] and len(set(trees)) > 20
+    assert [x.settings.learning_rate for x in short] == [x.settings.learning_rate for x in full]
 
 
 def test_a_held_out_fold_does_not_shape_the_encoding(rows):
@@ -226,15 +316,18 @@ def test_a_held_out_fold_does_not_shape_the_encoding(rows):
     odd = with_fold(rows).withColumns({name: F.expr(sql) for name, sql in only_in_third.items()})
     folds = tuning.Folds(TrainingSet.prepare(odd, FEATURES, keep=["fold"]))
     for fold, others in folds.without.items():
-        assert ("XX" in others.encoding.texts["state"]) == (fold != 2)
+        assert ("XX" in known_states(others.encoding)) == (fold != 2)
         assert ("flag" in others.encoding.binary) == (fold == 2)
 
 
-def test_cross_validation_scores_each_fold_with_the_others_model(rows):
+def test_cross_validation_scores_each_fold_with_the_others_model(rows, monkeypatch):
     folded = TrainingSet.prepare(with_fold(rows), FEATURES, keep=["fold"])
-    trial = tuning.Trial(1, replace(SMALL, max_depth=9), "all", FEATURES)
-    (log,) = tuning.cross_validate(folded, [trial]).collect()
-    assert (log.params.max_depth, log.grown_depth) == (9, 3)
+    grown, fit = [], TrainingSet.fit
+    monkeypatch.setattr(TrainingSet, "fit", lambda own, x: grown.append(x.trees) or fit(own, x))
+    settings = {trees: replace(SMALL, max_depth=9, trees=trees) for trees in (3, 5, 2)}
+    trials = [tuning.Trial(*pair, "all", FEATURES) for pair in settings.items()]
+    log, *_ = tuning.cross_validate(folded, trials).collect()
+    assert (log.params.max_depth, log.grown_depth, grown) == (9, 3, [5] * 5)
     without_third = folded.where(F.col("fold") != 2).fit(SMALL)
     third = ranking_metrics(without_third.score(folded.rows.where("fold = 2")), []).first()
     assert (log.test_auc[2], log.n_test[2]) == pytest.approx((third.auc, third.n_rows))
@@ -243,7 +336,7 @@ def test_cross_validation_scores_each_fold_with_the_others_model(rows):
 
 def test_a_stopped_search_repeats_no_finished_trial(spark, rows, tmp_path, monkeypatch):
     folded = TrainingSet.prepare(with_fold(rows), FEATURES, keep=["fold"])
-    trials = tuning.plan_search({"all": FEATURES}, Effort(trials=5))
+    trials = tuning.plan_search({"all": FEATURES}, Effort(trials=9))
     passes = []
 
     def stop_in_the_second_pass(_, batch):
@@ -256,9 +349,9 @@ def test_a_stopped_search_repeats_no_finished_trial(spark, rows, tmp_path, monke
     with pytest.raises(InterruptedError):
         tuning.cross_validate(folded, trials, StageStore(spark, str(tmp_path), "search"))
     log = tuning.cross_validate(folded, trials, StageStore(spark, str(tmp_path), "search"))
-    assert passes == [list(range(1, 9)), [9, 10], [9, 10]]
+    assert passes == [list(range(1, 17)), [17, 18], [17, 18]]
     found = dict(log.select("trial_id", "test_auc").collect())
-    assert found == {number: [0.75] * 5 for number in range(1, 11)}
+    assert found == {number: [0.75] * 5 for number in range(1, 19)}
 
 
 @pytest.mark.parametrize("n_late", [0, 1])
