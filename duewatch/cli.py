@@ -13,7 +13,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from duewatch.modelling.settings import FULL, Effort, Settings
+from duewatch.modelling.settings import Effort, Settings
 from duewatch.plans import (
     accounts,
     champions,
@@ -24,6 +24,8 @@ from duewatch.plans import (
     features,
     invoices,
     models,
+    previews,
+    production,
     refresh,
     reports,
     retraining,
@@ -43,7 +45,9 @@ _JOB_MODULES = (
     datasets,
     models,
     retraining,
+    previews,
     champions,
+    production,
     scoring,
     evaluation,
     reports,
@@ -68,6 +72,7 @@ _OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "as_of": (date.fromisoformat, "the day to work as of, YYYY-MM-DD"),
     "extracted_at": (datetime.fromisoformat, "local time to stamp on the rows"),
     "refreshed_at": (datetime.fromisoformat, "local time by which invoices must have matured"),
+    "run_at": (datetime.fromisoformat, "local time of the scoring run"),
     "run_dates": (
         lambda text: [date.fromisoformat(day) for day in text.split(",")],
         "days to replay, separated by commas",
@@ -81,15 +86,15 @@ _OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
         lambda path: _from_json(DatabaseView)(Path(path).read_text()),
         "JSON file that describes a database view to read instead of the input table",
     ),
+    "smoothing": (float, "weight of the overall rate in each text's rate, in rows"),
     "fraction": (float, "share of the companies to draw"),
     "per_state": (int, "companies to list for each state"),
     "draws": (int, "number of bootstrap draws"),
     "seed": (int, "seed of the random choice"),
 }
 
-# A scheduled run must not fall back on a sample date, an unnamed folder or a short search.
-_REQUIRED = {"data_dir", "out_dir", "as_of", "extracted_at", "refreshed_at", "run_dates"}
-_DEFAULTS = {"effort": FULL}
+# A scheduled run must not fall back on a sample date or an unnamed folder.
+_REQUIRED = {"data_dir", "out_dir", "as_of", "extracted_at", "refreshed_at", "run_at", "run_dates"}
 
 _JOB_OPENINGS = (["spark", "data_dir"], ["spark", "out_dir"])
 
@@ -123,7 +128,7 @@ def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.Argum
                 type=read,
                 help=explanation,
                 required=parameter.name in _REQUIRED,
-                default=_DEFAULTS.get(parameter.name, argparse.SUPPRESS),
+                default=argparse.SUPPRESS,
             )
     return parser
 

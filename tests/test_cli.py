@@ -1,5 +1,6 @@
 """The command line."""
 
+import inspect
 from datetime import date
 
 from duewatch import cli
@@ -27,9 +28,11 @@ def test_options_are_typed_and_defaults_left_to_the_job():
     }
 
 
-def test_the_command_line_searches_in_full_unless_told_otherwise():
+def test_every_job_searches_in_full_unless_told_otherwise():
     options = cli.build_parser().parse_args(["tune_on_selected", "--out-dir", "out"])
-    assert (options.job, options.effort) == (retraining.tune_on_selected, FULL)
+    assert options.job == retraining.tune_on_selected and "effort" not in options
+    efforts = [inspect.signature(job).parameters.get("effort") for job in cli.jobs().values()]
+    assert [effort.default for effort in efforts if effort] == [FULL] * 7
 
 
 def test_a_job_runs_and_reuses_its_saved_extract(spark, small_data, tmp_path):

@@ -1,24 +1,32 @@
 """The modelling jobs from end to end on the sample tables."""
 
 import shutil
+from dataclasses import replace
+from datetime import datetime
+from functools import partial
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from duewatch.modelling.boosting import RiskModel
+from duewatch.modelling import tuning
+from duewatch.modelling.boosting import RiskModel, TrainingSet
 from duewatch.modelling.settings import LEAFCAPPED, UNTUNED, Effort
-from duewatch.operators.features import FEATURES, HISTORY_FEATURES
+from duewatch.operators.features import FEATURES, HISTORY_FEATURES, TEXT_FEATURES
 from duewatch.operators.metrics import ranking_metrics
 from duewatch.operators.screening import single_feature_metrics
 from duewatch.operators.splits import with_fold, with_holdout_side
-from duewatch.plans import champions, datasets, models, retraining
+from duewatch.plans import champions, datasets, models, production, retraining
+from duewatch.plans.datasets_sql import SMOOTHED_LATE_RATES
+from duewatch.plans.production_sql import WEEKLY_SCORING_TABLE
 from duewatch.plans.workspace import Workspace
 from duewatch.sources.scratch import checkpoint
 from tests.builders import copy_inputs, write_inputs
+from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 
 LEAST = Effort(trials=2, tree_share=0.004, elimination_steps=2, selection_trees=3)
-SHORT = UNTUNED[LEAFCAPPED].shortened(0.2)
+SHORT = replace(UNTUNED[LEAFCAPPED], trees=10, learning_rate=0.25)
 
 
 def auc(scored):
@@ -29,6 +37,10 @@ def single_feature_auc(rows):
     return auc(rows.withColumnRenamed("share_late_major_all", "score"))
 
 
+def stop(*_):
+    raise InterruptedError
+
+
 def receipts(folder):
     return {path: path.stat().st_mtime_ns for path in folder.rglob("_receipt.json")}
 
@@ -47,9 +59,6 @@ def retrained(spark, medium_data, tmp_path_factory):
     def run():
         return retraining.retrain_end_to_end(spark, medium_data, str(folder), effort=LEAST)
 
-    def stop(*_):
-        raise InterruptedError
-
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(champions, "_refit", stop)
         run()
@@ -111,12 +120,114 @@ def test_the_winner_of_a_contest_does_the_scoring(spark, medium_data, retrained,
 
     workspace = Workspace(spark, medium_data, str(out))
     assert challenger.test_from > workspace.saved("oot").first().cutoff_date
-    (live,) = out.glob("promotions/*/models/*" if challenger.is_live else "champion/models/*")
+    (live,) = out.glob("promotions/*/models/*" if challenger.is_live else "champions/*/models/*")
     scores = champions.score_recent_companies(spark, medium_data, str(out))
     expected = RiskModel.load(spark, str(live)).score(workspace.saved("scoring"))
     assert set(scores.select("score").collect()) == set(expected.select("score").collect())
 
 
+def test_a_refit_that_stops_leaves_the_old_champion_live(
+    spark, medium_data, retrained, tmp_path, monkeypatch
+):
+    out = str(shutil.copytree(retrained[0], tmp_path / "out"))
+    workspace = Workspace(spark, medium_data, out)
+    before = champions.live_model(workspace)
+    settings, sets = workspace.saved("experiments/best"), workspace.saved("feature_sets")
+    monkeypatch.setattr(RiskModel, "score", stop)
+    with pytest.raises(InterruptedError):
+        champions.saved_champion(workspace, "newer", lambda: settings.join(sets, "feature_set"))
+    monkeypatch.undo()
+    assert len(list(Path(out).glob("champions/*/models"))) == 2
+    assert champions.live_model(workspace) == before
+    expected = workspace.saved("scores").toArrow()
+    assert_same_rows(champions.score_recent_companies(spark, medium_data, out), expected)
+
+
+def test_weekly_scores_are_logged_once_with_their_inputs(
+    spark, small_data, retrained, tmp_path, monkeypatch
+):
+    shutil.copytree(retrained[0] / "champions", tmp_path / "champions")
+    workspace = Workspace(spark, small_data, str(tmp_path))
+    monkeypatch.setattr(TrainingSet, "fit", stop)
+    # What a stop leaves: rows in the log's next folder, but no receipt.
+    workspace.input("live_scores").write.parquet(str(tmp_path / "score_log" / "batch=0"))
+    publish = partial(production.publish_weekly_scores, spark, small_data, str(tmp_path))
+    first = publish()
+    assert_same_rows(first, publish())
+
+    table = run_sql(WEEKLY_SCORING_TABLE, small_data)
+    model = RiskModel.load(spark, champions.live_model(workspace).path)
+    expected = model.score(spark.createDataFrame(table)).orderBy("company_id").toPandas()
+    found, names = first.orderBy("company_id").toPandas(), model.encoding.features
+    assert found[["company_id", "due_date"]].equals(expected[["company_id", "due_date"]])
+    numbers = expected[[name for name in names if name not in TEXT_FEATURES]].fillna(0)
+    np.testing.assert_allclose(np.stack(found.numbers), numbers.astype(float), atol=1e-9)
+    assert np.isclose(found.score, expected.score).mean() > 0.9 and set(found.role) == {"incumbent"}
+
+    later = publish(datetime(2023, 9, 26))
+    log, sent = production.score_log(workspace).read(), workspace.input("live_scores")
+    assert_same_rows(log.where("role IS NULL").select(sent.columns), sent)
+    last_id = sent.selectExpr("max(score_id)").first()[0]
+    new_ids = sorted(row.score_id - last_id for row in log.dropna(subset="role").collect())
+    assert new_ids == list(range(1, len(found) + later.count() + 1))
+
+
+def test_the_full_search_logs_480_trials_and_repeats_none_after_a_stop(
+    spark, small_data, tmp_path, monkeypatch
+):
+    tried, efforts = [], []
+
+    def select(*_, effort, stages):
+        efforts.append(effort)
+        return {f"top_{size}": FEATURES[:size] for size in (10, 15, 20, 30)}
+
+    # Made-up AUCs, which rise with the learning rate, stand in for hours of fitting.
+    def judge(_, trials):
+        if len(tried) == 240 and len(efforts) == 1:
+            efforts.append("stopped")
+            stop()
+        tried.extend(trial.trial_id for trial in trials)
+        sides = [(fold, held_out) for fold in range(5) for held_out in (False, True)]
+        return {(x.trial_id, *side): x.settings.learning_rate for x in trials for side in sides}
+
+    monkeypatch.setattr(retraining, "select_feature_sets", select)
+    monkeypatch.setattr(tuning.Folds, "aucs", judge)
+    monkeypatch.setattr(tuning, "_TRIALS_PER_PASS", 120)
+    with pytest.raises(InterruptedError):
+        retraining.full_model_search(spark, small_data, str(tmp_path))
+    log = retraining.full_model_search(spark, small_data, str(tmp_path)).toPandas()
+    assert tried == list(range(1, 481)) and efforts == [Effort(), "stopped"]
+    for (_, name), trials in log.sort_values("trial_no").groupby(["model_name", "feature_set"]):
+        assert list(trials.trial_no) == list(range(1, 61)) and trials.learning_rate.nunique() == 30
+        assert list(trials[trials.is_best].index) == [trials.learning_rate.idxmax()]
+        assert {f"top_{len(features)}" for features in trials.features} == {name}
+    assert Workspace(spark, None, str(tmp_path)).saved("search/best").count() == 8
+
+
+def test_categories_are_encoded_by_the_other_folds(spark, small_data):
+    encoded = datasets.encode_categories(spark, small_data)
+    assert_matches_sql(encoded.drop("fold", "encoded"), SMOOTHED_LATE_RATES, small_data)
+    rows = encoded.toPandas()
+    dev, oot = rows[rows.split == "dev"], rows[rows.split == "oot"]
+    assert oot.fold.isna().all() and oot.encoded.equals(oot.saved_rate)
+    for (feature, value, fold), own in dev.groupby(["feature", "value", "fold"]):
+        others = dev[(dev.feature == feature) & (dev.fold != fold)]
+        alike = others.label[others.value == value]
+        expected = (alike.sum() + others.label.mean()) / (len(alike) + 1)
+        assert list(own.encoded) == pytest.approx([expected] * len(own))
+    folds = datasets.stratified_folds(spark, small_data)
+    assert_same_rows(encoded.where("split = 'dev'").select(folds.columns).distinct(), folds)
+
+
+def test_tree_count_curves_reach_the_best_single_feature(spark, medium_data, split, monkeypatch):
+    assert [settings.trees for settings in models.LONGEST] == [600, 500]
+    monkeypatch.setattr(models, "LONGEST", [replace(x, trees=30) for x in models.LONGEST])
+    curves = models.tree_count_curves(spark, medium_data).toPandas()
+    val = with_holdout_side(datasets.dev_rows(split)).where("side = 'val'")
+    assert sorted(curves.trees) == [10, 10, 20, 20, 30, 30] and set(curves.n_val) == {val.count()}
+    assert curves.groupby("model_name").auc_val.max().min() > single_feature_auc(val) - 0.02
+
+
 def test_every_selected_set_holds_a_feature_nearly_as_good_as_the_best(spark, retrained):
     workspace = Workspace(spark, None, str(retrained[0]))
     rows = workspace.saved("training").selectExpr("*", "int(outcome = 'unpaid') AS label")
@@ -156,7 +267,8 @@ def test_the_recorded_champion_is_refitted_applied_and_explained(spark, medium_d
     champion = champions.refit_champion(spark, medium_data, out).first()
     assert champion.auc > single_feature_auc(workspace.saved("oot")) - 0.02
     assert workspace.saved("leaderboard").count() == workspace.saved("best_parameters").count() == 8
-    assert workspace.saved("champion/score_frequencies").count() == champion.n_distinct_scores
+    folder = champions.champion_folder(workspace)
+    assert workspace.saved(f"{folder}/score_frequencies").count() == champion.n_distinct_scores
 
     ranked = champions.score_recent_companies(spark, medium_data, out).toPandas()
     ranked = ranked.sort_values(["score", "company_id"], ascending=[False, True])
@@ -165,7 +277,7 @@ def test_the_recorded_champion_is_refitted_applied_and_explained(spark, medium_d
     assert described.score.between(0, 1).all()
     assert described.score.rank().corr(described.share_late_major_all.rank()) > 0.2
 
-    (model_dir,) = Path(out, "champion", "models").iterdir()
+    (model_dir,) = Path(out, folder, "models").iterdir()
     parts = models.explain_scores(spark, medium_data, out, model_dir=str(model_dir)).toPandas()
     assert dict(zip(parts.company_id, parts.score)) == dict(zip(ranked.company_id, ranked.score))
 
