@@ -108,6 +108,8 @@ def gathered(tables: Tables, min_bytes: int) -> Tables:
 
 def ship_library(spark: SparkSession) -> None:
     """Let executors import this library, unless it already comes from an archive."""
+    # Tasks make many large, short-lived arrays, and a virtual machine is slow to supply huge pages.
+    spark.sparkContext.environment.setdefault("NUMPY_MADVISE_HUGEPAGE", "0")
     package = Path(duewatch.__file__).parent
     if spark.sparkContext in _contexts_with_library or not package.is_dir():
         return

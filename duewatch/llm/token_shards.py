@@ -8,7 +8,6 @@ Spark writes and reads both, so any file system will do and a rerun task leaves
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -18,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.llm import arrays
-from duewatch.llm.batches import MB, Tables, map_tables
-from duewatch.llm.frames import id_and_text
+from duewatch.llm.batches import Tables, map_tables
+from duewatch.llm.frames import id_and_text, shuffle_partitions
 from duewatch.llm.tokens import TOKEN_ID, Vocabulary, document_encoder
 from duewatch.llm.wavelet_matrix import BitPlane, WaveletMatrix
 from duewatch.operators.joins import lookup
@@ -28,9 +27,6 @@ from duewatch.sources import files
 
 SHARD_TOKENS = 2**22
 
-# A task sorts about this much text.
-_TASK_BYTES = 32 * MB
-
 # Rank and select work on this many positions at a time.
 _POSITIONS_AT_ONCE = 2**16
 
@@ -182,11 +178,8 @@ class TokenShards:
 
 def _in_order(texts: DataFrame) -> DataFrame:
     """The texts in ascending ranges. Equal rows are told apart by where they were read."""
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    tasks = cores * math.ceil(max(n_bytes, 1) / _TASK_BYTES / cores)
     marked = texts.withColumns({"hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
-    ranged = marked.repartitionByRange(tasks, "doc_id", "hash", "origin")
+    ranged = marked.repartitionByRange(shuffle_partitions(texts), "doc_id", "hash", "origin")
     return ranged.sortWithinPartitions("doc_id", "hash").select("doc_id", "text")
 
 
@@ -206,6 +199,7 @@ def _filled(
         while first < len(lengths):
             last = min(np.searchsorted(offsets, offsets[first] + room), len(lengths))
             tokens = ids[offsets[first] : offsets[last]]
+            tokens = tokens.astype(np.min_scalar_type(tokens.max()))
             waiting.append((doc_ids[first:last], lengths[first:last], tokens))
             first, room = last, room - len(tokens)
             if room <= 0:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from functools import cached_property
+from itertools import chain, product
 from pathlib import Path
 from weakref import WeakKeyDictionary
 
@@ -31,6 +33,11 @@ MEMORY_BYTES = 64 * MB
 
 _NEW_WORDS_AT_ONCE = 2000
 
+# A plain word is a run of the letters of Latin-1, closed by at most one of these marks.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_MARKS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"[{_LETTERS}]+[{_MARKS}]? ")
+
 # A Python process keeps its encoder for as long as its tasks come with the same broadcast.
 _encoders: WeakKeyDictionary[Broadcast, Encoder] = WeakKeyDictionary()
 
@@ -146,13 +153,48 @@ class Encoder:
         self._hashes, self._places = self._hashes[kept], self._places[kept]
 
     def _each(self, spaced_words: pa.Array) -> pa.Array:
-        """The IDs of each word. Encoding them as one text takes half the time."""
-        words = _decoded(spaced_words)
+        """The IDs of each word."""
+        words = np.array(_decoded(spaced_words), object)
+        if self._spelling is None:
+            return self._through_tokenizer(words)
+        is_plain = np.fromiter(map(_PLAIN_WORD.fullmatch, words), bool, len(words))
+        others = self._through_tokenizer(words[~is_plain])
+        both = pa.concat_arrays([others, self._through_model(words[is_plain], self._spelling)])
+        return both.take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    def _through_tokenizer(self, words: Sequence[str]) -> pa.Array:
+        """Encoding the words as one text takes half the time."""
         encoding = self._tokenizer.encode("".join(words), add_special_tokens=False)
         token_ends = [end for _, end in encoding.offsets]
         offsets = np.searchsorted(token_ends, arrays.offsets_of(list(map(len, words))), "right")
         return arrays.as_binary(np.array(encoding.ids, TOKEN_ID), offsets)
 
+    def _through_model(self, plain_words: Sequence[str], spelling: dict[int, str]) -> pa.Array:
+        """Skip the tokenizer's normalising and splitting, which take most of its time."""
+        tokenize = self._tokenizer.model.tokenize
+        marks = {mark: tokenize(mark) for mark in _MARKS}
+        lists = [
+            tokenize(word[:-1]) + marks[word[-1]] if word[-1] in marks else tokenize(word)
+            for word in "".join(plain_words).translate(spelling).split(" ")[:-1]
+        ]
+        ids = np.array([token.id for tokens in lists for token in tokens], TOKEN_ID)
+        return arrays.as_binary(ids, arrays.offsets_of(list(map(len, lists))))
+
+    @cached_property
+    def _spelling(self) -> dict[int, str] | None:
+        """How each letter reaches the model; None unless that holds for every pair of them too."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is None or splitter is None:
+            return None
+        pieces = map(splitter.pre_tokenize_str, map(normalizer.normalize_str, _LETTERS))
+        spelt = ["".join(piece for piece, _ in own) for own in pieces]
+        spelling = dict(zip(map(ord, _LETTERS), spelt))
+        added = [f"{token} " for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probes = [f"{one}{other} " for one, other in product(_LETTERS, _LETTERS + _MARKS)]
+        probes += filter(_PLAIN_WORD.fullmatch, added)
+        agrees = self._through_model(probes, spelling).equals(self._through_tokenizer(probes))
+        return spelling if agrees else None
+
 
 def _encoder_of(definition: Broadcast) -> Encoder:
     if definition not in _encoders:

@@ -7,6 +7,7 @@ and finding the k-th bit (select) follows it back up, so neither has to unpack t
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +21,9 @@ _BLOCK_BITS = 512
 _WORD_STARTS = np.arange(0, _BLOCK_BITS, _WORD_BITS)
 _LOW_BITS = np.array([2**n - 1 for n in range(_WORD_BITS + 1)], _WORD)
 
+# So many tokens are moved at a time, which keeps their places in the processor's cache.
+_STRETCH = 2**15
+
 
 @dataclass(frozen=True)
 class BitPlane:
@@ -85,20 +89,23 @@ class WaveletMatrix:
         """Index ``ids`` with as many planes as the highest of them needs."""
         highest, planes = int(ids.max(initial=1)), []
         ids = ids.astype(np.min_scalar_type(highest))
+        moved, bits = np.empty_like(ids), np.empty(len(ids), bool)
         for shift in reversed(range(highest.bit_length())):
-            bits = (ids & (1 << shift)) != 0
+            np.not_equal(np.bitwise_and(ids, 1 << shift, out=moved), 0, out=bits)
             planes.append(BitPlane.of(bits))
-            ids = np.concatenate([ids.compress(~bits), ids.compress(bits)])
+            for start, places, below in _moves(bits):
+                ids[start:].take(places, out=moved[below], mode="clip")
+            ids, moved = moved, ids
         return cls(len(ids), planes)
 
     def decoded(self) -> np.ndarray:
         """All tokens in order. Undoing each plane's moves is far faster than ``access`` to each."""
-        ids = np.zeros(self.size, np.min_scalar_type(2 ** len(self.planes) - 1))
+        ids, moved = np.zeros((2, self.size), np.min_scalar_type(2 ** len(self.planes) - 1))
         for shift, plane in enumerate(reversed(self.planes)):
-            bits, zeros, moved = plane.unpacked(self.size), self._zeros(plane), ids
-            ids = np.empty_like(moved)
-            ids[np.flatnonzero(~bits)] = moved[:zeros]
-            ids[np.flatnonzero(bits)] = moved[zeros:] | (1 << shift)
+            ids, moved = moved, ids
+            moved[self._zeros(plane) :] |= 1 << shift
+            for start, places, below in _moves(plane.unpacked(self.size)):
+                ids[start:][places] = moved[below]
         return ids
 
     def access(self, positions: np.ndarray) -> np.ndarray:
@@ -137,6 +144,16 @@ class WaveletMatrix:
         return self.size - int(plane.rank(np.array([self.size]))[0])
 
 
+def _moves(bits: np.ndarray) -> Iterator[tuple[int, np.ndarray, slice]]:
+    """Stretch by stretch: its start, the places of its zeros or ones, and where those go below."""
+    filled = [0, len(bits) - np.count_nonzero(bits)]
+    for start in range(0, len(bits), _STRETCH):
+        stretch = bits[start : start + _STRETCH]
+        for bit, (places,) in enumerate([(~stretch).nonzero(), stretch.nonzero()]):
+            yield start, places, slice(filled[bit], filled[bit] + len(places))
+            filled[bit] += len(places)
+
+
 def _reaching(counts: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per row, the column in which the running count passes its rank, and the rank within it."""
     passed = counts.cumsum(axis=1, dtype=np.int16) <= ranks[:, None]

@@ -6,15 +6,18 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import Sequence, Split
 
 from duewatch.llm import jobs
 from duewatch.llm.token_shards import TokenShards
+from duewatch.llm.tokens import Encoder
 from duewatch.llm.wavelet_matrix import BitPlane, WaveletMatrix
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
@@ -25,6 +28,13 @@ def encode():
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
 
 
+@pytest.fixture(scope="module")
+def encoder():
+    ready = Encoder(Path(jobs.word_vocabulary().path).read_bytes())
+    ready.by_word(pa.array([b"first"]))
+    return ready
+
+
 @pytest.fixture(scope="module")
 def stored(spark, encode, tmp_path_factory):
     """The folder, its shards, and every token as (position, token ID, document ID, offset)."""
@@ -60,6 +70,20 @@ def test_access_count_and_select_equal_a_scan(size, alphabet, seed):
     assert matrix.select(alphabet[0], np.arange(len(places))).tolist() == places.tolist()
 
 
+@given(st.lists(st.text("abZÉßñµªÿİΣ\u0301.,!'s7 ", max_size=30), min_size=1, max_size=5))
+def test_plain_words_get_the_ids_that_the_whole_tokenizer_gives(encoder, texts):
+    texts = pa.array([text.encode() for text in texts])
+    for by_word, by_text in zip(encoder.by_word(texts), encoder.by_text(texts)):
+        assert by_word.tolist() == by_text.tolist()
+
+
+def test_a_tokenizer_that_cuts_plain_words_is_never_bypassed():
+    tokenizer = Tokenizer.from_file(jobs.word_vocabulary().path)
+    tokenizer.pre_tokenizer = Sequence([Split("e", "isolated"), tokenizer.pre_tokenizer])
+    encoder, texts = Encoder(tokenizer.to_str().encode()), pa.array([b"These letters, here."])
+    assert encoder.by_word(texts)[0].tolist() == encoder.by_text(texts)[0].tolist()
+
+
 def test_documents_come_back_whole_and_in_order(stored):
     folder, shards, tokens = stored
     found = [(token, doc_id) for doc_id, ids in read_back(shards) for token in ids]
