@@ -83,9 +83,9 @@ class CategoryRates:
     def apply_out_of_fold(
         self, rows: DataFrame, features: Sequence[str], fold: Column
     ) -> DataFrame:
-        """Add each feature's rate over the other folds, for the rows that were learnt from."""
-        prior = F.array(*map(_double, self.fold_priors))[fold]
-        return self._added(rows, features, F.coalesce(F.col("_known.fold_rates")[fold], prior))
+        """Add each feature's rate over the other folds, for rows learnt from; null without a fold."""
+        rates = F.coalesce("_known.fold_rates", F.array(*map(_double, self.fold_priors)))
+        return self._added(rows, features, F.get(rates, fold))
 
     def save(self, path: str) -> None:
         """Overwrite ``path`` with what ``apply`` needs. The prior goes last and vouches for it."""
