@@ -102,12 +102,12 @@ UNTUNED = {
 
 def draw_search(family: str, rng: random.Random, per_fit: int) -> Iterator[Settings]:
     """The untuned settings and then random ones, each with ``per_fit`` different tree counts."""
-    settings = UNTUNED[family]
+    for multiple in range(1, per_fit + 1):
+        yield replace(UNTUNED[family], trees=multiple * UNTUNED[family].trees)
     while True:
-        others = [trees for trees in _TREE_COUNTS[family] if trees != settings.trees]
-        for trees in [settings.trees, *rng.sample(others, min(per_fit - 1, len(others)))]:
-            yield replace(settings, trees=trees)
         settings = draw_settings(family, rng)
+        for trees in rng.sample(_TREE_COUNTS[family], per_fit):
+            yield replace(settings, trees=trees)
 
 
 def draw_settings(family: str, rng: random.Random) -> Settings:
@@ -154,8 +154,10 @@ class Effort:
     def __post_init__(self) -> None:
         if min(self.trials, self.elimination_steps, self.selection_trees) < 2:
             raise ValueError("trials, trees and elimination steps must each be at least 2")
-        if self.trials_per_fit < 1 or not 0 < self.tree_share <= 1:
-            raise ValueError("a fit serves at least one trial, with a share of trees in (0, 1]")
+        if not 1 <= self.trials_per_fit <= min(map(len, _TREE_COUNTS.values())):
+            raise ValueError("a fit serves from one trial to as many as there are tree counts")
+        if not 0 < self.tree_share <= 1:
+            raise ValueError("the share of trees must lie in (0, 1]")
 
 
 FULL = Effort()
