@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder.
-All but the last return the columns of ``documents``.
+All but the last return the columns of ``documents``. A ``doc_id`` is taken to name one text: what
+is decided for an ID holds for all rows that repeat it.
 """
 
 from __future__ import annotations
@@ -25,28 +26,52 @@ MIXTURE = Mixture(jobs.SOURCE_TREE, share=0.8, max_epochs=1)
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a letter and those whose language is ambiguous."""
+    """Drop the documents without a letter and those whose language is ambiguous.
+
+    Null and empty texts go, and so does a tie between languages. Texts of any length are judged
+    whole, also without a ``lang`` of their own. Repeated rows share their verdict, extra columns
+    are kept, and no rows give no rows.
+    """
     docs = spread(docs)
     return LanguageCode.fit(docs).keep_identified(docs)
 
 
 def keep_first_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles overlap by 80% or more."""
+    """Keep one document of each group whose five-word shingles overlap by 80% or more.
+
+    The smallest ID stays, with any repeats of its row. Texts of any length are compared whole. Null
+    and empty texts, and rows without an ID, all stay. Extra columns are kept; no rows give no rows.
+    """
     return drop_near_duplicates(spread(docs), Similarity(words=5, percent=80))
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut from each text the 50-byte strings that an earlier document holds."""
+    """Cut from each text the 50-byte strings that an earlier document holds.
+
+    Earlier means a smaller ID, so repeated rows, which tie, do not cut each other. Texts of any
+    length are searched whole, and a document of which all is cut goes. Null and empty texts, and
+    rows without an ID, pass unchanged. Extra columns are kept; no rows give no rows.
+    """
     return remove_repeated_bytes(spread(docs), length=50)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep four fifths of the tokens, chosen to meet the weights of domains and languages."""
+    """Keep four fifths of the tokens, chosen to meet the weights of domains and languages.
+
+    Documents stay or go whole, however long, and repeated rows do so together. A null or empty text
+    is one token, a null source or language is a part of its own, and ties in the seeded order go to
+    the smaller ID. Extra columns are kept; no rows give no rows.
+    """
     return mix_documents(spread(docs), MIXTURE)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token IDs, their checksum and their place."""
+    """One row per piece of a document, with its token IDs, their checksum and their place.
+
+    A null or empty text is just its end token, and a very long one fills several sequences. Each
+    repeat of a row is packed, and pieces of equal length are interchangeable. Extra columns are
+    dropped; no rows give no rows.
+    """
     pieces = token_pieces(spread(docs), jobs.word_vocabulary(), jobs.SEQUENCE_TOKENS)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), jobs.SEQUENCE_TOKENS)
 

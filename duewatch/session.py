@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Ledger rows are small in a shuffle but costly to turn into features: keep every core busy.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Every sort and aggregation starts by clearing a page of memory, by default of up to 64 MB.
+    "spark.buffer.pageSize": "4m",
     "spark.sql.files.openCostInBytes": "1m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
