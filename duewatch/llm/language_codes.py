@@ -56,7 +56,8 @@ class LanguageCode:
         """Learn from ``text`` and ``lang`` of a seeded sample of at most ``max_examples`` rows.
 
         Every language gets an equal part of the sample. Rows without a language or a letter are
-        ignored. More languages than a twentieth of ``max_examples`` raise a ValueError.
+        ignored, as are other columns, and a repeated row counts each time. More languages than a
+        twentieth of ``max_examples`` raise a ValueError.
         """
         text, lang = F.make_valid_utf8(F.col("text").cast("string")), F.col("lang").cast("string")
         labelled = docs.where(lang.isNotNull() & _has_letter(text)).select(

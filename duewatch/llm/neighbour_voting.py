@@ -71,7 +71,8 @@ class NeighbourVote:
     ) -> NeighbourVote:
         """Learn from a seeded sample of at most ``max_examples`` documents with a 0/1 ``label``.
 
-        Null labels and labels of absent documents are ignored; repeated ones are averaged.
+        Null labels, labels of absent documents and other columns are ignored. Repeated labels are
+        averaged, and a repeated document is an example each time.
         """
         texts = id_and_text(docs)
         marks = labels.select("doc_id", F.col(label).cast("double").alias("label")).dropna()

@@ -1,6 +1,9 @@
 """The quality vote and language identification, on small made-up languages and junk."""
 
 import random
+import re
+from collections import Counter
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
@@ -8,8 +11,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from duewatch.llm import neighbour_voting
 from duewatch.llm.language_codes import LanguageCode, codewords
 from duewatch.llm.neighbour_voting import NeighbourVote
+from duewatch.llm.texts import Words
 from tests.llm.corpora import ODD_TEXTS, documents, prose, table
 
 LETTERS = {"aa": "aeioubcdfg", "bb": "aeiouhjklm", "cc": "aeiounpqrs", "dd": "аеиоубвгдж"}
@@ -65,6 +70,37 @@ def test_the_vote_is_the_similarity_weighted_mean_of_the_nearest_labels(voters):
         assert score == pytest.approx(np.average(votes, weights=cosines**model.sharpness))
 
 
+def terms_word_by_word(text):
+    words, weights = text.encode().split(), np.zeros(2024)
+    pairs = list(zip([None, *words], words))
+    for (before, word), code in zip(pairs, Words.of(pa.array([text])).each_hash()):
+        form = 0
+        for byte in (word[0], word[len(word) // 2], word[-1]):
+            kinds = enumerate(neighbour_voting._BYTE_KINDS, start=1)
+            form = 5 * form + sum(number for number, kind in kinds if byte in kind)
+        form = 4 * form + min(len(word).bit_length() - 1, 3)
+        weights[[int(code) % 1024, 1024 + 2 * form + (pairs.count((before, word)) > 1)]] += 1
+    return np.sqrt(weights / len(words))
+
+
+def test_scores_equal_a_vote_in_the_space_of_an_exact_decomposition(spark):
+    rng = random.Random(6)
+    texts = [f"{prose(rng, 40 - n % 30)} {n}% {junk(rng, 1 + n % 30)}" for n in range(60)]
+    labels = np.array([n % 30 < 15 for n in range(26)], int)
+    docs, marks = documents(spark, enumerate(texts)), table(spark, enumerate(labels), LABELS)
+    model = NeighbourVote.fit(docs, marks, neighbours=5, dimensions=10)
+
+    terms = np.array([terms_word_by_word(text) for text in texts])
+    terms *= 1 + np.log(27 / (1 + (terms[:26] > 0).sum(axis=0)))
+    terms /= np.linalg.norm(terms, axis=1, keepdims=True)
+    latent = terms @ np.linalg.svd(terms[:26], full_matrices=False).Vh[:10].T
+    latent /= np.linalg.norm(latent, axis=1, keepdims=True)
+    for score, cosines in zip(applied(spark, model.score, texts), latent @ latent[:26].T):
+        nearest = np.argsort(cosines)[-5:]
+        expected = np.average(labels[nearest], weights=cosines[nearest] ** 8)
+        assert score == pytest.approx(expected, abs=0.002)
+
+
 def test_examples_tied_with_the_last_neighbour_all_vote(voters):
     text = pa.array(["some words"])
     model = NeighbourVote(voters.projection, voters.embed(text).repeat(4, 0), np.eye(4)[0], 1)
@@ -95,6 +131,41 @@ def test_languages_are_told_apart_by_their_whole_text(spark, code):
     assert [(v.lang, v.ambiguous) for v in verdicts] == [(lang, False) for _, lang in cases]
 
 
+def shares_gram_by_gram(text):
+    words = re.findall(rb"[a-z\x80-\xff]+", text.lower().encode())
+    data = b"".join(word + b" " for word in words)
+    grams = [data[start : start + size] for start in range(len(data)) for size in (1, 2, 3, 4)]
+    counts = Counter(int.from_bytes(gram, "little") * 0x9E3779B1 % 2**32 >> 21 for gram in grams)
+    return [counts[feature] / len(grams) for feature in range(2048)]
+
+
+def test_verdicts_equal_those_of_ridge_classifiers_decoded_one_by_one(spark):
+    rng, own = random.Random(7), np.array([0] * 9 + [1, 2, 3] * 5)
+    names, words = list(LETTERS), codewords(4)
+    rows = [(n, prose(rng, 30, LETTERS[names[k]]), names[k]) for n, k in enumerate(own)]
+    rows[1] = rows[0]
+    texts = [prose(rng, 3, one + other + "A7,") for one, other in combinations(LETTERS.values(), 2)]
+    code = LanguageCode.fit(table(spark, rows, DOCUMENTS))
+
+    # The dual form of weighted ridge regression, with one unknown per example.
+    shares = np.array([shares_gram_by_gram(text) for _, text, _ in rows])
+    importance = 1 / (4 * np.bincount(own)[own])
+    scaled = shares * 400 / (importance @ shares + 0.1 / 2048)
+    weights = scaled.T @ np.linalg.solve(scaled @ shares.T + np.diag(1 / importance), words[own])
+    hits = [1 + (shares[own == k] @ weights * words[k] > 0).sum(axis=0) for k in range(4)]
+    for verdict, text in zip(applied(spark, code.identify, texts), texts):
+        misses = np.maximum(1 - words * (shares_gram_by_gram(text) @ weights), 0) ** 2
+        losses = [np.average(own, weights=trust) for own, trust in zip(misses, hits)]
+        (best, name), (second, _), *_ = sorted(zip(losses, names))
+        assert verdict[:2] == (name, pytest.approx(1 - best / second, abs=0.001))
+
+
+def test_a_tie_between_languages_goes_to_the_first_and_is_ambiguous(code):
+    undecided = replace(code, weights=np.zeros_like(code.weights))
+    (verdict,) = undecided.judge(pa.array(["xyz"]), 0.25).to_pylist()
+    assert verdict == {"lang": "aa", "score": 0, "ambiguous": True}
+
+
 def test_mixed_and_letterless_texts_are_flagged_and_dropped(spark, code):
     rng = random.Random(5)
     clear, other = prose(rng, 900, LETTERS["bb"]), prose(rng, 900, LETTERS["cc"])

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 from fractions import Fraction
+from itertools import accumulate, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,6 +80,34 @@ def test_the_true_false_rejection_stays_below_the_limit_in_every_stratum(spark):
     assert len(kept) == 40 and all(0.02 < 1 - share < 0.1 for _, share in kept)
 
 
+def test_cutoffs_equal_a_plain_search_of_all_candidates(spark):
+    rng, rules = random.Random(2), [Rule("x", "x", 0.5, 1), Rule("y", "y", 0.3, 1)]
+
+    def measure(rule, good):
+        # Every value is a candidate itself, so it matters that a document equal to a cutoff passes.
+        return rule.candidates()[int(rng.triangular(0, 32, 0 if good else 32))]
+
+    cases = [("a", 1)] * 900 + [("b", 1)] * 250 + [("c", 1)] * 15 + [(x, 0) for x in "abc"] * 80
+    rows = [(n, *case, *(measure(x, case[1]) for x in rules)) for n, case in enumerate(cases)]
+    expected, risk = {}, Fraction(1, 10)
+    for stratum, (place, rule) in product("abc", enumerate(rules, start=3)):
+        good, bad = ([row[place] for row in rows if row[1:3] == (stratum, x)] for x in (1, 0))
+        n, certified = len(good), []
+        terms = (math.comb(n, k) * risk**k * (1 - risk) ** (n - k) for k in range(n + 1))
+        most_blocks = sum(tail <= Fraction(1, 20) / 3 for tail in accumulate(terms))
+        for cutoff in rule.candidates():
+            lost, caught = (sum(value > cutoff for value in values) for values in (good, bad))
+            if caught > lost and len(rules) * (lost + 1) <= most_blocks:
+                certified.append((caught - lost, cutoff))
+        if certified:
+            expected[stratum, rule.name] = max(certified)[1]
+
+    labelled = frame(spark, rows, "doc_id long, stratum string, quality int, x double, y double")
+    measures = labelled.drop("quality").withColumn("base_failed", F.lit(False))
+    found = certified_cutoffs(measures, labelled, rules, 0.1, 0.95).collect()
+    assert {row[:2]: row.cutoff for row in found} == expected and len(expected) == 4
+
+
 def test_the_binomial_tail_is_exact(spark):
     cases = [(0, 0), (3, 2), (0, 10), (3, 200), (40, 1000), (60, 1000)]
     rows = frame(spark, [*cases, (25_000, 500_000)], "k long, n long")
