@@ -83,9 +83,10 @@ def pack_documents(
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw as many tokens as the corpus has at the target weights, in up to three epochs."""
-    drawn = draw_mixture(read_documents(spark, data_dir), Mixture(SOURCE_TREE, max_epochs=3))
+    mixture = Mixture(SOURCE_TREE, max_epochs=3)
+    drawn = draw_mixture(read_documents(spark, data_dir), mixture, to_the_token=True)
     names = [F.col("leaf")[n].alias(name) for n, name in enumerate(["domain", "lang", "source"])]
-    return drawn.select("doc_id", *names, "epoch", "n_tokens", "leaf_budget")
+    return drawn.select("doc_id", *names, "epoch", "n_tokens", "leaf_budget", "is_cut")
 
 
 def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

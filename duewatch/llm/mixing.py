@@ -98,14 +98,18 @@ def leaf_budgets(supply: DataFrame, mixture: Mixture) -> DataFrame:
     return supply.join(budgets.toDF("leaf", "budget"), "leaf")
 
 
-def draw_mixture(docs: DataFrame, mixture: Mixture, tokens: Column | None = None) -> DataFrame:
+def draw_mixture(
+    docs: DataFrame, mixture: Mixture, tokens: Column | None = None, to_the_token: bool = False
+) -> DataFrame:
     """Per use of a document: ``doc_id``, ``leaf``, ``epoch``, ``n_tokens``, ``leaf_budget``.
 
-    Each leaf gives the longest run of whole documents that fits its budget. ``tokens`` is the size
-    of a document: by default its words and one end token, so a null or empty text has size 1. A
-    null or smaller size counts as 1. A null name is a node like any other. Rows of a leaf that
-    repeat an ID, null included, are drawn together as one document. Ties in the seeded order go
-    to the smaller ID. Other columns are ignored; no rows give no rows.
+    Each leaf gives the longest run of whole documents that fits its budget. With ``to_the_token``
+    it spends the rest on the first ``n_tokens`` of the next one, which is marked ``is_cut``.
+
+    ``tokens`` is the size of a document: by default its words and one end token, so a null or empty
+    text has size 1. A null or smaller size counts as 1. A null name is a node like any other. Rows
+    of a leaf that repeat an ID, null included, are drawn together as one document. Ties in the
+    seeded order go to the smaller ID. Other columns are ignored; no rows give no rows.
     """
     if tokens is None:
         tokens = F.regexp_count(F.col("text").cast("string"), F.lit(WORD)) + 1
@@ -126,15 +130,17 @@ def draw_mixture(docs: DataFrame, mixture: Mixture, tokens: Column | None = None
             }
         )
         summed = running_totals(store(placed), ["leaf_key"], ["draw", "doc_id"], ["n_tokens"])
-        fits = F.col("n_tokens_running") <= F.col("budget") % F.col("leaf_tokens")
-        uses = (last_epoch + fits.cast("int")).cast("int")
+        size = F.col("n_tokens")
+        room = F.col("budget") % F.col("leaf_tokens") - F.col("n_tokens_running") + size
+        uses = (last_epoch + (room >= (1 if to_the_token else size)).cast("int")).cast("int")
+        used = summed.where(uses > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), uses - 1)))
+        is_cut = (F.col("epoch") == last_epoch) & (room < size)
         return scratch_table(
-            summed.where(uses > 0).select(
-                "doc_id",
-                "leaf",
-                F.explode(F.sequence(F.lit(0), uses - 1)).alias("epoch"),
-                "n_tokens",
+            used.select(
+                *["doc_id", "leaf", "epoch"],
+                F.when(is_cut, room).otherwise(size).alias("n_tokens"),
                 F.col("budget").alias("leaf_budget"),
+                is_cut.alias("is_cut"),
             )
         )
 

@@ -1,6 +1,8 @@
 """The corpus jobs and the pipeline on the sample tables."""
 
+import random
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -12,7 +14,7 @@ from duewatch import cli
 from duewatch.llm import jobs, jobs_sql
 from duewatch.sources.scratch import scratch_table
 from tests.compare import assert_same_rows
-from tests.llm.corpora import ODD_TEXTS, table
+from tests.llm.corpora import ODD_TEXTS, prose, table, words_of
 
 
 def run_sql(sql, data_dir):
@@ -70,8 +72,13 @@ def test_packing_needs_no_more_sequences_than_the_tokens_fill(spark, medium_data
     assert pieces.groupby("sequence_id").length.sum().max() == jobs.SEQUENCE_TOKENS
 
 
-def test_the_mixture_comes_near_the_weights_of_the_domains(spark, medium_data):
-    tokens = jobs.mix_sources(spark, medium_data).toPandas().groupby("domain").n_tokens.sum()
+def test_the_mixture_spends_its_budget_near_the_weights_of_the_domains(spark, medium_data):
+    drawn = jobs.mix_sources(spark, medium_data).toPandas()
+    leaves, tokens = drawn.groupby(["lang", "source"]), drawn.groupby("domain").n_tokens.sum()
+    texts = pd.read_parquet(Path(medium_data, "documents.parquet")).text
+    assert tokens.sum() == sum(len(words_of(text)) + 1 for text in texts)
+    assert (leaves.n_tokens.sum() == leaves.leaf_budget.max()).all()
+    assert leaves.is_cut.sum().max() == 1
     assert dict(tokens / tokens.sum()) == pytest.approx(jobs.SOURCE_TREE[0].weights, abs=0.03)
 
 
@@ -82,9 +89,9 @@ def test_the_command_line_offers_every_job():
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, small_data):
     sample = pd.read_parquet(Path(small_data, "documents.parquet"))
-    prose = sample.text[sample.text.map(lambda text: len(set(text.split()))).idxmax()]
+    longest = sample.text[sample.text.map(lambda text: len(set(text.split()))).idxmax()]
     # Made up for the test: a near copy, a quotation, and odd texts.
-    made = [f"{prose} end", f"This opens a quotation: {prose[200:900]}", *ODD_TEXTS]
+    made = [f"{longest} end", f"This opens a quotation: {longest[200:900]}", *ODD_TEXTS]
     rows = sample.values.tolist() + [(n, text, None, None, 0) for n, text in enumerate(made, 1000)]
     docs = table(spark, rows, "doc_id long, text string, lang string, source string, n_chars long")
     columns, kept = docs.columns, []
@@ -102,6 +109,24 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, small_data):
     assert sorted(row.doc_id for row in packed.where("piece = 0").collect()) == sorted(mixed)
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_takes_repeated_rows_nulls_and_a_very_long_text(spark, name, stage):
+    rng = random.Random(0)
+    texts = [prose(rng, 200_000), *(prose(rng, 300) for _ in range(20)), None, ""]
+    rows = [(n, text, "en", "src0", 0) for n, text in enumerate(texts)]
+    rows += [*rows[1:21], (None, prose(rng, 30), None, None, None)]
+    docs = table(spark, rows, "doc_id long, text string, lang string, source string, n_chars long")
+    result, given = stage(spark, docs, "unused"), Counter(row[:2] for row in rows)
+    if name == "packing":
+        pieces = Counter(result.select("doc_id", "piece").collect())
+        assert all(pieces[doc_id, 0] == n for (doc_id, _), n in given.items()) and pieces[0, 48]
+        return
+    found = Counter(result.select("doc_id", "text").collect())
+    assert result.columns == docs.columns and found and found.items() <= given.items()
+    if name != "mixing":
+        assert list(given - found) == ([(21, None), (22, "")] if name == "language_id" else [])
+
+
 def test_the_pipeline_takes_an_empty_corpus(spark, small_data, tmp_path):
     nothing = spark.read.parquet(f"{small_data}/documents.parquet").limit(0)
     nothing.write.parquet(str(tmp_path / "documents.parquet"))

@@ -35,6 +35,37 @@ def test_shortages_go_to_siblings_before_ancestors(spark, tokens, expected):
     assert {row.leaf[-1]: row.budget for row in budgets.collect()} == expected
 
 
+def budgets_by_recursion(leaves, tokens, weights, depth=0):
+    """Give the children that run short all they have, and share the rest again among the others."""
+    if depth == 3:
+        return dict.fromkeys(leaves, tokens)
+    children, found = defaultdict(dict), {}
+    for path, size in leaves.items():
+        children[path[depth]][path] = size
+    while children:
+        level = tokens / sum(weights[name] for name in children)
+        short = [x for x, own in children.items() if sum(own.values()) < weights[x] * level]
+        for name in short or list(children):
+            own = children.pop(name)
+            share = min(sum(own.values()), weights[name] * level)
+            found |= budgets_by_recursion(own, share, weights, depth + 1)
+            tokens -= share
+    return found
+
+
+def test_budgets_equal_a_plain_recursion(spark):
+    rng = random.Random(1)
+    weights = {name: rng.choice([1, 1, 2.5, 7]) for name in "abcde"}
+    leaves = {tuple(rng.choices("abcde", k=3)): round(2 ** rng.uniform(1, 18)) for _ in range(70)}
+    rows = [(list(path), size) for path, size in leaves.items()]
+    supply = frame(spark, rows, "leaf array<string>, leaf_tokens long")
+    for tokens in (sum(leaves.values()) * percent // 100 for percent in (5, 70)):
+        budgets = leaf_budgets(supply, Mixture([Level("any", weights)] * 3, tokens=tokens))
+        found = {tuple(row.leaf): row.budget for row in budgets.collect()}
+        assert found == pytest.approx(budgets_by_recursion(leaves, tokens, weights), abs=3)
+        assert sum(found.values()) == tokens
+
+
 def test_each_leaf_gives_the_prefix_of_its_seeded_epochs(spark, as_if_large):
     rng = random.Random(0)
     sources = ["hot"] * 400 + ["small"] * 70 + [None] * 10
