@@ -51,12 +51,17 @@ def map_tables(rows: DataFrame, function: Callable[[Tables], Tables], schema: st
 
 
 def map_groups(
-    rows: DataFrame, key: str, function: Callable[[pa.Table], Tables], schema: str
+    rows: DataFrame,
+    key: str,
+    function: Callable[[pa.Table], Tables],
+    schema: str,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Call ``function`` on the rows of each value of the integer ``key``.
 
     The caller bounds the size of a group. Many small groups share one Arrow batch, which makes
-    this much cheaper for them than ``applyInArrow``.
+    this much cheaper for them than ``applyInArrow``. Groups are dealt by hash, or, given a number
+    of ``tasks``, in turn, so that successive keys do not meet.
     """
 
     def run(tables: Tables) -> Tables:
@@ -64,7 +69,11 @@ def map_groups(
         for _, group in groupby(parts, itemgetter(0)):
             yield from function(pa.concat_tables(table for _, table in group))
 
-    return map_tables(rows.repartition(key).sortWithinPartitions(key), run, schema)
+    if tasks:
+        dealt = rows.repartitionById(tasks, F.pmod(key, F.lit(tasks)).cast("int"))
+    else:
+        dealt = rows.repartition(key)
+    return map_tables(dealt.sortWithinPartitions(key), run, schema)
 
 
 def map_texts(text: Column, function: Callable[[pa.Array], pa.Array], kind: str) -> Column:

@@ -5,9 +5,11 @@ Documents that share a band form a bucket. No bucket is capped, yet none is expa
 1. Documents with equal sets are represented by the first of them.
 2. Every member of a bucket is compared with the bucket's first. That joins most groups of near
    copies, however large, in linear time.
-3. A bucket that still spans several groups has its remaining pairs compared, except those within
-   one group, which could add nothing. Where such a bucket is crowded, as by pages made from one
-   template, the documents with too much text of their own to be linked are first taken out.
+3. The buckets that still span several groups are merged where the same documents meet in many
+   bands, so that those are seated once rather than once per band.
+4. In a crowded bucket, each document first meets a few neighbours. Then those with too much text
+   of their own to be linked, such as pages made from one template, are taken out.
+5. The remaining pairs are compared, except those within one group, which could add nothing.
 
 Comparisons run in tiles of bounded size. A pair must pass the sketches' collision-corrected
 estimate before it is confirmed on the full sets, and a tile emits only the links that join groups.
@@ -21,12 +23,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duewatch.llm import arrays
 from duewatch.llm.batches import Tables, map_groups, map_tables, portions
-from duewatch.llm.frames import id_and_text, per_document
+from duewatch.llm.frames import id_and_text, per_document, shuffle_partitions
 from duewatch.llm.hyperminhash import HyperMinHash
 from duewatch.llm.linking import LINKS, smallest_reachable
 from duewatch.llm.texts import Words
@@ -36,19 +38,33 @@ from duewatch.sources.scratch import scratch_space, scratch_table
 # One side of a tile holds about this many shingles. A document weighs at least the second figure,
 # which also bounds the number of pairs in a tile.
 TILE_SHINGLES = 2**21
-_MIN_LOAD = 2**12
+_MIN_LOAD = 2**9
+
+# To spread a bucket over the tasks, its strays are cut into up to this many blocks of the second
+# figure or more. Only beyond that many full tile sides does a stray need further seats.
+_USUAL_BLOCKS = 8
+_SMALL_BLOCK = 32 * _MIN_LOAD
 
 # A crowd that meets only a few documents is cut finer, down to this many times their load. That
 # spreads it evenly over the tasks, and the copies of the few add little to the shuffle.
-_SIDE_RATIO = 32
+_SIDE_RATIO = 4
+
+# A bucket is crowded if its groups outnumber a tile's side. Each member first meets so many others.
+_CROWD = TILE_SHINGLES // _MIN_LOAD
+_NEIGHBOURS = 64
+
+# A tile with more pairs than this first bounds their overlaps on so many of its commonest shingles.
+_MANY_PAIRS = 2**12
+_COMMON_SHINGLES = 1024
 
 # An estimate this many standard errors below the threshold still goes on to be verified.
 _STANDARD_ERRORS = 5
 
 _SIGNATURES = "doc_id long, n_shingles long, fingerprint binary, bands array<long>"
-_SETS = "doc_id long, n_shingles long, bands array<long>, registers binary, shingles binary"
+_SETS = "doc_id long, n_shingles long, registers binary, shingles binary"
 _SHINGLES = "doc_id long, component long, n_shingles long, shingle long"
-_SEATS = "tile long, doc_id long, component long, asks boolean, answers boolean"
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -94,17 +110,6 @@ class Similarity:
                 }
             )
 
-    def screen(self, tile: pa.Table) -> Tables:
-        """The seats that have a likely partner with which they share no earlier band."""
-        bands = arrays.rows_from_lists(tile["bands"])
-        earlier = bands[:, : (bands == tile["bucket"][0].as_py()).any(axis=0).argmax()]
-        asks, answers = np.zeros((2, len(tile)), bool)
-        for row, partners in self._likely_partners(tile, tile["component"].to_numpy()):
-            partners = partners[(earlier[partners] != earlier[row]).all(axis=1)]
-            asks[row], answers[partners] = len(partners) > 0, True
-        seats = {name: tile[name] for name in ("tile", "doc_id", "component")}
-        yield pa.table({**seats, "asks": asks, "answers": answers}).filter(asks | answers)
-
     def verify(self, tile: pa.Table) -> Tables:
         """Links between the components of a tile, each confirmed on two full sets."""
         shingles, offsets = arrays.from_binary(tile["shingles"], np.uint64)
@@ -125,12 +130,13 @@ class Similarity:
     ) -> Iterator[tuple[int, np.ndarray]]:
         """For each asking row, the answering rows of other components that the estimate admits."""
         registers = arrays.rows_from_binary(tile["registers"], np.uint16, self.sketch.buckets)
-        sizes, answers = tile["n_shingles"].to_numpy(), tile["answers"].to_numpy()
+        sizes, asks, answers = (tile[x].to_numpy() for x in ("n_shingles", "asks", "answers"))
         chances, threshold = self.sketch.zero_count_chances(sizes), self.percent / 100
-        for row in np.flatnonzero(tile["asks"].to_numpy()):
-            smaller, larger = np.minimum(sizes, sizes[row]), np.maximum(sizes, sizes[row])
-            possible = answers & (100 * smaller >= self.percent * larger)
+        for row, most in _overlap_bounds(tile, np.flatnonzero(asks)):
+            possible = answers & (100 * most >= self.percent * (sizes + sizes[row] - most))
             others = np.flatnonzero(possible & (components != components[row]))
+            if not len(others):
+                continue
             estimates, used = self.sketch.jaccard(
                 registers[row], registers[others], chances[others] @ chances[row]
             )
@@ -139,6 +145,27 @@ class Similarity:
                 yield row, likely
 
 
+def _overlap_bounds(tile: pa.Table, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each of ``rows``, and the most shingles that it can share with every set of the tile.
+
+    A matrix product counts the commonest shingles exactly. Of the rest, two sets can share only as
+    many as either has that occur twice.
+    """
+    shingles, offsets = arrays.from_binary(tile["shingles"], np.uint64)
+    rest, common = np.diff(offsets), np.zeros((len(tile), 0), np.float32)
+    if len(rows) * len(tile) > _MANY_PAIRS:
+        numbers = arrays.classes(shingles)
+        counts = np.bincount(numbers)
+        ranks, n_shared = np.argsort(np.argsort(-counts))[numbers], np.count_nonzero(counts > 1)
+        common = np.zeros((len(tile), min(n_shared, _COMMON_SHINGLES)), np.float32)
+        is_common = ranks < common.shape[1]
+        common[arrays.owners(rest)[is_common], ranks[is_common]] = 1
+        rest = arrays.list_sums(~is_common & (ranks < n_shared), offsets)
+    for some in np.array_split(rows, len(rows) // 256 + 1):
+        for row, counted in zip(some, common[some] @ common.T):
+            yield row, counted.astype(np.int64) + np.minimum(rest, rest[row])
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, its group's smallest ID ``component_id``, and ``kept``.
 
@@ -174,12 +201,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return docs.join(per_document(dropped), docs["doc_id"] == dropped["doc_id"], "left_anti")
 
 
-def _link(
-    texts: DataFrame,
-    distinct: DataFrame,
-    similarity: Similarity,
-    store: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
+def _link(texts: DataFrame, distinct: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """The ``root`` of every ``node`` among the documents with distinct sets."""
     members = store(_bucket_members(distinct, similarity.percent))
     # Full sets are larger than their texts, so they are kept only for documents in a shared bucket.
@@ -187,21 +209,25 @@ def _link(
     sets = store(map_tables(candidates, similarity.describe, _SETS))
 
     def verified(seats: DataFrame) -> DataFrame:
-        seated = seats.join(sets.drop("bands"), "doc_id")
-        return store(map_groups(seated, "tile", similarity.verify, LINKS))
+        seated = seats.join(sets, "doc_id")
+        return store(map_groups(seated, "tile", similarity.verify, LINKS, shuffle_partitions(sets)))
+
+    def extended(roots: DataFrame, seats: DataFrame) -> DataFrame:
+        links = verified(seats)
+        return roots if links.isEmpty() else smallest_reachable(links.union(roots))
 
     roots = smallest_reachable(verified(_seats_with_first(members)))
     others = _with_component(members.where(F.col("doc_id") != F.col("first")), roots)
-    others = store(others.drop("first", "blocks"))
-    divided = store(_divided_buckets(others))
-    if not divided.where(F.col("stray_blocks") > 1).isEmpty():
-        others = store(salted_join(others, divided, ["bucket"], "left_semi"))
-        shingles = store(_shingle_rows(others, sets))
-        others = store(others.join(_able_to_cross(shingles, similarity.percent), "doc_id"))
-        divided = _divided_buckets(others)
-    sketched = _seats_across_components(others, divided).join(sets.drop("shingles"), "doc_id")
-    links = verified(map_groups(sketched, "tile", similarity.screen, _SEATS))
-    return roots if links.isEmpty() else smallest_reachable(links.union(roots))
+    undecided = _merged_across_bands(others, store)
+    crowded = _crowded_buckets(undecided)
+    if not crowded.isEmpty():
+        marked = store(salted_join(undecided, crowded, ["bucket"], "left"))
+        crowds, rest = marked.where("circles IS NOT NULL"), marked.where("circles IS NULL")
+        roots = extended(roots, _seats_with_neighbours(crowds))
+        shingles = store(_shingle_rows(_with_component(crowds, roots), sets))
+        thinned = crowds.join(_able_to_cross(shingles, similarity.percent), "doc_id")
+        undecided = store(_with_component(rest.unionByName(thinned), roots))
+    return extended(roots, _seats_across_components(undecided, _divided_buckets(undecided)))
 
 
 def _bucket_members(distinct: DataFrame, percent: int) -> DataFrame:
@@ -224,7 +250,7 @@ def _bucket_members(distinct: DataFrame, percent: int) -> DataFrame:
 
 def _seats_with_first(members: DataFrame) -> DataFrame:
     """Tiles in which the first member of a bucket meets a block of the others, each pair once."""
-    tile = F.xxhash64("bucket", _block(F.col("blocks")))
+    tile = _tile(_block(F.col("blocks")))
     return (
         members.where(F.col("doc_id") != F.col("first"))
         .groupBy("first", "doc_id")
@@ -235,21 +261,65 @@ def _seats_with_first(members: DataFrame) -> DataFrame:
     )
 
 
-def _divided_buckets(members: DataFrame) -> DataFrame:
-    """The buckets that have strays: members outside their ``main``, or largest, component."""
-    loads = members.groupBy("bucket", "component").agg(F.sum("load").alias("load"))
+def _divided_buckets(members: DataFrame, *carried: str) -> DataFrame:
+    """The buckets that have strays: members outside their ``main``, or largest, component.
+
+    ``cost`` is the load that all their tiles would hold. Of ``carried`` the lowest value is kept.
+    """
+    lowest = [F.min(name).alias(name) for name in carried]
+    loads = members.groupBy("bucket", "component").agg(F.sum("load").alias("load"), *lowest)
     main, strays = F.max("load"), F.sum("load") - F.max("load")
+    spread_out = F.least(F.ceil(strays / _SMALL_BLOCK), F.count("*") - 1, F.lit(_USUAL_BLOCKS))
+    stray_blocks = F.greatest(spread_out, F.ceil(strays / TILE_SHINGLES))
+    main_blocks = _blocks(main, F.try_divide(strays, stray_blocks))
     return (
         loads.groupBy("bucket")
         .agg(
             F.max(F.struct("load", "component"))["component"].alias("main"),
-            _blocks(main, strays).alias("main_blocks"),
-            _blocks(strays, strays).alias("stray_blocks"),
+            main_blocks.alias("main_blocks"),
+            stray_blocks.alias("stray_blocks"),
+            ((main + strays) * stray_blocks + strays * main_blocks).alias("cost"),
+            *lowest,
         )
         .where(F.col("stray_blocks") > 0)
     )
 
 
+def _merged_across_bands(members: DataFrame, store: Store) -> DataFrame:
+    """The members of the divided buckets, those of one ``crowd`` in a single bucket.
+
+    A bucket's crowd is named by the smallest document that any member has met. Merging can only add
+    pairs, and is done only where it makes the tiles lighter.
+    """
+    met = F.least("component", F.min("first").over(Window.partitionBy("doc_id")))
+    columns = ["doc_id", "component", "load"]
+    members = store(members.select("bucket", *columns, met.alias("crowd")))
+    divided = store(_divided_buckets(members, "crowd").select("bucket", "crowd", "cost"))
+    apart = store(salted_join(members.drop("crowd"), divided.drop("cost"), ["bucket"], "inner"))
+
+    together = apart.select(F.col("crowd").alias("bucket"), *columns).distinct()
+    costs = _divided_buckets(together).selectExpr("bucket AS crowd", "-cost AS cost")
+    gains = costs.union(divided.drop("bucket")).groupBy("crowd").agg(F.sum("cost").alias("gain"))
+    bucket = F.when(F.col("gain") > 0, F.col("crowd")).otherwise(F.col("bucket"))
+    chosen = salted_join(apart, gains, ["crowd"], "inner").select(bucket.alias("bucket"), *columns)
+    return store(chosen.distinct())
+
+
+def _crowded_buckets(members: DataFrame) -> DataFrame:
+    """Those buckets, and into how many ``circles`` of neighbours each is cut."""
+    groups = members.groupBy("bucket", "component").agg(F.sum("load").alias("load"))
+    circles = F.ceil(F.sum("load") / (_NEIGHBOURS * _MIN_LOAD)).alias("circles")
+    sizes = groups.groupBy("bucket").agg(circles, F.count("*").alias("n"))
+    return sizes.where(F.col("n") > _CROWD).drop("n")
+
+
+def _seats_with_neighbours(crowds: DataFrame) -> DataFrame:
+    """Tiles in which each member has one seat, among a random few of its bucket."""
+    tile = _tile(_block(F.col("circles"))).alias("tile")
+    both = {"asks": F.lit(True), "answers": F.lit(True)}
+    return crowds.select(tile, "doc_id", "component").withColumns(both)
+
+
 def _shingle_rows(members: DataFrame, sets: DataFrame) -> DataFrame:
     def one_by_one(tables: Tables) -> Tables:
         for portion in portions(tables, column="shingles"):
@@ -287,7 +357,7 @@ def _seats_across_components(members: DataFrame, divided: DataFrame) -> DataFram
         .withColumn("own", own_block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_others - 1)))
         .select(
-            F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
+            _tile(F.greatest(own, other) * strays + F.least(own, other)).alias("tile"),
             "bucket",
             "doc_id",
             "component",
@@ -304,9 +374,14 @@ def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _blocks(load: Column, facing: Column) -> Column:
     """Into how many blocks to cut a side of ``load`` that must meet one of load ``facing``."""
-    per_block = F.least(_SIDE_RATIO * F.greatest(facing, F.lit(_MIN_LOAD)), F.lit(TILE_SHINGLES))
+    per_block = F.least(F.greatest(_SIDE_RATIO * facing, F.lit(_SMALL_BLOCK)), F.lit(TILE_SHINGLES))
     return F.ceil(load / per_block)
 
 
+def _tile(number: Column) -> Column:
+    """A bucket's tiles get successive keys, and so go to different tasks."""
+    return F.shiftright(F.xxhash64("bucket"), 1) + number
+
+
 def _block(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id"), blocks)

@@ -1,6 +1,7 @@
 """Groups of near copies against a comparison of all pairs, and the sketches behind them."""
 
 import random
+import sys
 from collections import Counter
 from itertools import combinations
 
@@ -17,13 +18,13 @@ def groups_by_brute_force(rows, width):
     def shingles(text):
         words = words_of(text, lower=True)
         starts = range(max(len(words) - width + 1, bool(words)))
-        return {tuple(words[start : start + width]) for start in starts}
+        return {sys.intern(" ".join(words[start : start + width])) for start in starts}
 
     sets = {doc_id: shingles(text) for doc_id, text in rows if doc_id is not None}
     links = [
         (one, other)
         for (one, a), (other, b) in combinations(sets.items(), 2)
-        if a and 100 * len(a & b) >= 80 * len(a | b)
+        if a and 100 * (shared := len(a & b)) >= 80 * (len(a) + len(b) - shared)
     ]
     roots = smallest_reachable(sets, links)
     return Counter((n, len(shingles(text)), roots.get(n), roots.get(n) == n) for n, text in rows)
@@ -63,17 +64,35 @@ def test_the_first_of_each_group_is_kept_with_all_its_columns(spark, corpus):
     assert Counter(row.doc_id for row in kept.collect()) == Counter(expected)
 
 
-def test_pages_from_one_template_are_not_compared_with_each_other(spark, monkeypatch):
-    rng, seated = random.Random(4), []
-    template = prose(rng, 75)
-    texts = [f"{template} {prose(rng, 25)}" for _ in range(6000)]
-    seats_across = near_duplicates._seats_across_components
+@pytest.fixture
+def seated(monkeypatch):
+    """The number of seats in the last, exhaustive step of each search."""
+    counts, seats_across = [], near_duplicates._seats_across_components
 
     def counted(*tables):
-        seated.append(seats_across(*tables).count())
+        counts.append(seats_across(*tables).count())
         return seats_across(*tables)
 
     monkeypatch.setattr(near_duplicates, "_seats_across_components", counted)
+    return counts
+
+
+def test_twice_the_edited_copies_take_twice_the_seats(spark, seated):
+    rng, rows = random.Random(5), []
+    base = prose(rng, 60).split()
+    for n in range(3000):
+        changed = rng.sample(range(60), 3)
+        rows.append((n, " ".join(f"x{n}" if at in changed else x for at, x in enumerate(base))))
+    for some in (rows[:1500], rows):
+        found = near_duplicate_groups(documents(spark, some), Similarity(words=2))
+        assert Counter(found.collect()) == groups_by_brute_force(some, 2)
+    assert 0 < seated[1] < 2.5 * seated[0] and seated[1] < 10 * len(rows)
+
+
+def test_pages_from_one_template_are_not_compared_with_each_other(spark, seated):
+    rng = random.Random(4)
+    template = prose(rng, 75)
+    texts = [f"{template} {prose(rng, 25)}" for _ in range(6000)]
     docs = documents(spark, enumerate([*texts, f"{texts[5000]} and more"]))
     found = near_duplicate_groups(docs, Similarity(words=2))
     assert found.where("NOT kept").select("doc_id", "component_id").collect() == [(6000, 5000)]
