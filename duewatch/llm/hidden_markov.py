@@ -1,21 +1,25 @@
 """A hidden Markov model over integer symbols, with the scaled recursions of Rabiner (1989).
 
-Many sequences advance together, one column each. They are ordered longest first, so those still
-running at any step are the leading columns.
+Sequences are handled as passages of bounded length, which advance together, one column each. They
+are ordered longest first, so those still running at any step are the leading columns. Nothing is
+lost at the cuts: a first sweep works out the forward and backward values there, and the values in
+between are computed from those, a few passages at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
 from duewatch.llm import arrays
 
-# For training, texts are cut into passages of this length, which bounds the forward values to be
-# remembered. Every token is counted; a passage that continues a text has its own start chances.
-PASSAGE_SYMBOLS = 256
+# The length of a passage, and how many symbols have their forward values in memory at once.
+PASSAGE_SYMBOLS = 1024
+_SYMBOLS_AT_ONCE = 2**19
 
 # Each state's emissions are drawn towards the overall frequencies by this many tokens per symbol.
 _SMOOTHING = 0.5
@@ -31,12 +35,38 @@ def emission_prior(frequencies: np.ndarray, n_symbols: int) -> np.ndarray:
     return _SMOOTHING * n_symbols * frequencies[:, None]
 
 
+class Passages(NamedTuple):
+    """Stretches of sequences, with one entry or row each.
+
+    ``entry`` is the belief about a passage's first state given all symbols before it. If the
+    sequence ``continues``, ``ahead`` is the scaled chance of all later symbols, by next state.
+    """
+
+    sequence: np.ndarray
+    first: np.ndarray
+    size: np.ndarray
+    opens: np.ndarray
+    continues: np.ndarray
+    entry: np.ndarray
+    ahead: np.ndarray
+
+    def take(self, rows: np.ndarray) -> Passages:
+        """Some of the passages."""
+        return Passages(*(field[rows] for field in self))
+
+    def steps(self, symbols: np.ndarray) -> Iterator[np.ndarray]:
+        """The first symbol of each, then the second, and so on; the longest must come first."""
+        running = np.searchsorted(-self.size, -np.arange(self.size.max(initial=0)))
+        for step, n in enumerate(running.tolist()):
+            yield symbols[step:].take(self.first[:n])
+
+
 @dataclass(frozen=True)
 class HiddenMarkov:
     """Probabilities, or expected counts, with one column per state.
 
-    The two rows of ``starts`` are for the first state of a text and of a later passage. Row i of
-    ``moves`` is for the state after state i, and row s of ``emissions`` for symbol s.
+    The one row of ``starts`` is for the first state of a sequence. Row i of ``moves`` is for the
+    state after state i, and row s of ``emissions`` for symbol s.
     """
 
     starts: np.ndarray
@@ -48,12 +78,12 @@ class HiddenMarkov:
         """States that persist and differ at random, so that each can settle on a kind of text."""
         noise = emission_noise(np.random.default_rng(seed), len(frequencies), states)
         moves = np.eye(states) + 0.01 / states
-        return cls(np.ones((2, states)), moves, frequencies[:, None] * noise)._normalised()
+        return cls(np.ones((1, states)), moves, frequencies[:, None] * noise)._normalised()
 
     @classmethod
     def from_rows(cls, rows: np.ndarray) -> HiddenMarkov:
         """The reverse of ``as_rows``."""
-        return cls(*np.split(rows, [2, 2 + rows.shape[1]]))
+        return cls(*np.split(rows, [1, 1 + rows.shape[1]]))
 
     def as_rows(self) -> np.ndarray:
         """All three matrices, one below the other."""
@@ -67,59 +97,89 @@ class HiddenMarkov:
 
     def log10_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The exact likelihood of each whole sequence, summed over all paths of states."""
-        order = np.argsort(-np.diff(offsets), kind="stable")
-        first, sizes, totals = offsets[:-1][order], np.diff(offsets)[order], np.zeros(len(order))
-        for *_, scale in self._forward(symbols, first, sizes, np.zeros(len(order), int)):
+        passages = self._passages(symbols, offsets)
+        totals = np.zeros(len(passages.size))
+        for *_, scale in self._forward(symbols, passages):
             totals[: len(scale)] += np.log10(scale)
-        return totals[np.argsort(order)]
+        return np.bincount(passages.sequence, totals, len(offsets) - 1)
 
     def expected_counts(self, symbols: np.ndarray, offsets: np.ndarray) -> HiddenMarkov:
-        """The E-step of Baum-Welch over the passages of sequences laid end to end."""
-        n_passages = -(-np.diff(offsets) // PASSAGE_SYMBOLS)
-        text, place = arrays.owners(n_passages), arrays.places(n_passages)
-        first = offsets[text] + place * PASSAGE_SYMBOLS
-        sizes = np.minimum(offsets[text + 1] - first, PASSAGE_SYMBOLS)
-        order, counts = np.argsort(-sizes, kind="stable"), np.zeros_like(self.as_rows())
-        for some in np.array_split(order, len(order) // 2048 + 1):
-            counts += self._count(symbols, first[some], sizes[some], np.minimum(place[some], 1))
-        return HiddenMarkov.from_rows(counts)
-
-    def _forward(
-        self, symbols: np.ndarray, first: np.ndarray, sizes: np.ndarray, start_rows: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """The E-step of Baum-Welch over whole sequences laid end to end."""
+        passages = self._passages(symbols, offsets)
+        counts = HiddenMarkov.from_rows(np.zeros(self.as_rows().shape, order="F"))
+        for rows in pairwise(arrays.run_bounds(passages.size.cumsum() // _SYMBOLS_AT_ONCE)):
+            self._count(symbols, passages.take(np.arange(*rows)), counts)
+        return counts
+
+    def _passages(self, symbols: np.ndarray, offsets: np.ndarray) -> Passages:
+        """The passages with their values at the cuts: longest first, then those that continue."""
+        counts = -(-np.diff(offsets) // PASSAGE_SYMBOLS)
+        sequence, place = arrays.owners(counts), arrays.places(counts)
+        first = offsets[sequence] + place * PASSAGE_SYMBOLS
+        size = np.minimum(offsets[sequence + 1] - first, PASSAGE_SYMBOLS)
+        entry, continues = self.starts.repeat(len(first), axis=0), place + 1 < counts[sequence]
+        ahead = np.ones_like(entry)
+        passages = Passages(sequence, first, size, place == 0, continues, entry, ahead)
+        order = np.lexsort([~continues, -size])
+
+        cut = order[counts[sequence[order]] > 1]
+        transfers = np.zeros((len(first), *self.moves.shape), entry.dtype)
+        transfers[cut] = self._transfers(symbols, passages.take(cut))
+        by_place = [np.flatnonzero(continues & (place == n)) for n in range(place.max(initial=0))]
+        for rows in by_place:
+            entry[rows + 1] = _unit_sums(np.einsum("pi,pij->pj", entry[rows], transfers[rows]))
+        for rows in reversed(by_place):
+            later = np.einsum("pij,pj->pi", transfers[rows + 1], ahead[rows + 1])
+            ahead[rows] = later / (later * entry[rows + 1]).sum(axis=1, keepdims=True)
+        return passages.take(order)
+
+    def _transfers(self, symbols: np.ndarray, passages: Passages) -> np.ndarray:
+        """Up to a factor, the chance of each passage and of the state after it, given its first."""
+        states, moves_to = len(self.moves), self.moves.T.copy()
+        result = np.eye(states, dtype=moves_to.dtype)[:, :, None].repeat(len(passages.size), axis=2)
+        running = result.copy()
+        for seen in passages.steps(symbols):
+            n = len(seen)
+            result[:, :, n : running.shape[2]] = running[:, :, n:]
+            weighed = running[:, :, :n] * self._chances(seen)[:, None]
+            running = (moves_to @ weighed.reshape(states, -1)).reshape(states, states, n)
+            running *= 1 / running[:, 0].sum(axis=0)
+        result[:, :, : running.shape[2]] = running
+        return result.T
+
+    def _forward(self, symbols: np.ndarray, passages: Passages) -> Iterator[tuple[np.ndarray, ...]]:
         """Per step: the symbols, their chance in each state, the state beliefs and their scale."""
-        emissions, moves_to = self.emissions.T.copy(), self.moves.T.copy()
-        running = np.searchsorted(-sizes, -np.arange(sizes.max(initial=0)))
-        expected = self.starts[start_rows].T
-        for step, n in enumerate(running.tolist()):
-            seen = symbols[first[:n] + step]
-            chances = emissions.take(seen, axis=1)
-            beliefs = chances * expected[:, :n]
+        moves_to, expected = self.moves.T.copy(), passages.entry.T
+        for seen in passages.steps(symbols):
+            chances = self._chances(seen)
+            beliefs = chances * expected[:, : len(seen)]
             scale = beliefs.sum(axis=0)
             beliefs /= scale
             yield seen, chances, beliefs, scale
             expected = moves_to @ beliefs
 
-    def _count(
-        self, symbols: np.ndarray, first: np.ndarray, sizes: np.ndarray, start_rows: np.ndarray
-    ) -> np.ndarray:
-        steps = list(self._forward(symbols, first, sizes, start_rows))
-        moves, ahead = np.zeros_like(self.moves), np.empty((len(self.moves), 0))
+    def _count(self, symbols: np.ndarray, passages: Passages, counts: HiddenMarkov) -> None:
+        steps = list(self._forward(symbols, passages))
+        moves, ahead = np.zeros(self.moves.shape), passages.ahead[passages.continues].T
         for _, chances, beliefs, scale in reversed(steps):
             n, backward = ahead.shape[1], self.moves @ ahead
             moves += beliefs[:, :n] @ ahead.T
             beliefs[:, :n] *= backward
             chances[:, :n] *= backward
             ahead = chances / scale
+        counts.starts[0] += steps[0][2][:, passages.opens].sum(axis=1)
+        counts.moves[:] += moves * self.moves
         seen = np.concatenate([step[0] for step in steps]).astype(np.intp)
-        posteriors = np.concatenate([step[2] for step in steps], axis=1)
-        emissions = [np.bincount(seen, state, len(self.emissions)) for state in posteriors]
-        starts = np.eye(2)[:, start_rows] @ steps[0][2].T
-        return np.vstack([starts, moves * self.moves, np.column_stack(emissions)])
+        for state, posteriors in enumerate(np.concatenate([step[2] for step in steps], axis=1)):
+            counts.emissions[:, state] += np.bincount(seen, posteriors, len(self.emissions))
+
+    def _chances(self, seen: np.ndarray) -> np.ndarray:
+        return self.emissions.take(seen, axis=0).T.copy()
 
     def _normalised(self) -> HiddenMarkov:
-        return HiddenMarkov(
-            self.starts / self.starts.sum(axis=1, keepdims=True),
-            self.moves / self.moves.sum(axis=1, keepdims=True),
-            self.emissions / self.emissions.sum(axis=0),
-        )
+        emissions = self.emissions / self.emissions.sum(axis=0)
+        return HiddenMarkov(_unit_sums(self.starts), _unit_sums(self.moves), emissions)
+
+
+def _unit_sums(rows: np.ndarray) -> np.ndarray:
+    return rows / rows.sum(axis=1, keepdims=True)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from duewatch.llm import arrays
 from duewatch.llm.batches import MB, Tables, gathered, map_tables, portions
 from duewatch.llm.frames import id_and_text, per_document
-from duewatch.llm.sharded_markov import ShardedMarkov, symbol_type
+from duewatch.llm.sharded_markov import ShardedMarkov, map_blocks, symbol_type
 from duewatch.llm.texts import Words
 from duewatch.operators.joins import salted_join
 from duewatch.operators.ordering import with_position
@@ -41,7 +41,7 @@ _ENCODED = (
     "head_logs double, rare_logs double"
 )
 _SEQUENCES = (
-    "row long, doc_id long, trains boolean, symbols binary, n_tokens long, n_known long, "
+    "block int, doc_id long, trains boolean, symbols binary, n_tokens long, n_known long, "
     "n_rare long, logs double, rare_logs double"
 )
 
@@ -131,9 +131,10 @@ def markov_scores(
     trains: Column,
     states: int = 8,
     passes: int = 5,
-    max_symbols: int = 2**15,
+    max_symbols: int = 2**20,
     max_head_words: int = 2**18,
     seed: int = 0,
+    precision: type[np.floating] = np.float32,
 ) -> DataFrame:
     """Learn from the rows for which ``trains`` is true, and score the whole text of every row.
 
@@ -141,7 +142,7 @@ def markov_scores(
     ``train_tokens``, and two log10 probabilities: ``base_score`` under add-one unigrams, and
     ``score`` under the hidden Markov model. At most ``max_head_words`` words, and the emissions of
     at most ``max_symbols`` symbols, are broadcast. The rest stay distributed, so neither bound
-    changes a score.
+    changes a score. Emissions are sent and applied in ``precision``, and summed in double.
 
     A null or empty text is just its end token. Repeated rows, and rows without an ID, are each
     counted and scored. Without training rows every token is unknown, and scores are still finite.
@@ -158,12 +159,13 @@ def markov_scores(
             numbered = store_briefly(_numbered(vocabulary))
             encoded = _map_with(head, texts, Head.encode, _ENCODED)
             encoded = store_briefly(encoded.withColumn("row", F.monotonically_increasing_id()))
-            sequences = store(_with_tails(encoded, numbered, head.n_symbols))
+            n_tokens = encoded.agg(F.sum("n_tokens")).first()[0] or 0
+            sizes = head.n_symbols + 1, max_symbols, n_tokens, spark.sparkContext.defaultParallelism
+            model = ShardedMarkov.sized(states, precision, *sizes)
+            tails = store_briefly(_known_tail_words(encoded, numbered))
+            sequences = store(_with_tails(encoded, tails, model), model.buckets)
             frequencies = store(head.frequencies(numbered))
 
-        n_tokens = sequences.agg(F.sum("n_tokens")).first()[0] or 0
-        cores = spark.sparkContext.defaultParallelism
-        model = ShardedMarkov.sized(states, head.n_symbols + 1, max_symbols, n_tokens, cores)
         rare_words = F.col("rare_logs") - F.col("n_rare") * math.log10(head.rare_mass)
         return model.train_and_score(sequences, frequencies, passes, seed).select(
             "doc_id",
@@ -198,44 +200,39 @@ def _numbered(vocabulary: DataFrame) -> DataFrame:
     return ranked.withColumnRenamed("position", "symbol").unionByName(others, True)
 
 
-def _with_tails(encoded: DataFrame, numbered: DataFrame, rare: int) -> DataFrame:
-    """Complete each text's symbols and sums with those of its words outside the head."""
-
-    def fill(tables: Tables) -> Tables:
-        for table in portions(tables, 4 * MB, "symbols"):
-            symbols, offsets = arrays.from_binary(table["symbols"], symbol_type(rare + 1))
-            gaps, symbols = np.flatnonzero(symbols > rare), np.minimum(symbols, rare)
-            found = arrays.whole(table["found"])
-            places, own = (field.to_numpy() for field in found.flatten().flatten())
-            owners = arrays.owners(found.value_lengths().fill_null(0).to_numpy())
-            symbols[gaps[np.searchsorted(gaps, offsets)[owners] + places]] = own
-            table = table.drop_columns(["symbols", "found"])
-            table = table.append_column("symbols", arrays.as_binary(symbols, offsets))
-            yield table.append_column("n_rare", [arrays.list_sums(symbols == rare, offsets)])
-
-    joined = encoded.join(per_document(_tail_sums(encoded, numbered)), "row", "left").select(
-        *["row", "doc_id", "trains", "symbols", "found", "n_tokens"],
-        (F.col("n_head") + F.zeroifnull("n_tail")).alias("n_known"),
-        (F.col("head_logs") + F.zeroifnull("tail_logs")).alias("logs"),
-        (F.col("rare_logs") + F.zeroifnull("rare_tail_logs")).alias("rare_logs"),
-    )
-    return map_tables(joined, fill, _SEQUENCES)
-
-
-def _tail_sums(encoded: DataFrame, numbered: DataFrame) -> DataFrame:
+def _known_tail_words(encoded: DataFrame, numbered: DataFrame) -> DataFrame:
+    """The ``count`` and ``symbol`` of the word at each ``place`` of each ``row``'s tail."""
     # A word that is rare in training may still fill the other texts, hence the salt.
     tokens = encoded.select("row", F.posexplode("tail").alias("place", "word"))
-    logs, is_rare = F.log10(F.col("count") + 1), F.col("symbol").isNull()
-    return (
-        salted_join(tokens, numbered, ["word"], "inner")
-        .groupBy("row")
-        .agg(
-            F.count("*").alias("n_tail"),
-            F.sum(logs).alias("tail_logs"),
-            F.sum(F.when(is_rare, logs)).alias("rare_tail_logs"),
-            F.collect_list(F.when(~is_rare, F.struct("place", "symbol"))).alias("found"),
+    return salted_join(tokens, per_document(numbered), ["word"], "inner").drop("word")
+
+
+def _with_tails(encoded: DataFrame, tails: DataFrame, model: ShardedMarkov) -> DataFrame:
+    """Deal the texts into blocks, and there complete them with their words outside the head."""
+    rare = model.n_symbols - 1
+
+    def fill(texts: pa.Table, known: pa.Table) -> pa.Table:
+        symbols, offsets = arrays.from_binary(texts["symbols"], symbol_type(rare + 1))
+        gaps, symbols = np.flatnonzero(symbols > rare), np.minimum(symbols, rare)
+        owners = pc.index_in(known["row"], texts["row"]).to_numpy()
+        own, logs = known["symbol"].fill_null(rare).to_numpy(), np.log10(np.add(known["count"], 1))
+        symbols[gaps[np.searchsorted(gaps, offsets)[owners] + known["place"].to_numpy()]] = own
+
+        def plus(of_head: str, weights: np.ndarray | None = None) -> np.ndarray:
+            return texts[of_head].to_numpy() + np.bincount(owners, weights, len(texts))
+
+        return pa.table(
+            {
+                **{name: texts[name] for name in ("block", "doc_id", "trains", "n_tokens")},
+                "symbols": arrays.as_binary(symbols, offsets),
+                "n_known": plus("n_head"),
+                "n_rare": arrays.list_sums(symbols == rare, offsets),
+                "logs": plus("head_logs", logs),
+                "rare_logs": plus("rare_logs", logs * (own == rare)),
+            }
         )
-    )
+
+    return map_blocks(model.dealt(encoded.drop("tail")), model.dealt(tails), fill, _SEQUENCES)
 
 
 def _map_with(model: object, rows: DataFrame, function: Callable, schema: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Baum-Welch and scoring for a hidden Markov model whose emissions need not fit on one machine.
 
-Sequences are dealt into blocks and symbols into shards, one to a task. Only the emissions of the
-first symbols are broadcast. A block is sent those of the other symbols that it holds, and sends its
-expected counts back to the shards, where they are summed. What passes between a block and a shard
-is one *part*: a row with an array of symbols and their values, one per symbol and state.
+Sequences are dealt into blocks, which are stored in buckets and never move again, and symbols into
+shards. Only the emissions of the first symbols are broadcast. A block is sent those of the other
+symbols that it holds, and sends its expected counts back to the shards, which add them up as they
+arrive. What passes between a block and a shard is one *part*: a row with an array of symbols and
+their values, one per symbol and state.
 
 The layout decides only where work is done: the result is that of ``HiddenMarkov`` in memory.
 """
@@ -19,25 +20,39 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from duewatch.llm import arrays
-from duewatch.llm.batches import MB, Tables, gathered, map_groups, map_tables
+from duewatch.llm.batches import MB, Tables, gathered, map_groups, map_tables, ship_library
 from duewatch.llm.hidden_markov import HiddenMarkov, emission_noise, emission_prior
+from duewatch.sources.buckets import Buckets
 from duewatch.sources.scratch import scratch_space, scratch_table
+from duewatch.sources.tables import small_table
 
 BLOCK_TOKENS = 2**22
 SHARD_SYMBOLS = 2**16
 
+# Blocks fall into buckets by hash. With this many buckets to a block, few have to share a task.
+_BUCKETS_PER_BLOCK = 4
+_MAX_BUCKETS = 100_000
+
 _PARTS = "shard int, symbols binary, values binary"
+_WEIGHTS = f"{_PARTS}, shared boolean, totals array<double>"
 
 
 @dataclass(frozen=True)
 class ShardedMarkov:
-    """The layout of a model of ``n_symbols`` symbols, the first ``n_shared`` of them broadcast."""
+    """The layout of a model of ``n_symbols`` symbols, the first ``n_shared`` of them broadcast.
+
+    The counts of starts and moves travel as the symbols just below 0.
+    """
 
     states: int
+    precision: type[np.floating]
     n_symbols: int
     n_shared: int
     blocks: int
@@ -45,49 +60,71 @@ class ShardedMarkov:
 
     @classmethod
     def sized(
-        cls, states: int, n_symbols: int, max_shared: int, n_tokens: int, cores: int
+        cls,
+        states: int,
+        precision: type[np.floating],
+        n_symbols: int,
+        max_shared: int,
+        n_tokens: int,
+        cores: int,
     ) -> ShardedMarkov:
-        """Enough blocks for all tokens, and so many shards that none gets more than a block."""
-        blocks = cores * max(1, math.ceil(n_tokens / BLOCK_TOKENS / cores))
-        shards = max(blocks, math.ceil(n_symbols / SHARD_SYMBOLS))
-        return cls(states, n_symbols, min(n_symbols, max_shared), blocks, shards)
+        """Enough blocks for all tokens and all cores, and enough shards for the symbols."""
+        blocks = max(cores, math.ceil(n_tokens / BLOCK_TOKENS))
+        shards = math.ceil(n_symbols / SHARD_SYMBOLS)
+        return cls(states, precision, n_symbols, min(n_symbols, max_shared), blocks, shards)
+
+    @property
+    def buckets(self) -> Buckets:
+        """How sequences that have been ``dealt`` are to be stored."""
+        return Buckets(min(self.blocks * _BUCKETS_PER_BLOCK, _MAX_BUCKETS), "block")
+
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """Add the ``block`` of each sequence, named by its ``row``, and partition by that."""
+        block = F.pmod(F.xxhash64("row"), F.lit(self.blocks)).cast("int")
+        return self.buckets.dealt(rows.withColumn("block", block))
 
     def train_and_score(
         self, sequences: DataFrame, frequencies: DataFrame, passes: int, seed: int
     ) -> DataFrame:
         """Learn from the sequences marked ``trains``, and give each its log10 ``likelihood``.
 
-        A sequence has a distinct ``row``, and ``symbols`` of ``symbol_type``; its other columns are
-        returned. ``frequencies`` has each ``symbol`` once, with its overall ``frequency``.
+        Sequences are stored in ``buckets`` and have ``symbols`` of ``symbol_type``; their other
+        columns are returned. ``frequencies`` has each ``symbol`` once, with its ``frequency``.
         """
         spark = sequences.sparkSession
-        block = F.pmod(F.xxhash64("row"), F.lit(self.blocks)).cast("int")
-        sequences = sequences.withColumn("block", block).drop("row")
         training = sequences.where("trains").select("block", "symbols")
         with scratch_space(spark) as store, ExitStack() as latest:
 
             def summed(parts: DataFrame) -> DataFrame:
-                schema = f"{_PARTS}, shared boolean, totals array<double>"
-                sums = _map_tasks(parts, "shard", self.shards, self._sum, schema)
+                sums = map_tables(parts.repartitionById(self.shards, "shard"), self._sum, _WEIGHTS)
                 return latest.enter_context(scratch_space(spark))(sums)
 
+            def broadcast(weights: DataFrame, chain: HiddenMarkov | None = None) -> Broadcast:
+                head = spark.sparkContext.broadcast(self._head(weights, chain))
+                latest.callback(head.destroy)
+                return head
+
             wanted = store(self._wanted(training))
             priors = store(map_tables(frequencies, self._priors, _PARTS))
             weights = summed(self._initial(frequencies, seed))
-            chain = HiddenMarkov.initial(np.ones(1), self.states, seed)
+            head = broadcast(weights, HiddenMarkov.initial(np.ones(1), self.states, seed))
             for _ in range(passes):
-                counts = self._map_blocks(training, wanted, chain, weights, self._count, _PARTS)
-                # The weights of a pass are dropped as soon as those of the next are stored.
+                counts = self._with_models(training, wanted, head, weights, self._count, _PARTS)
+                # The model of a pass is dropped as soon as the weights of the next are stored.
                 with latest.pop_all():
                     weights = summed(counts.union(priors))
-                chain = None
+                head = broadcast(weights)
 
             sequences = sequences.drop("trains")
             kept = sequences.drop("block", "symbols").withColumn("likelihood", F.lit(0.0))
             wanted, schema = self._wanted(sequences), kept.schema.toNullable().toDDL()
-            scored = self._map_blocks(sequences, wanted, chain, weights, _score, schema)
+            scored = self._with_models(sequences, wanted, head, weights, _score, schema)
             return scratch_table(scored)
 
+    @property
+    def _id_type(self) -> type[np.integer]:
+        return np.int32 if self.n_symbols < 2**30 else np.int64
+
     def _initial(self, frequencies: DataFrame, seed: int) -> DataFrame:
         """The first weights. Each run of symbols takes up one random stream at its own place."""
         rng, streams, size = np.random.default_rng(seed), [], SHARD_SYMBOLS
@@ -112,103 +149,116 @@ class ShardedMarkov:
     def _wanted(self, sequences: DataFrame) -> DataFrame:
         """Per block and shard, the symbols that occur and are not broadcast."""
 
-        def distinct(block: pa.Table) -> Tables:
+        def distinct(block: pa.Table, _: pa.Table) -> pa.Table:
             tokens, _ = arrays.from_binary(block["symbols"], symbol_type(self.n_symbols))
-            symbols = np.unique(tokens[tokens >= self.n_shared]).astype(np.int64)
+            symbols = pc.unique(pa.array(tokens[tokens >= self.n_shared])).to_numpy()
             parts = self._parts(symbols, np.empty((len(symbols), 0)))
-            yield parts.append_column("block", pa.repeat(block["block"][0], len(parts)))
+            return parts.append_column("block", pa.repeat(block["block"][0], len(parts)))
 
-        rows, schema = sequences.select("block", "symbols"), "shard int, symbols binary, block int"
-        return _map_tasks(rows, "block", self.blocks, distinct, schema)
+        schema = "shard int, symbols binary, block int"
+        nothing = small_table(sequences.sparkSession, [], StructType.fromDDL(schema))
+        if self.n_shared == self.n_symbols:
+            return nothing
+        return map_blocks(sequences.select("block", "symbols"), nothing, distinct, schema)
 
-    def _map_blocks(
+    def _with_models(
         self,
         sequences: DataFrame,
         wanted: DataFrame,
-        chain: HiddenMarkov | None,
+        head: Broadcast,
         weights: DataFrame,
-        function: Callable[..., Tables],
+        function: Callable[..., pa.Table],
         schema: str,
     ) -> DataFrame:
-        """Call ``function`` on each block with the model of its symbols, which are numbered anew.
+        """Call ``function`` on each block with the model of its own symbols, numbered anew."""
+
+        def run(rows: pa.Table, parts: pa.Table) -> pa.Table:
+            tokens, offsets = arrays.from_binary(rows["symbols"], symbol_type(self.n_symbols))
+            numbered, (shared, totals) = pa.array(tokens).dictionary_encode(), head.value
+            symbols, (sent, values) = numbered.dictionary.to_numpy(), self._content(parts)
+            emissions = shared.emissions.take(symbols, axis=0, mode="clip")
+            emissions[pc.index_in(sent.astype(tokens.dtype), numbered.dictionary)] = values
+            emissions /= totals
+            model, others = replace(shared, emissions=emissions), rows.drop_columns("symbols")
+            return function(model, symbols, others, numbered.indices.to_numpy(), offsets)
+
+        sent = wanted.selectExpr("block", "symbols", "symbols AS values")
+        if self.n_shared < self.n_symbols:
+            tail = weights.where(~F.col("shared")).select("shard", "symbols", "values")
+            asked = wanted.unionByName(tail, allowMissingColumns=True)
+            in_shards = asked.repartitionById(self.shards, "shard").sortWithinPartitions("block")
+            sent = map_tables(in_shards, self._look_up, "block int, symbols binary, values binary")
+        return map_blocks(sequences, self.buckets.dealt(sent), run, schema)
+
+    def _head(
+        self, weights: DataFrame, chain: HiddenMarkov | None
+    ) -> tuple[HiddenMarkov, np.ndarray]:
+        """Starts, moves and the weights of the shared symbols, and each state's total weight.
 
         Starts and moves are those of ``chain``, or else are estimated from ``weights``.
         """
-        head, totals = self._head(weights)
+        symbols, values = self._content(weights.where("shared").toArrow())
+        rows = np.zeros((1 + self.states + self.n_shared, self.states), self.precision)
+        rows[1 + self.states + symbols] = values
+        head = HiddenMarkov.from_rows(rows)
         chain = chain or replace(head, emissions=head.emissions[:1]).reestimated(np.ones(1))
-        shared = sequences.sparkSession.sparkContext.broadcast(head.emissions)
-
-        def run(rows: pa.Table, symbols: np.ndarray, values: np.ndarray) -> Tables:
-            symbols = np.concatenate([np.arange(self.n_shared), symbols])
-            model = replace(chain, emissions=np.vstack([shared.value, values]) / totals)
-            tokens, offsets = arrays.from_binary(rows["symbols"], symbol_type(self.n_symbols))
-            tokens = _places(tokens, symbols.astype(tokens.dtype))
-            return function(model, symbols, rows.drop_columns("symbols"), tokens, offsets)
-
-        tail = weights.where(~F.col("shared")).select("shard", "symbols", "values")
-        asked = wanted.unionByName(tail, allowMissingColumns=True)
-        sent = _map_tasks(
-            asked, "shard", self.shards, self._look_up, "block int, symbols binary, values binary"
-        )
-        both = sequences.unionByName(sent, allowMissingColumns=True)
-        return _map_tasks(both, "block", self.blocks, lambda rows: run(*self._split(rows)), schema)
-
-    def _head(self, weights: DataFrame) -> tuple[HiddenMarkov, np.ndarray]:
-        """The weights of starts, moves and shared symbols, and each state's total emissions."""
-        _, symbols, values = self._split(weights.where("shared").toArrow())
-        rows = np.zeros((2 + self.states + self.n_shared, self.states))
-        rows[2 + self.states + symbols] = values
+        head.starts[:], head.moves[:] = chain.starts, chain.moves
         totals = weights.agg(*[F.sum(F.col("totals")[state]) for state in range(self.states)])
-        return HiddenMarkov.from_rows(rows), np.array(totals.first())
-
-    def _look_up(self, shard: pa.Table) -> Tables:
-        wanted, symbols, values = self._split(shard)
-        asked, offsets = arrays.from_binary(wanted["symbols"], np.int64)
-        found = values[_places(asked, symbols)].ravel()
-        yield wanted.append_column("values", arrays.as_binary(found, offsets * self.states))
-
-    def _count(self, model: HiddenMarkov, symbols: np.ndarray, _: pa.Table, *sequences) -> Tables:
-        """A block's expected counts. Those of starts and moves travel as negative symbols."""
+        return head, np.array(totals.first(), self.precision)
+
+    def _look_up(self, shard: Tables) -> Tables:
+        """Answer each block's wish. The shard's weights have no block, and so come first."""
+        for wanted in shard:
+            if wanted["values"][0].is_valid:
+                (symbols, values), wanted = self._content(wanted.slice(0, 1)), wanted.slice(1)
+            asked, offsets = arrays.from_binary(wanted["symbols"], self._id_type)
+            found = values[np.searchsorted(symbols, asked)].ravel()
+            answers = arrays.as_binary(found, offsets * self.states)
+            yield wanted.drop_columns("values").append_column("values", answers)
+
+    def _count(self, model: HiddenMarkov, symbols: np.ndarray, _: pa.Table, *sequences) -> pa.Table:
         counts = model.expected_counts(*sequences).as_rows()
-        symbols, used = np.append(np.arange(-2 - self.states, 0), symbols), counts.any(axis=1)
-        yield self._parts(symbols[used], counts[used])
-
-    def _sum(self, shard: pa.Table) -> Tables:
-        _, symbols, values = self._split(shard)
-        symbols, places = np.unique(symbols, return_inverse=True)
-        sums = np.column_stack([np.bincount(places, state) for state in values.T])
+        return self._parts(np.append(np.arange(-1 - self.states, 0), symbols), counts)
+
+    def _sum(self, parts: Tables) -> Tables:
+        """A shard's weights, in one row for the shared symbols and one for the others."""
+        below, shard = math.ceil((1 + self.states) / self.shards), None
+        sums = np.zeros((self.states, below + math.ceil(self.n_symbols / self.shards)))
+        for table in parts:
+            (symbols, values), shard = self._content(table), table["shard"][0].as_py()
+            places = symbols.astype(np.intp) // self.shards + below
+            for total, state in zip(sums, values.T):
+                total += np.bincount(places, state, len(total))
+        if shard is None:
+            return
+        places = np.flatnonzero(sums.any(axis=0))
+        symbols, sums = (places - below) * self.shards + shard, sums.T[places]
         for shared in (True, False):
             own = (symbols < self.n_shared) == shared
-            yield pa.table(
-                {
-                    "shard": shard["shard"][:1],
-                    "symbols": [symbols[own].tobytes()],
-                    "values": [sums[own].tobytes()],
-                    "shared": [shared],
-                    "totals": [sums[own & (symbols >= 0)].sum(axis=0)],
-                }
-            )
+            row = self._parts(symbols[own], sums[own])
+            if len(row):
+                totals = sums[own & (symbols >= 0)].sum(axis=0)
+                yield row.append_column("shared", [[shared]]).append_column("totals", [[totals]])
 
     def _parts(self, symbols: np.ndarray, values: np.ndarray) -> pa.Table:
         """One row for each shard that has some of ``symbols``."""
-        shards = symbols % self.shards
+        symbols, values = symbols.astype(self._id_type), values.astype(self.precision, order="C")
+        shards = (symbols % self.shards).astype(np.min_scalar_type(self.shards))
         order = np.argsort(shards, kind="stable")
-        bounds = arrays.run_bounds(shards[order])
+        bounds, values = arrays.run_bounds(shards[order]), values.take(order, axis=0)
         return pa.table(
             {
                 "shard": shards[order[bounds[:-1]]],
                 "symbols": arrays.as_binary(symbols[order], bounds),
-                "values": arrays.as_binary(values[order].ravel(), bounds * values.shape[1]),
+                "values": arrays.as_binary(values.ravel(), bounds * values.shape[1]),
             }
         )
 
-    def _split(self, table: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
-        """The rows that are no parts, and the symbols and values of those that are."""
-        parts = table.filter(pc.is_valid(table["values"]))
-        symbols, _ = arrays.from_binary(parts["symbols"], np.int64)
-        values, _ = arrays.from_binary(parts["values"], np.float64)
-        others = table.drop_columns("values").filter(pc.is_null(table["values"]))
-        return others, symbols, values.reshape(-1, self.states)
+    def _content(self, parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols of some parts, and a row of values for each."""
+        symbols, _ = arrays.from_binary(parts["symbols"], self._id_type)
+        values, _ = arrays.from_binary(parts["values"], self.precision)
+        return symbols, values.reshape(-1, self.states)
 
 
 def symbol_type(n_symbols: int) -> np.dtype:
@@ -216,21 +266,21 @@ def symbol_type(n_symbols: int) -> np.dtype:
     return np.min_scalar_type(n_symbols)
 
 
-def _score(model: HiddenMarkov, _: np.ndarray, rows: pa.Table, *sequences) -> Tables:
-    yield rows.append_column("likelihood", pa.array(model.log10_likelihoods(*sequences)))
-
-
-def _places(symbols: np.ndarray, among: np.ndarray) -> np.ndarray:
-    return pc.index_in(pa.array(symbols), pa.array(among)).to_numpy()
+def map_blocks(
+    rows: DataFrame,
+    others: DataFrame,
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Call ``function`` on the rows of both sides that each ``block`` has."""
+    ship_library(rows.sparkSession)
+    target = to_arrow_schema(StructType.fromDDL(schema))
 
+    def run(own: pa.Table, theirs: pa.Table) -> pa.Table:
+        return function(own, theirs).select(target.names).cast(target)
 
-def _map_tasks(
-    rows: DataFrame, key: str, tasks: int, function: Callable[[pa.Table], Tables], schema: str
-) -> DataFrame:
-    """Like ``map_groups`` for keys from 0 to below ``tasks``, each of which gets its own task."""
+    return rows.groupBy("block").cogroup(others.groupBy("block")).applyInArrow(run, schema)
 
-    def run(tables: Tables) -> Tables:
-        tables = list(tables)
-        return function(pa.concat_tables(tables)) if tables else []
 
-    return map_tables(rows.repartitionById(tasks, key), run, schema)
+def _score(model: HiddenMarkov, _: np.ndarray, rows: pa.Table, *sequences) -> pa.Table:
+    return rows.append_column("likelihood", pa.array(model.log10_likelihoods(*sequences)))

@@ -22,10 +22,16 @@ FLAT = np.concatenate(SEQUENCES), offsets_of([len(sequence) for sequence in SEQU
 @pytest.fixture
 def model():
     rng = np.random.default_rng(0)
-    starts, moves = rng.dirichlet([1] * 3, 2), rng.dirichlet([1] * 3, 3)
+    starts, moves = rng.dirichlet([1] * 3, 1), rng.dirichlet([1] * 3, 3)
     return HiddenMarkov(starts, moves, rng.dirichlet([1] * 4, 3).T)
 
 
+@pytest.fixture(params=[1, 2, 3, 99])
+def passage_length(request, monkeypatch):
+    monkeypatch.setattr(hidden_markov, "PASSAGE_SYMBOLS", request.param)
+    monkeypatch.setattr(hidden_markov, "_SYMBOLS_AT_ONCE", 5)
+
+
 @pytest.fixture(scope="module")
 def corpus():
     rng = random.Random(0)
@@ -35,15 +41,15 @@ def corpus():
     return [*enumerate(texts), (1, texts[1]), (None, texts[2])]
 
 
-def paths(model, sequence, start_row=0):
+def paths(model, sequence):
     for states in product(range(3), repeat=len(sequence)):
         moves = math.prod(model.moves[move] for move in pairwise(states))
         emissions = model.emissions[sequence, states].prod()
-        yield states, model.starts[start_row, states[0]] * moves * emissions
+        yield states, model.starts[0, states[0]] * moves * emissions
 
 
 def scores_in_memory(rows, trains, passes):
-    """Baum-Welch in one process, with a symbol for every word that occurs three times."""
+    """Uncut Baum-Welch in one process, with a symbol for every word that occurs three times."""
     texts = [[f"{word} ".encode() for word in words_of(text, True)] + [b""] for _, text in rows]
     training = [text for text, (doc_id, _) in zip(texts, rows) if trains(doc_id)]
     counts = Counter(word for text in training for word in text)
@@ -58,27 +64,28 @@ def scores_in_memory(rows, trains, passes):
         return np.array(tokens), offsets_of([len(text) for text in texts])
 
     model = HiddenMarkov.initial(frequencies, 8, 0)
-    for _ in range(passes):
-        model = model.expected_counts(*flat(training)).reestimated(frequencies)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(hidden_markov, "PASSAGE_SYMBOLS", 10**9)
+        for _ in range(passes):
+            model = model.expected_counts(*flat(training)).reestimated(frequencies)
+        likelihoods = model.log10_likelihoods(*flat(texts))
     rare = [[(counts[w] + 1) / masses[-1] for w in text if w not in symbols] for text in texts]
-    scores = model.log10_likelihoods(*flat(texts)) + [np.log10(shares).sum() for shares in rare]
+    scores = likelihoods + [np.log10(shares).sum() for shares in rare]
     return {doc_id: score for (doc_id, _), score in zip(rows, scores)}
 
 
-def test_the_forward_recursion_sums_all_paths(model):
+def test_the_forward_recursion_sums_all_paths(model, passage_length):
     expected = [math.log10(sum(p for _, p in paths(model, sequence))) for sequence in SEQUENCES]
     assert model.log10_likelihoods(*FLAT) == pytest.approx(expected)
 
 
-def test_expected_counts_weigh_all_paths_of_every_passage(model, monkeypatch):
-    monkeypatch.setattr(hidden_markov, "PASSAGE_SYMBOLS", 3)
+def test_expected_counts_weigh_all_paths_of_whole_sequences(model, passage_length):
     counts = HiddenMarkov.from_rows(np.zeros_like(model.as_rows()))
-    passages = [(seq[n : n + 3], int(n > 0)) for seq in SEQUENCES for n in range(0, len(seq), 3)]
-    for passage, start_row in passages:
-        total = sum(p for _, p in paths(model, passage, start_row))
-        for states, p in paths(model, passage, start_row):
-            counts.starts[start_row, states[0]] += p / total
-            np.add.at(counts.emissions, (passage, states), p / total)
+    for sequence in SEQUENCES:
+        total = sum(p for _, p in paths(model, sequence))
+        for states, p in paths(model, sequence):
+            counts.starts[0, states[0]] += p / total
+            np.add.at(counts.emissions, (sequence, states), p / total)
             for move in pairwise(states):
                 counts.moves[move] += p / total
     assert model.expected_counts(*FLAT).as_rows() == pytest.approx(counts.as_rows())
@@ -112,17 +119,22 @@ def test_every_word_seen_three_times_has_its_own_emissions(spark):
     # Made-up words, more than are broadcast and more than 16 bits can number.
     texts = [" ".join(f"w{topic}x{n}" for n in range(700)) for topic in range(100)]
     rows = list(enumerate(texts * 4))
-    found = markov_scores(documents(spark, rows), F.col("doc_id") < 300, passes=2)
+    docs, trains = documents(spark, rows), F.col("doc_id") < 300
+    found = markov_scores(docs, trains, passes=2, max_symbols=2**15, precision=np.float64)
     expected = scores_in_memory(rows, lambda doc_id: doc_id < 300, passes=2)
     assert dict(found.select("doc_id", "score").collect()) == pytest.approx(expected, rel=1e-10)
 
 
-def test_words_outside_the_head_are_learned_like_those_inside(spark, corpus, monkeypatch):
+@pytest.mark.parametrize(("precision", "tolerance"), [(np.float64, 1e-10), (np.float32, 1e-6)])
+def test_words_outside_the_head_are_learned_like_those_inside(
+    spark, corpus, monkeypatch, precision, tolerance
+):
     monkeypatch.setattr(sharded_markov, "SHARD_SYMBOLS", 10)
     docs, trains = documents(spark, corpus), F.col("doc_id") % 5 > 0
-    found = markov_scores(docs, trains, passes=2, max_symbols=20, max_head_words=50)
+    bounds = {"max_symbols": 20, "max_head_words": 50}
+    found = markov_scores(docs, trains, passes=2, precision=precision, **bounds)
     expected = scores_in_memory(corpus, lambda doc_id: (doc_id or 0) % 5, passes=2)
-    assert dict(found.select("doc_id", "score").collect()) == pytest.approx(expected, rel=1e-10)
+    assert dict(found.select("doc_id", "score").collect()) == pytest.approx(expected, rel=tolerance)
 
 
 def test_without_training_rows_every_token_is_unknown(spark):
