@@ -1,3 +1,3 @@
 """Payment-behaviour analytics and late-payment models for fleet billing, on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
