@@ -83,7 +83,7 @@ class CategoryRates:
     def apply_out_of_fold(
         self, rows: DataFrame, features: Sequence[str], fold: Column
     ) -> DataFrame:
-        """Add each feature's rate over the other folds, for rows learnt from; null without a fold."""
+        """Add each feature's rate over all folds but the row's own; null for a row without one."""
         rates = F.coalesce("_known.fold_rates", F.array(*map(_double, self.fold_priors)))
         return self._added(rows, features, F.get(rates, fold))
 
