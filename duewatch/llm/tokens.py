@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import os
-import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import chain, product
 from pathlib import Path
 from weakref import WeakKeyDictionary
@@ -33,10 +32,16 @@ MEMORY_BYTES = 64 * MB
 
 _NEW_WORDS_AT_ONCE = 2000
 
-# A plain word is a run of the letters of Latin-1, closed by at most one of these marks.
+# A plain word is a run of the letters of Latin-1. These marks are parted from a letter before them.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
-_MARKS = ".,;:!?"
-_PLAIN_WORD = re.compile(f"[{_LETTERS}]+[{_MARKS}]? ")
+_MARKS = '.,;:!?")*&#$%<>'
+_PLAIN_WORD = f"^[{_LETTERS}]+ $"
+_IS_MARK = np.isin(np.arange(256), list(_MARKS.encode()))
+
+# Whether two bytes of UTF-8 end a letter: one of ASCII after anything, or a whole one of Latin-1.
+_ENDS_LETTER = np.zeros((256, 256), bool)
+_ENDS_LETTER[:, :128] = [chr(code).isalpha() for code in range(128)]
+_ENDS_LETTER[0xC3, 128:192] = [chr(code).isalpha() for code in range(192, 256)]
 
 # A Python process keeps its encoder for as long as its tasks come with the same broadcast.
 _encoders: WeakKeyDictionary[Broadcast, Encoder] = WeakKeyDictionary()
@@ -119,17 +124,19 @@ class Encoder:
         return ids, arrays.offsets_of(list(map(len, lists)))
 
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Hand the tokenizer only the words that are not remembered."""
+        """Hand the tokenizer only the words that are not remembered in any form."""
         while self._words.nbytes + self._ids.nbytes > MEMORY_BYTES:
             self._forget_later_half()
-        words = Words.of(texts)
-        numbered = words.each().dictionary_encode()
-        places = self._remember(numbered.dictionary)
-        ids, offsets = arrays.from_binary(self._ids.take(places).take(numbered.indices), TOKEN_ID)
-        return ids, offsets[words.offsets]
-
-    def _remember(self, distinct: pa.Array) -> np.ndarray:
-        """The place of each word in memory, after encoding and adding those that were not there."""
+        return _once_per_word(Words.of(texts), self._by_base_form)
+
+    def _by_base_form(self, distinct: pa.Array) -> pa.Array:
+        """The IDs of each word. Where the tokenizer allows it, "Word," counts as "word" and ","."""
+        if self._spelling is None:
+            return self._remembered(distinct)
+        return arrays.as_binary(*_once_per_word(_base_forms(distinct), self._remembered))
+
+    def _remembered(self, distinct: pa.Array) -> pa.Array:
+        """The IDs of each word from memory, after encoding and adding those that were not there."""
         hashes = Words(distinct).each_hash()
         order, places = np.argsort(hashes), np.empty(len(distinct), np.int32)
         slots = np.searchsorted(self._hashes, hashes[order])
@@ -138,12 +145,12 @@ class Encoder:
         new = order[is_new]
         places[new] = len(self._words) + np.arange(len(new))
         added, starts = distinct.take(new), range(0, len(new), _NEW_WORDS_AT_ONCE)
-        added_ids = [self._each(added.slice(start, _NEW_WORDS_AT_ONCE)) for start in starts]
+        added_ids = [self._each(added.slice(n, _NEW_WORDS_AT_ONCE), self._spelling) for n in starts]
         self._ids = pa.concat_arrays([self._ids, *added_ids])
         self._words = pa.concat_arrays([self._words, added])
         self._hashes = np.insert(self._hashes, slots[is_new], hashes[new])
         self._places = np.insert(self._places, slots[is_new], places[new])
-        return places
+        return self._ids.take(places)
 
     def _forget_later_half(self) -> None:
         """The words met first are on the whole the commonest."""
@@ -152,50 +159,77 @@ class Encoder:
         self._words, self._ids = self._words[:size], self._ids[:size]
         self._hashes, self._places = self._hashes[kept], self._places[kept]
 
-    def _each(self, spaced_words: pa.Array) -> pa.Array:
+    def _each(self, spaced_words: pa.Array, spelling: dict[int, str] | None) -> pa.Array:
         """The IDs of each word."""
-        words = np.array(_decoded(spaced_words), object)
-        if self._spelling is None:
-            return self._through_tokenizer(words)
-        is_plain = np.fromiter(map(_PLAIN_WORD.fullmatch, words), bool, len(words))
-        others = self._through_tokenizer(words[~is_plain])
-        both = pa.concat_arrays([others, self._through_model(words[is_plain], self._spelling)])
-        return both.take(np.argsort(np.argsort(is_plain, kind="stable")))
-
-    def _through_tokenizer(self, words: Sequence[str]) -> pa.Array:
+        if spelling is None:
+            return self._through_tokenizer(spaced_words)
+        as_text = spaced_words.view(pa.large_string())
+        is_plain = np.asarray(pc.match_substring_regex(as_text, _PLAIN_WORD))
+        others = self._through_tokenizer(spaced_words.filter(~is_plain))
+        plain = self._through_model(spaced_words.filter(is_plain), spelling)
+        places = np.where(is_plain, len(others) + is_plain.cumsum(), (~is_plain).cumsum()) - 1
+        return pa.concat_arrays([others, plain]).take(places)
+
+    def _through_tokenizer(self, spaced_words: pa.Array) -> pa.Array:
         """Encoding the words as one text takes half the time."""
+        words = _decoded(spaced_words)
         encoding = self._tokenizer.encode("".join(words), add_special_tokens=False)
         token_ends = [end for _, end in encoding.offsets]
         offsets = np.searchsorted(token_ends, arrays.offsets_of(list(map(len, words))), "right")
         return arrays.as_binary(np.array(encoding.ids, TOKEN_ID), offsets)
 
-    def _through_model(self, plain_words: Sequence[str], spelling: dict[int, str]) -> pa.Array:
+    def _through_model(self, plain_words: pa.Array, spelling: dict[int, str]) -> pa.Array:
         """Skip the tokenizer's normalising and splitting, which take most of its time."""
-        tokenize = self._tokenizer.model.tokenize
-        marks = {mark: tokenize(mark) for mark in _MARKS}
-        lists = [
-            tokenize(word[:-1]) + marks[word[-1]] if word[-1] in marks else tokenize(word)
-            for word in "".join(plain_words).translate(spelling).split(" ")[:-1]
-        ]
-        ids = np.array([token.id for tokens in lists for token in tokens], TOKEN_ID)
-        return arrays.as_binary(ids, arrays.offsets_of(list(map(len, lists))))
+        ids, offsets, tokenize = [], [0], self._tokenizer.model.tokenize
+        for word in arrays.bytes_of(plain_words)[0].tobytes().decode().split():
+            ids += [token.id for token in tokenize(word.translate(spelling))]
+            offsets.append(len(ids))
+        return arrays.as_binary(np.array(ids, TOKEN_ID), np.array(offsets))
 
     @cached_property
     def _spelling(self) -> dict[int, str] | None:
-        """How each letter reaches the model; None unless that holds for every pair of them too."""
+        """How each letter reaches the model.
+
+        None unless both short cuts, base forms and plain words, give the tokenizer's own IDs for
+        its added tokens and for every letter followed by a letter or a mark.
+        """
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         if normalizer is None or splitter is None:
             return None
         pieces = map(splitter.pre_tokenize_str, map(normalizer.normalize_str, _LETTERS))
         spelt = ["".join(piece for piece, _ in own) for own in pieces]
         spelling = dict(zip(map(ord, _LETTERS), spelt))
-        added = [f"{token} " for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probes = [f"{one}{other} " for one, other in product(_LETTERS, _LETTERS + _MARKS)]
-        probes += filter(_PLAIN_WORD.fullmatch, added)
-        agrees = self._through_model(probes, spelling).equals(self._through_tokenizer(probes))
+        added = map(str, self._tokenizer.get_added_tokens_decoder().values())
+        words = [form for token in added for form in (token, token.capitalize())]
+        words += map("".join, product(_LETTERS, _LETTERS + _MARKS))
+        probes = pa.array([f"{word} ".encode() for word in words], pa.large_binary())
+        short_cut = _once_per_word(_base_forms(probes), partial(self._each, spelling=spelling))
+        agrees = arrays.as_binary(*short_cut).equals(self._through_tokenizer(probes))
         return spelling if agrees else None
 
 
+def _once_per_word(
+    words: Words, encode: Callable[[pa.Array], pa.Array]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The IDs of texts and their offsets, from the IDs that ``encode`` gives each distinct word."""
+    numbered = words.each().dictionary_encode()
+    ids, offsets = arrays.from_binary(encode(numbered.dictionary).take(numbered.indices), TOKEN_ID)
+    return ids, offsets[words.offsets]
+
+
+def _base_forms(spaced_words: pa.Array) -> Words:
+    """Each word as a text, its first letter in lower case and a space between letter and mark."""
+    data, offsets = arrays.bytes_of(spaced_words)
+    data, first = data.copy(), offsets[:-1]
+    # A capital stays before what may be an accent, which could compose with only one of the cases.
+    is_capital = (data[first] - np.uint8(ord("A")) < 26) & (data[first + 1] <= 0xC3)
+    data[first[is_capital]] += ord("a") - ord("A")
+    marks = np.flatnonzero(_IS_MARK[data])
+    cuts = marks[_ENDS_LETTER[data[marks - 2], data[marks - 1]]]
+    parted = np.insert(data, cuts, ord(" "))
+    return Words(arrays.as_binary(parted, offsets + np.searchsorted(cuts, offsets)))
+
+
 def _encoder_of(definition: Broadcast) -> Encoder:
     if definition not in _encoders:
         _encoders[definition] = Encoder(definition.value)

@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +14,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
+from tokenizers.normalizers import NFC
 from tokenizers.pre_tokenizers import Sequence, Split
 
 from duewatch.llm import jobs
@@ -77,6 +79,27 @@ def test_plain_words_get_the_ids_that_the_whole_tokenizer_gives(encoder, texts):
         assert by_word.tolist() == by_text.tolist()
 
 
+def test_capitals_and_marks_are_encoded_as_the_whole_tokenizer_does(encoder):
+    parts = [*"JjSaÉé×÷ª\u030c\u0338.,<>|*'s1 ", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = ["".join(three).encode() for three in product(parts, repeat=3)]
+    # These last are made up for the test: they are not valid UTF-8.
+    texts = pa.array([*texts, b"A\xc3.", b"\xa9,", b"B\x80 \xe2\xc3\xa9!"])
+    assert all(map(np.array_equal, encoder.by_word(texts), encoder.by_text(texts)))
+
+
+def test_the_forms_of_a_word_are_remembered_as_one():
+    encoder = Encoder(Path(jobs.word_vocabulary().path).read_bytes())
+    encoder.by_word(pa.array(["Café, café. Café café, Café.".encode()]))
+    assert sorted(b"".join(encoder._words.to_pylist()).decode().split()) == [",", ".", "café"]
+
+
+def test_a_tokenizer_that_keeps_capitals_gets_them():
+    tokenizer = Tokenizer.from_file(jobs.word_vocabulary().path)
+    tokenizer.normalizer = NFC()
+    encoder, texts = Encoder(tokenizer.to_str().encode()), pa.array([b"These these."])
+    assert encoder.by_word(texts)[0].tolist() == encoder.by_text(texts)[0].tolist()
+
+
 def test_a_tokenizer_that_cuts_plain_words_is_never_bypassed():
     tokenizer = Tokenizer.from_file(jobs.word_vocabulary().path)
     tokenizer.pre_tokenizer = Sequence([Split("e", "isolated"), tokenizer.pre_tokenizer])
