@@ -9,6 +9,7 @@ Time and memory depend on the capacity of a sequence, never on the number of pie
 
 from __future__ import annotations
 
+import itertools
 from bisect import bisect_left, insort
 from collections import Counter
 from dataclasses import dataclass, field
@@ -17,9 +18,11 @@ from typing import NamedTuple
 import numpy as np
 
 _FITS = 4
-_FIT_STEPS = 150
 _PATTERNS_PER_LENGTH = 3
 
+# A fit has converged once a gradient step moves no more than this share of the sequences.
+_TOLERANCE = 1e-4
+
 # A pattern may leave this share of a sequence empty.
 _MAX_WASTE = 1 / 1000
 
@@ -122,7 +125,9 @@ def candidate_patterns(
     return np.unique(np.sort(np.vstack([short, patterns[full]]))[:, ::-1], axis=0)
 
 
-def fit_repeats(patterns: np.ndarray, histogram: np.ndarray, steps: int = _FIT_STEPS) -> np.ndarray:
+def fit_repeats(
+    patterns: np.ndarray, histogram: np.ndarray, tolerance: float = _TOLERANCE
+) -> np.ndarray:
     """The repeats x >= 0 that minimise the squared error of the pieces that the patterns use.
 
     An error is measured in tokens, because long pieces are the hardest to place later. The solver
@@ -136,11 +141,12 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray, steps: int = _FIT_S
 
     curvature = (weights * pieces_used(np.ones(len(patterns))))[patterns].sum(axis=1)
     repeats = ahead = np.zeros(len(patterns))
-    for step in range(steps):
+    for step in itertools.count():
         gradient = (weights * (pieces_used(ahead) - histogram))[patterns].sum(axis=1)
         better = np.maximum(ahead - gradient / curvature, 0)
+        if np.abs(better - ahead).sum() <= tolerance * better.sum():
+            return better
         repeats, ahead = better, better + step / (step + 3) * (better - repeats)
-    return repeats
 
 
 def _short_patterns(lengths: np.ndarray, capacity: int) -> np.ndarray:

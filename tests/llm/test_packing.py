@@ -114,7 +114,7 @@ def test_the_fit_meets_the_conditions_of_a_non_negative_optimum():
     rng = np.random.default_rng(0)
     histogram = np.array([0, *rng.integers(0, 100, 16)])
     patterns = candidate_patterns(histogram, 4, rng)
-    repeats = fit_repeats(patterns, histogram, steps=20_000)
+    repeats = fit_repeats(patterns, histogram, tolerance=1e-12)
     tokens = np.array([np.bincount(row, minlength=17) * np.arange(17) for row in patterns])
     gradient = tokens @ (repeats @ tokens - histogram * np.arange(17))
     assert repeats.min() >= 0 and gradient.min() > -1e-3 and np.abs(gradient * repeats).max() < 0.1
