@@ -13,6 +13,7 @@ from duewatch.plans.accounts import saved_profiles
 from duewatch.plans.invoices import saved_ledger
 from duewatch.plans.workspace import FEATURE_INPUTS, LEDGER_INPUTS, Workspace
 from duewatch.schemas import LEDGER_KEY
+from duewatch.session import meanwhile
 from duewatch.sources.csv_files import export_csv
 from duewatch.sources.stages import StageStore
 
@@ -84,8 +85,9 @@ def build_training_table_in_stages(workspace: Workspace, rebuild: bool = False)
     stages = feature_stage_store(workspace)
 
     def build() -> DataFrame:
-        *_, last = features.build_in_stages(saved_ledger(workspace), stages)
-        return features.training_table(last.rows, saved_profiles(workspace))
+        with meanwhile(workspace.spark, lambda: saved_profiles(workspace)) as profiles:
+            *_, last = features.build_in_stages(saved_ledger(workspace), stages)
+        return features.training_table(last.rows, profiles.result())
 
     table = workspace.result(TRAINING_TABLE, workspace.key(FEATURE_INPUTS), build, rebuild)
     stages.discard()

@@ -17,6 +17,13 @@ log = logging.getLogger(__name__)
 # A folder that holds this file is never read again, and may be deleted at any time.
 DISCARDED = "_discarded"
 
+# A stage is read whole, so nothing would use the statistics that Parquet updates for every value.
+_FILE_OPTIONS = {
+    **SHORT_LIVED,
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
+
 
 @dataclass(frozen=True)
 class Stage:
@@ -51,7 +58,7 @@ class StageStore:
         target = files.OwnedFolder(self._spark, self.folder, name)
         self._written.append(target)
         key = self._build_key
-        rows = save_table(build(), target.path, key, options=SHORT_LIVED, buckets=buckets)
+        rows = save_table(build(), target.path, key, options=_FILE_OPTIONS, buckets=buckets)
         return Stage(name, rows, reused=False)
 
     def discard(self) -> None:

@@ -19,6 +19,7 @@ from duewatch.plans.features import feature_stage_store, unsaved_training_table
 from duewatch.plans.invoices import saved_ledger
 from duewatch.plans.reports import collection_worklist
 from duewatch.plans.workspace import Workspace
+from duewatch.session import meanwhile
 from duewatch.sources import stages
 from tests.builders import frame
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -152,6 +153,20 @@ def test_the_training_table_is_one_native_plan(spark, small_data, capsys):
     assert "observacao" not in plan
 
 
+def test_a_job_beside_another_shares_its_pool_and_reports_its_failure(spark):
+    context, pool = spark.sparkContext, "spark.scheduler.pool"
+    context.setLocalProperty(pool, "features")
+    try:
+        with meanwhile(spark, lambda: context.getLocalProperty(pool)) as seen:
+            with meanwhile(spark, lambda: 1 / 0) as failing:
+                assert spark.range(3).count() == 3
+    finally:
+        context.setLocalProperty(pool, None)
+    assert seen.done() and seen.result() == "features"
+    with pytest.raises(ZeroDivisionError):
+        failing.result()
+
+
 def test_feature_stages_are_never_shuffled_even_after_a_restart(
     spark, small_data, tmp_path, as_if_large, monkeypatch, capsys
 ):
