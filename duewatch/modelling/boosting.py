@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, replace
+from itertools import compress
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.modelling.categories import CategoryRates, rate_name
-from duewatch.modelling.design import INPUTS, Encoding, binary_features
+from duewatch.modelling.design import INPUTS, Encoding, is_binary
 from duewatch.modelling.settings import Settings
 from duewatch.operators.splits import FOLDS
 from duewatch.schemas import LEDGER_KEY, TEXT, require_columns
@@ -116,8 +117,10 @@ class TrainingSet:
             raise ValueError("a model needs at least one feature")
         require_columns(rows, features, "the training table")
         rows, rates = rows.selectExpr(*LEDGER_KEY, "label", *keep, *features), None
-        n_rows, n_positive = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         texts = [x.name for x in rows.schema if x.name in features and x.dataType == TEXT]
+        numbers = sorted(set(features) - set(texts)) if find_binary else []
+        counts = F.count("*"), F.count_if(F.col("label") == 1)
+        n_rows, n_positive, *flags = rows.agg(*counts, *map(is_binary, numbers)).first()
         if texts:
             fold = F.pmod(F.xxhash64(*LEDGER_KEY), F.lit(FOLDS)).cast("int")
             rates = CategoryRates.learn(rows, texts, fold)
@@ -128,7 +131,7 @@ class TrainingSet:
         rated = checkpoint(
             rows.repartition(partitions, *LEDGER_KEY).sortWithinPartitions(*LEDGER_KEY)
         )
-        binary = binary_features(rated, features) if find_binary else []
+        binary = list(compress(numbers, flags))
         return cls(rated, Encoding(features, binary, texts, rates), 0 < n_positive < n_rows)
 
     @property

@@ -17,9 +17,9 @@ from pyspark.ml.util import (
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duewatch.functions.numbers import without_noise
 from duewatch.modelling.categories import CategoryRates, rate_name, text_of
 from duewatch.operators.features import FEATURES, TEXT_FEATURES
-from duewatch.operators.screening import describe_features
 from duewatch.schemas import LEDGER_KEY, require_columns
 from duewatch.sources import files
 
@@ -44,10 +44,10 @@ def packed_inputs(features: Sequence[str]) -> list[Column]:
     return [numbers.alias("numbers"), categories.cast("array<string>").alias("categories")]
 
 
-def binary_features(rows: DataFrame, features: Sequence[str]) -> list[str]:
-    """Those of ``features`` whose values are exactly 0 and 1."""
-    flags = describe_features(rows, features).where(F.col("kind") == "binary")
-    return sorted(row.feature for row in flags.select("feature").collect())
+def is_binary(feature: str) -> Column:
+    """An aggregate: whether the values of a numeric feature, with null as 0, are just 0 and 1."""
+    value = without_noise(F.expr(f"coalesce(double({feature}), 0D)"))
+    return F.bit_or(F.when(value == 0, 0b001).when(value == 1, 0b010).otherwise(0b100)) == 0b011
 
 
 class Encoding(Transformer, MLReadable, MLWritable):

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from duewatch.modelling import boosting, experiments, selection, shapley, tuning
 from duewatch.modelling.boosting import RiskModel, SingleClassError, TrainingSet
 from duewatch.modelling.categories import CategoryRates, rate_name
-from duewatch.modelling.design import usable_features
+from duewatch.modelling.design import is_binary, usable_features
 from duewatch.modelling.explain import explain, feature_effects, read_trees
 from duewatch.modelling.settings import DEPTHWISE, FULL, LEAFCAPPED, UNTUNED, Effort, Settings
 from duewatch.modelling.staged import staged_scores
 from duewatch.operators.metrics import ranking_metrics
+from duewatch.operators.screening import describe_features
 from duewatch.operators.splits import with_fold, with_holdout_side
 from duewatch.schemas import MissingColumnError
 from duewatch.sources.scratch import checkpoint
@@ -83,6 +84,15 @@ def test_categories_are_recognised(training):
     assert known_states(training.encoding) == ["0", "BA", "MG", "SP"]
 
 
+def test_a_fit_takes_the_same_features_for_flags_as_the_screening(spark):
+    values = [(0.0, None, 1e-12, 0.0, 1.0, 0.0, 0.0), (1.0, 1.0, 1.0, None, 1.0, 2.0, 1.0)]
+    values.append((*values[0][:-1], 0.5))
+    rows = frame(spark, values, ", ".join(f"{name} double" for name in "abcdefg"))
+    flags = rows.agg(*[is_binary(name).alias(name) for name in rows.columns]).first().asDict()
+    screened = describe_features(rows, rows.columns).selectExpr("feature", "kind = 'binary'")
+    assert flags == dict(screened.collect()) == {name: name in "abc" for name in rows.columns}
+
+
 def test_rates_lean_to_the_prior_and_leave_out_a_rows_own_fold(spark):
     seen = [("a", 0, 1), ("a", 1, 1), ("a", 1, 0), ("A", 2, 0), (None, 2, 1), ("0", 0, 0)]
     rows, fold = frame(spark, seen, "state string, fold int, label int"), F.col("fold")
@@ -185,6 +195,14 @@ def test_the_first_trees_score_like_a_separate_fit(training, held_out):
         staged_scores([(longest, [13])], held_out, [])
 
 
+def test_models_on_the_same_and_other_features_are_scored_in_one_scan(training, model, held_out):
+    models = [model, model, training.using(["state", "signal"]).fit(SMALL), model]
+    rated = training.encoding.with_rates(held_out)
+    staged = staged_scores([(each, [SMALL.trees]) for each in models], rated, ["company_id"])
+    for (_, own), each in zip(staged.toPandas().groupby("stage"), models, strict=True):
+        assert dict(zip(own.company_id, own.score)) == pytest.approx(scores(each, held_out))
+
+
 def test_a_curve_gives_the_aucs_of_separate_fits_and_marks_the_best(rows):
     greedy = replace(UNTUNED[DEPTHWISE], trees=4, max_depth=9, min_leaf_share=0.0)
     settings = [greedy, replace(SMALL, trees=6)]
