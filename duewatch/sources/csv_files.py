@@ -47,7 +47,7 @@ def read_csv(spark: SparkSession, folder: str, one_line_records: bool | None = N
         return plain
     records = split_records(spark, folder)
     if records is None:
-        log.warning("%s has stray quotes or differing headers; each file is read whole", folder)
+        log.warning("%s has unclosed quotes or differing headers; files are read whole", folder)
         return plain
     options = {name: str(value) for name, value in _STRICT_READING.items()}
     fields = F.from_csv("record", plain.schema.toDDL(), options)

@@ -1,34 +1,42 @@
 """Finding the records of large CSV files in parallel, although fields may hold line breaks.
 
-A line break lies inside a field exactly if an odd number of quotes precede it in its file. So each
-task counts, as it reads its split, the lines that hold an odd number of quotes, and the totals of
-the earlier splits turn that into a count for the file. Only the lines of records that span several
-are shuffled, to be joined again.
+A line that leads into a quoted field or out of one is a *turn*, and a line break lies inside a
+field exactly if an odd number of turns precede it. Whether a line turns depends on where it starts,
+because a quote within an unquoted field, as in ``17" wheels``, is plain text. A task cannot know
+where its split starts, so it counts for both cases (Ge and others, 2019), and the totals of the
+earlier splits then decide between them. Only the lines of records that span several are shuffled,
+to be joined again.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duewatch.sources.scratch import scratch_table
 
-# A record by RFC 4180: a field is either wholly in quotes or holds neither quotes nor line breaks.
-_FIELD = r'(?:(?:"[^"]*+")++|[^",\n]*+)'
+# A field is either wholly in quotes, or neither starts with a quote nor holds a line break.
+_FIELD = r'(?:(?:"[^"]*+")++|(?!")[^,\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
 
-# More than this between two quotes is taken for the work of a stray one, and is never gathered.
+# Whole fields, perhaps with text after their closing quote, and then one whose quote stays open.
+_ENDS_INSIDE = r'\A(?:(?:"[^"]*+")*+(?!")[^,]*+,)*+(?:"[^"]*+")*+"[^"]*+\z'
+
+_CASES = ("if_outside", "if_inside")
+
+# More than this between two quotes is taken for a field left open, and is never gathered.
 MAX_RECORD_BYTES = 2**26
 
 
 def split_records(spark: SparkSession, folder: str) -> DataFrame | None:
     """The text of every ``record`` but the headers and empty lines.
 
-    None if the files' headers differ, or if a quote in an unquoted field has upset the count.
+    None if the files' headers differ, or if a record of several lines has a badly closed field.
     """
     lines = _counted_lines(spark, folder)
     is_whole = (F.col("turns_before") % 2 == 0) & (F.col("turn") == 0) & ~F.col("is_header")
@@ -51,45 +59,96 @@ def split_records(spark: SparkSession, folder: str) -> DataFrame | None:
 
 def _counted_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line, whether it is a ``turn`` into or out of quotes, and its file's earlier turns."""
-    line = F.col("value")
-    n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"'), F.lit("")))
     read = spark.read.text(folder, lineSep="\n").select(
         F.xxhash64("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("serial"),
-        (n_quotes % 2).cast("long").alias("turn"),
-        line.alias("line"),
+        _turns_by_start(F.col("value")).alias("turns"),
+        F.col("value").alias("line"),
     )
+    seen = _counts_in_task(F.xxhash64("file", "split"), F.col("turns"))
     # Stored, because another scan might cut the files at other places.
-    lines = scratch_table(read.withColumn("seen", _running_sum_in_task(F.col("turn"))))
-    through_split = Window.partitionBy("file").orderBy("split")
+    lines = scratch_table(read.withColumn("seen", seen))
+    before = F.col("shift") + _by_case(F.col("starts_inside"), "seen.")
+    # One row per split, of which Spark's driver holds a longer description anyway.
+    return lines.join(F.broadcast(scratch_table(_splits(lines))), ["file", "split"]).withColumns(
+        {
+            "turns_before": before,
+            "turn": _turn_after(before),
+            "is_header": F.col("serial").eqNullSafe(F.col("header")),
+        }
+    )
+
+
+def _splits(lines: DataFrame) -> DataFrame:
+    """Per split: whether it ``starts_inside`` quotes, the ``shift`` of its counts, and the header.
+
+    A split either ends the same way however it starts, or keeps its start, or flips it. So the last
+    split of the first kind, and the flips since then, say how each one ends.
+    """
+    counts = {case: F.col(f"seen.{case}") for case in _CASES}
+    totals = [F.max(seen + _turn_after(seen)).alias(case) for case, seen in counts.items()]
     first_filled = F.min(F.when(F.col("line") != "", F.col("serial")))
-    splits = (
+    if_outside, if_inside = (F.col(case) % 2 for case in _CASES)
+    so_far = Window.partitionBy("file").orderBy("split")
+    settled = F.last(F.when(if_outside == if_inside, if_outside - F.col("flips")), ignorenulls=True)
+    start = F.col("starts_inside").cast("long")
+    last = _by_case(F.col("starts_inside"))
+    return (
         lines.groupBy("file", "split")
-        .agg(F.sum("turn").alias("turns"), F.max("seen").alias("last"), first_filled.alias("first"))
+        .agg(*totals, first_filled.alias("first"))
+        .withColumn("flips", F.count_if(if_outside > if_inside).over(so_far))
+        .withColumn("ends_inside", (F.zeroifnull(settled.over(so_far)) + F.col("flips")) % 2 == 1)
+        .withColumn("starts_inside", F.lag("ends_inside", default=False).over(so_far))
         .select(
             "file",
             "split",
-            (F.sum("turns").over(through_split) - F.col("last")).alias("shift"),
-            F.first("first", ignorenulls=True).over(through_split).alias("header"),
+            "starts_inside",
+            (F.sum(last - start).over(so_far) - last).alias("shift"),
+            F.first("first", ignorenulls=True).over(so_far).alias("header"),
         )
     )
-    # One row per split, of which Spark's driver holds a longer description anyway.
-    return lines.join(F.broadcast(scratch_table(splits)), ["file", "split"]).withColumns(
-        {
-            "turns_before": F.col("seen") + F.col("shift") - F.col("turn"),
-            "is_header": F.col("serial").eqNullSafe(F.col("header")),
-        }
-    )
 
 
-def _running_sum_in_task(numbers: Column) -> Column:
-    """The sum so far in the order of reading. A window would shuffle and sort every line for it."""
+def _turns_by_start(line: Column) -> Column:
+    """Bit 0 is set if the line turns when it starts outside quotes, and bit 1 when inside."""
+    opens = line.rlike(_ENDS_INSIDE).cast("int")
+    closes = (~F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE)).cast("int")
+    return F.when(line.contains('"'), opens + 2 * closes).otherwise(0)
 
-    def accumulate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        total = 0
-        for batch in batches:
-            yield pc.cumulative_sum(batch, start=total)
-            total += pc.sum(batch, min_count=0).as_py()
 
-    return F.arrow_udf(accumulate, "long").asNondeterministic()(numbers)
+def _turn_after(n_turns: Column) -> Column:
+    return F.bit_get("turns", (n_turns % 2).cast("int"))
+
+
+def _by_case(starts_inside: Column, prefix: str = "") -> Column:
+    if_outside, if_inside = (F.col(prefix + case) for case in _CASES)
+    return F.when(starts_inside, if_inside).otherwise(if_outside)
+
+
+def _counts_in_task(split: Column, turns: Column) -> Column:
+    """A split's turns before each line: from 0 if it starts outside quotes, and from 1 if inside.
+
+    They are counted in the order of reading. A window would shuffle and sort every line for it.
+    """
+
+    def counted(start: int, turns: np.ndarray) -> np.ndarray:
+        flips = np.append(0, np.cumsum(turns == 3))
+        settles = np.append(True, (turns == 1) | (turns == 2))
+        settled = (np.append(start, turns) - flips)[settles]
+        inside = (settled[np.cumsum(settles) - 1] + flips) % 2
+        return start + np.append(0, np.cumsum(np.diff(inside) != 0))
+
+    def follow(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        reached = defaultdict(lambda: (0, 1))
+        for batch in batches:
+            splits, turns = (column.to_numpy() for column in batch)
+            before = np.empty((len(_CASES), len(turns)), np.int64)
+            for split in np.unique(splits):
+                own = splits == split
+                counts = np.array([counted(start, turns[own]) for start in reached[split]])
+                before[:, own], reached[split] = counts[:, :-1], counts[:, -1].tolist()
+            yield pa.StructArray.from_arrays(list(before), _CASES)
+
+    schema = ", ".join(f"{case} long" for case in _CASES)
+    return F.arrow_udf(follow, schema).asNondeterministic()(split, turns)

@@ -1,6 +1,7 @@
 """Reading inputs, CSV and database snapshots, and the tables that must survive a crash."""
 
 import os
+import random
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -240,6 +241,31 @@ def test_stray_quotes_in_a_large_file_lose_no_row(spark, tmp_path, small_splits)
     assert read_in_one_piece(spark, tmp_path).count() == len(records)
 
 
+def test_stray_quotes_beside_line_breaks_leave_a_file_splittable(spark, tmp_path, small_splits):
+    # Made-up notes. Lines of the last ones read differently inside and outside quotes.
+    notes = ['17" wheels', 'a""b"', "plain", "", '""', '"a\nb"', '",\n,"', '"\n"', '"""\n"",x\n"']
+    rng = random.Random(0)
+    for name, n_records in {"big.csv": 6_000, "other.csv": 1_500, "tiny.csv": 3}.items():
+        records = [",".join([*rng.choices(notes, k=2), str(n)]) for n in range(n_records)]
+        records.insert(2, '5" pipe,"' + '7,""n"",note\n' * min(n_records, 2_000) + '",0')
+        (tmp_path / name).write_text("\n".join(["a,b,n", *records]))
+    assert csv_records.split_records(spark, str(tmp_path)).count() == 7_506
+    assert_same_rows(read_csv(spark, str(tmp_path)), read_in_one_piece(spark, tmp_path))
+
+
+def test_splits_that_never_show_where_they_start_are_still_placed(spark, tmp_path, small_splits):
+    # Each line with a quote opens a field if it starts outside one, and closes it otherwise.
+    records = ['"' + "\nx" * (n % 7) + '\n"' for n in range(9_000)]
+    (tmp_path / "big.csv").write_text("\n".join(["note", *records]))
+    found = csv_records.split_records(spark, str(tmp_path)).collect()
+    assert sorted(row.record for row in found) == sorted(records)
+
+
+def test_a_field_left_open_is_not_guessed_at(spark, tmp_path, small_splits):
+    (tmp_path / "big.csv").write_text("n,note\n" + "1,plain\n" * 2_000 + '2,"open\n3,plain\n')
+    assert csv_records.split_records(spark, str(tmp_path)) is None
+
+
 def test_a_short_record_in_a_large_file_fails_the_job(spark, tmp_path, small_splits):
     (tmp_path / "big.csv").write_text("n,note\n" + '1,"a\nb"\n' * 2_000 + "2\n")
     rows = read_csv(spark, str(tmp_path))
