@@ -143,6 +143,9 @@ class Effort:
     Of an experiment's ``trials``, every ``trials_per_fit`` differ only in their number of trees,
     and so cost a single fit per fold. Each grows ``tree_share`` of the trees drawn for it. No
     effort changes another setting, or leaves out a row, a fold, a feature or an experiment.
+
+    With ``finalists``, the trials first race each other with few trees on a fold or two, and only
+    that many of each experiment are cross-validated and logged.
     """
 
     trials: int = 60
@@ -150,6 +153,7 @@ class Effort:
     tree_share: float = 1.0
     elimination_steps: int = 50
     selection_trees: int = 600
+    finalists: int | None = None
 
     def __post_init__(self) -> None:
         if min(self.trials, self.elimination_steps, self.selection_trees) < 2:
@@ -158,6 +162,8 @@ class Effort:
             raise ValueError("a fit serves from one trial to as many as there are tree counts")
         if not 0 < self.tree_share <= 1:
             raise ValueError("the share of trees must lie in (0, 1]")
+        if self.finalists is not None and self.finalists < 1:
+            raise ValueError("a race needs at least one finalist")
 
 
 FULL = Effort()

@@ -6,17 +6,17 @@ from dataclasses import replace
 from datetime import date
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duewatch.functions.outcomes import risk_label
-from duewatch.modelling import experiments, tuning
+from duewatch.modelling import experiments, racing, tuning
 from duewatch.modelling.boosting import RiskModel, TrainingSet
 from duewatch.modelling.explain import explain, feature_effects
 from duewatch.modelling.settings import DEPTHWISE, FULL, LEAFCAPPED, UNTUNED, Effort, Settings
 from duewatch.operators import features as feature_tables
 from duewatch.operators.splits import with_holdout_side
-from duewatch.operators.trials import best_trials, trial_report
+from duewatch.operators.trials import best_trials, flatten_settings, is_best, trial_report
 from duewatch.plans import defaults
 from duewatch.plans.datasets import dev_rows, listed_features, split_rows
 from duewatch.plans.scoring import saved_scoring_table
@@ -98,6 +98,49 @@ def tune_parameters(
     return trial_report(trials).select("model_name", "trial_no", *MODEL_SETTINGS.names, *summary)
 
 
+def race_parameters(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    feature_set: str = defaults.FEATURE_SET,
+    effort: Effort = FULL,
+) -> DataFrame:
+    """Race all trials of each family, growing only the promising ones, and save the winners.
+
+    Returns a row per heat, trial and number of ``trees`` judged; ``is_best`` marks each family's
+    winner in the final, which one trial reaches unless ``effort`` names more finalists. Run again
+    with the same ``out_dir`` after a stop, and no recorded fit is repeated.
+    """
+    workspace = Workspace(spark, data_dir, out_dir)
+    effort = replace(effort, finalists=effort.finalists or 1)
+    key = workspace.key([*FEATURE_INPUTS, "feature_lists"], feature_set, effort)
+    stages = StageStore(spark, workspace.path("stages"), key)
+
+    def run() -> DataFrame:
+        train = _folded_train_side(workspace, feature_set)
+        trials = tuning.plan_search({feature_set: train.encoding.features}, effort)
+        return racing.race(train, trials, effort.finalists, stages)
+
+    heats = workspace.result(f"racing/{feature_set}/heats", key, run)
+    final = experiments.judge_trials(racing.final_of(heats))
+    workspace.result(f"racing/{feature_set}/best", key, lambda: best_trials(final))
+    stages.discard()
+    trial_no = F.dense_rank().over(Window.partitionBy("model_name").orderBy("starter_id"))
+    wins = (F.col("heat") == racing.FINAL) & is_best(["model_name", "heat"], "trial_id")
+    return flatten_settings(heats).select(
+        "model_name",
+        "heat",
+        trial_no.alias("trial_no"),
+        "drawn_trees",
+        *MODEL_SETTINGS.names,
+        "n_folds",
+        "train_mean",
+        "test_mean",
+        "objective",
+        wins.alias("is_best"),
+    )
+
+
 def tree_count_curves(
     spark: SparkSession, data_dir: str, feature_set: str = defaults.FEATURE_SET
 ) -> DataFrame:

@@ -32,7 +32,7 @@ def test_every_job_searches_in_full_unless_told_otherwise():
     options = cli.build_parser().parse_args(["tune_on_selected", "--out-dir", "out"])
     assert options.job == retraining.tune_on_selected and "effort" not in options
     efforts = [inspect.signature(job).parameters.get("effort") for job in cli.jobs().values()]
-    assert [effort.default for effort in efforts if effort] == [FULL] * 7
+    assert [effort.default for effort in efforts if effort] == [FULL] * 8
 
 
 def test_a_job_runs_and_reuses_its_saved_extract(spark, small_data, tmp_path):
