@@ -7,7 +7,8 @@ with the smaller ID looks for the other, so a link is found once and can be coun
 
 Large groups of copies cost linear time. Equal vectors are searched as one. Around each dense spot
 lies a *clique*: the vectors within half the threshold's angle of it, which by the triangle
-inequality are all linked and need no comparing with each other.
+inequality are all linked and need no comparing with each other. Dense spots are sought in the
+sample and in the fullest cells, so a group is found however small its share of the table.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duewatch.llm import arrays
-from duewatch.llm.batches import Tables, map_groups, map_tables
+from duewatch.llm.batches import Tables, map_groups, map_tables, runs
 from duewatch.llm.frames import lowest_draws, uniform
 from duewatch.llm.linking import LINKS, smallest_reachable, stars
 from duewatch.llm.multi_index import MultiIndex, resized
@@ -49,6 +50,10 @@ _MADE_NEIGHBOURS = 2048
 _CLIQUE_MEMBERS, _CLIQUE_SAMPLE = 32, 2048
 _NO_CLIQUE = -1
 
+# So many of the cells that overflow a tile are searched for cliques, each by about so many vectors.
+# Any others are compared in full.
+_MAX_CROWDS, _CROWD_SAMPLE = 512, 64
+
 
 @dataclass(frozen=True)
 class Search:
@@ -197,6 +202,9 @@ def fit_search(
         recall = np.average(steps <= visits, weights=n_links)
     logger.info("visiting %d of %d cells gives a recall of %.4f", visits, index.size**2, recall)
     centres = _dense_spots(sample[:_CLIQUE_SAMPLE], threshold)
+    for crowd in _crowds(drawn.where(F.size("embedding") == sample.shape[1]), index):
+        spots = _dense_spots(crowd, threshold)
+        centres = np.vstack([centres, spots[(spots @ centres.T < threshold).all(axis=1)]])
     cell_mates = n_pairs / n_points / index.size**2
     strip = min(index.size, math.ceil(TILE_VECTORS / 2 / cell_mates))
     return Search(index, threshold, int(visits), float(recall), centres, strip)
@@ -228,6 +236,31 @@ def _steps_to_made_neighbours(
     return np.concatenate([index.steps_to(*pair) for pair in zip(origins, homes[:, None])])
 
 
+def _crowds(drawn: DataFrame, index: MultiIndex) -> Iterator[np.ndarray]:
+    """Count every cell's residents, and give a few vectors from each of the fullest."""
+
+    def with_cells(tables: Tables) -> Tables:
+        for table, vectors in _unit_vectors(tables):
+            yield table.append_column("cell", pa.array(index.cells(vectors)))
+
+    crowd = F.xxhash64("space", "cell").alias("crowd")
+    sizes = map_tables(drawn, with_cells, "space long, cell long").groupBy(crowd).count()
+    overflowing = sizes.where(F.col("count") > TILE_VECTORS)
+    fullest = overflowing.orderBy(F.desc("count"), "crowd").limit(_MAX_CROWDS).toArrow()
+    if not len(fullest):
+        return
+    members = (
+        map_tables(drawn, with_cells, f"{drawn.schema.toNullable().toDDL()}, cell long")
+        .select(crowd, "draw", "embedding")
+        .join(F.broadcast(drawn.sparkSession.createDataFrame(fullest)), "crowd")
+        .where(F.col("draw") * F.col("count") < _CROWD_SAMPLE)
+        .toArrow()
+        .sort_by([("count", "descending"), ("crowd", "ascending"), ("draw", "ascending")])
+    )
+    for _, own in runs(members, members["crowd"].to_numpy()):
+        yield _as_units(own["embedding"])
+
+
 def _dense_spots(sample: np.ndarray, threshold: float) -> np.ndarray:
     close, centres = sample @ sample.T >= math.cos(math.acos(threshold) / 2), []
     while (counts := close.sum(axis=1)).max() >= _CLIQUE_MEMBERS:

@@ -71,6 +71,25 @@ def test_full_cells_get_short_strips_to_which_fewer_visitors_are_copied(spark, m
     assert 3 * by_strip < by_row
 
 
+def test_a_group_too_rare_for_the_sample_is_still_linked_without_comparing(spark, monkeypatch):
+    monkeypatch.setattr(embedding_duplicates, "TILE_VECTORS", 64)
+    rng = np.random.default_rng(4)
+    others = unit_rows(rng.standard_normal((30_000, 16)))
+    group = at_cosine(rng, np.repeat(others[:1], 250, axis=0), 0.9999)
+    vectors = np.vstack([group, others[1:]]).tolist()
+    points = spark.createDataFrame(pa.table({"id": range(len(vectors)), "embedding": vectors}))
+    points = points.selectExpr("*", "1L AS copies", "0L AS space")
+    search = fit_search(points, 0.93, target_recall=0.9, max_sample=2048, seed=0)
+    members = pa.concat_tables(search.locate([points.where("id < 250").toArrow()]))
+    assert len(search.centres) == 1 and set(members["clique"].to_pylist()) == {0}
+    located = spark.createDataFrame(members)
+    tiles = embedding_duplicates._seats(located, search.strip).select("tile", "visits").distinct()
+    assert tiles.count() == tiles.select("tile").distinct().count()
+    assert set(embedding_duplicates._clique_links(located).collect()) == {
+        (n, 0, 249) for n in range(250)
+    }
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1.0]]
     rows = [(n, vector, 0) for n, vector in enumerate(odd + odd)]
