@@ -8,7 +8,7 @@ Spark writes and reads both, so any file system will do and a rerun task leaves
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -59,6 +59,19 @@ class Shard:
                 matrix = WaveletMatrix(size.as_py(), planes)
                 yield cls(start.as_py(), doc_ids.values, offsets, matrix)
 
+    def starts_of(self, phrase: np.ndarray) -> Iterator[np.ndarray]:
+        """Where ``phrase`` lies within a document: select its rarest token, access the others."""
+        counts = self.matrix.count(phrase)
+        rarest, *others = np.argsort(counts, kind="stable").tolist()
+        for ranks in _in_steps(0, counts[rarest]):
+            found = self.matrix.select(int(phrase[rarest]), ranks)
+            starts, after = found - rarest, np.searchsorted(self.offsets, found, "right")
+            first, last = self.offsets[after - 1], self.offsets[after] - len(phrase)
+            starts = starts[(first <= starts) & (starts <= last)]
+            for place in others:
+                starts = starts[self.matrix.access(starts + place) == phrase[place]]
+            yield starts
+
     def described(self, positions: np.ndarray, tokens: np.ndarray) -> pa.Table:
         """Tokens with their positions in the corpus, their documents, and their places there."""
         owners = np.searchsorted(self.offsets, positions, "right") - 1
@@ -165,6 +178,23 @@ class TokenShards:
 
         return self._map(locate, _PLACED)
 
+    def phrases(self, phrases: Sequence[Sequence[int]]) -> DataFrame:
+        """Every place where a run of token IDs starts, as in ``occurrences``; no shard is decoded.
+
+        ``phrase`` is the run's number, from 0. Matches may overlap, but never span two documents.
+        """
+        if not all(map(len, phrases)):
+            raise ValueError("a phrase needs at least one token")
+        wanted = [np.array(phrase, np.int64) for phrase in phrases]
+
+        def search(shard: Shard) -> Tables:
+            for number, phrase in enumerate(wanted):
+                for starts in shard.starts_of(phrase):
+                    found = shard.described(starts, np.full(len(starts), phrase[0]))
+                    yield found.append_column("phrase", pa.repeat(number, len(starts)))
+
+        return self._map(search, "phrase int, position long, doc_id long, offset long")
+
     def _map(
         self, function: Callable[[Shard], Tables], schema: str, only: DataFrame | None = None
     ) -> DataFrame:

@@ -124,6 +124,26 @@ def test_tokens_are_counted_and_found_in_the_files(stored):
     assert dict(shards.counts(wanted).collect()) == counts
 
 
+def test_phrases_are_found_within_documents_as_a_scan_finds_them(stored):
+    _, shards, tokens = stored
+    ids = [token[1] for token in tokens]
+    seam = next(position for position, *_, offset in tokens[3_000:] if offset == 0)
+    phrases = [ids[:3], ids[-2:], ids[700:702], ids[5_000:5_040], ids[seam - 2 : seam + 2]]
+    phrases += [[1], [1, 1], [ids[9], 2**20], [-1]]
+    expected = [
+        (number, position, doc_id, offset)
+        for number, phrase in enumerate(phrases)
+        for position, _, doc_id, offset in tokens
+        if ids[position : position + len(phrase)] == phrase
+        and tokens[position + len(phrase) - 1][2] == doc_id
+    ]
+    assert sorted(shards.phrases(phrases).collect()) == expected
+    assert {row[0] for row in expected} & {2, 4, 5} == {2, 5}
+    assert shards.phrases([]).isEmpty()
+    with pytest.raises(ValueError, match="at least one token"):
+        shards.phrases([[]])
+
+
 def test_any_range_of_positions_can_be_read(stored):
     _, shards, tokens = stored
     for start, end in [(1_990, 7_000), (len(tokens) - 1, len(tokens) + 5), (10**9, 10**9 + 1)]:
