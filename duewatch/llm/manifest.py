@@ -13,14 +13,15 @@ members than the fanout, however large a source is. Only built-in functions are
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duewatch.llm.frames import per_document
-from duewatch.operators.joins import salted_join
+from duewatch.operators.joins import lookup, salted_join
 from duewatch.operators.ordering import running_totals
+from duewatch.sources import files
 from duewatch.sources.scratch import scratch_space, scratch_table
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -28,6 +29,9 @@ FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 # From the leaf upwards, the siblings on either side of each node on the way to the root.
 PROOF = "array<struct<before: array<string>, after: array<string>>>"
 
+# The file with the root and the shape of a saved manifest.
+HEAD = "manifest.json"
+
 
 @dataclass(frozen=True)
 class TreeShape:
@@ -88,6 +92,53 @@ class Manifest:
             columns = ["seat AS part", "node AS subroot", "root", "concat(proof, top) AS upper"]
             return cls(shape, leaves, scratch_table(partitions.selectExpr("tree", *columns)))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Manifest:
+        """The manifest that ``save`` completed at ``path``. Tables with another root raise."""
+        head = files.read_json(spark, files.join(path, HEAD))
+        if head is None:
+            raise FileNotFoundError(f"no complete manifest at {path}")
+        tables = [spark.read.parquet(files.join(path, name)) for name in ("leaves", "partitions")]
+        loaded = cls(TreeShape(**head["shape"]), *tables)
+        if loaded.root() != head["root"]:
+            raise ValueError(f"the tables at {path} do not belong to its {HEAD}")
+        return loaded
+
+    def save(self, path: str) -> None:
+        """Write both tables to a ``path`` not in use, and last the root, which may be published."""
+        self.leaves.write.parquet(files.join(path, "leaves"))
+        self.partitions.write.parquet(files.join(path, "partitions"))
+        head = {"root": self.root(), "shape": asdict(self.shape)}
+        files.write_json(self.leaves.sparkSession, files.join(path, HEAD), head)
+
+    def root(self) -> str | None:
+        """The digest of the whole corpus; None if it has no rows."""
+        first = self.partitions.select("root").first()
+        return first.root if first else None
+
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """Each ``doc_id`` that differs, and its ``change``: added, removed or altered.
+
+        No text is read, and the leaves of a source whose subroot has stayed are not compared. A
+        document that moved to another source is altered, and one more copy of a row is an addition.
+        All rows without an ID count as one document.
+        """
+        if list(self.shape.fields) != list(earlier.shape.fields):
+            raise ValueError("manifests of different columns cannot be compared")
+        now, before = (x.partitions.select("tree", "subroot") for x in (self, earlier))
+        signed = self.leaves.withColumn("gain", F.lit(1)).unionByName(
+            earlier.leaves.withColumn("gain", F.lit(-1))
+        )
+        change = F.when(F.min("gain") > 0, "added").when(F.max("gain") < 0, "removed")
+        return (
+            lookup(signed, now.intersect(before).select("tree"), ["tree"], "left_anti")
+            .groupBy("doc_id", "leaf")
+            .agg(F.sum("gain").alias("gain"))
+            .where(F.col("gain") != 0)
+            .groupBy("doc_id")
+            .agg(change.otherwise("altered").alias("change"))
+        )
+
     def proofs(self) -> DataFrame:
         """Per leaf: ``doc_id``, ``leaf``, its source's ``subroot``, ``root``, and the ``proof``."""
         return self._with_proofs(self.leaves)

@@ -1,6 +1,7 @@
 """The Merkle manifest against trees built level by level in memory."""
 
 from hashlib import sha256
+from shutil import copytree
 
 import pytest
 from pyspark.sql import functions as F
@@ -112,3 +113,38 @@ def test_stand_ins_at_most_double_the_seats_of_a_tree(spark):
         rows = manifest._exchange(rows, stride, 4)
         seats.append(rows.count())
     assert seats == [68, 80, 128, 128] and rows.select("node").distinct().count() == 1
+
+
+def test_a_saved_manifest_audits_and_shows_what_a_later_one_changed(spark, tmp_path):
+    rows, shape = corpus({"kept": 30, None: 5, "edited": 40, "gone": 1}), TreeShape(fanout=3)
+    Manifest.of(table(spark, rows, SCHEMA), shape).save(str(tmp_path))
+    saved = Manifest.load(spark, str(tmp_path))
+    assert saved.root() == expected_proofs(rows, 3)[0][3]
+
+    *same, emptied, moved, gone = rows
+    later = [*same, (*emptied[:4], None), (moved[0], "new", *moved[2:]), same[-1]]
+    later = table(spark, [*later, (None, None, None, None, "")], SCHEMA)
+    failed = saved.audit(later).where("NOT verified").collect()
+    assert {row.doc_id for row in failed} == {emptied[0], moved[0], gone[0]}
+    assert dict(Manifest.of(later, shape).changes_since(saved).collect()) == {
+        emptied[0]: "altered",
+        moved[0]: "altered",
+        gone[0]: "removed",
+        same[-1][0]: "added",
+        None: "added",
+    }
+    assert saved.changes_since(saved).isEmpty()
+
+
+def test_only_a_complete_manifest_with_its_own_root_is_loaded(spark, tmp_path):
+    path = str(tmp_path)
+    with pytest.raises(FileNotFoundError):
+        Manifest.load(spark, path)
+    Manifest.of(table(spark, [], SCHEMA)).save(path)
+    assert Manifest.load(spark, path).root() is None
+    for name in ("leaves", "partitions"):
+        copytree(tmp_path / name, tmp_path / "copy" / name)
+    # A root made up for the test.
+    (tmp_path / "copy" / manifest.HEAD).write_text('{"root": "0f", "shape": {}}')
+    with pytest.raises(ValueError, match="do not belong"):
+        Manifest.load(spark, str(tmp_path / "copy"))
