@@ -11,11 +11,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from duewatch.llm.batches import map_texts
 from duewatch.llm.frames import per_document
-from duewatch.llm.texts import WORD
+from duewatch.llm.texts import Words
 from duewatch.operators.joins import lookup
 from duewatch.operators.ordering import running_totals
 from duewatch.sources.scratch import scratch_space, scratch_table
@@ -112,7 +114,7 @@ def draw_mixture(
     seeded order go to the smaller ID. Other columns are ignored; no rows give no rows.
     """
     if tokens is None:
-        tokens = F.regexp_count(F.col("text").cast("string"), F.lit(WORD)) + 1
+        tokens = word_count(F.col("text")) + 1
     sizes = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         mixture.leaf().alias("leaf"),
@@ -153,6 +155,12 @@ def mix_documents(docs: DataFrame, mixture: Mixture, tokens: Column | None = Non
     return keyed.join(per_document(drawn), "key").select("row.*")
 
 
+def word_count(text: Column) -> Column:
+    """The words of a text, 0 for null. ``regexp_count`` would build a string for each of them."""
+    content = text.cast("string").cast("binary")
+    return map_texts(content, lambda texts: pa.array(Words.of(texts).sizes), "long")
+
+
 def _share_among_siblings(nodes: DataFrame) -> DataFrame:
     """Water-filling: each node gets ``weight * level`` tokens, or its capacity if that is less.
 

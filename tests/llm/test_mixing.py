@@ -7,9 +7,10 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from duewatch.llm import mixing
 from duewatch.llm.mixing import Level, Mixture, draw_mixture, leaf_budgets, mix_documents
 from tests.builders import frame
-from tests.llm.corpora import ODD_TEXTS, prose, table
+from tests.llm.corpora import ODD_TEXTS, documents, prose, table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 
@@ -95,3 +96,10 @@ def test_odd_rows_are_drawn_whole_with_all_their_columns(spark):
     assert Counter(mix_documents(docs, everything_twice).collect()) == Counter(docs.collect() * 2)
     assert mix_documents(docs, replace(everything_twice, tokens=0)).isEmpty()
     assert mix_documents(docs.limit(0), everything_twice).isEmpty()
+
+
+def test_words_are_counted_as_a_split_at_ascii_spaces_counts_them(spark):
+    texts = [*ODD_TEXTS, " led and trailed ", "no\u00a0break\x1c", "long " * 400_000, *ODD_TEXTS]
+    found = documents(spark, enumerate(texts)).select("doc_id", mixing.word_count(F.col("text")))
+    expected = [len((text or "").encode().split()) for text in texts]
+    assert sorted(found.collect()) == list(enumerate(expected))
