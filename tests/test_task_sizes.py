@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from duewatch.operators import features, tasks
+from duewatch.operators import features, joins, tasks, upkeep
 from duewatch.plans.features import unsaved_training_table
 from duewatch.plans.workspace import Workspace
 from tests.builders import invoice, write_inputs
@@ -58,3 +58,30 @@ def test_profiles_move_to_the_features_even_if_those_have_fewer_tasks(
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     moved = shuffled_columns(unsaved_training_table(Workspace(session, workspace.data_dir)), capsys)
     assert "owner_role" in moved and moved.isdisjoint(features.HISTORY_FEATURES)
+
+
+@pytest.fixture
+def shuffled(monkeypatch):
+    """The number of rows that went into each shuffle join."""
+    counts, salted_join = [], joins.salted_join
+
+    def counting(rows, *others):
+        counts.append(rows.count())
+        return salted_join(rows, *others)
+
+    monkeypatch.setattr(joins, "salted_join", counting)
+    return counts
+
+
+@pytest.mark.parametrize(("max_blocks", "most_shuffled"), [(2**20, 300), (1, 6_000)])
+def test_unchanged_companies_stay_out_of_the_shuffle(
+    spark, as_if_large, shuffled, monkeypatch, max_blocks, most_shuffled
+):
+    # A single block lets every key pass, so that all kept rows must be found again.
+    monkeypatch.setattr(joins, "_MAX_BLOCKS", max_blocks)
+    company = "if(id % 100 = 0, NULL, string(id % 3000)) AS company_id"
+    rows = spark.range(6_000).selectExpr(company, "id")
+    changed = rows.where("id % 3 = 0")
+    kept = upkeep.Companies(changed).others(rows)
+    assert_same_rows(kept, rows.join(changed, "company_id", "left_anti"))
+    assert sum(shuffled) < most_shuffled
