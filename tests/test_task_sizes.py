@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from duewatch.operators import features, joins, tasks, upkeep
 from duewatch.plans.features import unsaved_training_table
+from duewatch.plans.refresh import stored_versions
 from duewatch.plans.workspace import Workspace
 from tests.builders import invoice, write_inputs
 from tests.compare import assert_same_rows
@@ -85,3 +86,12 @@ def test_unchanged_companies_stay_out_of_the_shuffle(
     kept = upkeep.Companies(changed).others(rows)
     assert_same_rows(kept, rows.join(changed, "company_id", "left_anti"))
     assert sum(shuffled) < most_shuffled
+
+
+def test_unchanged_invoices_stay_out_of_the_shuffle(workspace, as_if_large, shuffled):
+    newer = {"update_id": F.col("invoice_id"), "data_consulta": F.expr("TIMESTAMP_NTZ '2024-01'")}
+    updates = workspace.input("invoices").where("invoice_id % 10 = 6").withColumns(newer)
+    table = stored_versions(workspace, "invoices")
+    table.upsert(updates)
+    assert max(shuffled) < 300
+    assert table.read().selectExpr("count(*)", "count(update_id)").first() == (1_200, 200)
