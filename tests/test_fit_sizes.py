@@ -5,9 +5,9 @@ from threading import Barrier
 
 import pytest
 
-from duewatch.modelling import boosting, tuning
+from duewatch.modelling import boosting, selection, tuning
 from duewatch.modelling.boosting import TrainingSet
-from duewatch.modelling.settings import LEAFCAPPED, UNTUNED
+from duewatch.modelling.settings import LEAFCAPPED, UNTUNED, Effort
 
 FEATURES = ["a", "b", "c", "d"]
 STUMP = replace(UNTUNED[LEAFCAPPED], trees=2, max_depth=1)
@@ -52,3 +52,10 @@ def test_folds_take_turns_when_memory_is_short(rows, fits_at_once):
     folded = TrainingSet.prepare(rows, FEATURES, keep=["fold"])
     (log,) = tuning.cross_validate(folded, [tuning.Trial(1, STUMP, "all", FEATURES)]).collect()
     assert fits_at_once == [1] * 5 and None not in log.test_auc
+
+
+def test_eliminations_take_turns_when_memory_is_short(rows, fits_at_once):
+    training = rows.selectExpr("*", "if(label = 1, 'unpaid', 'early') AS outcome")
+    effort = Effort(elimination_steps=2, selection_trees=2)
+    chosen = selection.select_feature_sets(training, FEATURES, sizes=[1, 2], effort=effort)
+    assert fits_at_once == [1] * 3 and list(map(len, chosen.values())) == [1, 2]
