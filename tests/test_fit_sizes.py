@@ -5,7 +5,7 @@ from threading import Barrier
 
 import pytest
 
-from duewatch.modelling import boosting, selection, tuning
+from duewatch.modelling import boosting, experiments, selection, tuning
 from duewatch.modelling.boosting import TrainingSet
 from duewatch.modelling.settings import LEAFCAPPED, UNTUNED, Effort
 
@@ -59,3 +59,9 @@ def test_eliminations_take_turns_when_memory_is_short(rows, fits_at_once):
     effort = Effort(elimination_steps=2, selection_trees=2)
     chosen = selection.select_feature_sets(training, FEATURES, sizes=[1, 2], effort=effort)
     assert fits_at_once == [1] * 3 and list(map(len, chosen.values())) == [1, 2]
+
+
+def test_quarters_take_turns_when_memory_is_short(rows, fits_at_once):
+    dated = rows.selectExpr("*", "due_date AS maturity_date")
+    assert experiments.walk_forward(dated, FEATURES, STUMP).count() == 3
+    assert fits_at_once == [1] * 3
