@@ -65,3 +65,10 @@ def test_quarters_take_turns_when_memory_is_short(rows, fits_at_once):
     dated = rows.selectExpr("*", "due_date AS maturity_date")
     assert experiments.walk_forward(dated, FEATURES, STUMP).count() == 3
     assert fits_at_once == [1] * 3
+
+
+def test_the_winners_of_a_grid_take_turns_when_memory_is_short(rows, fits_at_once, monkeypatch):
+    monkeypatch.setattr(tuning.Folds, "aucs", lambda *_: {})
+    oot, effort = rows.selectExpr("*", "'oot' AS split"), Effort(trials=2, tree_share=0.004)
+    grid = experiments.run_grid(rows, oot, {"all": FEATURES}, effort)
+    assert fits_at_once == [1, 1] and [row.n_train for row in grid.results.collect()] == [300, 300]
