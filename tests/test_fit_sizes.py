@@ -72,3 +72,8 @@ def test_the_winners_of_a_grid_take_turns_when_memory_is_short(rows, fits_at_onc
     oot, effort = rows.selectExpr("*", "'oot' AS split"), Effort(trials=2, tree_share=0.004)
     grid = experiments.run_grid(rows, oot, {"all": FEATURES}, effort)
     assert fits_at_once == [1, 1] and [row.n_train for row in grid.results.collect()] == [300, 300]
+
+
+def test_the_families_of_a_curve_take_turns_when_memory_is_short(rows, fits_at_once):
+    curves = experiments.auc_by_tree_count(rows, FEATURES, [STUMP, STUMP], step=1)
+    assert fits_at_once == [1, 1] and curves.count() == 4
