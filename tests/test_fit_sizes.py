@@ -77,3 +77,11 @@ def test_the_winners_of_a_grid_take_turns_when_memory_is_short(rows, fits_at_onc
 def test_the_families_of_a_curve_take_turns_when_memory_is_short(rows, fits_at_once):
     curves = experiments.auc_by_tree_count(rows, FEATURES, [STUMP, STUMP], step=1)
     assert fits_at_once == [1, 1] and curves.count() == 4
+
+
+def test_a_fit_gets_many_partitions_only_for_its_memory(rows, monkeypatch):
+    monkeypatch.setattr(boosting, "_MIN_PARTITION_ROWS", 10)
+    assert TrainingSet.prepare(rows, FEATURES).rated.rdd.getNumPartitions() == 6
+    monkeypatch.setattr(boosting, "_MAX_PARTITION_BYTES", 16_000)
+    training = TrainingSet.prepare(rows, FEATURES)
+    assert (training.rated.rdd.getNumPartitions(), training.rated.count()) == (10, 600)
