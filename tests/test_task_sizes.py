@@ -2,10 +2,12 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from duewatch.operators import features, joins, tasks, upkeep
+from duewatch.plans.datasets import out_of_time_split
 from duewatch.plans.features import unsaved_training_table
 from duewatch.plans.refresh import stored_versions
 from duewatch.plans.workspace import Workspace
@@ -95,3 +97,12 @@ def test_unchanged_invoices_stay_out_of_the_shuffle(workspace, as_if_large, shuf
     table.upsert(updates)
     assert max(shuffled) < 300
     assert table.read().selectExpr("count(*)", "count(update_id)").first() == (1_200, 200)
+
+
+def test_splits_are_sorted_in_tasks_of_bounded_size(spark, workspace, tmp_path, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 150)
+    split = out_of_time_split(spark, workspace.data_dir, workspace.out_dir)
+    parts = [pq.read_table(file).to_pylist() for file in sorted(tmp_path.glob("out/dev/part-*"))]
+    keys = [(row["due_date"], row["company_id"]) for part in parts for row in part]
+    assert keys == sorted(keys)
+    assert max(map(len, parts)) <= 200 < len(keys) == split.where("split = 'dev'").count()
