@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from duewatch.operators import features, joins, tasks, upkeep
 from duewatch.plans.datasets import out_of_time_split
-from duewatch.plans.features import unsaved_training_table
+from duewatch.plans.features import export_training_csv, unsaved_training_table
 from duewatch.plans.refresh import stored_versions
 from duewatch.plans.workspace import Workspace
 from tests.builders import invoice, write_inputs
@@ -106,3 +106,13 @@ def test_splits_are_sorted_in_tasks_of_bounded_size(spark, workspace, tmp_path,
     keys = [(row["due_date"], row["company_id"]) for part in parts for row in part]
     assert keys == sorted(keys)
     assert max(map(len, parts)) <= 200 < len(keys) == split.where("split = 'dev'").count()
+
+
+def test_the_export_is_sorted_in_tasks_of_bounded_size(spark, workspace, tmp_path, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 150)
+    export_training_csv(spark, workspace.data_dir, workspace.out_dir)
+    files = sorted(tmp_path.glob("out/exports/training/part-*"))
+    parts = [file.read_text().splitlines()[1:] for file in files]
+    lines = [line for part in parts for line in part]
+    assert lines == sorted(lines)
+    assert max(map(len, parts)) <= 200 < len(lines) == workspace.saved("training").count()
