@@ -55,11 +55,16 @@ def backtest_live_scores(ledger: DataFrame, live_scores: DataFrame) -> DataFrame
 def feature_gaps(served: DataFrame, trained: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per ``run_date`` and feature, how far served values lie from the same invoices' trained ones.
 
-    An invoice has one trained row and one served row per run date, so no key of the join is hot.
+    A company has at most one trained row per day and one served row per run date, so no key of the
+    join is hot.
     """
     values = f"CAST(array({', '.join(features)}) AS array<double>)"
+    # With the company as the only key, the many trained rows stay in the tasks that built them.
+    same_invoice = F.expr("company_id = _company AND datediff(due_date, _due) = 0")
     pairs = served.selectExpr("run_date", *LEDGER_KEY, f"{values} AS served").join(
-        trained.selectExpr(*LEDGER_KEY, f"{values} AS trained"), LEDGER_KEY, "left"
+        trained.selectExpr("company_id AS _company", "due_date AS _due", f"{values} AS trained"),
+        same_invoice,
+        "left",
     )
     later = F.col("trained")[F.col("index")]
     difference = F.abs(F.col("value") - later)

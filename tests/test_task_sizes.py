@@ -1,6 +1,7 @@
 """Rows with all their features are wide: tasks get few of them, and they are seldom shuffled."""
 
 import re
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +11,7 @@ from duewatch.operators import features, joins, tasks, upkeep
 from duewatch.plans.datasets import out_of_time_split
 from duewatch.plans.features import export_training_csv, unsaved_training_table
 from duewatch.plans.refresh import stored_versions
+from duewatch.plans.scoring import training_serving_skew
 from duewatch.plans.workspace import Workspace
 from tests.builders import invoice, write_inputs
 from tests.compare import assert_same_rows
@@ -116,3 +118,17 @@ def test_the_export_is_sorted_in_tasks_of_bounded_size(spark, workspace, tmp_pat
     lines = [line for part in parts for line in part]
     assert lines == sorted(lines)
     assert max(map(len, parts)) <= 200 < len(lines) == workspace.saved("training").count()
+
+
+def test_trained_rows_meet_the_served_ones_without_a_shuffle(
+    spark, workspace, as_if_large, monkeypatch, capsys
+):
+    run_dates = [date(2023, 5, 3), date(2023, 6, 3)]
+    expected = training_serving_skew(spark, workspace.data_dir, run_dates).toArrow()
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 100)
+    gaps = training_serving_skew(spark, workspace.data_dir, run_dates)
+    gaps.explain("formatted")
+    exchanged = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert exchanged and not any("trained#" in columns for columns in exchanged)
+    assert set(expected["n_pairs"].to_pylist()) == {200}
+    assert_same_rows(gaps, expected)
