@@ -13,6 +13,7 @@ from duewatch.plans.features import export_training_csv, unsaved_training_table
 from duewatch.plans.refresh import stored_versions
 from duewatch.plans.scoring import training_serving_skew
 from duewatch.plans.workspace import Workspace
+from duewatch.sources.stages import StageStore
 from tests.builders import invoice, write_inputs
 from tests.compare import assert_same_rows
 
@@ -132,3 +133,13 @@ def test_trained_rows_meet_the_served_ones_without_a_shuffle(
     assert exchanged and not any("trained#" in columns for columns in exchanged)
     assert set(expected["n_pairs"].to_pylist()) == {200}
     assert_same_rows(gaps, expected)
+
+
+def codecs(folder):
+    files = folder.rglob("part-*.parquet")
+    return {pq.read_metadata(file).row_group(0).column(0).compression for file in files}
+
+
+def test_stages_are_stored_compactly(spark, tmp_path):
+    StageStore(spark, str(tmp_path), "build").run("numbers", lambda: spark.range(1_000))
+    assert codecs(tmp_path) == {"ZSTD"}
