@@ -143,3 +143,8 @@ def codecs(folder):
 def test_stages_are_stored_compactly(spark, tmp_path):
     StageStore(spark, str(tmp_path), "build").run("numbers", lambda: spark.range(1_000))
     assert codecs(tmp_path) == {"ZSTD"}
+
+
+def test_results_are_stored_compactly(spark, tmp_path):
+    Workspace(spark, None, str(tmp_path)).result("numbers", "key", lambda: spark.range(1_000))
+    assert codecs(tmp_path) == {"ZSTD"}
