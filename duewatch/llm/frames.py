@@ -52,4 +52,9 @@ def uniform(seed: int, *keys: Column | str) -> Column:
 
 def lowest_draws(rows: DataFrame, limit: int) -> pa.Table:
     """Fetch the at most ``limit`` rows with the lowest ``draw``, in a repeatable order."""
-    return rows.orderBy("draw", *rows.drop("draw").columns).limit(limit).toArrow()
+    return first_drawn(rows, limit).toArrow()
+
+
+def first_drawn(rows: DataFrame, limit: int) -> DataFrame:
+    """The rows of ``lowest_draws`` as one partition, for a task to work on."""
+    return rows.orderBy("draw", *rows.drop("draw").columns).limit(limit)

@@ -194,3 +194,12 @@ def test_decoding_corrects_a_wrong_bit(code):
     for language, codeword in enumerate(code.codewords):
         one_flipped = codeword * (1 - 2 * np.eye(len(codeword)))
         assert (code.losses(one_flipped).argmin(axis=1) == language).all()
+
+
+def test_languages_are_learnt_outside_the_calling_process(spark, monkeypatch):
+    monkeypatch.setattr(np.linalg, "solve", lambda *_: pytest.fail("the sample was fetched"))
+    rng = random.Random(7)
+    rows = [(n, prose(rng, 40, LETTERS[lang]), lang) for n, lang in enumerate([*LETTERS] * 20)]
+    code = LanguageCode.fit(table(spark, rows, DOCUMENTS).repartition(3))
+    texts = pa.array([prose(rng, 40, letters) for letters in LETTERS.values()])
+    assert code.judge(texts, 0.25).field("lang").to_pylist() == [*LETTERS]
