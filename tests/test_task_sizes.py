@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from duewatch.operators import features, joins, tasks, upkeep
+from duewatch.operators import delays, features, history, joins, tasks, upkeep
 from duewatch.plans.datasets import out_of_time_split
 from duewatch.plans.features import export_training_csv, unsaved_training_table
 from duewatch.plans.refresh import stored_versions
@@ -49,6 +49,17 @@ def test_features_are_built_in_tasks_of_bounded_size(workspace, monkeypatch):
     assert_same_rows(table, expected)
 
 
+def test_rows_are_not_sorted_once_they_have_all_their_features(workspace, capsys):
+    ledger = workspace.ledger()
+    described = features.with_features(ledger)
+    described.explain("formatted")
+    inputs = re.findall(r"\) Sort\nInput \[(\d+)\]", capsys.readouterr().out)
+    assert max(map(int, inputs)) < 60
+    assert_same_rows(described, delays.with_delay_features(history.with_history(ledger)))
+    described.select("n_invoices", "delay_mean_all").explain()
+    assert "percentile" not in capsys.readouterr().out
+
+
 def shuffled_columns(rows, capsys):
     rows.explain("formatted")
     inputs = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
