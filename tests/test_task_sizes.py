@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from duewatch.operators import delays, features, history, joins, tasks, upkeep
+from duewatch.plans import datasets
 from duewatch.plans.datasets import out_of_time_split
 from duewatch.plans.features import export_training_csv, unsaved_training_table
 from duewatch.plans.refresh import stored_versions
 from duewatch.plans.scoring import training_serving_skew
 from duewatch.plans.workspace import Workspace
+from duewatch.sources.scratch import checkpoint
 from duewatch.sources.stages import StageStore
 from tests.builders import invoice, write_inputs
 from tests.compare import assert_same_rows
@@ -60,6 +62,15 @@ def test_rows_are_not_sorted_once_they_have_all_their_features(workspace, capsys
     assert "percentile" not in capsys.readouterr().out
 
 
+def test_the_ledger_behind_a_design_matrix_is_sorted_in_bounded_tasks(workspace, monkeypatch):
+    names, stored = ["tenure_days", "n_invoices"], []
+    expected = datasets.split_rows(workspace, names).toArrow()
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(datasets, "checkpoint", lambda x: stored.append(checkpoint(x)) or stored[0])
+    assert_same_rows(datasets.split_rows(workspace, names), expected)
+    assert largest_task(*stored) <= 120
+
+
 def shuffled_columns(rows, capsys):
     rows.explain("formatted")
     inputs = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
